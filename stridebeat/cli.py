@@ -1,0 +1,307 @@
+"""The command line: one command per job."""
+
+import argparse
+import inspect
+import sys
+from collections.abc import Callable, Sequence
+from datetime import date, datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+
+from stridebeat import schemas
+from stridebeat.lake import model as lake_model
+from stridebeat.lake import queries as lake_queries
+from stridebeat.lake.zones import Lake
+from stridebeat.listening import queries as listening_queries
+from stridebeat.lookup import queries as lookup_queries
+from stridebeat.lookup import tables as lookups
+from stridebeat.motion import queries as motion_queries
+from stridebeat.plans import backfill, lake, lookup, purge, refresh, warehouse
+from stridebeat.quality import queries as quality_queries
+from stridebeat.quality.checks import DataQualityError
+from stridebeat.scratch import temporary_results
+from stridebeat.session import get_session
+from stridebeat.sinks.tables import create_database
+from stridebeat.sources.files import FileSet, MalformedRecordError, run_context
+from stridebeat.star import queries as star_queries
+from stridebeat.star.model import VARIANTS
+from stridebeat.streaming import plays as play_streams
+from stridebeat.streaming import zones as zone_streams
+from stridebeat.streaming.runner import Arrivals
+
+Arguments = argparse.Namespace
+Handler = Callable[[SparkSession, Arguments], DataFrame | None]
+
+_QUERY_MODULES = (
+    star_queries,
+    lake_queries,
+    lookup_queries,
+    quality_queries,
+    listening_queries,
+    motion_queries,
+)
+
+_COMMANDS: dict[str, tuple[Handler, Sequence[tuple[str, dict]]]] = {}
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of every `queries` module, by name."""
+    return {
+        name: function
+        for module in _QUERY_MODULES
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _required(flag: str, text: str, **details) -> tuple[str, dict]:
+    return flag, {"help": text, "required": True, **details}
+
+
+def _optional(flag: str, text: str, **details) -> tuple[str, dict]:
+    return flag, {"help": text, **details}
+
+
+def _command(name: str, *options: tuple[str, dict]) -> Callable[[Handler], Handler]:
+    def register(handler: Handler) -> Handler:
+        _COMMANDS[name] = handler, options
+        return handler
+
+    return register
+
+
+_DATABASE = (
+    _required("--database", "the database that holds the tables; created if absent"),
+    _optional("--database-folder", "where a new database keeps its files"),
+)
+_RAW_MUSIC = (
+    _required("--logs", "the folder of JSON event logs"),
+    _required("--songs", "the folder of JSON song files"),
+    _optional("--log-prefix", "read only log paths that start like this", default=""),
+    _optional("--song-prefix", "read only song paths that start like this", default=""),
+    _optional("--paths-file", "a file that lists one JSON path per event column"),
+    _optional("--strict", "fail on a malformed record", action="store_true"),
+)
+_LAKE = (*_DATABASE, _required("--root", "the lake's root folder"))
+_CSV_LOGS = _required("--logs", "the folder of daily CSV logs")
+_CHECKPOINT = _required("--checkpoint", "the shared folder in which this stream keeps its progress")
+_EVENTS = _required("--events", "the folder of Parquet event files")
+_CATALOGUE = _required("--songs", "the Parquet song catalogue")
+_PHONE = _required("--phone", "the folder of arriving phone readings")
+_TRAINER = _required("--trainer", "the folder of arriving trainer readings")
+_FORMAT = _optional("--format", "the format of the arriving files", default="parquet")
+
+
+def _lake(spark: SparkSession, args: Arguments) -> Lake:
+    return Lake(spark, args.root, args.database)
+
+
+def _customers(spark: SparkSession, args: Arguments) -> DataFrame:
+    return _lake(spark, args).read(lake_model.CUSTOMER_LANDING)
+
+
+def _catalogue(spark: SparkSession, args: Arguments) -> DataFrame:
+    return spark.read.schema(schemas.SONG).parquet(args.songs)
+
+
+def _music_files(args: Arguments) -> tuple[FileSet, FileSet]:
+    return FileSet(args.logs, args.log_prefix), FileSet(args.songs, args.song_prefix)
+
+
+@_command("reset", *_DATABASE, _required("--variant", "which star schema", choices=list(VARIANTS)))
+def _reset(spark, args):
+    """Drop the seven star-schema tables and create them empty."""
+    warehouse.reset_star_schema(spark, args.database, args.variant)
+
+
+@_command("warehouse", *_DATABASE, *_RAW_MUSIC)
+def _warehouse(spark, args):
+    """Rebuild the star schema from raw JSON in one batch."""
+    files = _music_files(args)
+    return warehouse.load_warehouse(spark, *files, args.database, args.paths_file, args.strict)
+
+
+@_command(
+    "refresh",
+    *_DATABASE,
+    *_RAW_MUSIC,
+    _optional("--run-time", "fills {year}, {month} ... in prefixes", type=datetime.fromisoformat),
+)
+def _refresh(spark, args):
+    """Append new plays to the hourly star schema and replace its dimensions."""
+    context = run_context(args.run_time or datetime.now(timezone.utc))
+    return refresh.refresh_star_schema(
+        spark, *_music_files(args), args.database, context, args.paths_file, args.strict
+    )
+
+
+@_command(
+    "backfill",
+    *_DATABASE,
+    _EVENTS,
+    _CATALOGUE,
+    _required("--first-day", "the first delivery day", type=date.fromisoformat),
+    _required("--last-day", "the last delivery day", type=date.fromisoformat),
+)
+def _backfill(spark, args):
+    """Reload a range of delivery days of the fact table."""
+    events = spark.read.schema(schemas.DELIVERED_EVENT).parquet(args.events)
+    songs = _catalogue(spark, args)
+    backfill.backfill_days(events, songs, args.database, args.first_day, args.last_day)
+
+
+@_command("lake", *_LAKE, _optional("--table", "build only this one", choices=list(lake.ZONE_JOBS)))
+def _build_lake(spark, args):
+    """Build the trusted and curated zones from the landing zone."""
+    if args.table is None:
+        return lake.build_lake(_lake(spark, args))
+    lake.ZONE_JOBS[args.table](_lake(spark, args))
+    return None
+
+
+@_command("landing", *_LAKE)
+def _landing(spark, args):
+    """Declare the three landing tables and profile their columns."""
+    return lake.register_landing_zone(_lake(spark, args))
+
+
+@_command("purge", *_LAKE)
+def _purge(spark, args):
+    """Remove customers who have withdrawn consent from the published zones."""
+    return purge.purge_withdrawn(_lake(spark, args))
+
+
+@_command("consolidate", *_DATABASE, _CSV_LOGS, _optional("--folder", "where the export goes"))
+def _consolidate(spark, args):
+    """Merge the plays of all CSV logs into one quoted CSV data set."""
+    print(lookup.consolidate_logs(spark, args.logs, args.database, args.folder), "rows written")
+
+
+@_command("lookup-load", *_DATABASE, _CSV_LOGS)
+def _lookup_load(spark, args):
+    """Load the CSV logs into the three keyed tables."""
+    return lookup.load_lookup_tables(spark, args.logs, args.database)
+
+
+@_command("lookup-drop", *_DATABASE)
+def _lookup_drop(spark, args):
+    """Drop the three keyed tables."""
+    lookup.drop_lookup_tables(spark, args.database)
+
+
+_SESSION = _required("--session", "the session id", type=int)
+
+
+@_command("song-at", *_DATABASE, _SESSION, _required("--item", "the position in it", type=int))
+def _song_at(spark, args):
+    """Look up the song at one position of a session."""
+    return lookups.song_at(spark, args.database, args.session, args.item)
+
+
+@_command("playlist", *_DATABASE, _SESSION, _required("--user", "the listener id", type=int))
+def _playlist(spark, args):
+    """Look up the songs of one listener's session."""
+    return lookups.playlist(spark, args.database, args.user, args.session)
+
+
+@_command("listeners", *_DATABASE, _required("--title", "the exact song title"))
+def _listeners(spark, args):
+    """Look up everyone who has played a title."""
+    return lookups.listeners_of(spark, args.database, args.title)
+
+
+@_command("stream-songplays", *_DATABASE, _EVENTS, _FORMAT, _CATALOGUE, _CHECKPOINT)
+def _stream_songplays(spark, args):
+    """Append the plays of new event files to the fact table."""
+    events = Arrivals(args.events, args.format)
+    play_streams.append_songplays(events, _catalogue(spark, args), args.database, args.checkpoint)
+
+
+@_command("stream-hourly-plays", *_DATABASE, _EVENTS, _FORMAT, _CHECKPOINT)
+def _stream_hourly_plays(spark, args):
+    """Add new event files to the hourly play totals."""
+    events = Arrivals(args.events, args.format)
+    play_streams.update_hourly_plays(spark, events, args.database, args.checkpoint)
+
+
+@_command("stream-listeners", *_DATABASE, _EVENTS, _FORMAT, _CHECKPOINT)
+def _stream_listeners(spark, args):
+    """Merge new event files into the table of each title's listeners."""
+    events = Arrivals(args.events, args.format)
+    play_streams.upsert_title_listeners(spark, events, args.database, args.checkpoint)
+
+
+@_command("stream-customers", *_LAKE, _CHECKPOINT)
+def _stream_customers(spark, args):
+    """Append consenting customers from new landing files to the trusted zone."""
+    zone_streams.append_trusted_customers(_lake(spark, args), args.checkpoint)
+
+
+@_command("stream-phone", *_LAKE, _PHONE, _FORMAT, _CHECKPOINT)
+def _stream_phone(spark, args):
+    """Append new phone readings of consenting customers to the trusted zone."""
+    phone, customers = Arrivals(args.phone, args.format), _customers(spark, args)
+    zone_streams.append_trusted_phone_readings(
+        _lake(spark, args), phone, customers, args.checkpoint
+    )
+
+
+@_command("stream-trainer", *_LAKE, _TRAINER, _FORMAT, _CHECKPOINT)
+def _stream_trainer(spark, args):
+    """Append new trainer readings of consenting customers to the trusted zone."""
+    trainer, customers = Arrivals(args.trainer, args.format), _customers(spark, args)
+    zone_streams.append_trusted_trainer_readings(
+        _lake(spark, args), trainer, customers, args.checkpoint
+    )
+
+
+@_command("stream-pairs", *_LAKE, _PHONE, _TRAINER, _FORMAT, _CHECKPOINT)
+def _stream_pairs(spark, args):
+    """Append newly completed pairs of trainer and phone readings to the curated zone."""
+    phone, trainer = Arrivals(args.phone, args.format), Arrivals(args.trainer, args.format)
+    customers = _customers(spark, args)
+    zone_streams.append_sensor_pairs(_lake(spark, args), phone, trainer, customers, args.checkpoint)
+
+
+@_command(
+    "query",
+    _optional("name", "one of: %(choices)s", choices=sorted(ready_made_queries()), metavar="NAME"),
+    _required("--data", "the data folder of Parquet inputs"),
+    _optional("--output", "a new folder for the whole result as Parquet"),
+)
+def _query(spark, args):
+    """Run a ready-made query."""
+    result = ready_made_queries()[args.name](spark, args.data)
+    if args.output is None:
+        return result
+    result.write.parquet(args.output)
+    return None
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="stridebeat")
+    parser.add_argument("--show", type=int, default=50, help="how many result rows to print")
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for name, (handler, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        for flag, details in options:
+            command.add_argument(flag, **details)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command. The exit status is 1 if a gate or a strict load refuses the data."""
+    args = _parser().parse_args(argv)
+    spark = get_session()
+    if "database" in args:
+        create_database(spark, args.database, args.database_folder)
+    with temporary_results(spark):
+        try:
+            result = args.handler(spark, args)
+        except (DataQualityError, MalformedRecordError) as error:
+            print(f"stridebeat: {error}", file=sys.stderr)
+            return 1
+        if result is not None:
+            result.show(args.show, truncate=False)
+    return 0

@@ -52,16 +52,16 @@ def frequent_songs(events: DataFrame, min_share: float = 0.005) -> DataFrame:
             F.count("*").alias("n_plays"),
             F.expr(f"approx_top_k_accumulate(packed, {tracked})").alias("sketch"),
         )
+        # Grouping by a constant gives no row for no plays; an empty merge would fail.
+        .groupBy(F.lit("all"))
         .agg(
             F.sum("n_plays").alias("total_plays"),
             F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         )
     )
-    heavy = (
-        sketch.filter(F.col("total_plays") > 0)
-        .selectExpr("total_plays", f"inline(approx_top_k_estimate(sketch, {most_reported}))")
-        .filter(F.col("count") > min_share * F.col("total_plays"))
-    )
+    heavy = sketch.selectExpr(
+        "total_plays", f"inline(approx_top_k_estimate(sketch, {most_reported}))"
+    ).filter(F.col("count") > min_share * F.col("total_plays"))
     parts = F.split("item", ":", 2)
     artist_length, names = parts[0].cast("int"), parts[1]
     return heavy.select(

@@ -7,9 +7,9 @@ from stridebeat.functions.text import null_if_empty, parse_as
 from stridebeat.lookup.logs import FILE_ORDER, PLAY_FIELDS
 from stridebeat.lookup.model import SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
 from stridebeat.session import run_together
+from stridebeat.sinks.exports import CSV_DIALECT
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
 from stridebeat.sinks.loads import quarantine
-from stridebeat.sources.csv_records import CSV_DIALECT
 from stridebeat.sources.files import Records
 
 # The log field behind each table column that is named differently.

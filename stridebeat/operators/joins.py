@@ -74,13 +74,14 @@ def spread_join(
 
 
 def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
-    """The keys that fill more than half of one task's fair load, with their number of shares.
+    """The heaviest keys with their number of shares, or None if no key needs more than one.
 
-    There can be at most two such keys per task, whatever the size of the data.
+    A share is half of one task's fair load, so at most two keys per task can exceed it, whatever
+    the size of the data.
     """
-    spark = rows.sparkSession
-    slots = 2 * shuffle_partitions(spark)
-    heaviest = (
+    slots = 2 * shuffle_partitions(rows.sparkSession)
+    # The rollup adds the total, as the row without a key.
+    heaviest = materialize(
         rows.select(F.struct(*on).alias("_hot_key"))
         .sample(_PROBE_FRACTION, seed=0)
         .rollup("_hot_key")
@@ -88,15 +89,12 @@ def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
         .filter(F.col("hits") >= _MIN_PROBE_HITS)
         .orderBy(F.desc("hits"), F.asc_nulls_first("_hot_key"))
         .limit(slots + 1)
-        .toArrow()
     )
-    total, *hits = heaviest["hits"].to_pylist() or [0]
-    n_hot = sum(count * slots > total for count in hits)
-    if n_hot == 0:
+    hits = sorted((row.hits for row in heaviest.select("hits").collect()), reverse=True)
+    if len(hits) < 2 or hits[1] * slots <= hits[0]:
         return None
-    return spark.createDataFrame(heaviest.slice(1, n_hot)).select(
-        "_hot_key", F.ceil(F.col("hits") * slots / total).cast("int").alias("_shares")
-    )
+    shares = F.ceil(F.col("hits") * slots / hits[0]).cast("int")
+    return drop_nulls(heaviest, ["_hot_key"]).select("_hot_key", shares.alias("_shares"))
 
 
 def _with_shares(rows: DataFrame, on: list[str], hot: DataFrame) -> DataFrame:

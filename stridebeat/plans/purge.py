@@ -11,7 +11,7 @@ from stridebeat.lake.model import ZoneTable
 from stridebeat.lake.zones import Lake
 from stridebeat.operators.frames import union_all
 from stridebeat.operators.joins import spread_join
-from stridebeat.quality.checks import DataQualityError
+from stridebeat.quality.checks import gate
 from stridebeat.scratch import materialize
 from stridebeat.session import run_together
 
@@ -34,7 +34,8 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
     if not published:
         raise FileNotFoundError(f"no table has been published in {lake.root}")
     found = materialize(_mentions(lake, published, withdrawn))
-    affected = _tables_in(found, published)
+    affected_names = {row.table_name for row in found.select("table_name").distinct().collect()}
+    affected = [table for table in published if table.name in affected_names]
 
     def purge(table: ZoneTable) -> None:
         rows = kept = lake.read(table)
@@ -45,10 +46,8 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
 
     if affected:
         run_together(lake.spark, *[partial(purge, table) for table in affected])
-        left_over = _tables_in(_mentions(lake, affected, withdrawn), affected)
-        if left_over:
-            names = ", ".join(table.name for table in left_over)
-            raise DataQualityError(f"withdrawn customers remain in: {names}")
+        left_over = _mentions(lake, affected, withdrawn)
+        gate(left_over, F.col("n_rows") > 0, F.col("table_name"), "withdrawn customers remain in")
 
     def removed_from(table: ZoneTable):
         return F.sum(F.when(F.col("table_name") == table.name, F.col("n_rows")).otherwise(0))
@@ -74,8 +73,3 @@ def _mentions(lake: Lake, tables: list[ZoneTable], emails: DataFrame) -> DataFra
         for table in tables
     )
     return counts.join(emails.select("email"), "email")
-
-
-def _tables_in(mentions: DataFrame, tables: list[ZoneTable]) -> list[ZoneTable]:
-    names = {row.table_name for row in mentions.select("table_name").distinct().collect()}
-    return [table for table in tables if table.name in names]

@@ -16,7 +16,11 @@ from stridebeat.sinks.tables import TableSpec
 
 
 class DataQualityError(ValueError):
-    """A gate found failed checks."""
+    """A gate found failed checks. `report` is the whole report that it looked at."""
+
+    def __init__(self, message: str, report: DataFrame):
+        super().__init__(message)
+        self.report = report
 
 
 @dataclass(frozen=True)
@@ -28,6 +32,13 @@ class SqlCase:
     expected: object
 
 
+def gate(report: DataFrame, has_failed: Column, label: Column, problem: str) -> None:
+    """Raise `DataQualityError` if a row has failed, naming the `label` of each failed check."""
+    failures = report.filter(has_failed).select(label).distinct().collect()
+    if failures:
+        raise DataQualityError(f"{problem}: {', '.join(sorted(f[0] for f in failures))}", report)
+
+
 def count_rows(tables: Mapping[str, DataFrame]) -> DataFrame:
     """`table_name` and `n_rows` of each table, in a single query."""
     return union_all(
@@ -56,7 +67,7 @@ def check_not_empty(spark: SparkSession, database: str, names: Sequence[str]) ->
 
 def require_not_empty(report: DataFrame) -> None:
     """Raise `DataQualityError` naming the first empty table of a `check_not_empty` report."""
-    _gate(report.filter("first_failure"), F.col("table_name"), "empty table")
+    gate(report, F.col("first_failure"), F.col("table_name"), "empty table")
 
 
 def compare_row_counts(counts: DataFrame, expected: Mapping[str, int]) -> DataFrame:
@@ -80,7 +91,7 @@ def check_row_counts(spark: SparkSession, database: str, expected: Mapping[str,
 
 def require_row_counts(report: DataFrame) -> None:
     """Raise `DataQualityError` naming the tables whose row count differs."""
-    _gate(report.filter(~F.col("passed")), F.col("table_name"), "unexpected row count in")
+    gate(report, ~F.col("passed"), F.col("table_name"), "unexpected row count in")
 
 
 def check_sql_cases(
@@ -110,7 +121,7 @@ def _typed_literal(value: object) -> Column:
 
 def require_sql_cases(report: DataFrame) -> None:
     """Raise `DataQualityError` naming the failed cases."""
-    _gate(report.filter(~F.col("passed")), F.col("case_name"), "failed SQL cases")
+    gate(report, ~F.col("passed"), F.col("case_name"), "failed SQL cases")
 
 
 def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -140,7 +151,7 @@ def check_constraints(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def require_constraints(report: DataFrame) -> None:
     """Raise `DataQualityError` naming the broken constraints."""
     label = F.format_string("%s.%s (%s)", "table_name", "column_name", "rule")
-    _gate(report.filter(~F.col("passed")), label, "broken constraints")
+    gate(report, ~F.col("passed"), label, "broken constraints")
 
 
 def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
@@ -160,10 +171,4 @@ def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def require_unique_keys(report: DataFrame) -> None:
     """Raise `DataQualityError` naming the tables with repeated keys."""
-    _gate(report, F.col("table_name"), "repeated keys in")
-
-
-def _gate(failures: DataFrame, label: Column, problem: str) -> None:
-    labels = sorted(row[0] for row in failures.select(label).distinct().collect())
-    if labels:
-        raise DataQualityError(f"{problem}: {', '.join(labels)}")
+    gate(report, F.col("n_rows") > 1, F.col("table_name"), "repeated keys in")

@@ -7,7 +7,14 @@ from pyspark.sql.types import StructType
 
 from stridebeat import storage
 from stridebeat.sinks.loads import REPLACE, publish_table
-from stridebeat.sources.csv_records import CSV_DIALECT
+
+# RFC 4180: quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
+CSV_DIALECT = {
+    "quote": '"',
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
 
 _QUOTED_CSV = {**CSV_DIALECT, "header": "true", "quoteAll": "true", "lineSep": "\n"}
 

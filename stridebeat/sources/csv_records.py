@@ -1,29 +1,23 @@
 """Strict reading of CSV files with one record per line and a header in each file.
 
 Spark's CSV reader mends broken quoting silently and cannot say on which line a record stands,
-which decides the winner among repeated keys. So lines are checked against RFC 4180 first, and
-only then split by Spark's parser.
+which decides the winner among repeated keys. So files are scanned as text, and a pattern for
+RFC 4180 fields both checks and splits each line.
 """
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridebeat import schemas
-from stridebeat.functions.text import null_if_empty, parse_as, parse_whole_number
+from stridebeat.functions.text import parse_as, parse_whole_number
 from stridebeat.sources.files import FileSet, Records, scan_lines, store_scan
 
-# RFC 4180: quotes are doubled, a backslash is an ordinary character, and nothing is trimmed.
-CSV_DIALECT = {
-    "quote": '"',
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
+# A quoted or bare field and its comma, starting right where the previous one ended.
+_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_EMPTY = ["", '""']
 _BLANK = r"(?U)^\s*+\z"
 
 
@@ -39,40 +33,51 @@ def parse_csv_lines(
     """
     kept = [name for name in lines.columns if name != "line"]
     line = F.col("line")
-    is_well_formed = line.rlike(rf"^{_FIELD}(?:,{_FIELD}){{{len(schema) - 1}}}\z")
-    as_text = F.lit(", ".join(f"`{name}` string" for name in schema.names))
-    # Generators keep later filters and projections from repeating the work below them.
-    split = lines.withColumn(
-        "_fields",
-        F.explode(F.array(F.when(is_well_formed, F.from_csv(line, as_text, CSV_DIALECT)))),
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
+    is_whole = (F.size("_split") == len(schema)) & (F.array_join("_split", ",") == line)
+    split = lines.withColumn("_split", fields).withColumn(
+        "_fields", _computed_once(F.when(is_whole, F.col("_split")))
     )
 
     values, misfits = [], []
-    for field in schema:
-        text = F.col("_fields")[field.name]
+    for position, field in enumerate(schema):
+        written = F.col("_fields")[position]
+        text = _unquoted(written)
         if field.dataType == schemas.TEXT:
-            value = F.coalesce(text, F.lit("")) if keep_empty else null_if_empty(text)
+            value = text if keep_empty else F.when(~written.isin(_EMPTY), text)
         else:
             in_full = field.name not in scientific
             value = parse_as(text, field.dataType) if in_full else parse_whole_number(text)
-            misfits.append(F.when((text != "") & F.col("_typed")[field.name].isNull(), field.name))
+            is_unusable = ~written.isin(_EMPTY) & F.col("_typed")[field.name].isNull()
+            misfits.append(F.when(is_unusable, field.name))
         values.append(value.alias(field.name))
 
     misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
-    is_accepted = F.col("_fields").isNotNull() & misfit.isNull()
-    reason = F.when(misfit.isNotNull(), "type").when(
+    is_accepted = F.col("_fields").isNotNull() & F.col("column_name").isNull()
+    reason = F.when(F.col("column_name").isNotNull(), "type").when(
         F.col("_fields").isNull() & ~line.rlike(_BLANK), "syntax"
     )
-    return split.withColumn("_typed", F.explode(F.array(F.struct(*values)))).select(
+    judged = split.withColumn("_typed", _computed_once(F.struct(*values)))
+    return judged.withColumn("column_name", misfit).select(
         *kept,
         is_accepted.alias("is_accepted"),
         F.when(is_accepted, F.col("_typed")).alias("record"),
         reason.alias("reason"),
-        misfit.alias("column_name"),
+        "column_name",
         F.when(reason.isNotNull(), line).alias("raw"),
     )
 
 
+def _computed_once(value: Column) -> Column:
+    """`value` behind a generator, which later filters cannot be pushed through and repeat."""
+    return F.explode(F.array(value))
+
+
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema that leaves every field as text."""
     return schemas.columns(**dict.fromkeys(names, schemas.TEXT))

@@ -4,22 +4,21 @@ Spark's own inference fails on a feed that spells one key in two letter cases; h
 are one field. Every line is looked at, so a rare field or type is never missed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridebeat.functions import json_text
+from stridebeat.functions.sql_text import literal
 from stridebeat.sources.files import FileSet, scan_lines
-from stridebeat.sources.json_records import FRAMED, IS_ONE_OBJECT
 
 # A feed with more distinct keys than this uses its keys as data and is no table.
 MAX_COLUMNS = 10_000
 
 
-def _members(lines: DataFrame) -> DataFrame:
-    """The top-level `members` of each line that is exactly one JSON object."""
-    members = "try_variant_get(_framed, '$[0]', 'map<string,variant>')"
-    return lines.selectExpr("line", FRAMED).selectExpr(
-        f"explode(IF({IS_ONE_OBJECT}, array({members}), NULL)) AS members"
-    )
+def _objects(spark: SparkSession, source: FileSet | str) -> DataFrame:
+    """The marked `members` of each line that is exactly one JSON object."""
+    members = F.array_compact(F.array(F.expr(json_text.members("line"))))
+    return scan_lines(spark, FileSet.of(source)).select(F.explode(members).alias("members"))
 
 
 def infer_json_fields(spark: SparkSession, source: FileSet | str) -> DataFrame:
@@ -28,23 +27,18 @@ def infer_json_fields(spark: SparkSession, source: FileSet | str) -> DataFrame:
     The type is bigint, double, boolean, struct or array if all values agree, integers counting
     as doubles among other numbers. Text, mixed and all-null fields are strings.
     """
-    members = _members(scan_lines(spark, FileSet.of(source))).select(F.explode("members"))
-    kind = F.substring_index(F.substring_index(F.schema_of_variant("value"), "<", 1), "(", 1)
-    kinds = members.groupBy(F.lower("key").alias("field_name"), kind.alias("kind")).count()
-    has_value = F.col("kind") != "VOID"
-
-    def all_are(*names: str):
-        return F.bool_and(F.when(has_value, F.col("kind").isin(*names)))
-
-    return kinds.groupBy("field_name").agg(
-        F.when(all_are("BIGINT"), "bigint")
-        .when(all_are("BIGINT", "DECIMAL", "DOUBLE"), "double")
-        .when(all_are("BOOLEAN"), "boolean")
-        .when(all_are("OBJECT"), "struct")
-        .when(all_are("ARRAY"), "array")
+    values = _objects(spark, source).select(F.explode("members"))
+    kinds = values.groupBy(
+        F.lower(F.substr("key", F.lit(2))).alias("field_name"),
+        F.expr(json_text.type_name("value")).alias("kind"),
+    ).agg(F.count("value").alias("n_values"))
+    inferred_type = (
+        F.when(F.min("kind") == F.max("kind"), F.min("kind"))
+        .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")
         .otherwise("string")
-        .alias("inferred_type"),
-        F.sum(F.when(has_value, F.col("count")).otherwise(0)).alias("n_non_null"),
+    )
+    return kinds.groupBy("field_name").agg(
+        inferred_type.alias("inferred_type"), F.sum("n_values").alias("n_non_null")
     )
 
 
@@ -56,13 +50,12 @@ def read_json_inferred(spark: SparkSession, source: FileSet | str) -> DataFrame:
     fields = infer_json_fields(spark, source).orderBy("field_name").take(MAX_COLUMNS + 1)
     if len(fields) > MAX_COLUMNS:
         raise ValueError(f"the files have more than {MAX_COLUMNS} distinct keys")
-    by_name = F.transform_keys("members", lambda key, _: F.lower(key)).alias("members")
-    objects = _members(scan_lines(spark, FileSet.of(source))).select(by_name)
 
-    def typed(name: str, data_type: str):
-        value = F.col("members")[name]
-        if data_type in ("struct", "array"):
-            return F.when(~F.is_variant_null(value), value).alias(name)
-        return value.cast(data_type).alias(name)
+    def column(name: str, data_type: str) -> Column:
+        text = F.expr(json_text.unmarked(f"members[{literal(json_text.STRING_MARK + name)}]"))
+        is_nested = data_type in ("struct", "array")
+        return (F.parse_json(text) if is_nested else text.try_cast(data_type)).alias(name)
 
-    return objects.select([typed(field.field_name, field.inferred_type) for field in fields])
+    by_name = F.transform_keys("members", lambda key, _: F.lower(key))
+    objects = _objects(spark, source).select(by_name.alias("members"))
+    return objects.select([column(field.field_name, field.inferred_type) for field in fields])

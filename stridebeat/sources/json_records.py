@@ -9,37 +9,29 @@ Here a record is accepted only if it is exactly one JSON object whose values fit
 - a floating-point column takes any number, and a boolean column takes a boolean;
 - null and a missing key give null, and other keys are ignored.
 
-Each record is parsed once, into a variant. The steps are SQL so that views can use them too.
+The steps are written as SQL so that views can use them too.
 """
 
 import json
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import (
-    BooleanType,
-    DataType,
-    FractionalType,
-    IntegralType,
-    StringType,
-    StructType,
-)
+from pyspark.sql.types import StructType
 
 from stridebeat import storage
+from stridebeat.functions import json_text
+from stridebeat.functions.json_text import STRING_MARK
 from stridebeat.functions.sql_text import literal
 from stridebeat.scratch import materialize
 from stridebeat.sources.files import FileSet, Records, scan_lines, scan_whole_files, store_scan
 
-# The parser stops after the first complete value. To notice anything that follows it, `line` is
-# parsed as the first element of an array whose second element must be the line's own hash.
-FRAMED = "try_parse_json(concat('[', line, ',', xxhash64(line), ']')) AS _framed"
-IS_ONE_OBJECT = (
-    "(try_variant_get(_framed, '$[1]', 'bigint') <=> xxhash64(line)"
-    r" AND line RLIKE r'^[ \t\r\n]*\{')"
-)
 _IS_BLANK = r"line RLIKE r'(?U)^\s*+\z'"
 
+# One step of a JSON path: ['key'], .key or [index].
+_PATH_STEP = re.compile(r"\['([^']+)'\]|\.(\w+)|(\[\d+\])")
+
 
 def parse_json_lines(
     lines: DataFrame, schema: StructType, paths: Sequence[str] | None = None
@@ -100,37 +92,30 @@ def _parse_steps(
     schema: StructType, paths: Sequence[str] | None, kept: list[str]
 ) -> list[list[str]]:
     """Select lists that lead, one after the other, from `line` to the verdict columns."""
-    numbers = range(len(schema))
     if paths is None:
-        members = "try_variant_get(_framed, '$[0]', 'map<string,variant>')"
+        wanted = ", ".join(literal(STRING_MARK + name.lower()) for name in schema.names)
+        member = "get(map_values(_members), int(array_position(_keys, key)) - 1)"
         lookup_steps = [
-            ["*", f"{members} AS _members"],
-            ["*", "transform(map_keys(_members), key -> lower(key)) AS _keys"],
-        ]
-        names = [literal(name.lower()) for name in schema.names]
-        found = [
-            f"get(map_values(_members), int(array_position(_keys, {name})) - 1)" for name in names
+            ["*", "explode(array(transform(map_keys(_members), key -> lower(key)))) AS _keys"],
+            ["*", f"transform(array({wanted}), key -> {member}) AS _values"],
         ]
-        written = [f"get_json_object(lower(line), {literal(f'$[{name}]')})" for name in names]
-    else:
-        if len(paths) != len(schema) or not all(path.startswith("$") for path in paths):
-            raise ValueError(f"expected {len(schema)} JSON paths that start with '$': {paths}")
+        found = [f"_values[{n}]" for n in range(len(schema))]
+    elif len(paths) == len(schema):
         lookup_steps = []
-        found = [f"variant_get(_framed, {literal('$[0]' + path[1:])})" for path in paths]
-        written = [f"get_json_object(line, {literal(path)})" for path in paths]
+        found = [_value_at(path) for path in paths]
+    else:
+        raise ValueError(f"{len(paths)} JSON paths cannot fill {len(schema)} columns")
 
-    typed = [
-        f"{_convert(f'_found{n}', schema[n].dataType, written[n])} AS _typed{n}" for n in numbers
-    ]
+    fields = list(enumerate(schema))
     first_misfit = " ".join(
-        f"WHEN _typed{n} IS NULL AND {_has_value(f'_found{n}')} THEN {literal(schema[n].name)}"
-        for n in numbers
+        f"WHEN _typed{n} IS NULL AND _found{n} IS NOT NULL THEN {literal(field.name)}"
+        for n, field in fields
     )
-    record = ", ".join(f"{literal(schema[n].name)}, _typed{n}" for n in numbers)
     reason = (
         "CASE WHEN _misfit IS NOT NULL THEN 'type'"
-        f" WHEN NOT _is_object AND NOT {_IS_BLANK} THEN 'syntax' END AS _reason"
+        f" WHEN _members IS NULL AND NOT {_IS_BLANK} THEN 'syntax' END"
     )
+    record = ", ".join(f"{literal(field.name)}, _typed{n}" for n, field in fields)
     # A generator keeps later filters from being pushed below it, where each would parse again.
     verdict = (
         "inline(array(named_struct("
@@ -138,36 +123,23 @@ def _parse_steps(
         " 'reason', _reason, 'column_name', _misfit, 'raw', IF(_reason IS NULL, NULL, line))))"
     )
     return [
-        ["*", FRAMED],
+        ["*", f"{json_text.members('line')} AS _members"],
         *lookup_steps,
-        ["*", f"{IS_ONE_OBJECT} AS _is_object", *[f"{found[n]} AS _found{n}" for n in numbers]],
-        ["*", *typed],
-        ["*", f"CASE WHEN NOT _is_object THEN NULL {first_misfit} END AS _misfit"],
-        ["*", reason, "_is_object AND _misfit IS NULL AS _is_accepted"],
+        ["*", *[f"{found[n]} AS _found{n}" for n, _ in fields]],
+        ["*", *[f"{json_text.typed(f'_found{n}', f.dataType)} AS _typed{n}" for n, f in fields]],
+        ["*", f"CASE {first_misfit} END AS _misfit"],
+        ["*", f"{reason} AS _reason", "_members IS NOT NULL AND _misfit IS NULL AS _is_accepted"],
         [*kept, verdict],
     ]
 
 
-def _has_value(variant: str) -> str:
-    return f"{variant} IS NOT NULL AND NOT is_variant_null({variant})"
-
-
-def _convert(variant: str, data_type: DataType, written: str) -> str:
-    """SQL for a variant as `data_type`, null if it does not fit. `written` is its source text."""
-    kind = f"schema_of_variant({variant})"
-    cast = f"try_cast({variant} AS {data_type.simpleString()})"
-    if isinstance(data_type, StringType):
-        # An integer beyond 64 bits is parsed as a decimal, so only its text can tell.
-        digits = f"regexp_substr({written}, '^-?[0-9]+$')"
-        return (
-            f"CASE WHEN {kind} IN ('STRING', 'BIGINT') THEN {cast}"
-            f" WHEN {_has_value(variant)} THEN {digits} END"
-        )
-    if isinstance(data_type, IntegralType):
-        return f"IF({kind} = 'BIGINT', {cast}, NULL)"
-    if isinstance(data_type, FractionalType):
-        family = f"substring_index({kind}, '(', 1)"
-        return f"IF({family} IN ('DECIMAL', 'BIGINT', 'DOUBLE'), {cast}, NULL)"
-    if isinstance(data_type, BooleanType):
-        return f"IF({kind} = 'BOOLEAN', {cast}, NULL)"
-    raise TypeError(f"JSON columns cannot be of type {data_type.simpleString()}")
+def _value_at(path: str) -> str:
+    steps = _PATH_STEP.findall(path)
+    if _PATH_STEP.sub("", path) != "$" or not steps or steps[0][2]:
+        raise ValueError(f"not a path into a JSON object: {path}")
+    (quoted, dotted, _), *deeper = steps
+    member = f"_members[{literal(STRING_MARK + (quoted or dotted))}]"
+    if not deeper:
+        return member
+    rest = "".join(index or f"['{STRING_MARK}{key or name}']" for key, name, index in deeper)
+    return f"nullif(get_json_object({member}, {literal('$' + rest)}), 'null')"

@@ -112,3 +112,8 @@ def failing(rows: DataFrame) -> DataFrame:
 
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def query_name(parameter) -> str:
+    """Test ids for (query, SQL) parameters."""
+    return getattr(parameter, "__name__", "sql")
