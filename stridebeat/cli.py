@@ -85,7 +85,7 @@ _RAW_MUSIC = (
 _LAKE = (*_DATABASE, _required("--root", "the lake's root folder"))
 _CSV_LOGS = _required("--logs", "the folder of daily CSV logs")
 _CHECKPOINT = _required("--checkpoint", "the shared folder in which this stream keeps its progress")
-_EVENTS = _required("--events", "the folder of Parquet event files")
+_EVENTS = _required("--events", "the folder of arriving event files")
 _CATALOGUE = _required("--songs", "the Parquet song catalogue")
 _PHONE = _required("--phone", "the folder of arriving phone readings")
 _TRAINER = _required("--trainer", "the folder of arriving trainer readings")
@@ -138,16 +138,15 @@ def _refresh(spark, args):
 @_command(
     "backfill",
     *_DATABASE,
-    _EVENTS,
+    _required("--logs", "the folder of JSON event logs, filed as YYYY/MM/YYYY-MM-DD*"),
     _CATALOGUE,
     _required("--first-day", "the first delivery day", type=date.fromisoformat),
     _required("--last-day", "the last delivery day", type=date.fromisoformat),
 )
 def _backfill(spark, args):
     """Reload a range of delivery days of the fact table."""
-    events = spark.read.schema(schemas.DELIVERED_EVENT).parquet(args.events)
     songs = _catalogue(spark, args)
-    backfill.backfill_days(events, songs, args.database, args.first_day, args.last_day)
+    backfill.backfill_from_logs(args.logs, songs, args.database, args.first_day, args.last_day)
 
 
 @_command("lake", *_LAKE, _optional("--table", "build only this one", choices=list(lake.ZONE_JOBS)))

@@ -89,7 +89,7 @@ def audit_readings(customers: DataFrame, phone: DataFrame) -> DataFrame:
         .otherwise("covered")
     )
     return (
-        spread_join(phone.select("user", "timestamp"), history, ["user"], "left")
+        spread_join(phone.select("user", "timestamp"), history, ["user"], "left", unique=True)
         .groupBy("user", status.alias("status"))
         .agg(F.count("*").alias("n_readings"))
     )

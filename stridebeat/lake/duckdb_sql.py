@@ -31,6 +31,12 @@ MACHINE_LEARNING_CURATED = f"""
     JOIN ({ACCELEROMETER_TRUSTED}) AS phone ON sensorreadingtime = phone.timestamp
 """
 
+TRAINING_PAIR_AUDIT = f"""
+    SELECT epoch_ms(sensorreadingtime)::DATE AS reading_date, count(*) AS n_rows,
+           count(*) FILTER ("user" = email) AS n_same_person, n_rows - n_same_person AS n_mixed
+    FROM ({MACHINE_LEARNING_CURATED}) GROUP BY reading_date
+"""
+
 TRAINER_OWNERS = f"""
     SELECT DISTINCT email, serialnumber FROM ({CUSTOMER_TRUSTED})
     WHERE email IS NOT NULL AND serialnumber IS NOT NULL

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from stridebeat.functions.sql_text import identifier
 from stridebeat.functions.times import utc_date
-from stridebeat.lake import consent, model, serials, transforms
+from stridebeat.lake import consent, model, serials, sizes, transforms
 from stridebeat.lake.zones import Lake
 from stridebeat.operators.custom import RowRule
 from stridebeat.plans import lake as jobs
@@ -73,6 +73,11 @@ def machine_learning_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_training_table(lake)
 
 
+def training_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how much of the training table pairs one person's trainer with another's phone."""
+    return sizes.mixed_training_rows(*read_landing(spark, data_dir))
+
+
 def evaluate_rules(
     spark: SparkSession,
     data_dir: str,

@@ -46,10 +46,10 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     )
     # Linking every holder of a serial to its first holder connects them without listing pairs.
     first_holders = holdings.groupBy("serialnumber").agg(F.min("email").alias("dst"))
-    links = spread_join(holdings, first_holders, ["serialnumber"]).withColumnRenamed("email", "src")
-    labels = connected_components(links).withColumnRenamed("node", "email")
+    links = spread_join(holdings, first_holders, ["serialnumber"], unique=True)
+    labels = connected_components(links.withColumnRenamed("email", "src")).toDF("email", "component")
     labelled = materialize(
-        spread_join(holdings, labels, ["email"], "left").withColumn(
+        spread_join(holdings, labels, ["email"], "left", unique=True).withColumn(
             "component", F.coalesce("component", "email")
         )
     )
@@ -59,7 +59,7 @@ def identity_groups(customers: DataFrame) -> DataFrame:
         F.count_distinct("serialnumber").alias("n_serials"),
     )
     members = labelled.select("email", "component").distinct()
-    return spread_join(members, groups, ["component"]).drop("component")
+    return spread_join(members, groups, ["component"], unique=True).drop("component")
 
 
 def likely_owners(customers: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
@@ -67,16 +67,15 @@ def likely_owners(customers: DataFrame, phone: DataFrame, trainer: DataFrame) ->
 
     `on_record` tells whether some customer record already has that email and serial number.
     """
-    trainers = trainer.select(
-        F.col("sensorreadingtime").alias("group"), F.col("serialnumber").alias("item")
-    ).filter((F.col("group") > 0) & F.col("item").isNotNull())
-    phones = spread_join(
-        phone.select(F.col("timestamp").alias("group"), F.col("user").alias("email")).filter(
-            F.col("group") > 0
-        ),
-        consenting_emails(customers),
-        ["email"],
-    ).withColumnRenamed("email", "partner")
+    trainers = (
+        drop_nulls(trainer, ["serialnumber"])
+        .filter(F.col("sensorreadingtime") > 0)
+        .select(F.col("sensorreadingtime").alias("group"), F.col("serialnumber").alias("item"))
+    )
+    timed_phone = phone.filter(F.col("timestamp") > 0).withColumnRenamed("user", "email")
+    phones = spread_join(timed_phone, consenting_emails(customers), ["email"], "left_semi").select(
+        F.col("timestamp").alias("group"), F.col("email").alias("partner")
+    )
     instants = run_together(
         customers.sparkSession,
         lambda: materialize(trainers.distinct()),

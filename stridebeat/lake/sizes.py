@@ -7,33 +7,44 @@ linear time even where the join itself would explode, so it can be checked befor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridebeat.functions.times import utc_date
 from stridebeat.lake import model
 from stridebeat.lake.transforms import curated_customers, trusted_customers
+from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
 from stridebeat.quality.checks import count_rows
 
 
-def zone_row_counts(customers: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
-    """`table_name` and `n_rows` for the eight landing, trusted and curated tables."""
-    trusted = trusted_customers(customers)
+def _weighted_readings(trusted: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
+    """Each trusted reading's `time`, and as `n_phone` or `n_trainer` how many rows it makes."""
 
     def weighted(readings: DataFrame, key: str, time: str, weight: str) -> DataFrame:
         records = trusted.groupBy(key).agg(F.count("*").alias(weight))
-        return spread_join(readings, records, [key]).select(F.col(time).alias("time"), weight)
+        joined = spread_join(readings, records, [key], unique=True)
+        return joined.select(F.col(time).alias("time"), weight)
+
+    phones = weighted(phone.withColumnRenamed("user", "email"), "email", "timestamp", "n_phone")
+    trainers = weighted(trainer, "serialnumber", "sensorreadingtime", "n_trainer")
+    return phones.unionByName(trainers, allowMissingColumns=True)
 
-    def total(count: Column, table: model.ZoneTable) -> Column:
-        n_rows = F.coalesce(F.sum(count), F.lit(0))
-        return F.struct(F.lit(table.name).alias("table_name"), n_rows.alias("n_rows"))
 
-    by_instant = (
-        weighted(phone.withColumnRenamed("user", "email"), "email", "timestamp", "n_phone")
-        .unionByName(
-            weighted(trainer, "serialnumber", "sensorreadingtime", "n_trainer"),
-            allowMissingColumns=True,
-        )
+def _rows_per_instant(trusted: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
+    return (
+        _weighted_readings(trusted, phone, trainer)
         .groupBy("time")
         .agg(F.sum("n_phone").alias("n_phone"), F.sum("n_trainer").alias("n_trainer"))
     )
+
+
+def zone_row_counts(customers: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
+    """`table_name` and `n_rows` for the eight landing, trusted and curated tables."""
+    trusted = trusted_customers(customers)
+
+    def total(count: Column, table: model.ZoneTable) -> Column:
+        n_rows = F.coalesce(F.sum(count), F.lit(0))
+        return F.struct(F.lit(table.name).alias("table_name"), n_rows.alias("n_rows"))
+
+    by_instant = _rows_per_instant(trusted, phone, trainer)
     n_pairs = F.when(F.col("time").isNotNull(), F.col("n_phone") * F.col("n_trainer"))
     joined = by_instant.agg(
         F.array(
@@ -50,3 +61,41 @@ def zone_row_counts(customers: DataFrame, phone: DataFrame, trainer: DataFrame)
         model.CUSTOMER_CURATED.name: curated_customers(trusted, phone),
     }
     return count_rows(plain).unionByName(joined)
+
+
+def mixed_training_rows(customers: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
+    """Per day, how many rows of the training table pair the readings of two different people."""
+    trusted = trusted_customers(customers)
+    all_pairs = _rows_per_instant(trusted, phone, trainer).select(
+        "time", (F.col("n_phone") * F.col("n_trainer")).alias("n_rows")
+    )
+
+    def counted(rows: DataFrame, name: str, **key: str) -> DataFrame:
+        names = [F.col(column).alias(alias) for alias, column in key.items()]
+        return rows.groupBy(names).agg(F.count("*").alias(name))
+
+    own_trainer = spread_join(
+        counted(trainer, "n_trainer", serial="serialnumber", time="sensorreadingtime"),
+        counted(trusted, "n_with_serial", serial="serialnumber", person="email"),
+        ["serial"],
+    )
+    own_phone = spread_join(
+        counted(phone, "n_phone", person="user", time="timestamp"),
+        counted(trusted, "n_records", person="email"),
+        ["person"],
+        unique=True,
+    )
+    own_pairs = (
+        own_trainer.groupBy("person", "time")
+        .agg(F.sum(F.col("n_trainer") * F.col("n_with_serial")).alias("n_trainer"))
+        .join(own_phone, ["person", "time"])
+        .selectExpr("time", "n_trainer * n_phone * n_records AS n_same_person")
+    )
+    return (
+        drop_nulls(all_pairs, ["time", "n_rows"])
+        .unionByName(own_pairs, allowMissingColumns=True)
+        .fillna(0)
+        .groupBy(utc_date(F.col("time")).alias("reading_date"))
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_same_person").alias("n_same_person"))
+        .withColumn("n_mixed", F.col("n_rows") - F.col("n_same_person"))
+    )

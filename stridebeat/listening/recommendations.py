@@ -19,7 +19,7 @@ from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
 from stridebeat.operators.ranking import top_k, with_identity
 from stridebeat.scratch import materialize
-from stridebeat.session import run_together
+from stridebeat.session import run_together, shuffle_partitions
 from stridebeat.star.transforms import plays
 
 # The taste group of listeners whose own group knows too few songs that are new to them.
@@ -27,6 +27,7 @@ EVERYONE = -1
 
 _LISTENERS_PER_GROUP = 40
 _PAIRS_PER_BLOCK = 5_000_000
+_MIN_BLOCKS = 8
 _POSITIONS_PER_CHUNK = 10_000
 
 
@@ -46,18 +47,18 @@ def recommend_songs(events: DataFrame, k: int = 10, max_groups: int = 20) -> Dat
     listeners, songs = run_together(
         spark, lambda: numbered("listener", "userid"), lambda: numbered("track", "artist", "song")
     )
-    with_ids = spread_join(spread_join(heard, listeners, ["userid"]), songs, ["artist", "song"])
+    with_ids = spread_join(heard, listeners, ["userid"], unique=True)
+    with_ids = spread_join(with_ids, songs, ["artist", "song"], unique=True)
     pairs = materialize(with_ids.select("listener", "track"))
 
     members = materialize(_taste_groups(pairs, listeners.count(), max_groups))
     charts, chart_spans = _charts(pairs, members)
-    candidates = spread_join(
-        materialize(_positions_to_check(members, chart_spans, k)), charts, ["chart_position"]
-    )
+    positions = _positions_to_check(members, chart_spans, k)
+    candidates = spread_join(positions, charts, ["chart_position"], "left", unique=True)
     unheard = candidates.join(pairs, ["listener", "track"], "left_anti")
     best = materialize(top_k(unheard, ["listener"], ["chart_position"], k))
     return (
-        spread_join(best, songs, ["track"])
+        spread_join(best, songs, ["track"], unique=True)
         .join(listeners, "listener")
         .select("userid", "position", "artist", "song", "score", "taste_group")
     )
@@ -69,15 +70,15 @@ def _taste_groups(pairs: DataFrame, n_listeners: int, max_groups: int) -> DataFr
     n_groups = min(max_groups, n_listeners // _LISTENERS_PER_GROUP)
     if n_groups < 2:
         return activity.withColumn("taste_group", F.lit(0))
-    blocks = max(pairs.count() // _PAIRS_PER_BLOCK, 4)
+    blocks = max(pairs.count() // _PAIRS_PER_BLOCK, _MIN_BLOCKS)
     model = ALS(
         userCol="listener",
         itemCol="track",
         ratingCol="played",
         implicitPrefs=True,
         rank=16,
-        maxIter=8,
-        regParam=0.1,
+        maxIter=6,
+        regParam=1.0,
         alpha=10.0,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
@@ -100,7 +101,7 @@ def _charts(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]
     own_and_overall = F.explode(F.array("taste_group", F.lit(EVERYONE)))
     sizes = members.select(own_and_overall.alias("taste_group")).groupBy("taste_group").count()
     fans = (
-        spread_join(pairs, members, ["listener"])
+        spread_join(pairs, members, ["listener"], unique=True)
         .groupBy("taste_group", "track")
         .agg(F.count("*").alias("n_fans"))
         .withColumn("taste_group", own_and_overall)
@@ -136,6 +137,7 @@ def _positions_to_check(members: DataFrame, chart_spans: DataFrame, k: int) -> D
     # A shared account may know millions of songs, so long ranges are dealt out in chunks.
     chunks = ranges.withColumn(
         "first", F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_CHUNK)))
-    ).repartition("listener", "first")
+    ).repartition(shuffle_partitions(members.sparkSession), "listener", "first")
     chunk_end = F.least("last", F.col("first") + _POSITIONS_PER_CHUNK - 1)
-    return chunks.select("listener", F.explode(F.sequence("first", chunk_end)).alias("chart_position"))
+    positions = F.explode(F.sequence("first", chunk_end))
+    return chunks.select("listener", positions.alias("chart_position"))

@@ -129,7 +129,7 @@ def funnel_by_week(events: DataFrame) -> DataFrame:
         """The listeners of `reached` who open `page` later, with the first such time."""
         views = visits.filter(F.col("page") == page).select("userid", "ts")
         return (
-            spread_join(views, reached, ["userid"])
+            spread_join(views, reached, ["userid"], unique=True)
             .filter(F.col("ts") > F.col(stage))
             .groupBy(reached.columns)
             .agg(F.min("ts").alias(next_stage))

@@ -1,5 +1,7 @@
 """What each lookup query returns, restated in DuckDB SQL as a cross-check."""
 
+from stridebeat.lookup import model
+from stridebeat.sinks.keyed import KeyedSpec
 from stridebeat.sources.duckdb_sql import JUDGED_CSV_LINES
 
 INTEGER = "-?[0-9]+"
@@ -68,3 +70,25 @@ UPSERT_BY_KEY = f"""
     WINDOW same_key AS (PARTITION BY userid, sessionid, iteminsession)
     QUALIFY 1 = row_number() OVER (same_key ORDER BY resent DESC, file_path DESC, line_no DESC)
 """
+
+
+def _key_report(spec: KeyedSpec, usable: str) -> str:
+    key, partition_key = ", ".join(spec.key), ", ".join(spec.partition_key)
+    return f"""(
+        WITH lines AS (SELECT {", ".join(spec.schema.names)} FROM ({TYPED_PLAYS}) WHERE {usable}),
+             keys AS (SELECT {key}, count(*) AS n FROM (SELECT DISTINCT * FROM lines) GROUP BY ALL),
+             partitions AS (SELECT count(*) AS n FROM keys GROUP BY {partition_key})
+        SELECT '{spec.name}' AS table_name,
+               (SELECT count(*) FROM lines) AS n_lines,
+               (SELECT count(*) FROM keys) AS n_rows,
+               (SELECT count(*) FROM keys WHERE n > 1) AS n_conflicting_keys,
+               count(*) AS n_partitions, coalesce(max(n), 0) AS largest_partition
+        FROM partitions
+    )"""
+
+
+LOOKUP_KEY_REPORT = f"""
+    {_key_report(model.SONGS_BY_SESSION, USABLE_BY_SESSION)}
+    UNION ALL {_key_report(model.SONGS_BY_USER, USABLE_BY_USER)}
+    UNION ALL {_key_report(model.SONGS_BY_TITLE, USABLE_BY_TITLE)}
+"""

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from stridebeat.lookup import tables
 from stridebeat.lookup.logs import CONSOLIDATED, FILE_ORDER, logged_plays, parse_log_lines
-from stridebeat.lookup.model import SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
+from stridebeat.lookup.model import LOOKUP_TABLES, SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
+from stridebeat.operators.frames import union_all
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import run_together
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
@@ -85,3 +86,9 @@ def upsert_by_key(
     key = list(SONGS_BY_USER.key)
     merged = table.read().join(outcomes, key, "left").fillna({"outcome": "kept"})
     return merged.select(*key, "artist", "song_title", "outcome")
+
+
+def lookup_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each keyed table, what its primary key overwrites and how large its partitions get."""
+    plays = logged_plays(_logs(spark, data_dir))
+    return union_all(tables.key_report(plays, spec) for spec in LOOKUP_TABLES.values())

@@ -50,6 +50,38 @@ def load_lookup_table(plays: DataFrame, database: str, spec: KeyedSpec) -> Keyed
     return table
 
 
+def key_report(plays: DataFrame, spec: KeyedSpec) -> DataFrame:
+    """How well a primary key fits the plays: what upserts overwrite, and how partitions balance.
+
+    A key is conflicting if its lines disagree, so that keeping the last one loses information.
+    """
+    totals = {
+        "n_lines": F.sum("n_lines"),
+        "n_rows": F.sum("n_rows"),
+        "n_conflicting_keys": F.sum("n_conflicting_keys"),
+        "n_partitions": F.count("*"),
+        "largest_partition": F.max("n_rows"),
+    }
+    return (
+        typed_for(plays, spec)
+        .accepted.groupBy(*spec.key)
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_distinct(F.struct(*spec.values)).alias("n_versions"),
+        )
+        .groupBy(*spec.partition_key)
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("n_versions") > 1).alias("n_conflicting_keys"),
+        )
+        .agg(
+            F.lit(spec.name).alias("table_name"),
+            *[F.coalesce(total, F.lit(0)).alias(name) for name, total in totals.items()],
+        )
+    )
+
+
 def song_at(spark: SparkSession, database: str, session_id: int, item: int) -> DataFrame:
     """The artist, title and length heard at one position of a session."""
     table = KeyedTable(spark, database, SONGS_BY_SESSION)

@@ -79,7 +79,7 @@ def _classes(members: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
     )
     membership = materialize(members.groupBy(role).agg(digest.alias(name)))
     delegates = membership.groupBy(name).agg(F.min(role).alias(role))
-    return membership, materialize(spread_join(members, delegates, [role]).drop(role))
+    return membership, materialize(spread_join(members, delegates, [role], unique=True).drop(role))
 
 
 def _add_crowds(direct: DataFrame, crowded: Meetings, k: int) -> tuple[DataFrame, DataFrame]:
@@ -98,8 +98,8 @@ def _add_crowds(direct: DataFrame, crowded: Meetings, k: int) -> tuple[DataFrame
         .agg(F.count("*").alias("n_crowds"))
     )
 
-    known = spread_join(direct, item_class, ["item"], "left")
-    known = spread_join(known, partner_class, ["partner"], "left")
+    known = spread_join(direct, item_class, ["item"], "left", unique=True)
+    known = spread_join(known, partner_class, ["partner"], "left", unique=True)
     known = materialize(
         spread_join(known, overlap, ["item_class", "partner_class"], "left").select(
             "item", "partner", "n_shared", F.coalesce("n_crowds", F.lit(0)).alias("n_crowds")
@@ -125,7 +125,7 @@ def _add_crowds(direct: DataFrame, crowded: Meetings, k: int) -> tuple[DataFrame
 
     class_sizes = partner_class.groupBy("partner_class").agg(F.count("*").alias("size"))
     class_reach = materialize(
-        spread_join(overlap, class_sizes, ["partner_class"])
+        spread_join(overlap, class_sizes, ["partner_class"], unique=True)
         .groupBy("item_class")
         .agg(
             F.sum("size").alias("n_partners"),

@@ -2,11 +2,10 @@
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebeat.operators.cooccurrence import CROWD_SIZE, Meetings
-from stridebeat.operators.frames import union_all
 from stridebeat.operators.joins import spread_join
 from stridebeat.scratch import materialize
 from stridebeat.session import shuffle_partitions
@@ -42,7 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _priority(end: str, iteration: int):
+def _priority(end: str, iteration: int) -> Column:
     return F.struct(F.xxhash64(F.lit(iteration), end).alias("hash"), F.col(end).alias("node"))
 
 
@@ -58,7 +57,7 @@ def _simple(edges: DataFrame) -> DataFrame:
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in `column` by their component, where `labels` has one."""
     renames = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = spread_join(rows, renames, [column], "left")
+    relabelled = spread_join(rows, renames, [column], "left", unique=True)
     return relabelled.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
@@ -82,7 +81,7 @@ def page_rank(
     weights = edges.select("node", "n_shared")
     if crowded is not None:
         sizes = crowded.partners.groupBy("group").agg(F.count("*").alias("n_shared"))
-        through_crowds = spread_join(crowded.items, sizes, ["group"])
+        through_crowds = spread_join(crowded.items, sizes, ["group"], unique=True)
         weights = weights.union(through_crowds.select("item", "n_shared"))
     fan_out = weights.groupBy("node").agg(
         F.sum("n_shared").alias("weight"), F.ceil(F.count("*") / links_per_shard).alias("shards")
@@ -92,7 +91,7 @@ def page_rank(
 
     edges = (
         materialize(
-            spread_join(edges, nodes.select("node", "shards"), ["node"])
+            spread_join(edges, nodes.select("node", "shards"), ["node"], unique=True)
             .withColumn("shard", F.pmod(F.xxhash64("partner"), F.col("shards")))
             .drop("shards")
         )
@@ -104,35 +103,36 @@ def page_rank(
         ranks = nodes.withColumn("score", F.lit(1.0 / n_nodes))
         for _ in range(iterations):
             unlinked = ranks.filter(F.col("weight").isNull()).agg(F.sum("score")).scalar()
-            received = F.coalesce("flow", F.lit(0.0)) + F.coalesce(unlinked, F.lit(0.0)) / n_nodes
-            score = (1 - damping) / n_nodes + damping * received
+            received = F.col("flow") + F.coalesce(unlinked, F.lit(0.0)) / n_nodes
             ranks = materialize(
-                nodes.join(_inflow(ranks, edges, crowded), "node", "left").select(
-                    *nodes.columns, score.alias("score")
-                )
+                nodes.withColumn("flow", F.lit(0.0))
+                .unionByName(_flows(ranks, edges, crowded), allowMissingColumns=True)
+                .groupBy("node")
+                .agg(*[F.sum(name).alias(name) for name in ("weight", "shards", "flow")])
+                .withColumn("score", (1 - damping) / n_nodes + damping * received)
+                .drop("flow")
             )
     finally:
         edges.unpersist()
     return ranks.select("node", "score")
 
 
-def _inflow(ranks: DataFrame, edges: DataFrame, crowded: Meetings | None) -> DataFrame:
-    """The `flow` of score that each `node` receives over its incoming links."""
+def _flows(ranks: DataFrame, edges: DataFrame, crowded: Meetings | None) -> DataFrame:
+    """Every `flow` of score along a link or out of a crowded group, with the receiving `node`."""
     senders = ranks.filter(F.col("weight").isNotNull()).withColumn(
         "per_link", F.col("score") / F.col("weight")
     )
     every_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    flows = [
-        edges.join(senders.select("node", "per_link", every_shard), ["node", "shard"]).select(
-            "partner", (F.col("per_link") * F.col("n_shared")).alias("flow")
-        )
-    ]
+    flows = edges.join(senders.select("node", "per_link", every_shard), ["node", "shard"]).select(
+        "partner", F.col("per_link") * F.col("n_shared")
+    )
     if crowded is not None:
         payers = senders.select(F.col("node").alias("item"), "per_link")
         pooled = materialize(
-            spread_join(crowded.items, payers, ["item"])
+            spread_join(crowded.items, payers, ["item"], unique=True)
             .groupBy("group")
             .agg(F.sum("per_link").alias("flow"))
         )
-        flows.append(spread_join(crowded.partners, pooled, ["group"]).select("partner", "flow"))
-    return union_all(flows).groupBy(F.col("partner").alias("node")).agg(F.sum("flow").alias("flow"))
+        paid_out = spread_join(crowded.partners, pooled, ["group"], unique=True)
+        flows = flows.union(paid_out.select("partner", "flow"))
+    return flows.toDF("node", "flow")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from stridebeat.operators.frames import drop_nulls, estimated_bytes
 from stridebeat.scratch import materialize
-from stridebeat.session import shuffle_partitions
+from stridebeat.session import run_together, shuffle_partitions
 
 # Hot keys are spotted in this share of the rows. It decides only how work is split: a key that
 # is missed, or taken for hot by chance, still joins in full.
@@ -36,13 +36,14 @@ def broadcast_if_few(rows: DataFrame, max_rows: int) -> DataFrame:
 
 
 def spread_join(
-    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner", unique: bool = False
 ) -> DataFrame:
     """The rows of `left.join(right, on, how)`, with every hot key spread over several tasks.
 
     `how` is inner, left, left_semi or left_anti. A side that is small enough is broadcast, and
-    nothing else happens. Otherwise the rows of each hot key are dealt into shares, and the
-    other side's rows for that key are copied to every share. Other keys are never copied.
+    nothing else happens. Otherwise a pass over the key columns finds the hot keys. Their rows are
+    dealt into shares, and the other side's rows for them are copied to every share; other keys
+    are never copied. Saying that `right` is `unique` on the key saves the pass over it.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"unsupported join type: {how}")
@@ -51,12 +52,15 @@ def spread_join(
     if how in ("inner", "left_semi"):
         left = drop_nulls(left, on)
     if how in _FILTERING_JOINS:
-        right = right.select(on).distinct()
+        right, unique = right.select(on).distinct(), True
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, on, how)
 
-    hot_left = _hot_keys(left, on)
-    hot_right = None if how in _FILTERING_JOINS else _hot_keys(right, on)
+    hot_left, hot_right = run_together(
+        left.sparkSession,
+        lambda: _hot_keys(left, on),
+        lambda: None if unique else _hot_keys(right, on),
+    )
     salts = []
     if hot_left is not None:
         left = _deal(left, on, hot_left, "_left_share")
@@ -117,6 +121,5 @@ def _copy(rows: DataFrame, on: list[str], hot: DataFrame, salt: str) -> DataFram
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """The rows whose `key` does not occur in `other`, with nulls counting as equal."""
     packed = F.struct(*key).alias("_key")
-    return spread_join(rows.select("*", packed), other.select(packed), ["_key"], "left_anti").drop(
-        "_key"
-    )
+    missing = spread_join(rows.select("*", packed), other.select(packed), ["_key"], "left_anti")
+    return missing.drop("_key")

@@ -1,14 +1,24 @@
 """Reload past delivery days of the fact table, for example after the catalogue has grown."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridebeat import schemas
+from stridebeat.scratch import temporary_results
+from stridebeat.sinks.loads import quarantine
 from stridebeat.sinks.tables import create_database, create_table, replace_partitions
+from stridebeat.sources.files import FileSet, run_context
+from stridebeat.sources.json_records import read_json
 from stridebeat.star.model import SONGPLAYS_BY_DAY
+from stridebeat.star.staging import EVENT_PATHS
 from stridebeat.star.transforms import all_songplays
 
+# Where a day's log files lie below the log folder, and how to read the day back from a path.
+_DAY_TEMPLATE = "{year}/{month}/{date}"
+_DAY_IN_PATH = r"^\d{4}/\d{2}/(\d{4}-\d{2}-\d{2})"
+
 
 def backfill_days(
     events: DataFrame,
@@ -39,3 +49,24 @@ def backfill_days(
         expected=[day for day in stored_days if first <= day <= last],
     )
     return table
+
+
+def backfill_from_logs(
+    log_folder: str, songs: DataFrame, database: str, first_day: date, last_day: date
+) -> str:
+    """Run `backfill_days` on raw JSON logs that are filed as `YYYY/MM/YYYY-MM-DD*`.
+
+    Only the files of those days are opened, all in one scan. Malformed lines are quarantined.
+    """
+    spark = songs.sparkSession
+    days = map(datetime.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1))
+    files = FileSet(log_folder, _DAY_TEMPLATE).for_runs(*map(run_context, days))
+    # A wrong folder would otherwise look like days without plays, and empty them.
+    if not files.patterns(spark):
+        raise FileNotFoundError(f"{log_folder} has no logs from {first_day} to {last_day}")
+    with temporary_results(spark):
+        records = read_json(spark, files, schemas.EVENT, EVENT_PATHS)
+        quarantine(records.rejected, create_database(spark, database), SONGPLAYS_BY_DAY.name)
+        log_date = F.regexp_extract("file_path", _DAY_IN_PATH, 1).cast("date")
+        events = records.accepted.withColumn("log_date", log_date)
+        return backfill_days(events, songs, database, first_day, last_day)

@@ -33,7 +33,7 @@ def refresh_star_schema(
     each star table, and raises `DataQualityError` if one is empty.
     """
     if context is not None:
-        logs, songs = (FileSet.of(source).for_run(context) for source in (logs, songs))
+        logs, songs = (FileSet.of(source).for_runs(context) for source in (logs, songs))
     tables = create_star_schema(spark, database, "hourly")
     run_together(
         spark,

@@ -172,3 +172,34 @@ def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
 def require_unique_keys(report: DataFrame) -> None:
     """Raise `DataQualityError` naming the tables with repeated keys."""
     gate(report, F.col("n_rows") > 1, F.col("table_name"), "repeated keys in")
+
+
+def check_dimension_join(facts: DataFrame, dimension: DataFrame, spec: TableSpec) -> DataFrame:
+    """What joining the facts to a dimension on its declared key does to them.
+
+    Fact rows without a key or without a dimension row are lost, and those whose key has several
+    dimension rows are multiplied. Both sides are counted per key, so no such join is run.
+    """
+    key, n_facts, n_matches = F.col(spec.key), F.col("n_facts"), F.col("n_matches")
+    fact_keys = facts.groupBy(key).agg(F.count("*").alias("n_facts"))
+    dimension_keys = dimension.groupBy(key).agg(F.count("*").alias("n_matches"))
+    totals = {
+        "n_fact_rows": n_facts,
+        "n_without_key": F.when(key.isNull(), n_facts),
+        "n_orphaned": F.when(key.isNotNull() & n_matches.isNull(), n_facts),
+        "n_multiplied": F.when(n_matches > 1, n_facts),
+        "n_joined_rows": n_facts * n_matches,
+    }
+    return (
+        fact_keys.join(dimension_keys, spec.key, "left")
+        .agg(
+            F.lit(spec.name).alias("table_name"),
+            *[F.coalesce(F.sum(count), F.lit(0)).alias(name) for name, count in totals.items()],
+        )
+        .withColumn("passed", F.col("n_orphaned") + F.col("n_multiplied") == 0)
+    )
+
+
+def require_dimension_joins(report: DataFrame) -> None:
+    """Raise `DataQualityError` naming the dimensions that orphan or multiply facts."""
+    gate(report, ~F.col("passed"), F.col("table_name"), "facts are orphaned or multiplied by")

@@ -2,6 +2,7 @@
 
 from stridebeat import schemas
 from stridebeat.lake import duckdb_sql as lake
+from stridebeat.lake.model import CUSTOMER_LANDING, PHONE_LANDING, TRAINER_LANDING, ZoneTable
 from stridebeat.quality.queries import EXPECTED_LAKE_ROWS
 from stridebeat.sources import duckdb_sql as raw
 from stridebeat.star import duckdb_sql as star
@@ -90,6 +91,52 @@ CHECK_UNIQUE_KEYS = f"""
 """
 
 
+def _dimension_join(name: str, dimension: str, key: str) -> str:
+    return f"""
+        SELECT '{name}' AS table_name, count(*) AS n_fact_rows,
+               count(*) - count({key}) AS n_without_key,
+               count({key}) FILTER (n_matches = 0) AS n_orphaned,
+               count(*) FILTER (n_matches > 1) AS n_multiplied,
+               coalesce(sum(n_matches), 0)::BIGINT AS n_joined_rows,
+               n_orphaned = 0 AND n_multiplied = 0 AS passed
+        FROM (SELECT {key}, (SELECT count(*) FROM ({dimension}) WHERE {key} = facts.{key}) AS n_matches
+              FROM ({star.SONGPLAYS_ALL}) AS facts)
+    """
+
+
+CHECK_DIMENSION_JOINS = f"""
+    {_dimension_join("users", star.USERS_LISTENING, "userid")}
+    UNION ALL {_dimension_join("songs", star.SONGS_DIM, "song_id")}
+    UNION ALL {_dimension_join("artists", star.ARTISTS_DIM, "artist_id")}
+    UNION ALL {_dimension_join("time", star.TIME_FROM_SONGPLAYS, "start_time")}
+"""
+
+
+def _drift(table: ZoneTable, judged: str) -> str:
+    declared = ", ".join(str((field.name, field.dataType.simpleString())) for field in table.schema)
+    fits = " ".join(f"""WHEN '{name}' THEN "{name}" IS NOT NULL""" for name in table.schema.names)
+    return f"""
+        SELECT '{table.name}' AS table_name, field_name, declared_type, count(fits) AS n_values,
+               count(*) FILTER (NOT fits) AS n_unloadable,
+               min(file_path) FILTER (NOT fits) AS first_file,
+               CASE WHEN declared_type IS NULL THEN 'undeclared' WHEN n_values = 0 THEN 'unused'
+                    WHEN n_unloadable > 0 THEN 'mistyped' ELSE 'ok' END AS status
+        FROM (SELECT file_path, lower(key) AS field_name,
+                     CASE lower(key) {fits} ELSE false END AS fits
+              FROM (SELECT *, unnest(json_keys(doc)) AS key FROM ({judged}))
+              WHERE json_type(doc, '/' || key) <> 'NULL')
+        FULL JOIN (VALUES {declared}) AS declared (field_name, declared_type) USING (field_name)
+        GROUP BY field_name, declared_type
+    """
+
+
+LANDING_SCHEMA_DRIFT = f"""
+    {_drift(CUSTOMER_LANDING, raw.JUDGED_CUSTOMER_LINES)}
+    UNION ALL {_drift(PHONE_LANDING, raw.JUDGED_PHONE_LINES)}
+    UNION ALL {_drift(TRAINER_LANDING, raw.JUDGED_TRAINER_LINES)}
+"""
+
+
 def _json_errors(feed: str, judged: str) -> str:
     return f"""
         SELECT '{feed}' AS feed, file_path, line_no, reason, column_name

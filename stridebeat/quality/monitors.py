@@ -1,6 +1,6 @@
 """Daily monitors of the incoming feeds: delivery health and departures from the usual."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridebeat import schemas
@@ -13,6 +13,7 @@ NULL_COUNT = "null_count"
 _MAD_TO_SIGMA = 1.4826
 _MIN_WEEKDAY_SAMPLES = 4
 _MIN_DAYS = 7
+_RECENT_DAYS = 21
 
 
 def delivery_report(events: DataFrame) -> DataFrame:
@@ -85,31 +86,35 @@ def daily_metrics(rows: DataFrame, feed: str, day: Column, max_outage_days: int
 def flag_anomalies(metrics: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score `daily_metrics` against what each series usually shows, and flag the outliers.
 
-    A row count is expected at the median of its weekday, and a null count at the column's median
-    null share of that day's rows. Medians keep bad days from shifting the baseline. `score` is
-    the signed distance in standard deviations, measured on the square-root scale, where counting
-    noise has the same size on quiet and on busy days. The spread is learned from the series but
-    is never taken to be below that noise. Rows without a day, and series of less than a week,
-    get no score.
+    A row count is expected at the median of the three weeks before it, times the usual factor of
+    its weekday. A null count is expected at the column's median null share of that day's rows.
+    Medians keep bad days from shifting the baseline.
+
+    `score` is the signed distance in standard deviations, measured on the square-root scale,
+    where counting noise has the same size on quiet and on busy days. The spread is learned from
+    the series but is never taken to be below that noise. Rows without a day, and series of less
+    than a week, get no score.
     """
-    is_dated = F.col("day").isNotNull()
     names = ["feed", "metric", "column_name"]
     series = Window.partitionBy(*names)
+    recent = series.orderBy(F.unix_date("day")).rangeBetween(-_RECENT_DAYS, -1)
     same_weekday = Window.partitionBy(*names, F.dayofweek("day"))
-    dated = F.when(is_dated, F.col("observed"))
+    observed = F.when(F.col("day").isNotNull(), F.col("observed"))
 
-    usual_rows = F.when(
-        F.count(dated).over(same_weekday) >= _MIN_WEEKDAY_SAMPLES,
-        F.median(dated).over(same_weekday),
-    ).otherwise(F.median(dated).over(series))
-    usual_nulls = F.median(F.try_divide(dated, F.col("n_rows"))).over(series) * F.col("n_rows")
-    expected = F.when(F.col("metric") == ROW_COUNT, usual_rows).otherwise(usual_nulls)
-    has_baseline = is_dated & (F.count(dated).over(series) >= _MIN_DAYS)
+    def median(value: Column, window: WindowSpec, min_values: int = _MIN_DAYS) -> Column:
+        has_enough = F.count(value).over(window) >= min_values
+        return F.when(has_enough, F.percentile(value, 0.5).over(window))
 
-    spread = F.greatest(_MAD_TO_SIGMA * F.median(F.abs("residual")).over(series), F.lit(1.0))
+    level = F.coalesce(median(observed, recent), median(observed, series))
+    weekday_factor = median(F.try_divide(observed, "level"), same_weekday, _MIN_WEEKDAY_SAMPLES)
+    usual_rows = F.col("level") * F.coalesce(weekday_factor, F.lit(1.0))
+    usual_nulls = F.col("n_rows") * median(F.try_divide(observed, "n_rows"), series)
+    expected = F.when(F.col("metric") == ROW_COUNT, usual_rows).otherwise(usual_nulls)
+    spread = F.greatest(_MAD_TO_SIGMA * median(F.abs("residual"), series), F.lit(1.0))
     return (
-        metrics.withColumn("expected", F.when(has_baseline, expected))
-        .withColumn("residual", _anscombe(F.col("observed")) - _anscombe(F.col("expected")))
+        metrics.withColumn("level", level)
+        .withColumn("expected", F.when(observed.isNotNull(), expected))
+        .withColumn("residual", _anscombe(observed) - _anscombe(F.col("expected")))
         .withColumn("score", F.col("residual") / spread)
         .select(
             "feed",

@@ -1,7 +1,12 @@
-"""Column profiles of tables."""
+"""Profiles of what tables and raw feeds really hold."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stridebeat.functions import json_text
+from stridebeat.operators.frames import literal_rows
+from stridebeat.sources.inference import json_members
 
 
 def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
@@ -18,3 +23,44 @@ def profile_columns(rows: DataFrame, table_name: str) -> DataFrame:
         for name, data_type in rows.dtypes
     ]
     return rows.agg(F.array(*profiles).alias("profiles")).select(F.inline("profiles"))
+
+
+def schema_drift(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Compare the top-level keys of JSON lines with a declared schema, one row per field.
+
+    `status` is `undeclared` for a field that loads ignore, `unused` for a column that no record
+    fills, `mistyped` if some values do not fit their column, and `ok` otherwise. `first_file`
+    is the first file that holds an undeclared or unfit value.
+    """
+    name, value = F.col("field_name"), F.col("value")
+    fits = F.coalesce(
+        *[
+            F.when(name == field.name, F.expr(json_text.typed("value", field.dataType)).isNotNull())
+            for field in schema
+        ],
+        F.lit(False),
+    )
+    found = (
+        json_members(lines)
+        .filter(value.isNotNull())
+        .groupBy(name, F.when(~fits, F.col("file_path")).alias("unfit_in"))
+        .count()
+        .groupBy(name)
+        .agg(
+            F.sum("count").alias("n_values"),
+            F.sum(F.when(F.col("unfit_in").isNotNull(), F.col("count"))).alias("n_unloadable"),
+            F.min("unfit_in").alias("first_file"),
+        )
+    )
+    declared = literal_rows(
+        lines.sparkSession,
+        [(field.name, field.dataType.simpleString()) for field in schema],
+        "field_name string, declared_type string",
+    )
+    status = (
+        F.when(F.col("declared_type").isNull(), "undeclared")
+        .when(F.col("n_values") == 0, "unused")
+        .when(F.col("n_unloadable") > 0, "mistyped")
+        .otherwise("ok")
+    )
+    return declared.join(found, "field_name", "full").fillna(0).withColumn("status", status)

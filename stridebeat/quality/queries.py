@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from stridebeat import schemas
 from stridebeat.functions.times import utc_date
-from stridebeat.lake.model import LANDING_TABLES
+from stridebeat.lake.model import LANDING_TABLES, ZoneTable
 from stridebeat.lake.sizes import zone_row_counts
 from stridebeat.lookup.logs import parse_log_lines
 from stridebeat.operators.frames import union_all
 from stridebeat.quality import checks, monitors
 from stridebeat.quality.checks import SqlCase
+from stridebeat.quality.profiles import schema_drift
+from stridebeat.scratch import materialize
 from stridebeat.session import run_together
 from stridebeat.sinks.loads import load_dimension, publish_table
 from stridebeat.sinks.tables import create_table, scratch_database
@@ -125,6 +127,37 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all(checks.check_unique_key(rows, HOURLY[name]) for name, rows in tables.items())
 
 
+def check_dimension_joins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hourly facts a join to each dimension would lose or count more than once."""
+    events, songs = _staged(spark, data_dir)
+    facts = transforms.all_songplays(events, songs)
+    keys = materialize(facts.select("userid", "song_id", "artist_id", "start_time"))
+    dimensions = {
+        "users": transforms.listening_users(events),
+        "songs": transforms.song_dimension(songs),
+        "artists": transforms.artist_dimension(songs),
+        "time": transforms.time_of_rows(keys),
+    }
+    return union_all(
+        checks.check_dimension_join(keys, rows, HOURLY[name]) for name, rows in dimensions.items()
+    )
+
+
+def _landing_lines(spark: SparkSession, data_dir: str, table: ZoneTable) -> DataFrame:
+    lines = read_dataset(spark, data_dir, "landing_json_lines")
+    return lines.filter(F.col("file_path").startswith(f"{table.folder}/"))
+
+
+def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields that the landing files really hold, compared with the declared columns."""
+    return union_all(
+        schema_drift(_landing_lines(spark, data_dir, table), table.schema).select(
+            F.lit(table.name).alias("table_name"), "*"
+        )
+        for table in LANDING_TABLES
+    )
+
+
 def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw record that a load would reject, and list their places and reasons."""
 
@@ -138,7 +171,7 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
         ("event_csv_lines", parse_log_lines(raw("event_csv_lines"))),
     ]
     for table in LANDING_TABLES:
-        lines = raw("landing_json_lines").filter(F.col("file_path").startswith(f"{table.folder}/"))
+        lines = _landing_lines(spark, data_dir, table)
         verdicts.append(("landing_json_lines", parse_json_lines(lines, table.schema)))
     rejected = union_all(
         Records.of(parsed).rejected.select(F.lit(feed).alias("feed"), "*")

@@ -48,6 +48,11 @@ class KeyedSpec:
         """The whole primary key."""
         return self.partition_key + self.clustering
 
+    @property
+    def values(self) -> tuple[str, ...]:
+        """The columns outside the primary key."""
+        return tuple(name for name in self.schema.names if name not in self.key)
+
 
 def buckets_for(rows: DataFrame) -> int:
     """A bucket count that suits a table about as large as the files behind `rows`."""

@@ -1,7 +1,7 @@
 """Choosing raw files, scanning them as text, and telling where each record stands."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -20,29 +20,41 @@ _MAX_BROADCAST_SPLITS = 1_000_000
 class FileSet:
     """The files at any depth below `root` whose relative path starts with `prefix`.
 
-    The prefix is literal and need not end at a folder. Files outside it are never listed. A
-    prefix that matches nothing is an empty set, but a missing root is an error.
+    As with `str.startswith`, the prefix may be a tuple of alternatives. It is literal and need
+    not end at a folder, and files outside it are never read. A prefix that matches nothing gives
+    an empty set, but a missing root is an error.
     """
 
     root: str
-    prefix: str = ""
+    prefix: str | tuple[str, ...] = ""
 
     @staticmethod
     def of(source: "FileSet | str") -> "FileSet":
         """`source` itself, or all files of a folder."""
         return source if isinstance(source, FileSet) else FileSet(source)
 
-    def for_run(self, context: Mapping[str, object]) -> "FileSet":
-        """Fill placeholders in the prefix, such as `logs/{year}/{month}/`, from a run context."""
-        return replace(self, prefix=self.prefix.format_map(context))
+    def for_runs(self, *contexts: Mapping[str, object]) -> "FileSet":
+        """The files of some runs: placeholders such as `{year}` are filled from each context."""
+        filled = {prefix.format_map(context) for prefix in self._prefixes for context in contexts}
+        return FileSet(self.root, tuple(sorted(filled)))
+
+    def patterns(self, spark: SparkSession) -> list[str]:
+        """Wildcard patterns for Spark's readers. Each matches something, and none overlap."""
+        if not storage.exists(spark, self.root):
+            raise FileNotFoundError(self.root)
+        if "" in self._prefixes:
+            return [storage.escape_glob(self.root)]
+        widest: list[str] = []
+        for prefix in sorted(self._prefixes):
+            if not widest or not prefix.startswith(widest[-1]):
+                widest.append(prefix)
+        starts = [storage.escape_glob(storage.join(self.root, prefix)) for prefix in widest]
+        patterns = [start if start.endswith("/") else start + "*" for start in starts]
+        return [pattern for pattern in patterns if storage.has_match(spark, pattern)]
 
     @property
-    def pattern(self) -> str:
-        """The wildcard pattern for Spark's readers."""
-        if not self.prefix:
-            return storage.escape_glob(self.root)
-        start = storage.escape_glob(storage.join(self.root, self.prefix))
-        return start if start.endswith("/") else start + "*"
+    def _prefixes(self) -> tuple[str, ...]:
+        return (self.prefix,) if isinstance(self.prefix, str) else self.prefix
 
 
 def run_context(run_time: datetime) -> dict[str, object]:
@@ -113,25 +125,21 @@ def located_lines(text: DataFrame, root: str) -> DataFrame:
     )
 
 
-def _is_empty(spark: SparkSession, files: FileSet) -> bool:
-    if not storage.exists(spark, files.root):
-        raise FileNotFoundError(files.root)
-    return not storage.has_match(spark, files.pattern)
-
-
 def scan_lines(spark: SparkSession, files: FileSet) -> DataFrame:
     """The lines of UTF-8 files, plain or compressed. Large plain files are read in splits."""
-    if _is_empty(spark, files):
+    patterns = files.patterns(spark)
+    if not patterns:
         return literal_rows(spark, [], "file_path string, split_start bigint, line string")
-    text = spark.read.text(files.pattern, lineSep="\n", recursiveFileLookup=True)
+    text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
     return located_lines(text, files.root)
 
 
 def scan_whole_files(spark: SparkSession, files: FileSet) -> DataFrame:
     """Files that hold one record each, as one `line` per file with `line_no` 1."""
-    if _is_empty(spark, files):
+    patterns = files.patterns(spark)
+    if not patterns:
         return literal_rows(spark, [], schemas.RAW_LINE)
-    text = spark.read.text(files.pattern, wholetext=True, recursiveFileLookup=True)
+    text = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
     return files_as_lines(text.select(_relative_path(spark, files.root), text.value.alias("body")))
 
 

@@ -15,10 +15,10 @@ from stridebeat.sources.files import FileSet, scan_lines
 MAX_COLUMNS = 10_000
 
 
-def _objects(spark: SparkSession, source: FileSet | str) -> DataFrame:
-    """The marked `members` of each line that is exactly one JSON object."""
-    members = F.array_compact(F.array(F.expr(json_text.members("line"))))
-    return scan_lines(spark, FileSet.of(source)).select(F.explode(members).alias("members"))
+def json_members(lines: DataFrame) -> DataFrame:
+    """Replace `line` by one row per top-level member: lower-case `field_name` and marked `value`."""
+    members = lines.select("*", F.explode(F.expr(json_text.members("line"))))
+    return members.withColumn("field_name", F.lower(F.substr("key", F.lit(2)))).drop("line", "key")
 
 
 def infer_json_fields(spark: SparkSession, source: FileSet | str) -> DataFrame:
@@ -27,11 +27,11 @@ def infer_json_fields(spark: SparkSession, source: FileSet | str) -> DataFrame:
     The type is bigint, double, boolean, struct or array if all values agree, integers counting
     as doubles among other numbers. Text, mixed and all-null fields are strings.
     """
-    values = _objects(spark, source).select(F.explode("members"))
-    kinds = values.groupBy(
-        F.lower(F.substr("key", F.lit(2))).alias("field_name"),
-        F.expr(json_text.type_name("value")).alias("kind"),
-    ).agg(F.count("value").alias("n_values"))
+    kinds = (
+        json_members(scan_lines(spark, FileSet.of(source)))
+        .groupBy("field_name", F.expr(json_text.type_name("value")).alias("kind"))
+        .agg(F.count("value").alias("n_values"))
+    )
     inferred_type = (
         F.when(F.min("kind") == F.max("kind"), F.min("kind"))
         .when(F.bool_and(F.col("kind").isin("bigint", "double")), "double")
@@ -56,6 +56,8 @@ def read_json_inferred(spark: SparkSession, source: FileSet | str) -> DataFrame:
         is_nested = data_type in ("struct", "array")
         return (F.parse_json(text) if is_nested else text.try_cast(data_type)).alias(name)
 
-    by_name = F.transform_keys("members", lambda key, _: F.lower(key))
-    objects = _objects(spark, source).select(by_name.alias("members"))
+    by_name = F.transform_keys(F.expr(json_text.members("line")), lambda key, _: F.lower(key))
+    objects = scan_lines(spark, FileSet.of(source)).select(
+        F.explode(F.array_compact(F.array(by_name))).alias("members")
+    )
     return objects.select([column(field.field_name, field.inferred_type) for field in fields])

@@ -35,7 +35,7 @@ def diagnose_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
         ("n_similar_names", _FOLDED_KEY),
     ):
         found = catalogue.groupBy(key).agg(F.count("*").alias(name))
-        played = spread_join(played, found, key, "left")
+        played = spread_join(played, found, key, "left", unique=True)
     is_incomplete = F.col("song").isNull() | F.col("artist").isNull() | F.col("length").isNull()
     outcome = (
         F.when(is_incomplete, "incomplete")

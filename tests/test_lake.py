@@ -25,6 +25,7 @@ from tests.support import assert_matches_sql, failing, frame, in_order, query_na
         (queries.step_trainer_trusted, sql.STEP_TRAINER_TRUSTED),
         (queries.customer_curated, sql.CUSTOMER_CURATED),
         (queries.machine_learning_curated, sql.MACHINE_LEARNING_CURATED),
+        (queries.training_pair_audit, sql.TRAINING_PAIR_AUDIT),
         (queries.evaluate_rules, sql.EVALUATE_RULES),
         (queries.consent_withdrawal_purge, sql.CONSENT_WITHDRAWAL_PURGE),
         (queries.step_trainer_of_curated_customers, sql.STEP_TRAINER_OF_CURATED_CUSTOMERS),

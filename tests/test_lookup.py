@@ -27,6 +27,7 @@ def log(*events):
         (queries.songs_by_user_id, sql.SONGS_BY_USER_ID),
         (queries.songs_by_song_title, sql.SONGS_BY_SONG_TITLE),
         (queries.upsert_by_key, sql.UPSERT_BY_KEY),
+        (queries.lookup_key_report, sql.LOOKUP_KEY_REPORT),
     ],
     ids=query_name,
 )

@@ -32,6 +32,8 @@ def codes(spark, *values):
         (queries.check_row_counts, sql.CHECK_ROW_COUNTS),
         (queries.check_constraints, sql.CHECK_CONSTRAINTS),
         (queries.check_unique_keys, sql.CHECK_UNIQUE_KEYS),
+        (queries.check_dimension_joins, sql.CHECK_DIMENSION_JOINS),
+        (queries.landing_schema_drift, sql.LANDING_SCHEMA_DRIFT),
         (queries.load_error_report, sql.LOAD_ERROR_REPORT),
         (queries.log_delivery_report, sql.LOG_DELIVERY_REPORT),
     ],
@@ -84,6 +86,16 @@ def test_repeated_null_keys_are_no_duplicates(spark):
         checks.require_unique_keys(checks.check_unique_key(codes(spark, "", ""), CODES))
 
 
+def test_dimension_joins_fail_on_orphans_and_on_fan_out_but_not_on_null_keys(spark):
+    def report(*dimension):
+        return checks.check_dimension_join(codes(spark, "a", None), codes(spark, *dimension), CODES)
+
+    checks.require_dimension_joins(report("a", "b", "b", None, None))
+    for broken in (report("b"), report("a", "a")):
+        with pytest.raises(DataQualityError, match=": codes$"):
+            checks.require_dimension_joins(broken)
+
+
 def test_rules_and_profiles_of_an_empty_table_count_zero(spark):
     outcomes = evaluate_rules(codes(spark), "codes", [HAS_COLUMNS, ROW_COUNT, NULL_COUNTS])
     assert in_order(outcomes.drop("table_name")) == [

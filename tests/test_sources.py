@@ -236,6 +236,7 @@ def test_whole_files_hold_one_record_on_any_number_of_lines(spark, tmp_path):
         ("s/A*", [4]),
         ("s/A*.json/", []),
         ("s/nothing/", []),
+        (("s/A/TR", "s/a/", "s/A/", "s/nothing/"), [1, 2, 5]),
     ],
 )
 def test_a_prefix_is_literal_and_need_not_end_at_a_folder(spark, tmp_path, prefix, expected):
@@ -253,7 +254,7 @@ def test_a_missing_root_is_an_error(spark, tmp_path):
 def test_templates_are_filled_with_utc_fields():
     run_time = datetime(2025, 1, 31, 22, tzinfo=timezone(timedelta(hours=-5)))
     template = FileSet("root", "{year}/{month}/{date}-{hour}-{run_time.day}")
-    assert template.for_run(run_context(run_time)) == FileSet("root", "2025/02/2025-02-01-03-1")
+    assert template.for_runs(run_context(run_time)).prefix == ("2025/02/2025-02-01-03-1",)
 
 
 def test_inference_merges_spellings_and_widens_types(spark, tmp_path):

@@ -7,7 +7,7 @@ import pytest
 
 from stridebeat import schemas
 from stridebeat.plans import refresh
-from stridebeat.plans.backfill import backfill_days
+from stridebeat.plans.backfill import backfill_days, backfill_from_logs
 from stridebeat.plans.refresh import refresh_star_schema
 from stridebeat.plans.warehouse import load_warehouse, reset_star_schema
 from stridebeat.quality.checks import DataQualityError
@@ -194,6 +194,25 @@ def test_backfill_replaces_its_range_only_and_survives_a_stop(spark, database):
         backfill_days(events(), songs, database, days[2], days[1])
 
 
+def test_backfill_from_raw_logs_opens_only_the_days_in_range(spark, database, tmp_path):
+    files = {
+        "2024/11/2024-11-29-events.json": "junk that is never read",
+        "2024/11/2024-11-30-events-000.json": log({"ts": 1}),
+        "2024/11/2024-11-30-events-001.json": log({"ts": 2}, {"ts": "soon"}),
+        "2024/12/2024-12-02-events.json": log({"ts": 3}),
+    }
+    root, songs = write_files(tmp_path / "logs", files), frame(spark, schemas.SONG, SONG)
+    first, last = date(2024, 11, 30), date(2024, 12, 2)
+    table = backfill_from_logs(root, songs, database, first, last)
+    with pytest.raises(FileNotFoundError, match="no logs"):
+        backfill_from_logs(f"{root}/2024", songs, database, first, last)
+    assert in_order(spark.table(table).groupBy("log_date", "song_id").count()) == [
+        (first, "S1", 2),
+        (last, "S1", 1),
+    ]
+    assert spark.table(f"{database}.songplays_by_day_rejects").count() == 1
+
+
 def test_a_late_event_never_overwrites_a_newer_user_row(spark, database):
     for ts, level in ((2, "free"), (1, "paid"), (2, None)):
         event = {**PLAY, "userid": "7", "ts": ts, "level": level}
