@@ -47,7 +47,8 @@ def identity_groups(customers: DataFrame) -> DataFrame:
     # Linking every holder of a serial to its first holder connects them without listing pairs.
     first_holders = holdings.groupBy("serialnumber").agg(F.min("email").alias("dst"))
     links = spread_join(holdings, first_holders, ["serialnumber"], unique=True)
-    labels = connected_components(links.withColumnRenamed("email", "src")).toDF("email", "component")
+    components = connected_components(links.withColumnRenamed("email", "src"))
+    labels = components.withColumnRenamed("node", "email")
     labelled = materialize(
         spread_join(holdings, labels, ["email"], "left", unique=True).withColumn(
             "component", F.coalesce("component", "email")

@@ -19,7 +19,8 @@ TOP_SONGS_WEEKLY = f"""
 PLAYS_BY_TIME_ROLLUP = f"""
     SELECT (3 - grouping(level) - grouping(weekday) - grouping(hour))::INT AS depth,
            level, weekday, hour, count(*) AS n_plays,
-           count(DISTINCT nullif(userid, '')) AS n_listeners, count(DISTINCT sessionid) AS n_sessions
+           count(DISTINCT nullif(userid, '')) AS n_listeners,
+           count(DISTINCT sessionid) AS n_sessions
     FROM (SELECT *, dayofweek(epoch_ms(ts))::INT AS weekday, hour(epoch_ms(ts))::INT AS hour
           FROM {_PLAYS} WHERE ts IS NOT NULL)
     GROUP BY ROLLUP (level, weekday, hour) HAVING count(*) > 0
@@ -39,8 +40,8 @@ SESSION_SUMMARY = """
 USER_LEVEL_HISTORY = f"""
     WITH levels AS (SELECT userid, ts, max(level) AS level FROM {_LISTENER_EVENTS}
                     WHERE level IS NOT NULL GROUP BY ALL),
-         changes AS (FROM levels
-                     QUALIFY level IS DISTINCT FROM lag(level) OVER (PARTITION BY userid ORDER BY ts))
+         changes AS (FROM levels QUALIFY level IS DISTINCT FROM
+                     lag(level) OVER (PARTITION BY userid ORDER BY ts))
     SELECT userid, (row_number() OVER history)::INT AS period_no, level, ts AS valid_from,
            lead(ts) OVER history AS valid_to, valid_to IS NULL AS is_current
     FROM changes WINDOW history AS (PARTITION BY userid ORDER BY ts)

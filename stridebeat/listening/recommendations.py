@@ -54,6 +54,8 @@ def recommend_songs(events: DataFrame, k: int = 10, max_groups: int = 20) -> Dat
     members = materialize(_taste_groups(pairs, listeners.count(), max_groups))
     charts, chart_spans = _charts(pairs, members)
     positions = _positions_to_check(members, chart_spans, k)
+    # Every position has its song. The join is outer so that only the charts can be broadcast,
+    # because the optimizer underestimates exploded rows.
     candidates = spread_join(positions, charts, ["chart_position"], "left", unique=True)
     unheard = candidates.join(pairs, ["listener", "track"], "left_anti")
     best = materialize(top_k(unheard, ["listener"], ["chart_position"], k))

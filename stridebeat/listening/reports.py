@@ -104,7 +104,8 @@ def level_periods(events: DataFrame) -> DataFrame:
 
 def retention_by_week(events: DataFrame) -> DataFrame:
     """How many listeners of each first-week cohort play again in each later week."""
-    weeks = listener_plays(events).select("userid", week_start(F.col("ts")).alias("week")).distinct()
+    week = week_start(F.col("ts")).alias("week")
+    weeks = listener_plays(events).select("userid", week).distinct()
     # Both windows hold at most one row per calendar week.
     cohort_week = F.min("week").over(Window.partitionBy("userid"))
     cohort_size = F.max("n_active").over(Window.partitionBy("cohort_week"))

@@ -72,8 +72,8 @@ def logged_plays(logs: Records) -> DataFrame:
 
 def export_plays(plays: DataFrame, database: str, folder: str | None = None) -> str:
     """Replace the consolidated CSV export. Its header spells the fields as the logs do."""
-    header = [F.col(name).alias(schemas.EVENT_FIELD_SPELLING.get(name, name)) for name in PLAY_FIELDS]
-    return export_quoted_csv(plays.select(header), database, CONSOLIDATED, folder)
+    fields = plays.select(*PLAY_FIELDS).withColumnsRenamed(schemas.EVENT_FIELD_SPELLING)
+    return export_quoted_csv(fields, database, CONSOLIDATED, folder)
 
 
 def read_exported_plays(spark: SparkSession, database: str) -> DataFrame:

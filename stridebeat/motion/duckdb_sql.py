@@ -47,7 +47,8 @@ SENSOR_NEAREST_READING = f"""
 SENSOR_PAIRS = f"""
     SELECT email, serialnumber, sensorreadingtime, distancefromobject, x, y, z
     FROM step_trainer_landing JOIN ({TRAINER_OWNERS}) USING (serialnumber)
-    JOIN accelerometer_landing AS phone ON phone.user = email AND phone.timestamp = sensorreadingtime
+    JOIN accelerometer_landing AS phone
+        ON phone.user = email AND phone.timestamp = sensorreadingtime
 """
 
 # The true values behind the estimated and learned results.

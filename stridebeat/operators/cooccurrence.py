@@ -21,7 +21,7 @@ CROWD_SIZE = 32
 
 @dataclass(frozen=True)
 class Meetings:
-    """Distinct `(group, item)` and `(group, partner)` rows: in a group, all items meet all partners.
+    """Distinct `(group, item)` and `(group, partner)` rows; a group's items meet its partners.
 
     Both frames are read several times, so they should be stored or cheap to compute.
     """

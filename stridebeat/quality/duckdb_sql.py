@@ -99,7 +99,8 @@ def _dimension_join(name: str, dimension: str, key: str) -> str:
                count(*) FILTER (n_matches > 1) AS n_multiplied,
                coalesce(sum(n_matches), 0)::BIGINT AS n_joined_rows,
                n_orphaned = 0 AND n_multiplied = 0 AS passed
-        FROM (SELECT {key}, (SELECT count(*) FROM ({dimension}) WHERE {key} = facts.{key}) AS n_matches
+        FROM (SELECT {key},
+                     (SELECT count(*) FROM ({dimension}) WHERE {key} = facts.{key}) AS n_matches
               FROM ({star.SONGPLAYS_ALL}) AS facts)
     """
 

@@ -78,7 +78,7 @@ class KeyedTable:
         return self.spark.table(self.name).drop(self._bucket)
 
     def lookup(self, **key: object) -> DataFrame:
-        """The rows of one partition in clustering order, or fewer if clustering values are given."""
+        """The rows of one partition in clustering order, narrowed by any clustering values."""
         if not set(self.spec.partition_key) <= set(key) <= set(self.spec.key):
             raise ValueError(
                 f"a lookup in {self.spec.name} needs {self.spec.partition_key}"

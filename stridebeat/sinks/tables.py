@@ -9,6 +9,7 @@ Each table takes one writer at a time.
 """
 
 import json
+import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -24,6 +25,7 @@ from stridebeat.scratch import materialize, new_folder, temporary_results
 
 _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE = "snapshot", "current"
 _SNAPSHOT = f"{_SNAPSHOT_COLUMN}={_SNAPSHOT_VALUE}"
+_BATCH_COLUMN = "load_batch"
 
 
 @dataclass(frozen=True)
@@ -65,9 +67,10 @@ class Layout:
             entry.get("partition_columns", []),
         )
 
-    def writer(self, rows: DataFrame):
-        """A writer of `rows` in this table's file format."""
-        return rows.write.format(self.file_format).options(**self.options)
+    @property
+    def is_snapshot(self) -> bool:
+        """Whether all rows lie in one folder that can be swapped whole."""
+        return self.location.endswith(f"/{_SNAPSHOT}")
 
 
 def create_database(spark: SparkSession, database: str, folder: str | None = None) -> str:
@@ -162,17 +165,27 @@ def conform(rows: DataFrame, schema: StructType, columns: Sequence[str] | None =
     return rows.toDF(*names).to(schema)
 
 
-def append_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = None) -> None:
-    """Add rows to a table by position, optionally into a list of its columns."""
-    conform(rows, rows.sparkSession.table(table).schema, columns).write.insertInto(table)
-
+def append_rows(
+    rows: DataFrame, table: str, columns: Sequence[str] | None = None, batch: str | None = None
+) -> None:
+    """Add rows to a table by position, optionally into a list of its columns.
 
-def append_part(rows: DataFrame, table: str, part: str) -> None:
-    """Add rows to an unpartitioned table under a name. A retry replaces its own earlier attempt."""
+    In an unpartitioned table made by `create_table` they appear all at once, as one new folder.
+    There a `batch` name makes the append safe to repeat: a name that is stored is skipped.
+    """
     spark = rows.sparkSession
     layout = Layout.of(spark, table)
-    writer = layout.writer(conform(rows, spark.table(table).schema, rows.columns))
-    writer.mode("overwrite").save(storage.join(layout.location, part))
+    rows = conform(rows, spark.table(table).schema, columns)
+    if not layout.is_snapshot:
+        if batch is not None:
+            raise ValueError(f"{table} cannot take named batches; create it with create_table")
+        rows.write.insertInto(table)
+        return
+    batch = batch or uuid.uuid4().hex
+    if not re.fullmatch(r"[\w.-]+", batch):
+        raise ValueError(f"a batch name takes only letters, digits and . - _ but is {batch!r}")
+    if not storage.exists(spark, storage.join(layout.location, f"{_BATCH_COLUMN}={batch}")):
+        _swap_in(_in_partition(rows, _BATCH_COLUMN, batch), layout, layout.location, _BATCH_COLUMN)
     spark.catalog.refreshTable(table)
 
 
@@ -184,22 +197,21 @@ def replace_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = No
     spark = rows.sparkSession
     layout = Layout.of(spark, table)
     rows = conform(rows, spark.table(table).schema, columns)
-    folder, _, last_part = layout.location.rpartition("/")
-    if last_part == _SNAPSHOT and _SNAPSHOT_COLUMN not in map(str.lower, rows.columns):
-        old_file = storage.first_entry(spark, layout.location)
-        snapshot = rows.withColumn(_SNAPSHOT_COLUMN, F.lit(_SNAPSHOT_VALUE))
-        _swap_in(snapshot, layout, folder, [_SNAPSHOT_COLUMN])
-        # No rows make no partition, and then nothing has been swapped out.
-        if old_file and storage.exists(spark, old_file):
-            truncate_table(spark, table)
-        spark.catalog.refreshTable(table)
+    if not layout.is_snapshot:
+        # Any other table is overwritten in place, but only once the new rows are safely stored.
+        with temporary_results(spark):
+            staged = materialize(rows)
+            if layout.partition_by:
+                truncate_table(spark, table)
+            staged.write.insertInto(table, overwrite=True)
         return
-    # Any other layout is overwritten in place, but only once the new rows are safely stored.
-    with temporary_results(spark):
-        staged = materialize(rows)
-        if layout.partition_by:
-            truncate_table(spark, table)
-        staged.write.insertInto(table, overwrite=True)
+    old_file = storage.first_entry(spark, layout.location)
+    snapshot = _in_partition(rows, _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE)
+    _swap_in(snapshot, layout, layout.location.removesuffix(_SNAPSHOT), _SNAPSHOT_COLUMN)
+    # No rows make no partition, and then nothing has been swapped out.
+    if old_file and storage.exists(spark, old_file):
+        truncate_table(spark, table)
+    spark.catalog.refreshTable(table)
 
 
 def replace_partitions(rows: DataFrame, table: str, expected: Iterable[object] = ()) -> None:
@@ -214,7 +226,7 @@ def replace_partitions(rows: DataFrame, table: str, expected: Iterable[object] =
         value: storage.first_entry(spark, storage.join(layout.location, f"{column}={value}"))
         for value in expected
     }
-    _swap_in(rows, layout, layout.location, [column])
+    _swap_in(rows, layout, layout.location, column)
     spark.catalog.recoverPartitions(table)
     for value, old_file in old_files.items():
         if old_file and storage.exists(spark, old_file):
@@ -225,6 +237,17 @@ def replace_partitions(rows: DataFrame, table: str, expected: Iterable[object] =
             )
 
 
-def _swap_in(rows: DataFrame, layout: Layout, folder: str, partition_by: list[str]) -> None:
-    writer = layout.writer(rows).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(partition_by).mode("overwrite").save(folder)
+def _in_partition(rows: DataFrame, column: str, value: str) -> DataFrame:
+    if column in map(str.lower, rows.columns):
+        raise ValueError(f"the column name {column} is reserved for the table's folders")
+    return rows.withColumn(column, F.lit(value))
+
+
+def _swap_in(rows: DataFrame, layout: Layout, folder: str, partition_by: str) -> None:
+    (
+        rows.write.format(layout.file_format)
+        .options(**layout.options)
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_by)
+        .save(folder, mode="overwrite")
+    )

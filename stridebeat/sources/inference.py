@@ -16,7 +16,7 @@ MAX_COLUMNS = 10_000
 
 
 def json_members(lines: DataFrame) -> DataFrame:
-    """Replace `line` by one row per top-level member: lower-case `field_name` and marked `value`."""
+    """A row per top-level member of `line`: lower-case `field_name` and marked `value`."""
     members = lines.select("*", F.explode(F.expr(json_text.members("line"))))
     return members.withColumn("field_name", F.lower(F.substr("key", F.lit(2)))).drop("line", "key")
 

@@ -11,9 +11,8 @@ _CALENDAR = """
 
 
 def _folded(column: str) -> str:
-    return (
-        f"translate(trim({column}, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
-    )
+    alphabet = "abcdefghijklmnopqrstuvwxyz"
+    return f"translate(trim({column}, ' '), '{alphabet.upper()}', '{alphabet}')"
 
 
 _SIMILAR_NAMES = (

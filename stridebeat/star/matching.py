@@ -45,8 +45,8 @@ def diagnose_matches(events: DataFrame, songs: DataFrame) -> DataFrame:
         .when(F.col("n_similar_names") > 0, "spelling_differs")
         .otherwise("unknown")
     )
-    n_matches = F.coalesce("n_matches", F.lit(0))
-    return played.select(*SONG_KEY, "n_plays", n_matches.alias("n_matches"), outcome.alias("outcome"))
+    n_matches = F.coalesce("n_matches", F.lit(0)).alias("n_matches")
+    return played.select(*SONG_KEY, "n_plays", n_matches, outcome.alias("outcome"))
 
 
 def recover_matches(events: DataFrame, songs: DataFrame, max_seconds: float = 1.0) -> DataFrame:

@@ -27,7 +27,8 @@ def plays(events: DataFrame) -> DataFrame:
 
 def as_logged(songs: DataFrame) -> DataFrame:
     """The catalogue with its key columns named as events name them."""
-    return songs.withColumnsRenamed({"title": "song", "artist_name": "artist", "duration": "length"})
+    logged_names = {"title": "song", "artist_name": "artist", "duration": "length"}
+    return songs.withColumnsRenamed(logged_names)
 
 
 def _with_song_ids(events: DataFrame, songs: DataFrame, how: str) -> DataFrame:

@@ -63,7 +63,7 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
 
 
 def has_match(spark: SparkSession, pattern: str) -> bool:
-    """Whether any path matches a wildcard pattern. One that ends in a slash matches only folders."""
+    """Whether any path matches a wildcard pattern; a final slash matches only folders."""
     file_system, hadoop_path = resolve(spark, pattern)
     found = file_system.globStatus(hadoop_path) or []
     return any(status.isDirectory() or not pattern.endswith("/") for status in found)

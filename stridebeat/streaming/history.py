@@ -42,8 +42,8 @@ class History:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder, mode="overwrite")
         )
-        pattern = storage.join(storage.escape_glob(self.folder), "day_slot=*", f"batch_no={batch_no}")
-        days = [path.rpartition("/")[0] for path in storage.matches(spark, pattern)]
+        written = storage.join(storage.escape_glob(self.folder), f"day_slot=*/batch_no={batch_no}")
+        days = [path.rpartition("/")[0] for path in storage.matches(spark, written)]
         if not days:
             return rows.limit(0), rows.limit(0)
         stored = (

@@ -90,12 +90,11 @@ def upsert_title_listeners(
 ) -> KeyedTable:
     """Merge new event files into the table of each title's listeners; the newest event wins."""
     table = KeyedTable(spark, database, TITLE_LISTENERS, buckets)
-    names = {"song": "song_title", "firstname": "first_name", "lastname": "last_name", "ts": "last_ts"}
     heard = (
         events.stream(spark, schemas.EVENT)
         .filter(has_text(F.col("artist")) & has_text(F.col("song")) & has_text(F.col("userid")))
-        .withColumnsRenamed(names)
-        .select(TITLE_LISTENERS.schema.names)
+        .select("song", "userid", "firstname", "lastname", "ts")
+        .toDF(*TITLE_LISTENERS.schema.names)
     )
     process_available(heard, checkpoint, lambda batch: table.upsert(batch.rows))
     return table

@@ -1,8 +1,8 @@
 """Running a file stream until it has caught up.
 
 Spark's checkpoint records which files belong to which batch, and replays a batch that did not
-finish with the same files and number. Every handler here writes so that a replay replaces the
-earlier attempt, which makes each row count exactly once.
+finish with the same files and number. Every handler here writes so that a replay changes nothing
+that the first attempt completed, which makes each row count exactly once.
 """
 
 from collections.abc import Callable
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from stridebeat import storage
 from stridebeat.scratch import temporary_results
-from stridebeat.sinks.tables import append_part
+from stridebeat.sinks.tables import append_rows
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,7 @@ def process_available(stream: DataFrame, checkpoint: str, handle: Callable[[Batc
     def handle_rows(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         with temporary_results(stream.sparkSession):
-            handle(Batch(rows, number, f"batch-{stream_id}-{number}"))
+            handle(Batch(rows, number, f"{stream_id}-{number}"))
 
     (
         stream.writeStream.foreachBatch(handle_rows)
@@ -67,8 +67,10 @@ def append_available(
 ) -> DataFrame:
     """Append a row-wise `transform` of the new files to a table, and return the whole table."""
     spark = stream.sparkSession
-    process_available(
-        stream, checkpoint, lambda batch: append_part(transform(batch.rows), table, batch.name)
-    )
+
+    def add(batch: Batch) -> None:
+        append_rows(transform(batch.rows), table, batch=batch.name)
+
+    process_available(stream, checkpoint, add)
     spark.catalog.refreshTable(table)
     return spark.table(table)

@@ -16,7 +16,7 @@ from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
 from stridebeat.session import run_together
 from stridebeat.sinks.loads import rejects_of
-from stridebeat.sinks.tables import TableSpec, append_part, create_table
+from stridebeat.sinks.tables import TableSpec, append_rows, create_table
 from stridebeat.sources.files import located_lines, store_scan
 from stridebeat.sources.json_records import parse_json_lines
 from stridebeat.streaming.history import History
@@ -35,10 +35,11 @@ def append_trusted_customers(lake: Lake, checkpoint: str) -> DataFrame:
 
     def add(batch: Batch) -> None:
         records = store_scan(parse_json_lines(batch.rows, schemas.CUSTOMER))
+        consenting = transforms.trusted_customers(records.rows)
         run_together(
             spark,
-            lambda: append_part(transforms.trusted_customers(records.rows), trusted, batch.name),
-            lambda: append_part(records.rejected.hint("rebalance"), rejects, batch.name),
+            lambda: append_rows(consenting, trusted, batch=batch.name),
+            lambda: append_rows(records.rejected.hint("rebalance"), rejects, batch=batch.name),
         )
 
     landing = Arrivals(lake.folder(model.CUSTOMER_LANDING), "text")
@@ -106,7 +107,7 @@ def append_sensor_pairs(
             )
 
         completed = pairs(new, new.unionByName(earlier)).unionByName(pairs(earlier, new))
-        append_part(completed, table, batch.name)
+        append_rows(completed, table, batch=batch.name)
 
     # One query reads both streams, so that a single checkpoint orders their arrivals.
     phones = drop_nulls(phone.stream(lake.spark, schemas.PHONE_READING), ["user", "timestamp"])

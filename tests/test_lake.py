@@ -44,8 +44,8 @@ def test_query_matches_its_sql(spark, data, query, expected):
 
 
 def customer(name, serial, consent, updated=1):
-    fields = {"serialNumber": serial, "shareWithResearchAsOfDate": consent, "lastUpdateDate": updated}
-    return json.dumps({"email": f"{name}@example.test", **fields})
+    dates = {"shareWithResearchAsOfDate": consent, "lastUpdateDate": updated}
+    return json.dumps({"email": f"{name}@example.test", "serialNumber": serial, **dates})
 
 
 @pytest.fixture
@@ -78,7 +78,8 @@ def test_a_build_writes_each_zone_and_can_be_repeated(spark, lake, tmp_path):
             ("trusted", "step_trainer_trusted", 11, 2),
         ]
     assert list((tmp_path / "lake/customer/trusted").rglob("*.json.gz"))
-    training = "".join(p.read_text() for p in (tmp_path / "lake/step_trainer/curated").rglob("*.json"))
+    training_files = (tmp_path / "lake/step_trainer/curated").rglob("*.json")
+    training = "".join(path.read_text() for path in training_files)
     assert training.count("\n") == 4 and "cy@" not in training
     assert in_order(spark.table(f"{lake.database}.customer_landing_rejects")) == [
         ("customer/landing/2024-11/a.json", 5, "syntax", None, "{cut off")
@@ -110,13 +111,16 @@ def test_neither_a_failed_nor_a_broken_rule_blocks_the_write(spark, lake, caplog
         rows = frame(spark, schemas.CUSTOMER, *[{}] * n_rows)
         assert ruled.publish(model.CUSTOMER_TRUSTED, rows).count() == n_rows
     outcomes = spark.table(f"{lake.database}.{RESULTS_TABLE}").drop("evaluated_at")
-    assert in_order(outcomes) == [("customer/trusted", "customer_trusted", "row_count", "*", 1, False)]
+    assert in_order(outcomes) == [
+        ("customer/trusted", "customer_trusted", "row_count", "*", 1, False)
+    ]
     assert "could not publish rule outcomes" in caplog.text
 
 
 def test_a_purge_leaves_no_trace_of_the_withdrawn_and_keeps_the_others(lake, tmp_path, monkeypatch):
     jobs.build_lake(lake)
-    write_files(tmp_path / "lake", {"customer/landing/b.json": customer("bo", "s1", None, updated=2)})
+    withdrawal = customer("bo", "s1", None, updated=2)
+    write_files(tmp_path / "lake", {"customer/landing/b.json": withdrawal})
     with monkeypatch.context() as patch, pytest.raises(DataQualityError, match="customer_trusted"):
         patch.setattr(Lake, "publish", lambda *_: None)
         purge_withdrawn(lake)

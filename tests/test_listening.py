@@ -44,12 +44,13 @@ def test_estimates_and_models_of_no_events_are_empty(spark, empty_data, query):
 
 
 def test_each_funnel_stage_must_come_strictly_after_the_one_before(spark):
-    stages = [("NextSong", "free"), ("Upgrade", None), ("Submit Upgrade", None), ("NextSong", "paid")]
+    pages = ["NextSong", "Upgrade", "Submit Upgrade", "NextSong"]
+    levels = ["free", None, None, "paid"]
     journeys = {"all": (1, 2, 3, 4), "a": (1, 2, 3, 3), "b": (1, 2, 2, 4), "c": (1, 1, 3, 4)}
     events = [
         {"userid": user, "ts": ts, "page": page, "level": level}
         for user, times in journeys.items()
-        for ts, (page, level) in zip(times, stages)
+        for ts, page, level in zip(times, pages, levels)
     ]
     funnel = reports.funnel_by_week(frame(spark, schemas.EVENT, *events))
     assert in_order(funnel.drop("cohort_week")) == [(4, 3, 2, 1)]
@@ -82,7 +83,8 @@ def test_frequent_songs_stand_out_of_a_tail_that_overflows_the_sketch(spark):
         "'é:1' AS artist",
         "CASE WHEN id % 3 = 0 THEN 'hit' WHEN id % 130 = 1 THEN 'edge' ELSE string(id) END AS song",
     )
-    truth = {(r.artist, r.song): r["count"] for r in events.groupBy("artist", "song").count().collect()}
+    counts = events.groupBy("artist", "song").count().collect()
+    truth = {(artist, song): n for artist, song, n in counts}
     assert_heavy_songs_found(sketches.frequent_songs(events).collect(), truth)
 
 

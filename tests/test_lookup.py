@@ -70,7 +70,8 @@ def test_load_lookups_and_teardown(spark, database, tmp_path):
             ("songs_by_user_id", 2, 1, 1),
         ]
     assert in_order(tables.song_at(spark, database, 1, 10)) == [("Ash", "Last", 1.5)]
-    assert [r.song_title for r in tables.playlist(spark, database, 7, 1).collect()] == ["Tune", "Last"]
+    playlist = tables.playlist(spark, database, 7, 1).collect()
+    assert [row.song_title for row in playlist] == ["Tune", "Last"]
     assert in_order(tables.listeners_of(spark, database, "Tune")) == [("Ida", "", "Tune")]
     rejected = spark.table(f"{database}.songs_by_user_id_rejects").first()
     assert rejected[:4] == ("a.csv", 5, "type", "userid") and rejected.raw.endswith(",guest")

@@ -70,7 +70,8 @@ def test_later_distances_never_affect_predictions(spark, awkward_data):
         )
         return scored.drop("distancefromobject")
 
-    assert_same_rows(predictions(trainer.withColumn("distancefromobject", scaled)), predictions(trainer))
+    altered = trainer.withColumn("distancefromobject", scaled)
+    assert_same_rows(predictions(altered), predictions(trainer))
     untrained = predictions(trainer.filter(is_later)).select("predicted_distance").distinct()
     assert in_order(untrained) == [(None,)]
 

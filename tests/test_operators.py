@@ -44,7 +44,8 @@ def test_spread_join_splits_a_flood_of_identical_rows(spark, no_broadcast):
 
 
 def test_spread_join_broadcasts_a_small_side_without_salting(spark):
-    joined = spread_join(keyed_rows(spark, 9000, "1", "a"), keyed_rows(spark, 9, "id", "b"), ["key"])
+    small = keyed_rows(spark, 9, "id", "b")
+    joined = spread_join(keyed_rows(spark, 9000, "1", "a"), small, ["key"])
     assert "Broadcast" in physical_plan(joined)
     assert "_share" not in physical_plan(joined)
 
@@ -69,7 +70,8 @@ def test_broadcast_needs_a_proven_row_count(spark, no_broadcast, max_rows, is_br
 def test_latest_by_key_ranks_null_lowest_and_breaks_ties_by_value(spark):
     rows = [("x", "a", 1), ("y", "a", 1), ("z", "a", None), ("n", None, None)]
     frame = literal_rows(spark, rows, "value string, key string, version int")
-    assert in_order(latest_by_key(frame, ["key"], ["version"])) == [("n", None, None), ("y", "a", 1)]
+    latest = latest_by_key(frame, ["key"], ["version"])
+    assert in_order(latest) == [("n", None, None), ("y", "a", 1)]
 
 
 def test_top_k_limits_each_task_before_the_shuffle(spark):
@@ -110,7 +112,8 @@ def test_python_rules_see_the_whole_row(spark):
 
 def test_sql_inputs_shadow_session_views_without_replacing_them(spark):
     spark.range(1).createOrReplaceTempView("numbers")
-    query = "WITH big AS (SELECT id FROM numbers WHERE id > 0) SELECT id, '{}' FROM big ORDER BY -id;"
+    query = """WITH big AS (SELECT id FROM numbers WHERE id > 0)
+               SELECT id, '{}' FROM big ORDER BY -id;"""
     result = run_sql(spark, query, {"numbers": spark.range(3)})
     assert [tuple(row) for row in result.collect()] == [(2, "{}"), (1, "{}")]
     assert spark.table("numbers").count() == 1
@@ -179,7 +182,8 @@ def random_members(seed):
     """Distinct (group, member) rows: three crowded groups and many small ones."""
     chance = random.Random(seed)
     sizes = [25, 20, 12] + [chance.randint(1, 3) for _ in range(40)]
-    return [(g, member) for g, size in enumerate(sizes) for member in chance.sample(range(40), size)]
+    groups = [chance.sample(range(40), size) for size in sizes]
+    return [(group, member) for group, members in enumerate(groups) for member in members]
 
 
 def meetings_of(spark, items, partners):
@@ -232,11 +236,14 @@ def test_components_of_a_chain_a_star_and_loops(spark):
 def test_page_rank_matches_the_power_method(spark, crowd_size):
     items, partners = random_members(4), random_members(5)
     met, nodes = count_meetings(items, partners), range(45)
+
+    def share(source, target):
+        return met[source][target] / met[source].total() if met[source] else 1 / 45
+
     scores = dict.fromkeys(nodes, 1 / 45)
     for _ in range(3):
         scores = {
-            node: 0.15 / 45
-            + 0.85 * sum(scores[n] * (met[n][node] / met[n].total() if met[n] else 1 / 45) for n in nodes)
+            node: 0.15 / 45 + 0.85 * sum(scores[source] * share(source, node) for source in nodes)
             for node in nodes
         }
     ranked = page_rank(

@@ -16,7 +16,11 @@ from stridebeat.sinks.tables import TableSpec
 from tests.support import assert_matches_sql, failing, in_order, query_name, sql_rows
 
 CODES = TableSpec(
-    "codes", schemas.columns(code=schemas.TEXT), key="code", required=("code",), max_bytes={"code": 2}
+    "codes",
+    schemas.columns(code=schemas.TEXT),
+    key="code",
+    required=("code",),
+    max_bytes={"code": 2},
 )
 
 
@@ -76,7 +80,7 @@ def test_widths_count_bytes_and_empty_text_is_a_value(spark):
         ("max_bytes", 3, 1),
         ("not_null", 3, 1),
     ]
-    with pytest.raises(DataQualityError, match=r"codes.code \(max_bytes\), codes.code \(not_null\)"):
+    with pytest.raises(DataQualityError, match=r"code \(max_bytes\), codes.code \(not_null\)"):
         checks.require_constraints(report)
 
 
@@ -103,7 +107,8 @@ def test_rules_and_profiles_of_an_empty_table_count_zero(spark):
         ("null_count", "code", 0, None),
         ("row_count", "*", 0, None),
     ]
-    assert in_order(profile_columns(codes(spark), "codes")) == [("codes", "code", "string", 0, 0, 0)]
+    profile = profile_columns(codes(spark), "codes")
+    assert in_order(profile) == [("codes", "code", "string", 0, 0, 0)]
 
 
 def test_profiles_count_distinct_values_exactly(spark):

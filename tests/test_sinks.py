@@ -10,9 +10,20 @@ from stridebeat import schemas
 from stridebeat.functions.sql_text import identifier
 from stridebeat.operators.frames import literal_rows
 from stridebeat.sinks import tables
-from stridebeat.sinks.exports import append_json, export_quoted_csv, read_json_export, read_quoted_csv
+from stridebeat.sinks.exports import (
+    append_json,
+    export_quoted_csv,
+    read_json_export,
+    read_quoted_csv,
+)
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable
-from stridebeat.sinks.loads import REPLACE, TRUNCATE_INSERT, load_dimension, load_fact, publish_table
+from stridebeat.sinks.loads import (
+    REPLACE,
+    TRUNCATE_INSERT,
+    load_dimension,
+    load_fact,
+    publish_table,
+)
 from stridebeat.sinks.tables import TableSpec
 from tests.support import assert_same_rows, failing, in_order, physical_plan, settings
 
@@ -53,7 +64,8 @@ def test_append_is_the_default_and_truncate_insert_replaces(spark, table):
     load_dimension(pairs(spark, (1, "a")), table)
     load_dimension(pairs(spark, (1, "a")).toDF("by", "position"), table)
     assert in_order(spark.table(table)) == [(1, "a"), (1, "a")]
-    load_dimension(spark.table(table).selectExpr("n + 1", "text").distinct(), table, TRUNCATE_INSERT)
+    from_itself = spark.table(table).selectExpr("n + 1", "text").distinct()
+    load_dimension(from_itself, table, TRUNCATE_INSERT)
     assert in_order(spark.table(table)) == [(2, "a")]
     load_dimension(pairs(spark), table, TRUNCATE_INSERT)
     assert in_order(spark.table(table)) == []
@@ -68,6 +80,17 @@ def test_a_failed_load_keeps_the_old_rows(spark, table, mode):
     assert in_order(spark.table(table)) == [(1, "old")]
 
 
+def test_a_named_batch_is_stored_once(spark, database):
+    table = tables.create_table(spark, database, PAIRS)
+    with fails():
+        tables.append_rows(failing(pairs(spark, (0, "lost"))), table, batch="monday")
+    for n, batch in enumerate(["monday", "monday", "tuesday"]):
+        tables.append_rows(pairs(spark, (n, batch)), table, batch=batch)
+    assert in_order(spark.table(table)) == [(0, "monday"), (2, "tuesday")]
+    with pytest.raises(ValueError, match="batch name"):
+        tables.append_rows(pairs(spark), table, batch="../monday")
+
+
 def test_loads_refuse_bad_modes_and_column_lists(spark, database):
     table = tables.create_table(spark, database, PAIRS)
     with pytest.raises(ValueError, match="upsert"):
@@ -114,10 +137,11 @@ def test_use_database_selects_the_namespace(spark, database):
     assert session.catalog.currentDatabase() == database
 
 
-@pytest.mark.parametrize("session_mode", ["static", "dynamic"])
-def test_only_named_partitions_are_replaced_whatever_the_session_says(spark, database, session_mode):
-    table = tables.create_table(spark, database, TableSpec("parts", PAIRS.schema, partition_by="text"))
-    with settings(spark, sources_partitionOverwriteMode=session_mode):
+@pytest.mark.parametrize("mode", ["static", "dynamic"])
+def test_only_named_partitions_are_replaced_whatever_the_session_says(spark, database, mode):
+    spec = TableSpec("parts", PAIRS.schema, partition_by="text")
+    table = tables.create_table(spark, database, spec)
+    with settings(spark, sources_partitionOverwriteMode=mode):
         tables.replace_partitions(pairs(spark, (1, "a"), (2, "b"), (3, "c")), table)
         tables.replace_partitions(pairs(spark, (4, "a"), (5, "d")), table, expected=["a", "b", "e"])
         assert in_order(spark.table(table)) == [(3, "c"), (4, "a"), (5, "d")]
@@ -147,10 +171,12 @@ def test_json_exports_mix_plain_and_gzip_files(spark, tmp_path):
 
 
 def test_quoted_csv_is_read_back_unchanged_by_spark_and_by_python(spark, database):
-    texts = ["", " ", ' "a", b ', '""', "\\", '\\"', "#", "é\U0001f3b5", "a\rb", "\ufeff\uffff", "A"]
+    texts = ["", " ", ' "a", b ', '""', "\\", '\\"', "#"]
+    texts += ["é\U0001f3b5", "a\rb", "\ufeff\uffff", "A"]
     rows = [(first, second) for first in texts for second in [*texts, "myB"]]
+    frame = literal_rows(spark, rows, "A string, myB string")
     for _ in range(2):
-        table = export_quoted_csv(literal_rows(spark, rows, "A string, myB string"), database, "out")
+        table = export_quoted_csv(frame, database, "out")
     assert_same_rows(read_quoted_csv(spark, table), rows)
     read_by_python = []
     for path in files_of(spark.table(table)):

@@ -24,6 +24,7 @@ SCHEMA = schemas.columns(name=schemas.TEXT, n=schemas.INT, x=schemas.DOUBLE)
 NUMBER = schemas.columns(n=schemas.INT)
 
 few_large_examples = hypothesis_settings(max_examples=8, deadline=None, database=None)
+finite_floats = st.floats(allow_nan=False, allow_infinity=False)
 
 
 def numbered(spark, lines):
@@ -115,7 +116,7 @@ def test_every_single_edit_of_a_record_is_judged_as_python_judges_it(spark):
 
 
 @few_large_examples
-@given(st.lists(st.tuples(st.text(), st.floats(allow_nan=False, allow_infinity=False)), min_size=30))
+@given(st.lists(st.tuples(st.text(), finite_floats), min_size=30))
 def test_json_values_survive_unchanged(spark, values):
     lines = [
         json.dumps({"name": name, "x": x}, ensure_ascii=bool(number % 2))
@@ -209,7 +210,8 @@ def test_line_numbers_hold_across_splits_and_compression(spark, tmp_path, broadc
 
 
 def test_csv_skips_line_one_only(spark, tmp_path):
-    files = {"a.csv": "\ufeffh,h\r\nh,h\r\n\r\n1,\r\n", "sub/b.csv": "h,h", "c.csv": "\n2,2", "d.csv": ""}
+    files = {"a.csv": "\ufeffh,h\r\nh,h\r\n\r\n1,\r\n", "sub/b.csv": "h,h"}
+    files |= {"c.csv": "\n2,2", "d.csv": ""}
     records = read_csv(spark, write_files(tmp_path, files), text_schema("ab"))
     assert in_order(records.accepted) == [
         ("a.csv", 2, "h", "h"),
@@ -273,7 +275,8 @@ def test_inference_merges_spellings_and_widens_types(spark, tmp_path):
         ("tags", "array", 1),
     ]
     rows = read_json_inferred(spark, root)
-    assert in_order(rows.selectExpr("id", "mixed", "ok", "size", "to_json(at)", "to_json(tags)")) == [
+    values = rows.selectExpr("id", "mixed", "ok", "size", "to_json(at)", "to_json(tags)")
+    assert in_order(values) == [
         (1, "1", None, 1.0, None, '["s"]'),
         (2, "1", True, 2.5, '{"k":"v"}', None),
     ]

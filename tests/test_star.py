@@ -105,7 +105,9 @@ def test_reset_switches_variant_and_leaves_other_tables(spark, database):
         reset_star_schema(spark, database, "daily")
 
 
-@pytest.mark.parametrize("stage, record", [(stage_events, log({})), (stage_songs, json.dumps(SONG))])
+@pytest.mark.parametrize(
+    "stage, record", [(stage_events, log({})), (stage_songs, json.dumps(SONG))]
+)
 def test_staging_modes_quarantine_and_strictness(spark, database, tmp_path, stage, record):
     root = write_files(tmp_path / "raw", {"a/good.json": record, "bad.json": "{cut off"})
     table = stage(spark, root, database)

@@ -70,7 +70,9 @@ def replay(spark, tmp_path, crash):
 
 def test_songplays(spark, database, checkpoint, replay, awkward_data):
     songs = read_dataset(spark, awkward_data, "song_catalog")
-    facts = replay(lambda new: plays.append_songplays(new, songs, database, checkpoint), "log_events")
+    facts = replay(
+        lambda new: plays.append_songplays(new, songs, database, checkpoint), "log_events"
+    )
     assert_matches_sql(facts, SONGPLAYS_ALL, awkward_data)
 
 
