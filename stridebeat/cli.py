@@ -9,8 +9,8 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from stridebeat import schemas
-from stridebeat.lake import model as lake_model
 from stridebeat.lake import queries as lake_queries
+from stridebeat.lake.model import CUSTOMER_LANDING, PHONE_LANDING, TRAINER_LANDING, ZoneTable
 from stridebeat.lake.zones import Lake
 from stridebeat.listening import queries as listening_queries
 from stridebeat.lookup import queries as lookup_queries
@@ -19,7 +19,7 @@ from stridebeat.motion import queries as motion_queries
 from stridebeat.plans import backfill, lake, lookup, purge, refresh, warehouse
 from stridebeat.quality import queries as quality_queries
 from stridebeat.quality.checks import DataQualityError
-from stridebeat.scratch import temporary_results
+from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import get_session
 from stridebeat.sinks.tables import create_database
 from stridebeat.sources.files import FileSet, MalformedRecordError, run_context
@@ -87,21 +87,22 @@ _CSV_LOGS = _required("--logs", "the folder of daily CSV logs")
 _CHECKPOINT = _required("--checkpoint", "the shared folder in which this stream keeps its progress")
 _EVENTS = _required("--events", "the folder of arriving event files")
 _CATALOGUE = _required("--songs", "the Parquet song catalogue")
-_PHONE = _required("--phone", "the folder of arriving phone readings")
-_TRAINER = _required("--trainer", "the folder of arriving trainer readings")
-_FORMAT = _optional("--format", "the format of the arriving files", default="parquet")
+_FORMAT = _optional("--format", "of the event files", choices=["json", "parquet"], default="json")
 
 
 def _lake(spark: SparkSession, args: Arguments) -> Lake:
     return Lake(spark, args.root, args.database)
 
 
-def _customers(spark: SparkSession, args: Arguments) -> DataFrame:
-    return _lake(spark, args).read(lake_model.CUSTOMER_LANDING)
+def _follow_sensors(job: Callable, spark: SparkSession, args: Arguments, *feeds: ZoneTable) -> None:
+    """Run a sensor stream on the lake's own landing folders."""
+    zones = _lake(spark, args)
+    arrivals = [zone_streams.landing_arrivals(zones, feed) for feed in feeds]
+    job(zones, *arrivals, materialize(zones.read(CUSTOMER_LANDING)), args.checkpoint)
 
 
 def _catalogue(spark: SparkSession, args: Arguments) -> DataFrame:
-    return spark.read.schema(schemas.SONG).parquet(args.songs)
+    return spark.read.schema(schemas.SONG).parquet(args.songs, recursiveFileLookup=True)
 
 
 def _music_files(args: Arguments) -> tuple[FileSet, FileSet]:
@@ -236,30 +237,22 @@ def _stream_customers(spark, args):
     zone_streams.append_trusted_customers(_lake(spark, args), args.checkpoint)
 
 
-@_command("stream-phone", *_LAKE, _PHONE, _FORMAT, _CHECKPOINT)
+@_command("stream-phone", *_LAKE, _CHECKPOINT)
 def _stream_phone(spark, args):
     """Append new phone readings of consenting customers to the trusted zone."""
-    phone, customers = Arrivals(args.phone, args.format), _customers(spark, args)
-    zone_streams.append_trusted_phone_readings(
-        _lake(spark, args), phone, customers, args.checkpoint
-    )
+    _follow_sensors(zone_streams.append_trusted_phone_readings, spark, args, PHONE_LANDING)
 
 
-@_command("stream-trainer", *_LAKE, _TRAINER, _FORMAT, _CHECKPOINT)
+@_command("stream-trainer", *_LAKE, _CHECKPOINT)
 def _stream_trainer(spark, args):
     """Append new trainer readings of consenting customers to the trusted zone."""
-    trainer, customers = Arrivals(args.trainer, args.format), _customers(spark, args)
-    zone_streams.append_trusted_trainer_readings(
-        _lake(spark, args), trainer, customers, args.checkpoint
-    )
+    _follow_sensors(zone_streams.append_trusted_trainer_readings, spark, args, TRAINER_LANDING)
 
 
-@_command("stream-pairs", *_LAKE, _PHONE, _TRAINER, _FORMAT, _CHECKPOINT)
+@_command("stream-pairs", *_LAKE, _CHECKPOINT)
 def _stream_pairs(spark, args):
     """Append newly completed pairs of trainer and phone readings to the curated zone."""
-    phone, trainer = Arrivals(args.phone, args.format), Arrivals(args.trainer, args.format)
-    customers = _customers(spark, args)
-    zone_streams.append_sensor_pairs(_lake(spark, args), phone, trainer, customers, args.checkpoint)
+    _follow_sensors(zone_streams.append_sensor_pairs, spark, args, PHONE_LANDING, TRAINER_LANDING)
 
 
 @_command(
@@ -290,7 +283,7 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command. The exit status is 1 if a gate or a strict load refuses the data."""
+    """Run one command. The exit status is 1 if input is missing or a gate refuses the data."""
     args = _parser().parse_args(argv)
     spark = get_session()
     if "database" in args:
@@ -298,7 +291,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     with temporary_results(spark):
         try:
             result = args.handler(spark, args)
-        except (DataQualityError, MalformedRecordError) as error:
+        except (DataQualityError, MalformedRecordError, FileNotFoundError) as error:
             print(f"stridebeat: {error}", file=sys.stderr)
             return 1
         if result is not None:

@@ -84,18 +84,19 @@ def key_report(plays: DataFrame, spec: KeyedSpec) -> DataFrame:
 
 def song_at(spark: SparkSession, database: str, session_id: int, item: int) -> DataFrame:
     """The artist, title and length heard at one position of a session."""
-    table = KeyedTable(spark, database, SONGS_BY_SESSION)
+    table = KeyedTable.existing(spark, database, SONGS_BY_SESSION)
     found = table.lookup(sessionid=session_id, iteminsession=item)
     return found.select("artist", "song_title", "length")
 
 
 def playlist(spark: SparkSession, database: str, user_id: int, session_id: int) -> DataFrame:
     """The songs of one listener's session in play order, with the listener's name."""
-    found = KeyedTable(spark, database, SONGS_BY_USER).lookup(userid=user_id, sessionid=session_id)
+    table = KeyedTable.existing(spark, database, SONGS_BY_USER)
+    found = table.lookup(userid=user_id, sessionid=session_id)
     return found.select("artist", "song_title", "first_name", "last_name")
 
 
 def listeners_of(spark: SparkSession, database: str, title: str) -> DataFrame:
     """The name of everyone who has played a title, in order of listener id."""
-    found = KeyedTable(spark, database, SONGS_BY_TITLE).lookup(song_title=title)
+    found = KeyedTable.existing(spark, database, SONGS_BY_TITLE).lookup(song_title=title)
     return found.select("first_name", "last_name", "song_title")

@@ -6,12 +6,12 @@ from stridebeat.operators.frames import literal_rows
 from stridebeat.quality.checks import catalog_tables, count_rows
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import run_together
-from stridebeat.sinks.loads import load_dimension, load_fact, quarantine, rejects_of
+from stridebeat.sinks.loads import load_dimension, load_fact, quarantine, rejects_of, stage_records
 from stridebeat.sinks.tables import TableSpec, create_database, create_table, reset_tables
 from stridebeat.sources.files import FileSet
 from stridebeat.star import transforms
 from stridebeat.star.model import VARIANTS, WAREHOUSE
-from stridebeat.star.staging import stage_events, stage_songs
+from stridebeat.star.staging import read_events, read_songs
 
 _QUARANTINED = ("staging_events", "staging_songs", "songplays")
 
@@ -44,15 +44,23 @@ def load_warehouse(
 ) -> DataFrame:
     """Reset the warehouse, stage both feeds, and write the fact table and four dimensions.
 
+    Both feeds are parsed before the reset, so unreadable input leaves the old warehouse standing.
     Malformed records and facts that lack a required value go to `<table>_rejects`. Returns each
     table's stored and rejected row counts.
     """
-    tables = reset_star_schema(spark, database, "warehouse")
-    run_together(
-        spark,
-        lambda: stage_events(spark, logs, database, paths_file, strict=strict),
-        lambda: stage_songs(spark, songs, database, strict=strict, spec=WAREHOUSE["staging_songs"]),
-    )
+    with temporary_results(spark):
+        raw_events, raw_songs = run_together(
+            spark, lambda: read_events(spark, logs, paths_file), lambda: read_songs(spark, songs)
+        )
+        if strict:
+            raw_events.require_clean()
+            raw_songs.require_clean()
+        tables = reset_star_schema(spark, database, "warehouse")
+        run_together(
+            spark,
+            lambda: stage_records(raw_events, database, WAREHOUSE["staging_events"]),
+            lambda: stage_records(raw_songs, database, WAREHOUSE["staging_songs"]),
+        )
     events, catalogue = spark.table(tables["staging_events"]), spark.table(tables["staging_songs"])
 
     def load_songplays() -> None:

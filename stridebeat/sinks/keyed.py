@@ -59,6 +59,15 @@ def buckets_for(rows: DataFrame) -> int:
     return min(max(input_bytes(rows) // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
 
 
+def _stored_buckets(spark: SparkSession, database: str, name: str) -> int | None:
+    """A table's bucket count according to the catalog or else its folder; None if it is new."""
+    table = identifier(database, name)
+    if spark.catalog.tableExists(table):
+        return int(spark.table(table).columns[-1].removeprefix(_BUCKET_PREFIX))
+    entry = storage.first_entry(spark, storage.join(tables.database_folder(spark, database), name))
+    return int(entry.rpartition(_BUCKET_PREFIX)[2].partition("=")[0]) if entry else None
+
+
 class KeyedTable:
     """A keyed table in the catalog, created if absent. `buckets` applies only to a new one."""
 
@@ -66,13 +75,20 @@ class KeyedTable:
         self, spark: SparkSession, database: str, spec: KeyedSpec, buckets: int = MIN_BUCKETS
     ):
         self.spark, self.database, self.spec = spark, database, spec
-        self.buckets = self._stored_buckets() or buckets
+        self.buckets = _stored_buckets(spark, database, spec.name) or buckets
         self._bucket = f"{_BUCKET_PREFIX}{self.buckets}"
         schema = schemas.combined(spec.schema, schemas.columns(**{self._bucket: schemas.INT}))
         self.name = tables.create_table(
             spark, database, tables.TableSpec(spec.name, schema, partition_by=self._bucket)
         )
 
+    @classmethod
+    def existing(cls, spark: SparkSession, database: str, spec: KeyedSpec) -> "KeyedTable":
+        """A table that has been loaded before; it is an error if there is none."""
+        if _stored_buckets(spark, database, spec.name) is None:
+            raise FileNotFoundError(f"the database {database} has no table {spec.name}")
+        return cls(spark, database, spec)
+
     def read(self) -> DataFrame:
         """All stored rows."""
         return self.spark.table(self.name).drop(self._bucket)
@@ -135,14 +151,6 @@ class KeyedTable:
         tables.truncate_table(self.spark, self.name)
         tables.drop_tables(self.spark, self.database, [self.spec.name])
 
-    def _stored_buckets(self) -> int | None:
-        table = identifier(self.database, self.spec.name)
-        if self.spark.catalog.tableExists(table):
-            return int(self.spark.table(table).columns[-1].removeprefix(_BUCKET_PREFIX))
-        folder = storage.join(tables.database_folder(self.spark, self.database), self.spec.name)
-        entry = storage.first_entry(self.spark, folder)
-        return int(entry.rpartition(_BUCKET_PREFIX)[2].partition("=")[0]) if entry else None
-
     def _bucket_of(self, partition_key: Sequence[Column | str]) -> Column:
         return F.pmod(F.xxhash64(*partition_key), F.lit(self.buckets)).cast("int")
 

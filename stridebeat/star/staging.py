@@ -6,7 +6,7 @@ from stridebeat import schemas
 from stridebeat.scratch import temporary_results
 from stridebeat.sinks.loads import REPLACE, stage_records
 from stridebeat.sinks.tables import TableSpec
-from stridebeat.sources.files import FileSet
+from stridebeat.sources.files import FileSet, Records
 from stridebeat.sources.json_records import read_json, read_paths_file, top_level_paths
 from stridebeat.star.model import HOURLY
 
@@ -19,6 +19,25 @@ def with_provenance(spec: TableSpec) -> TableSpec:
     return TableSpec(spec.name, schemas.combined(place, spec.schema))
 
 
+def read_events(
+    spark: SparkSession,
+    source: FileSet | str,
+    paths_file: str | None = None,
+    line_numbers: bool = False,
+) -> Records:
+    """Parse JSON-lines event logs.
+
+    `paths_file` lists one JSON path per event column; without it the logs' usual keys are read.
+    """
+    paths = read_paths_file(spark, paths_file) if paths_file else EVENT_PATHS
+    return read_json(spark, source, schemas.EVENT, paths, line_numbers=line_numbers)
+
+
+def read_songs(spark: SparkSession, source: FileSet | str) -> Records:
+    """Parse song files of one JSON record each, matching keys by name."""
+    return read_json(spark, source, schemas.SONG, whole_files=True)
+
+
 def stage_events(
     spark: SparkSession,
     source: FileSet | str,
@@ -28,14 +47,9 @@ def stage_events(
     strict: bool = False,
     spec: TableSpec = HOURLY["staging_events"],
 ) -> str:
-    """Stage JSON-lines event logs, and return the table's name.
-
-    `paths_file` lists one JSON path per event column; without it the logs' usual keys are read.
-    """
-    paths = read_paths_file(spark, paths_file) if paths_file else EVENT_PATHS
-    numbered = "line_no" in spec.schema.names
+    """Load event logs into their staging table, and return its name."""
     with temporary_results(spark):
-        records = read_json(spark, source, schemas.EVENT, paths, line_numbers=numbered)
+        records = read_events(spark, source, paths_file, "line_no" in spec.schema.names)
         return stage_records(records, database, spec, mode, strict)
 
 
@@ -47,7 +61,7 @@ def stage_songs(
     strict: bool = False,
     spec: TableSpec = HOURLY["staging_songs"],
 ) -> str:
-    """Stage song files of one JSON record each by key name, and return the table's name."""
+    """Load song files into their staging table, and return its name."""
     with temporary_results(spark):
-        records = read_json(spark, source, schemas.SONG, whole_files=True)
+        records = read_songs(spark, source)
         return stage_records(records, database, spec, mode, strict)

@@ -1,5 +1,7 @@
 """Tables that follow the listening events as their files arrive."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,9 +14,10 @@ from stridebeat.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, columns
 from stridebeat.sinks.keyed import MIN_BUCKETS, KeyedSpec, KeyedTable
 from stridebeat.sinks.tables import TableSpec, create_table, replace_rows
 from stridebeat.star.model import HOURLY
-from stridebeat.star.transforms import all_songplays, plays
+from stridebeat.star.staging import EVENT_PATHS
+from stridebeat.star.transforms import SONG_KEY, all_songplays, plays
 from stridebeat.streaming.history import History
-from stridebeat.streaming.runner import Arrivals, Batch, append_available, process_available
+from stridebeat.streaming.runner import Arrivals, Batch, Feed, append_available, process_available
 
 HOURLY_PLAYS = TableSpec(
     "hourly_plays", columns(hour_start=TIMESTAMP, level=TEXT, n_plays=BIGINT, seconds_played=DOUBLE)
@@ -32,14 +35,20 @@ TITLE_LISTENERS = KeyedSpec(
 _PLAY_IDENTITY = ["ts", "userid", "sessionid", "iteminsession", "level", "length"]
 
 
+def _feed(events: Arrivals, *needed: str) -> Feed:
+    return Feed("events", events, schemas.EVENT, needed, EVENT_PATHS)
+
+
 def append_songplays(
     events: Arrivals, songs: DataFrame, database: str, checkpoint: str
 ) -> DataFrame:
     """Append the plays of new event files to the hourly fact table, matched against `songs`."""
     spark = songs.sparkSession
-    table = create_table(spark, database, HOURLY["songplays"])
-    arriving = plays(events.stream(spark, schemas.EVENT))
-    return append_available(arriving, lambda rows: all_songplays(rows, songs), table, checkpoint)
+    create_table(spark, database, HOURLY["songplays"])
+    listener = ("userid", "level", "sessionid", "location", "useragent")
+    feed = _feed(events, "page", "ts", *SONG_KEY, *listener)
+    transform = partial(all_songplays, songs=songs)
+    return append_available(spark, feed, transform, database, "songplays", checkpoint)
 
 
 def update_hourly_plays(
@@ -60,8 +69,9 @@ def update_hourly_plays(
         folder = storage.escape_glob(totals_folder(batch_no))
         return spark.read.schema(HOURLY_PLAYS.schema).parquet(folder)
 
-    def add(batch: Batch) -> None:
-        new, earlier = history.record(batch.rows.distinct(), batch.number)
+    def add(batch: Batch, rows: DataFrame) -> None:
+        timed_plays = drop_nulls(plays(rows), ["ts"]).select(_PLAY_IDENTITY).distinct()
+        new, earlier = history.record(timed_plays, batch.number)
         amounts = without_keys_of(new, earlier, _PLAY_IDENTITY).select(
             hour_start(F.col("ts")).alias("hour_start"),
             "level",
@@ -76,8 +86,8 @@ def update_hourly_plays(
         totals.write.parquet(totals_folder(batch.number), mode="overwrite")
         replace_rows(totals_after(batch.number), table)
 
-    timed_plays = drop_nulls(plays(events.stream(spark, schemas.EVENT)), ["ts"])
-    process_available(timed_plays.select(_PLAY_IDENTITY), checkpoint, add)
+    feed = _feed(events, "page", *_PLAY_IDENTITY)
+    process_available(spark, [feed], database, HOURLY_PLAYS.name, checkpoint, add)
     return spark.table(table)
 
 
@@ -90,11 +100,12 @@ def upsert_title_listeners(
 ) -> KeyedTable:
     """Merge new event files into the table of each title's listeners; the newest event wins."""
     table = KeyedTable(spark, database, TITLE_LISTENERS, buckets)
-    heard = (
-        events.stream(spark, schemas.EVENT)
-        .filter(has_text(F.col("artist")) & has_text(F.col("song")) & has_text(F.col("userid")))
-        .select("song", "userid", "firstname", "lastname", "ts")
-        .toDF(*TITLE_LISTENERS.schema.names)
-    )
-    process_available(heard, checkpoint, lambda batch: table.upsert(batch.rows))
+    stored = ("song", "userid", "firstname", "lastname", "ts")
+    is_play = has_text(F.col("artist")) & has_text(F.col("song")) & has_text(F.col("userid"))
+
+    def add(_: Batch, rows: DataFrame) -> None:
+        table.upsert(rows.filter(is_play).select(*stored).toDF(*TITLE_LISTENERS.schema.names))
+
+    feed = _feed(events, "artist", *stored)
+    process_available(spark, [feed], database, TITLE_LISTENERS.name, checkpoint, add)
     return table

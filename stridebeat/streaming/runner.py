@@ -1,19 +1,26 @@
-"""Running a file stream until it has caught up.
+"""Running file streams until they have caught up.
 
 Spark's checkpoint records which files belong to which batch, and replays a batch that did not
 finish with the same files and number. Every handler here writes so that a replay changes nothing
 that the first attempt completed, which makes each row count exactly once.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridebeat import storage
+from stridebeat import schemas, storage
+from stridebeat.functions.sql_text import identifier
 from stridebeat.scratch import temporary_results
-from stridebeat.sinks.tables import append_rows
+from stridebeat.sinks.loads import rejects_of
+from stridebeat.sinks.tables import TableSpec, append_rows, create_table
+from stridebeat.sources.files import located_lines, store_scan
+from stridebeat.sources.json_records import parse_json_lines
 
 
 @dataclass(frozen=True)
@@ -21,56 +28,113 @@ class Arrivals:
     """A folder in which files keep arriving, at any depth. A backlog is read in bounded batches."""
 
     folder: str
-    file_format: str = "parquet"
+    file_format: Literal["parquet", "json"] = "parquet"
     max_batch_bytes: int = 2**40
 
-    def stream(self, spark: SparkSession, schema: StructType, **options: str) -> DataFrame:
-        """The rows of the arriving files."""
-        return (
-            spark.readStream.format(self.file_format)
-            .schema(schema)
-            # By default Spark ignores a file that is a week older than the newest one it has seen.
-            .options(maxFileAge="36500d", maxBytesPerTrigger=self.max_batch_bytes)
-            .options(recursiveFileLookup=True, **options)
-            .load(storage.escape_glob(self.folder))
+
+@dataclass(frozen=True)
+class Feed:
+    """Arrivals with their declared schema, of which a job may need only some `columns`.
+
+    JSON lines are read as strictly as in a batch load, by `paths` or else by key name.
+    """
+
+    name: str
+    arrivals: Arrivals
+    schema: StructType
+    columns: Sequence[str] = ("*",)
+    paths: Sequence[str] | None = None
+
+    @property
+    def is_raw(self) -> bool:
+        """Whether the files hold text that has yet to be parsed."""
+        return self.arrivals.file_format == "json"
+
+    def stream(self, spark: SparkSession) -> DataFrame:
+        """The arriving rows or raw lines, packed into one struct column named for the feed."""
+        reader = spark.readStream.options(
+            recursiveFileLookup=True,
+            maxBytesPerTrigger=self.arrivals.max_batch_bytes,
+            # By default Spark ignores a file that is a week older than the newest it has seen.
+            maxFileAge="36500d",
         )
+        folder = storage.escape_glob(self.arrivals.folder)
+        if self.is_raw:
+            rows = located_lines(reader.text(folder, lineSep="\n"), self.arrivals.folder)
+        elif self.arrivals.file_format == "parquet":
+            rows = reader.schema(self.schema).parquet(folder).select(*self.columns)
+        else:
+            raise ValueError(f"cannot stream {self.arrivals.file_format} files")
+        return rows.select(F.struct("*").alias(self.name))
 
 
 @dataclass(frozen=True)
 class Batch:
     """One micro-batch. `name` is the same on a replay and differs between streams."""
 
-    rows: DataFrame
     number: int
     name: str
 
 
-def process_available(stream: DataFrame, checkpoint: str, handle: Callable[[Batch], None]) -> None:
-    """Hand every batch that is not yet committed to `handle`, and return when none is left."""
-
-    def handle_rows(rows: DataFrame, number: int) -> None:
-        stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        with temporary_results(stream.sparkSession):
-            handle(Batch(rows, number, f"{stream_id}-{number}"))
-
+def process_available(
+    spark: SparkSession,
+    feeds: Sequence[Feed],
+    database: str,
+    target: str,
+    checkpoint: str,
+    handle: Callable[..., None],
+) -> None:
+    """Call `handle(batch, *rows)`, with one DataFrame per feed, until no new file is left.
+
+    All feeds run in one query, so that a single checkpoint orders their arrivals. Malformed JSON
+    lines go to `<target>_rejects` and do not stop the stream.
+    """
+    rejects = TableSpec(rejects_of(target), schemas.REJECTED_RECORD)
+
+    def rows_of(feed: Feed, arrived: DataFrame, batch: Batch) -> DataFrame:
+        rows = arrived.filter(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
+        if not feed.is_raw:
+            return rows
+        records = store_scan(parse_json_lines(rows, feed.schema, feed.paths))
+        table = create_table(spark, database, rejects)
+        append_rows(records.rejected.hint("rebalance"), table, batch=f"{batch.name}-{feed.name}")
+        spark.catalog.refreshTable(table)
+        return records.rows.select(*feed.columns)
+
+    def handle_arrived(arrived: DataFrame, number: int) -> None:
+        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        batch = Batch(number, f"{stream_id}-{number}")
+        with temporary_results(spark):
+            handle(batch, *[rows_of(feed, arrived, batch) for feed in feeds])
+
+    stream = reduce(
+        lambda rows, more: rows.unionByName(more, allowMissingColumns=True),
+        (feed.stream(spark) for feed in feeds),
+    )
     (
-        stream.writeStream.foreachBatch(handle_rows)
+        stream.writeStream.foreachBatch(handle_arrived)
         .option("checkpointLocation", storage.join(checkpoint, "progress"))
         .trigger(availableNow=True)
         .start()
         .awaitTermination()
     )
+    # Batches run in a session of their own, so this one has not yet seen their files.
+    spark.catalog.refreshTable(identifier(database, target))
 
 
 def append_available(
-    stream: DataFrame, transform: Callable[[DataFrame], DataFrame], table: str, checkpoint: str
+    spark: SparkSession,
+    feed: Feed,
+    transform: Callable[[DataFrame], DataFrame],
+    database: str,
+    target: str,
+    checkpoint: str,
 ) -> DataFrame:
     """Append a row-wise `transform` of the new files to a table, and return the whole table."""
-    spark = stream.sparkSession
+    table = identifier(database, target)
 
-    def add(batch: Batch) -> None:
-        append_rows(transform(batch.rows), table, batch=batch.name)
+    def add(batch: Batch, rows: DataFrame) -> None:
+        append_rows(transform(rows), table, batch=batch.name)
 
-    process_available(stream, checkpoint, add)
-    spark.catalog.refreshTable(table)
+    process_available(spark, [feed], database, target, checkpoint, add)
     return spark.table(table)

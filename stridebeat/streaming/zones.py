@@ -1,79 +1,70 @@
 """Lake tables that follow customer records and sensor readings as their files arrive.
 
 A stream never revisits what it has written. It uses the consent known when a file arrives, and
-`stridebeat.plans.purge` removes customers who withdraw later.
+`stridebeat.plans.purge` removes customers who withdraw later. Fill a table either by its stream
+or by its batch job, because neither knows which files the other has read.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebeat import schemas, storage
 from stridebeat.lake import model, transforms
 from stridebeat.lake.consent import trainer_owners
+from stridebeat.lake.model import ZoneTable
 from stridebeat.lake.zones import Lake
 from stridebeat.motion import pairing
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
-from stridebeat.session import run_together
-from stridebeat.sinks.loads import rejects_of
-from stridebeat.sinks.tables import TableSpec, append_rows, create_table
-from stridebeat.sources.files import located_lines, store_scan
-from stridebeat.sources.json_records import parse_json_lines
+from stridebeat.sinks.tables import append_rows
 from stridebeat.streaming.history import History
-from stridebeat.streaming.runner import Arrivals, Batch, append_available, process_available
+from stridebeat.streaming.runner import Arrivals, Batch, Feed, append_available, process_available
 
 
-def append_trusted_customers(lake: Lake, checkpoint: str) -> DataFrame:
-    """Append the consenting records of new JSON files in the customer landing folder.
+def landing_arrivals(lake: Lake, table: ZoneTable) -> Arrivals:
+    """The JSON files that arrive in one of the lake's landing folders."""
+    storage.make_folder(lake.spark, lake.folder(table))
+    return Arrivals(lake.folder(table), "json")
 
-    Malformed lines go to `customer_trusted_rejects` and do not stop the stream.
-    """
-    spark = lake.spark
-    trusted = lake.register(model.CUSTOMER_TRUSTED)
-    rejects_spec = TableSpec(rejects_of(model.CUSTOMER_TRUSTED.name), schemas.REJECTED_RECORD)
-    rejects = create_table(spark, lake.database, rejects_spec)
-
-    def add(batch: Batch) -> None:
-        records = store_scan(parse_json_lines(batch.rows, schemas.CUSTOMER))
-        consenting = transforms.trusted_customers(records.rows)
-        run_together(
-            spark,
-            lambda: append_rows(consenting, trusted, batch=batch.name),
-            lambda: append_rows(records.rejected.hint("rebalance"), rejects, batch=batch.name),
-        )
 
-    landing = Arrivals(lake.folder(model.CUSTOMER_LANDING), "text")
-    storage.make_folder(spark, landing.folder)
-    text = landing.stream(spark, schemas.columns(value=schemas.TEXT), lineSep="\n")
-    process_available(located_lines(text, lake.root), checkpoint, add)
-    spark.catalog.refreshTable(rejects)
-    return lake.read(model.CUSTOMER_TRUSTED)
+def _append(
+    lake: Lake,
+    table: ZoneTable,
+    feed: Feed,
+    transform: Callable[[DataFrame], DataFrame],
+    checkpoint: str,
+) -> DataFrame:
+    lake.register(table)
+    return append_available(lake.spark, feed, transform, lake.database, table.name, checkpoint)
+
+
+def append_trusted_customers(lake: Lake, checkpoint: str) -> DataFrame:
+    """Append the consenting records of new JSON files in the customer landing folder."""
+    feed = Feed("customers", landing_arrivals(lake, model.CUSTOMER_LANDING), schemas.CUSTOMER)
+    return _append(lake, model.CUSTOMER_TRUSTED, feed, transforms.trusted_customers, checkpoint)
 
 
 def append_trusted_phone_readings(
     lake: Lake, phone: Arrivals, customers: DataFrame, checkpoint: str
 ) -> DataFrame:
     """Append the new phone readings of those `customers` who consent to research."""
+    feed = Feed("phone", phone, schemas.PHONE_READING)
     trusted = transforms.trusted_customers(customers)
-    return append_available(
-        phone.stream(lake.spark, schemas.PHONE_READING),
-        lambda readings: transforms.trusted_phone_readings(readings, trusted),
-        lake.register(model.PHONE_TRUSTED),
-        checkpoint,
-    )
+    transform = partial(transforms.trusted_phone_readings, trusted=trusted)
+    return _append(lake, model.PHONE_TRUSTED, feed, transform, checkpoint)
 
 
 def append_trusted_trainer_readings(
     lake: Lake, trainer: Arrivals, customers: DataFrame, checkpoint: str
 ) -> DataFrame:
     """Append new trainer readings with those `customers` who consent and hold their serial."""
+    feed = Feed("trainer", trainer, schemas.TRAINER_READING)
     trusted = transforms.trusted_customers(customers)
-    return append_available(
-        trainer.stream(lake.spark, schemas.TRAINER_READING),
-        lambda readings: transforms.owned_trainer_readings(readings, trusted),
-        lake.register(model.TRAINER_TRUSTED),
-        checkpoint,
-    )
+    transform = partial(transforms.owned_trainer_readings, customers=trusted)
+    return _append(lake, model.TRAINER_TRUSTED, feed, transform, checkpoint)
 
 
 def append_sensor_pairs(
@@ -88,14 +79,10 @@ def append_sensor_pairs(
     owners = trainer_owners(customers)
     is_trainer = F.col("serialnumber").isNotNull()
 
-    def add(batch: Batch) -> None:
-        from_trainers = pairing.with_owner(batch.rows.select(schemas.TRAINER_READING.names), owners)
-        from_phones = spread_join(
-            pairing.keyed_phone_readings(batch.rows.select(schemas.PHONE_READING.names)),
-            owners,
-            ["email"],
-            "left_semi",
-        )
+    def add(batch: Batch, phone_rows: DataFrame, trainer_rows: DataFrame) -> None:
+        timed_phone = pairing.keyed_phone_readings(drop_nulls(phone_rows, ["timestamp"]))
+        from_phones = spread_join(timed_phone, owners, ["email"], "left_semi")
+        from_trainers = pairing.with_owner(trainer_rows, owners)
         new, earlier = history.record(
             from_trainers.unionByName(from_phones, allowMissingColumns=True), batch.number
         )
@@ -109,8 +96,9 @@ def append_sensor_pairs(
         completed = pairs(new, new.unionByName(earlier)).unionByName(pairs(earlier, new))
         append_rows(completed, table, batch=batch.name)
 
-    # One query reads both streams, so that a single checkpoint orders their arrivals.
-    phones = drop_nulls(phone.stream(lake.spark, schemas.PHONE_READING), ["user", "timestamp"])
-    trainers = trainer.stream(lake.spark, schemas.TRAINER_READING)
-    process_available(trainers.unionByName(phones, allowMissingColumns=True), checkpoint, add)
-    return lake.read(model.PAIRS_CURATED)
+    feeds = [
+        Feed("phone", phone, schemas.PHONE_READING),
+        Feed("trainer", trainer, schemas.TRAINER_READING),
+    ]
+    process_available(lake.spark, feeds, lake.database, model.PAIRS_CURATED.name, checkpoint, add)
+    return lake.spark.table(table)

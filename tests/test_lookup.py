@@ -79,6 +79,8 @@ def test_load_lookups_and_teardown(spark, database, tmp_path):
     drop_lookup_tables(spark, database)
     left = {table.name for table in spark.catalog.listTables(database)}
     assert "consolidated" in left and not left & set(LOOKUP_TABLES)
+    with pytest.raises(FileNotFoundError, match="songs_by_session_id"):
+        tables.song_at(spark, database, 1, 10)
 
 
 def test_consolidation_writes_a_camel_case_header_and_counts_its_rows(spark, database, tmp_path):

@@ -129,7 +129,7 @@ def test_the_paths_file_decides_which_key_fills_a_column(spark, database, tmp_pa
     assert in_order(spark.table(table).select("artist", "userid")) == [("Elm", "7")]
 
 
-def test_warehouse_load_can_be_repeated(spark, database, tmp_path):
+def test_warehouse_load_can_be_repeated_and_survives_bad_input(spark, database, tmp_path):
     events = [{"ts": 1000}, {"ts": 1999}, {"ts": 2000, "length": 1.50001}, {"ts": None}]
     events += [{"ts": 3000, "page": "Home", "userId": 8}, {"ts": "soon"}]
     files = {"logs/a.json": log(*events), "songs/a.json": json.dumps(SONG, indent=1)}
@@ -144,6 +144,10 @@ def test_warehouse_load_can_be_repeated(spark, database, tmp_path):
             ("time", 4, 0),
             ("users", 1, 0),
         ]
+    with pytest.raises(MalformedRecordError, match="line 6"):
+        load_warehouse(spark, f"{root}/logs", f"{root}/songs", database, strict=True)
+    with pytest.raises(FileNotFoundError):
+        load_warehouse(spark, f"{root}/logs", f"{root}/typo", database)
     assert in_order(spark.table(f"{database}.songplays")) == [
         (0, datetime(1970, 1, 1, 0, 0, 1), "7", None, "S1", "A1", 1, None, None)
     ]

@@ -10,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from stridebeat import schemas
 from stridebeat.functions.times import HOUR_MS
 from stridebeat.lake import duckdb_sql as lake_sql
+from stridebeat.lake.model import PHONE_LANDING, TRAINER_LANDING
 from stridebeat.lake.zones import Lake
 from stridebeat.motion.duckdb_sql import SENSOR_PAIRS
 from stridebeat.sources.datasets import DATASETS, read_dataset
@@ -38,8 +39,9 @@ def crash(monkeypatch):
     """Run a job so that it dies after a batch's writes, before Spark can commit the batch."""
     process_available = runner.process_available
 
-    def process_and_die(stream, checkpoint, handle):
-        process_available(stream, checkpoint, lambda batch: (handle(batch), 1 / 0))
+    def process_and_die(*arguments):
+        *setup, handle = arguments
+        process_available(*setup, lambda *batch: (handle(*batch), 1 / 0))
 
     def run(job):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="zero"):
@@ -135,7 +137,26 @@ def test_customer_files_are_read_once_and_bad_lines_do_not_stop_them(
     trusted = zones.append_trusted_customers(lake, checkpoint)
     assert in_order(trusted.select("email")) == [("ann@example.test",)] * 2
     assert in_order(spark.table(f"{lake.database}.customer_trusted_rejects")) == [
-        ("customer/landing/11/a.json", 3, "syntax", None, "{cut off")
+        ("11/a.json", 3, "syntax", None, "{cut off")
+    ]
+
+
+def test_raw_sensor_files_are_read_as_strictly_as_in_a_batch(spark, lake, checkpoint, tmp_path):
+    # Made-up records; the second line of each file is corrupted on purpose.
+    files = {
+        "accelerometer/landing/p.json": '{"USER": "ann", "timeStamp": 5, "x": 1}\n{"x": "1"}',
+        "step_trainer/landing/t.json": '{"serialNumber": "s1", "sensorReadingTime": 5}\njunk',
+    }
+    write_files(tmp_path / "lake", files)
+    owner = {"email": "ann", "serialnumber": "s1", "sharewithresearchasofdate": 1}
+    feeds = [zones.landing_arrivals(lake, table) for table in (PHONE_LANDING, TRAINER_LANDING)]
+    pairs = zones.append_sensor_pairs(
+        lake, *feeds, frame(spark, schemas.CUSTOMER, owner), checkpoint
+    )
+    assert in_order(pairs) == [("ann", "s1", 5, None, 1.0, None, None)]
+    assert in_order(spark.table(f"{lake.database}.sensor_pairs_curated_rejects").drop("raw")) == [
+        ("p.json", 2, "type", "x"),
+        ("t.json", 2, "syntax", None),
     ]
 
 
