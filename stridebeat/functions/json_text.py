@@ -10,7 +10,7 @@ from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralTyp
 # No number, boolean, object or array starts with this letter.
 STRING_MARK = "s"
 
-_STRING_AFTER_QUOTE = r'((?:[^"\\]++|\\.?)*+"?)'
+_STRING_AFTER_QUOTE = r'([^"\\]*(?:\\.?[^"\\]*)*+"?)'
 
 _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridebeat.lookup import tables
 from stridebeat.lookup.logs import CONSOLIDATED, FILE_ORDER, logged_plays, parse_log_lines
 from stridebeat.lookup.model import LOOKUP_TABLES, SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
-from stridebeat.operators.frames import union_all
+from stridebeat.operators.frames import on_all_cores, union_all
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import run_together
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
@@ -17,7 +17,7 @@ from stridebeat.sources.files import Records
 
 
 def _logs(spark: SparkSession, data_dir: str) -> Records:
-    lines = read_dataset(spark, data_dir, "event_csv_lines")
+    lines = on_all_cores(read_dataset(spark, data_dir, "event_csv_lines"))
     return Records.of(materialize(parse_log_lines(lines)))
 
 

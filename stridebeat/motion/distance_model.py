@@ -78,7 +78,10 @@ def _solve(
     features: Sequence[Column], means: list[float], covariances: list[list[float]]
 ) -> LinearModel:
     matrix = np.array(covariances)
-    weights, *_ = np.linalg.lstsq(matrix[:, :-1], matrix[:, -1], rcond=1e-12)
+    # Solving on a common scale keeps one wild axis from hiding the others.
+    scale = np.sqrt(np.where(matrix.diagonal() > 0, matrix.diagonal(), 1.0))
+    correlations = matrix[:, :-1] / np.outer(scale, scale)
+    weights = np.linalg.lstsq(correlations, matrix[:, -1] / scale, rcond=1e-12)[0] / scale
     return LinearModel(features, weights.tolist(), float(means[-1] - weights @ means[:-1]))
 
 

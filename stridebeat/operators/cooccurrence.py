@@ -31,17 +31,23 @@ class Meetings:
 
     def split(self, crowd_size: int = CROWD_SIZE) -> tuple["Meetings", "Meetings | None"]:
         """The ordinary groups, and those with more than `crowd_size` on both sides, if any."""
+        # Groups are sized by their hash. A collision can only make a small group count as crowded.
+        items, partners = (
+            side.withColumn("_hash", F.xxhash64("group")) for side in (self.items, self.partners)
+        )
 
         def large(members: DataFrame) -> DataFrame:
-            return members.groupBy("group").count().filter(F.col("count") > crowd_size)
+            return materialize(members.groupBy("_hash").count().filter(F.col("count") > crowd_size))
 
-        crowds = materialize(large(self.items).join(large(self.partners), "group", "left_semi"))
+        crowds = large(items)
+        if not crowds.isEmpty():
+            crowds = large(spread_join(partners, crowds, ["_hash"], "left_semi"))
         if crowds.isEmpty():
             return self, None
 
         def restricted(how: str) -> Meetings:
-            sides = (self.items, self.partners)
-            return Meetings(*[materialize(spread_join(s, crowds, ["group"], how)) for s in sides])
+            sides = (spread_join(side, crowds, ["_hash"], how) for side in (items, partners))
+            return Meetings(*[materialize(side.drop("_hash")) for side in sides])
 
         return restricted("left_anti"), restricted("left_semi")
 

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+# By default Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names, repeats kept."""
@@ -39,6 +42,12 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(sources.apply(n).stats().sizeInBytes()) for n in range(sources.size()))
 
 
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Spread a file scan that is too small to give each core a split, ahead of costly work."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if input_bytes(rows) < cores * _SMALLEST_SPLIT_BYTES else rows
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

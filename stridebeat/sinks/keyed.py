@@ -126,7 +126,7 @@ class KeyedTable:
             .withColumn(self._bucket, self._bucket_of(spec.partition_key))
         )
         if not tables.has_files(self.spark, self.name):
-            self._write(winners)
+            self._write(self._in_key_ranges(winners))
             return
         with temporary_results(self.spark):
             winners = materialize(winners)
@@ -135,7 +135,11 @@ class KeyedTable:
                 .withColumn("_is_new", F.lit(False))
                 .unionByName(winners.withColumn("_is_new", F.lit(True)))
             )
-            self._write(latest_by_key(both, spec.key, spec.version or ["_is_new"]).drop("_is_new"))
+            # The shuffle that lays out the files also brings the two rows of a key together.
+            merged = latest_by_key(
+                self._in_key_ranges(both), (self._bucket, *spec.key), spec.version or ["_is_new"]
+            )
+            self._write(merged.drop("_is_new"))
 
     def preview(self, batch: DataFrame) -> DataFrame:
         """Each key of a batch with the `outcome` that merging it now has: inserted or replaced."""
@@ -159,9 +163,10 @@ class KeyedTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).filter(F.col(self._bucket).isin(touched))
 
-    def _write(self, rows: DataFrame) -> None:
+    def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
         # Ranges over the whole key give every task an even load, even inside one hot partition.
-        order = [self._bucket, *self.spec.key]
-        ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-        tables.replace_partitions(ranged, self.name)
-        self.spark.catalog.refreshTable(self.name)
+        return rows.repartitionByRange(self._bucket, *self.spec.key)
+
+    def _write(self, rows: DataFrame) -> None:
+        in_order = rows.sortWithinPartitions(self._bucket, *self.spec.key)
+        tables.replace_partitions(in_order, self.name)

@@ -74,24 +74,20 @@ def load_fact(
 def _within_span_of(batch: DataFrame, time_column: str) -> Column:
     """A filter that holds for every time in `batch`.
 
-    It has one range for the years around the batch's typical time and one for either side, so
-    that a few absurd times do not stretch it over all of history.
+    It has one range for the times of this century and one for either side of it, so that a few
+    absurd times do not stretch a single range over all of history.
     """
-    time = F.col(time_column)
-    years = (
-        batch.groupBy(F.year(time))
-        .agg(F.min(time).cast("string"), F.max(time).cast("string"), F.count("*"))
-        .collect()
+    time, data_type = F.col(time_column), batch.schema[time_column].dataType
+    # The bounds travel as text, because a Python datetime cannot hold every timestamp.
+    spans = batch.groupBy(F.year(time) < 2000, F.year(time) > 2099).agg(
+        F.min(time).cast("string").alias("first"), F.max(time).cast("string").alias("last")
     )
-    dated = sorted(year for year in years if year[0] is not None)
-    tests = [time.isNull()] if len(dated) < len(years) else []
-    if dated:
-        main = dated.index(max(dated, key=lambda year: year[3]))
-        data_type = batch.schema[time_column].dataType
-        for span in filter(None, (dated[:main], dated[main : main + 1], dated[main + 1 :])):
-            first, last = F.lit(span[0][1]), F.lit(span[-1][2])
-            tests.append(time.between(first.cast(data_type), last.cast(data_type)))
-    return reduce(or_, tests, F.lit(False))
+    ranges = [
+        time.between(F.lit(span.first).cast(data_type), F.lit(span.last).cast(data_type))
+        for span in spans.collect()
+        if span.first is not None
+    ]
+    return reduce(or_, ranges, time.isNull())
 
 
 def publish_table(

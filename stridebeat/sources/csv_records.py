@@ -16,7 +16,7 @@ from stridebeat.functions.text import parse_as, parse_whole_number
 from stridebeat.sources.files import FileSet, Records, scan_lines, store_scan
 
 # A quoted or bare field and its comma, starting right where the previous one ended.
-_NEXT_FIELD = r'\G("(?:[^"]++|"")*+"|[^",]*+),'
+_NEXT_FIELD = r'\G((?:"[^"]*")++|[^",]*),'
 _EMPTY = ["", '""']
 _BLANK = r"(?U)^\s*+\z"
 

@@ -7,13 +7,13 @@ days that it has rows for.
 """
 
 from dataclasses import dataclass
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridebeat import schemas, storage
 from stridebeat.functions.times import DAY_MS, floor_div
-from stridebeat.operators.joins import fits_broadcast
 
 # Days this far apart share a folder, so that absurd times cannot create folders without end.
 _DAY_FOLDERS = 4096
@@ -27,6 +27,7 @@ class History:
 
     folder: str
     time_column: str
+    max_stragglers: int = 2_000_000
 
     def record(self, rows: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch's rows, replacing an earlier attempt at the same batch.
@@ -42,18 +43,32 @@ class History:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder, mode="overwrite")
         )
-        written = storage.join(storage.escape_glob(self.folder), f"day_slot=*/batch_no={batch_no}")
-        days = [path.rpartition("/")[0] for path in storage.matches(spark, written)]
-        if not days:
+        pattern = storage.join(storage.escape_glob(self.folder), f"day_slot=*/batch_no={batch_no}")
+        written = storage.matches(spark, pattern)
+        if not written:
             return rows.limit(0), rows.limit(0)
-        stored = (
-            spark.read.schema(schemas.combined(rows.schema, _LAYOUT))
-            .option("basePath", self.folder)
-            .parquet(*map(storage.escape_glob, days))
-        )
-        new = stored.filter(F.col("batch_no") == batch_no).select(rows.columns)
-        earlier = stored.filter(F.col("batch_no") < batch_no)
-        new_times = new.select(self.time_column).distinct()
-        if fits_broadcast(new_times):
-            earlier = earlier.join(new_times, self.time_column, "semi")
-        return new, earlier.select(rows.columns)
+
+        def read(folders: list[str]) -> DataFrame:
+            reader = spark.read.schema(schemas.combined(rows.schema, _LAYOUT))
+            return reader.options(basePath=self.folder).parquet(*map(storage.escape_glob, folders))
+
+        new = read(written)
+        if batch_no == 0:
+            return new.select(rows.columns), rows.limit(0)
+        same_days = read([folder.rpartition("/")[0] for folder in written])
+        earlier = self._narrowed_to(new, same_days.filter(F.col("batch_no") < batch_no))
+        return new.select(rows.columns), earlier.select(rows.columns)
+
+    def _narrowed_to(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
+        """On the days where `new` has the fewest rows, keep only earlier rows with their times.
+
+        Stragglers touch many old days with a few rows each. Broadcasting their times means that
+        those days are scanned but not shuffled.
+        """
+        days = sorted(new.groupBy("day_slot").count().collect(), key=lambda day: day["count"])
+        totals = accumulate(day["count"] for day in days)
+        sparse = [day.day_slot for day, total in zip(days, totals) if total <= self.max_stragglers]
+        is_sparse = F.col("day_slot").isin(sparse)
+        times = F.broadcast(new.filter(is_sparse).select(self.time_column))
+        matching = earlier.filter(is_sparse).join(times, self.time_column, "semi")
+        return earlier.filter(~is_sparse).unionByName(matching)

@@ -156,6 +156,14 @@ def test_paths_file(spark, tmp_path):
         read_paths_file(spark, str(tmp_path / "bad.json"))
 
 
+def test_very_long_values_full_of_escapes_are_read_whole(spark):
+    text = 'a"\\,' * 100_000
+    as_json, as_csv = json.dumps({"name": text}), '"' + text.replace('"', '""') + '",,'
+    for parse, line in ((parse_json_lines, as_json), (parse_csv_lines, as_csv)):
+        parsed = parse(numbered(spark, [line, line[:-3]]), SCHEMA)
+        assert verdicts(parsed) == [(text, None, None), "syntax"]
+
+
 def test_a_record_is_parsed_once_whatever_is_asked_of_it(spark):
     lines = spark.range(3).selectExpr("'f' AS file_path", "id AS line_no", "string(id) AS line")
     for parse, parser in ((parse_json_lines, "from_json"), (parse_csv_lines, "extract_all")):

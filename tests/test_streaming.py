@@ -13,6 +13,7 @@ from stridebeat.lake import duckdb_sql as lake_sql
 from stridebeat.lake.model import PHONE_LANDING, TRAINER_LANDING
 from stridebeat.lake.zones import Lake
 from stridebeat.motion.duckdb_sql import SENSOR_PAIRS
+from stridebeat.operators.frames import literal_rows
 from stridebeat.sources.datasets import DATASETS, read_dataset
 from stridebeat.star.duckdb_sql import SONGPLAYS_ALL
 from stridebeat.streaming import plays, runner, zones
@@ -168,10 +169,14 @@ def test_a_backlog_is_read_in_bounded_batches(spark, database, checkpoint, tmp_p
     assert len(list((tmp_path / "checkpoint/progress/commits").glob("[0-9]"))) == 3
 
 
-def test_history_reads_back_only_the_days_of_a_batch(spark, tmp_path):
-    history, day = History(str(tmp_path), "ts"), 24 * HOUR_MS
-    times = schemas.columns(ts=schemas.BIGINT)
-    history.record(frame(spark, times, {"ts": 1}, {"ts": day}, {"ts": 2 * day}), 0)
-    new, earlier = history.record(frame(spark, times, {"ts": day}, {"ts": day + 1}), 1)
-    assert (in_order(new), in_order(earlier)) == ([(day,), (day + 1,)], [(day,)])
-    assert all("day_slot=1/" in path for path in earlier.inputFiles())
+def test_history_reads_back_only_the_days_and_straggling_times_of_a_batch(spark, tmp_path):
+    history, day = History(str(tmp_path), "ts", max_stragglers=2), 24 * HOUR_MS
+
+    def record(batch_no, *times):
+        return history.record(literal_rows(spark, [(ts,) for ts in times], "ts bigint"), batch_no)
+
+    record(0, 1, day, day + 1, 2 * day)
+    new, earlier = record(1, day, 2 * day + 1, 2 * day + 2)
+    assert in_order(new) == [(day,), (2 * day + 1,), (2 * day + 2,)]
+    assert in_order(earlier) == [(day,), (2 * day,)]
+    assert not any("day_slot=0/" in path for path in earlier.inputFiles())
