@@ -15,15 +15,19 @@ from stridebeat.lake.zones import Lake
 from stridebeat.listening import queries as listening_queries
 from stridebeat.lookup import queries as lookup_queries
 from stridebeat.lookup import tables as lookups
+from stridebeat.lookup.logs import stage_typed_logs
 from stridebeat.motion import queries as motion_queries
 from stridebeat.plans import backfill, lake, lookup, purge, refresh, warehouse
 from stridebeat.quality import queries as quality_queries
 from stridebeat.quality.checks import DataQualityError
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import get_session
+from stridebeat.sinks.loads import APPEND, REPLACE
 from stridebeat.sinks.tables import create_database
 from stridebeat.sources.files import FileSet, MalformedRecordError, run_context
+from stridebeat.sources.inference import infer_json_fields
 from stridebeat.star import queries as star_queries
+from stridebeat.star import staging
 from stridebeat.star.model import VARIANTS
 from stridebeat.streaming import plays as play_streams
 from stridebeat.streaming import zones as zone_streams
@@ -74,13 +78,25 @@ _DATABASE = (
     _required("--database", "the database that holds the tables; created if absent"),
     _optional("--database-folder", "where a new database keeps its files"),
 )
+_PATHS_FILE = _optional("--paths-file", "a file that lists one JSON path per event column")
+_STRICT = _optional("--strict", "fail on a malformed record", action="store_true")
 _RAW_MUSIC = (
     _required("--logs", "the folder of JSON event logs"),
     _required("--songs", "the folder of JSON song files"),
     _optional("--log-prefix", "read only log paths that start like this", default=""),
     _optional("--song-prefix", "read only song paths that start like this", default=""),
-    _optional("--paths-file", "a file that lists one JSON path per event column"),
-    _optional("--strict", "fail on a malformed record", action="store_true"),
+    _PATHS_FILE,
+    _STRICT,
+)
+_FILES = (
+    _required("--files", "the folder of raw files"),
+    _optional("--prefix", "read only paths that start like this", default=""),
+)
+_STAGING = (
+    *_DATABASE,
+    *_FILES,
+    _optional("--mode", "what happens to staged rows", choices=[REPLACE, APPEND], default=REPLACE),
+    _STRICT,
 )
 _LAKE = (*_DATABASE, _required("--root", "the lake's root folder"))
 _CSV_LOGS = _required("--logs", "the folder of daily CSV logs")
@@ -115,6 +131,32 @@ def _reset(spark, args):
     warehouse.reset_star_schema(spark, args.database, args.variant)
 
 
+@_command("stage-events", *_STAGING, _PATHS_FILE)
+def _stage_events(spark, args):
+    """Load JSON event logs into `staging_events`."""
+    files = FileSet(args.files, args.prefix)
+    staging.stage_events(spark, files, args.database, args.paths_file, args.mode, args.strict)
+
+
+@_command("stage-songs", *_STAGING)
+def _stage_songs(spark, args):
+    """Load JSON song files into `staging_songs`."""
+    files = FileSet(args.files, args.prefix)
+    staging.stage_songs(spark, files, args.database, args.mode, args.strict)
+
+
+@_command("stage-csv", *_STAGING)
+def _stage_csv(spark, args):
+    """Load daily CSV logs into the typed table `csv_events`."""
+    stage_typed_logs(spark, FileSet(args.files, args.prefix), args.database, args.mode, args.strict)
+
+
+@_command("fields", *_FILES)
+def _fields(spark, args):
+    """List the fields and types found in JSON-lines files."""
+    return infer_json_fields(spark, FileSet(args.files, args.prefix)).orderBy("field_name")
+
+
 @_command("warehouse", *_DATABASE, *_RAW_MUSIC)
 def _warehouse(spark, args):
     """Rebuild the star schema from raw JSON in one batch."""
@@ -260,14 +302,20 @@ def _stream_pairs(spark, args):
     _optional("name", "one of: %(choices)s", choices=sorted(ready_made_queries()), metavar="NAME"),
     _required("--data", "the data folder of Parquet inputs"),
     _optional("--output", "a new folder for the whole result as Parquet"),
+    _optional("--enforce", "for a check, fail if it does not pass", action="store_true"),
 )
 def _query(spark, args):
     """Run a ready-made query."""
+    if args.enforce and args.name not in quality_queries.GATES:
+        raise SystemExit(f"only these can be enforced: {', '.join(quality_queries.GATES)}")
     result = ready_made_queries()[args.name](spark, args.data)
-    if args.output is None:
-        return result
-    result.write.parquet(args.output)
-    return None
+    if args.output:
+        result.write.parquet(args.output)
+        result = spark.read.parquet(args.output)
+    if args.enforce:
+        result = materialize(result)
+        quality_queries.GATES[args.name](result)
+    return result
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -205,3 +205,14 @@ def load_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         for feed, day in days.items()
     )
     return monitors.flag_anomalies(metrics)
+
+
+# The gate that turns each check's report into an error.
+GATES = {
+    "check_not_empty": checks.require_not_empty,
+    "check_sql_expectations": checks.require_sql_cases,
+    "check_row_counts": checks.require_row_counts,
+    "check_constraints": checks.require_constraints,
+    "check_unique_keys": checks.require_unique_keys,
+    "check_dimension_joins": checks.require_dimension_joins,
+}

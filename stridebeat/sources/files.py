@@ -41,7 +41,7 @@ class FileSet:
     def patterns(self, spark: SparkSession) -> list[str]:
         """Wildcard patterns for Spark's readers. Each matches something, and none overlap."""
         if not storage.exists(spark, self.root):
-            raise FileNotFoundError(self.root)
+            raise FileNotFoundError(f"there is no folder {self.root}")
         if "" in self._prefixes:
             return [storage.escape_glob(self.root)]
         widest: list[str] = []

@@ -1,31 +1,99 @@
 """The command line. The raw records in here are made up."""
 
+import json
+
 import pytest
 
-from stridebeat.cli import main, ready_made_queries
+from stridebeat.cli import main
 from tests.support import write_files
 
+PLAY = {"page": "NextSong", "ts": 1, "artist": "Ash", "song": "Tune", "userId": 7}
+CUSTOMER = {"email": "ann@example.test", "serialNumber": "s1", "shareWithResearchAsOfDate": 1}
 
-def test_a_query_can_be_printed_or_stored(spark, awkward_data, tmp_path, capsys):
-    assert {"songs_dim", "consent_audit"} <= set(ready_made_queries())
-    assert main(["query", "songs_dim", "--data", awkward_data]) == 0
-    assert "song_id" in capsys.readouterr().out
-    output = str(tmp_path / "songs")
-    assert main(["query", "songs_dim", "--data", awkward_data, "--output", output]) == 0
-    assert spark.read.parquet(output).count() > 0
+RAW_FILES = {
+    "logs/2024/12/2024-12-01.json": json.dumps(PLAY),
+    "songs/a.json": "{}",
+    "csv/a.csv": "header\nAsh,,Ida,,4,,1.5,,,,,,338,Tune,,,7",
+    "customer/landing/a.json": json.dumps(CUSTOMER),
+    "accelerometer/landing/a.json": '{"user": "ann@example.test", "timeStamp": 5}',
+    "step_trainer/landing/a.json": '{"serialNumber": "s1", "sensorReadingTime": 5}',
+}
 
 
-def test_an_unknown_query_is_refused():
-    with pytest.raises(SystemExit):
-        main(["query", "no_such_query", "--data", "anywhere"])
+@pytest.fixture
+def run(database, tmp_path, awkward_data):
+    """Run a command line on the raw files and the test's database, and return its exit status."""
+    places = {
+        "raw": write_files(tmp_path / "raw", RAW_FILES),
+        "state": tmp_path / "state",
+        "catalogue": f"{awkward_data}/song_catalog.parquet",
+    }
+    return lambda line: main([w.format(**places) for w in line.split()] + ["--database", database])
+
+
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("stage-events --files {raw} --prefix logs/ --strict", "staging_events"),
+        ("stage-songs --files {raw}/songs --mode append", "staging_songs"),
+        ("stage-csv --files {raw}/csv", "csv_events"),
+        ("warehouse --logs {raw}/logs --songs {raw}/songs", "users"),
+        (
+            "backfill --logs {raw}/logs --songs {catalogue}"
+            " --first-day 2024-12-01 --last-day 2024-12-02",
+            "songplays_by_day",
+        ),
+        ("landing --root {raw}", "step_trainer_landing"),
+        ("lake --root {raw} --table customer_trusted", "customer_trusted"),
+        ("consolidate --logs {raw}/csv", "consolidated"),
+        (
+            "stream-songplays --events {raw}/logs --songs {catalogue} --checkpoint {state}",
+            "songplays",
+        ),
+        ("stream-hourly-plays --events {raw}/logs --checkpoint {state}", "hourly_plays"),
+        ("stream-listeners --events {raw}/logs --checkpoint {state}", "title_listeners"),
+        ("stream-customers --root {raw} --checkpoint {state}", "customer_trusted"),
+        ("stream-phone --root {raw} --checkpoint {state}", "accelerometer_trusted"),
+        ("stream-trainer --root {raw} --checkpoint {state}", "step_trainer_trusted"),
+        ("stream-pairs --root {raw} --checkpoint {state}", "sensor_pairs_curated"),
+    ],
+    ids=lambda value: value.split()[0],
+)
+def test_a_command_fills_its_table(spark, database, run, line, table):
+    assert run(line) == 0
+    assert spark.table(f"{database}.{table}").count() == 1
+
+
+def test_lookups_print_their_rows_until_the_tables_are_dropped(run, capsys):
+    assert run("lookup-load --logs {raw}/csv") == 0
+    for line in ("song-at --item 4", "playlist --user 7"):
+        assert run(f"{line} --session 338") == 0
+        assert "Tune" in capsys.readouterr().out
+    assert (run("listeners --title Tune"), run("lookup-drop")) == (0, 0)
+    assert run("listeners --title Tune") == 1
+    assert "no table songs_by_song_title" in capsys.readouterr().err
 
 
-def test_a_failed_gate_sets_the_exit_status(spark, database, tmp_path, capsys):
-    files = {"logs/12/a.json": '{"page": "NextSong", "ts": 1}', "songs/a.json": "{}"}
-    root = write_files(tmp_path / "raw", files)
-    command = ["refresh", "--database", database, "--logs", f"{root}/logs"]
-    command += ["--songs", f"{root}/songs", "--log-prefix", "{month}/", "--run-time"]
-    assert main([*command, "2024-11-05T10:00"]) == 1
+def test_a_failed_gate_sets_the_exit_status(spark, database, run, capsys):
+    refresh = "refresh --logs {raw}/logs --songs {raw}/songs --log-prefix {{year}}/{{month}}/"
+    assert run(f"{refresh} --run-time 2024-11-05T10:00") == 1
     assert "empty table: songplays" in capsys.readouterr().err
-    assert main([*command, "2024-12-05T10:00"]) == 0
+    assert run(f"{refresh} --run-time 2024-12-05T10:00") == 0
     assert spark.table(f"{database}.songplays").count() == 1
+    assert run("reset --variant hourly") == 0
+    assert spark.table(f"{database}.songplays").count() == 0
+
+
+def test_a_query_can_be_stored_and_a_check_enforced(spark, awkward_data, tmp_path, capsys):
+    query, output = ["query", "check_unique_keys", "--data", awkward_data], str(tmp_path / "keys")
+    assert main(query) == 0
+    assert "key_value" in capsys.readouterr().out
+    assert main([*query, "--output", output, "--enforce"]) == 1
+    assert "repeated keys in: artists" in capsys.readouterr().err
+    assert spark.read.parquet(output).count() > 0
+
+
+@pytest.mark.parametrize("words", [["no_such_query"], ["songs_dim", "--enforce"]])
+def test_an_impossible_query_is_refused(spark, words):
+    with pytest.raises(SystemExit):
+        main(["query", *words, "--data", "anywhere"])
