@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
@@ -333,6 +334,8 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. The exit status is 1 if input is missing or a gate refuses the data."""
     args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stridebeat").setLevel(logging.INFO)
     spark = get_session()
     if "database" in args:
         create_database(spark, args.database, args.database_folder)

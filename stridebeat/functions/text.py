@@ -1,4 +1,4 @@
-"""Tests, keys and strict conversions for text columns."""
+"""Tests, folding and strict conversions for text columns."""
 
 import string
 
@@ -25,11 +25,6 @@ def fold_spelling(value: Column) -> Column:
     return F.translate(F.trim(value), string.ascii_uppercase, string.ascii_lowercase)
 
 
-def hash_key(*parts: Column) -> Column:
-    """The hex MD5 of the parts' text, joined without a separator; null if any part is null."""
-    return F.md5(F.concat(*[part.cast("string") for part in parts]))
-
-
 def parse_as(text: Column, data_type: DataType) -> Column:
     """`text` as `data_type`, or null if it is not written as one.
 

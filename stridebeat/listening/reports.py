@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridebeat import schemas
+from stridebeat.functions.keys import row_digest
 from stridebeat.functions.text import has_text, null_if_empty
 from stridebeat.functions.times import HOUR_MS, utc_date, utc_hour, week_start, weekday
 from stridebeat.operators.frames import drop_nulls
@@ -66,12 +67,13 @@ def listening_times(events: DataFrame) -> DataFrame:
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
     """Each session's span, plays and listeners, and how many of its items never arrived."""
+    summarized = ["sessionid", "ts", "iteminsession", "userid", "page", "length"]
     is_play = F.col("page") == PLAY_PAGE
     item = F.col("iteminsession")
     item_span = F.max(item).cast("bigint") - F.min(item) + 1
     return (
         drop_nulls(events, ["sessionid"])
-        .select(schemas.EVENT.names)
+        .select(*summarized, *row_digest(schemas.EVENT.names))
         .distinct()
         .groupBy("sessionid")
         .agg(

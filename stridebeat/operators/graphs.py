@@ -25,13 +25,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for iteration in count():
         if merges and remaining.isEmpty():
             break
-        ends = F.array("src", "dst")
-        lower_end = F.least(*[_priority(end, iteration) for end in ("src", "dst")])
-        merge = materialize(
-            remaining.select(F.explode(ends).alias("node"), lower_end.alias("choice"))
-            .groupBy("node")
-            .agg(F.min("choice")["node"].alias("component"))
-        )
+        merge = materialize(_choose_neighbours(remaining, iteration))
         merges.append(merge)
         remaining = materialize(_simple(_relabel(_relabel(remaining, "src", merge), "dst", merge)))
 
@@ -41,8 +35,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _priority(end: str, iteration: int) -> Column:
-    return F.struct(F.xxhash64(F.lit(iteration), end).alias("hash"), F.col(end).alias("node"))
+def _choose_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
+    """The `component` that each node merges into: itself or a neighbour, whichever ranks first.
+
+    Two variations help with stars, which random ranks only halve. The first iteration ranks nodes
+    by value, and in every third one a node may not choose itself, so all leaves join their hub.
+    """
+
+    def ranked(end: str) -> Column:
+        rank = F.xxhash64(F.lit(iteration), end) if iteration else F.lit(0)
+        return F.struct(rank.alias("rank"), F.col(end).alias("node"))
+
+    both_ways = edges.select("src", "dst").union(edges.select("dst", "src"))
+    choice = ranked("dst") if iteration % 3 == 2 else F.least(ranked("src"), ranked("dst"))
+    return both_ways.groupBy(F.col("src").alias("node")).agg(
+        F.min(choice)["node"].alias("component")
+    )
 
 
 def _simple(edges: DataFrame) -> DataFrame:

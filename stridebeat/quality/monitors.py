@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridebeat import schemas
+from stridebeat.functions.keys import row_digest
 from stridebeat.functions.times import DAY_MS, floor_div
 
 ROW_COUNT = "row_count"
@@ -26,7 +27,7 @@ def delivery_report(events: DataFrame) -> DataFrame:
         F.count_if(F.col("ts").isNull()).alias("n_no_time"),
     )
     first_seen = (
-        events.groupBy(schemas.EVENT.names)
+        events.groupBy(row_digest(schemas.EVENT.names))
         .agg(F.min("log_date").alias("log_date"))
         .groupBy("log_date")
         .agg(F.count("*").alias("n_new"))

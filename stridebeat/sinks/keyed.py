@@ -159,6 +159,7 @@ class KeyedTable:
         return F.pmod(F.xxhash64(*partition_key), F.lit(self.buckets)).cast("int")
 
     def _buckets_touched_by(self, rows: DataFrame) -> DataFrame:
+        # At most one row per bucket.
         touched = [row[0] for row in rows.select(self._bucket).distinct().collect()]
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name).filter(F.col(self._bucket).isin(touched))

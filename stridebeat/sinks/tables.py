@@ -9,6 +9,7 @@ Each table takes one writer at a time.
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -23,6 +24,8 @@ from stridebeat.functions.sql_text import column_list, identifier, literal, opti
 from stridebeat.operators.frames import literal_rows
 from stridebeat.scratch import materialize, new_folder, temporary_results
 
+log = logging.getLogger(__name__)
+
 _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE = "snapshot", "current"
 _SNAPSHOT = f"{_SNAPSHOT_COLUMN}={_SNAPSHOT_VALUE}"
 _BATCH_COLUMN = "load_batch"
@@ -133,6 +136,7 @@ def has_files(spark: SparkSession, table: str) -> bool:
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Empty a table. Spark allows TRUNCATE only on managed tables, so this overwrites it."""
     if has_files(spark, table):
+        log.info("emptying %s", table)
         literal_rows(spark, [], spark.table(table).schema).write.insertInto(table, overwrite=True)
 
 
@@ -173,6 +177,7 @@ def append_rows(
     In an unpartitioned table made by `create_table` they appear all at once, as one new folder.
     There a `batch` name makes the append safe to repeat: a name that is stored is skipped.
     """
+    log.info("appending to %s", table)
     spark = rows.sparkSession
     layout = Layout.of(spark, table)
     rows = conform(rows, spark.table(table).schema, columns)
@@ -194,6 +199,7 @@ def replace_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = No
 
     `rows` may be derived from the table itself.
     """
+    log.info("replacing the rows of %s", table)
     spark = rows.sparkSession
     layout = Layout.of(spark, table)
     rows = conform(rows, spark.table(table).schema, columns)
@@ -219,6 +225,7 @@ def replace_partitions(rows: DataFrame, table: str, expected: Iterable[object] =
 
     A partition whose value is listed in `expected` is replaced even if it gets no rows.
     """
+    log.info("replacing partitions of %s", table)
     spark = rows.sparkSession
     layout = Layout.of(spark, table)
     (column,) = layout.partition_by

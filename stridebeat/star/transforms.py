@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridebeat.functions.text import has_text, hash_key
+from stridebeat.functions.keys import hash_key
+from stridebeat.functions.text import has_text
 from stridebeat.functions.times import calendar_parts, epoch_ms_to_timestamp
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join

@@ -65,6 +65,7 @@ class History:
         Stragglers touch many old days with a few rows each. Broadcasting their times means that
         those days are scanned but not shuffled.
         """
+        # At most one row per day folder.
         days = sorted(new.groupBy("day_slot").count().collect(), key=lambda day: day["count"])
         totals = accumulate(day["count"] for day in days)
         sparse = [day.day_slot for day, total in zip(days, totals) if total <= self.max_stragglers]

@@ -5,6 +5,7 @@ finish with the same files and number. Every handler here writes so that a repla
 that the first attempt completed, which makes each row count exactly once.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -22,6 +23,8 @@ from stridebeat.sinks.tables import TableSpec, append_rows, create_table
 from stridebeat.sources.files import located_lines, store_scan
 from stridebeat.sources.json_records import parse_json_lines
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Arrivals:
@@ -102,6 +105,7 @@ def process_available(
         return records.rows.select(*feed.columns)
 
     def handle_arrived(arrived: DataFrame, number: int) -> None:
+        log.info("processing batch %d for %s", number, target)
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         batch = Batch(number, f"{stream_id}-{number}")
         with temporary_results(spark):

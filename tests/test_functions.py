@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from stridebeat import schemas
 from stridebeat.functions import text, times
+from stridebeat.functions.keys import hash_key, row_digest
 from stridebeat.functions.sql_text import identifier, literal
 from stridebeat.operators.frames import literal_rows
 
@@ -57,11 +58,18 @@ def test_calendar_uses_iso_weeks_and_counts_weekdays_from_sunday(spark):
 def test_hash_key_is_null_with_a_null_part_and_ignores_daylight_saving(spark):
     skipped_local_time = datetime(2024, 3, 10, 2, 30)
     keys = evaluate(
-        spark, lambda c: text.hash_key(F.lit(139), c), [skipped_local_time, None], "timestamp_ntz"
+        spark, lambda c: hash_key(F.lit(139), c), [skipped_local_time, None], "timestamp_ntz"
     )
     assert keys == [hashlib.md5(b"1392024-03-10 02:30:00").hexdigest(), None]
 
 
+def test_row_digests_differ_exactly_where_rows_do(spark):
+    texts = [None, "", "a", "aa"]
+    rows = [(a, b, x) for a in texts for b in texts for x in (None, 0.0, -0.0, 1.0)]
+    frame = literal_rows(spark, rows * 2, "a string, b string, x double")
+    assert frame.select(row_digest(frame.columns)).distinct().count() == frame.distinct().count()
+
+
 def test_folding_touches_only_spaces_and_ascii_letters(spark):
     assert evaluate(spark, text.fold_spelling, ["  AÉ b\t ", None], "string") == ["aÉ b\t", None]
 

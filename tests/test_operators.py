@@ -221,9 +221,13 @@ def test_one_huge_crowd_is_not_expanded_into_pairs(spark):
     assert in_order(best.groupBy("partner", "n_partners").count()) == [(0, 200_000, 200_000)]
 
 
-def test_components_of_a_chain_a_star_and_loops(spark):
-    chain = random.Random(3).sample(range(150), 150)
-    edges = [*zip(chain, chain[1:]), *[(200, leaf) for leaf in range(201, 230)]]
+@pytest.mark.parametrize(
+    "chain, hub",
+    [(random.Random(3).sample(range(150), 150), 200), (range(150), 229)],
+    ids=["shuffled", "in order"],
+)
+def test_components_of_a_chain_a_star_and_loops(spark, chain, hub):
+    edges = [*zip(chain, chain[1:]), *[(hub, leaf) for leaf in range(200, 230)]]
     edges += [(300, 301), (301, 300), (300, 300), (400, 400), (None, 500)]
     groups = defaultdict(set)
     for row in connected_components(literal_rows(spark, edges, "src int, dst int")).collect():
