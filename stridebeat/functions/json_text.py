@@ -5,8 +5,12 @@ tell `12` from `"12"`. So every string in the text, keys included, first gets a
 character: `{"a": "12", "b": 12}` is read as `sa -> s12, sb -> 12`.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql.types import BooleanType, DataType, FractionalType, IntegralType, StringType
 
+from stridebeat.functions.sql_text import identifier, literal
+
 # No number, boolean, object or array starts with this letter.
 STRING_MARK = "s"
 
@@ -18,16 +22,24 @@ _STRICT = (
 )
 
 
-def members(text: str) -> str:
-    """The marked top-level members of `text` as a map; null unless it is exactly one object.
+def members(text: str, keys: Collection[str] = ()) -> str:
+    """The marked top-level members of `text`; null unless it is exactly one object.
+
+    They come as a map, or, if the caller names the only `keys` that it will look up, as a struct,
+    which is quicker. Either is indexed as `members['skey']`.
 
     The parser stops after the first complete value. To notice anything that follows, the text
     is read as the first of two array elements, the second of which has an unmarked key.
     """
+    shape = "map<string,string>"
+    # A struct cannot tell fields apart by letter case alone.
+    if keys and len({key.lower() for key in keys}) == len(keys):
+        fields = "".join(f"{identifier(STRING_MARK + key)}:string," for key in keys)
+        shape = f"struct<{fields}`end`:string>"
     marked = f"""regexp_replace({text}, r'"{_STRING_AFTER_QUOTE}', '"{STRING_MARK}$1')"""
     parsed = (
         f"""from_json(concat('{{"pair":[', {marked}, ',{{"end":""}}]}}'),"""
-        f" 'pair array<map<string,string>>, corrupt string', {_STRICT})"
+        f" {literal(f'pair array<{shape}>, corrupt string')}, {_STRICT})"
     )
     is_whole = "it.corrupt IS NULL AND get(it.pair, 1)['end'] = ''"
     return f"transform(array({parsed}), it -> IF({is_whole}, it.pair[0], NULL))[0]"

@@ -5,9 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridebeat.functions.sql_text import identifier
+from stridebeat.functions.times import HOUR_MS
 from stridebeat.operators.custom import RowRule, filter_rows
 from stridebeat.operators.frames import drop_nulls, union_all
 from stridebeat.operators.joins import spread_join
+from stridebeat.operators.timelines import value_periods
 
 
 def is_granted(share_date: Column) -> Column:
@@ -77,6 +80,25 @@ def withdrawals(customers: DataFrame) -> DataFrame:
     )
 
 
+def without_withdrawn(customers: DataFrame) -> DataFrame:
+    """The customer records, except all records of the emails that have withdrawn consent."""
+    kept = spread_join(customers, withdrawals(customers), ["email"], "left_anti")
+    return kept.select(*map(identifier, customers.columns))
+
+
+def research_periods(customers: DataFrame) -> DataFrame:
+    """Each email's periods with and without research consent, by the update times of its records.
+
+    Where records of one time disagree, the refusal counts. Records without a time are left out.
+    """
+    versions = (
+        drop_nulls(customers, ["email", "lastupdatedate"])
+        .groupBy("email", "lastupdatedate")
+        .agg(F.bool_and(consents_to_research()).alias("consents"))
+    )
+    return value_periods(versions, "email", "lastupdatedate", "consents", cell_width=HOUR_MS)
+
+
 def audit_readings(customers: DataFrame, phone: DataFrame) -> DataFrame:
     """Count each user's phone readings by how the user's consent history covers them."""
     history = consent_history(customers).withColumnRenamed("email", "user")

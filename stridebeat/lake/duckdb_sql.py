@@ -147,10 +147,22 @@ ZONE_JSON_EXPORT = """
     SELECT *, epoch_ms(sensorreadingtime)::DATE AS reading_date FROM step_trainer_landing
 """
 
-PUBLISH_TABLE_NEW_COLUMNS = f"""
-    SELECT email, serialnumber, sharewithresearchasofdate,
-           if(is_early, NULL, sharewithpublicasofdate) AS sharewithpublicasofdate,
-           if(is_early, NULL, sharewithfriendsasofdate) AS sharewithfriendsasofdate
-    FROM (SELECT *, lastupdatedate < epoch_ms(TIMESTAMP '2024-11-01') AS is_early
-          FROM ({CUSTOMER_TRUSTED}))
+_REFUSES = "coalesce(sharewithresearchasofdate, 0) = 0"
+
+ACCELEROMETER_CURRENT_CONSENT = f"""
+    SELECT phone.* FROM ({ACCELEROMETER_TRUSTED}) AS phone
+    ANTI JOIN (FROM customer_landing
+               QUALIFY rank() OVER (PARTITION BY email ORDER BY lastupdatedate DESC NULLS LAST) = 1
+              ) AS latest ON phone.user = latest.email AND {_REFUSES}
+"""
+
+CONSENT_PERIODS = f"""
+    SELECT email, row_number() OVER history AS period_no, consents, valid_from,
+           lead(valid_from) OVER history AS valid_to
+    FROM (SELECT email, lastupdatedate AS valid_from, NOT bool_or({_REFUSES}) AS consents
+          FROM customer_landing WHERE email IS NOT NULL AND lastupdatedate IS NOT NULL
+          GROUP BY email, lastupdatedate
+          QUALIFY consents IS DISTINCT FROM
+              lag(consents) OVER (PARTITION BY email ORDER BY lastupdatedate))
+    WINDOW history AS (PARTITION BY email ORDER BY valid_from)
 """

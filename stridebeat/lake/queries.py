@@ -17,7 +17,6 @@ from stridebeat.quality.rules import HAS_COLUMNS, NULL_COUNTS, RESULTS_TABLE, RO
 from stridebeat.scratch import materialize, new_folder
 from stridebeat.session import run_together
 from stridebeat.sinks.exports import append_json, read_json_export
-from stridebeat.sinks.loads import publish_table
 from stridebeat.sinks.tables import database_folder, scratch_database
 from stridebeat.sources.datasets import read_dataset, read_landing, register_dataset
 
@@ -51,6 +50,13 @@ def accelerometer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.publish_trusted_phone_readings(lake)
 
 
+def accelerometer_current_consent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the phone readings of the customers who consent and have not since withdrawn."""
+    lake = _scratch_lake(spark, data_dir, omits_withdrawn=True)
+    jobs.publish_trusted_customers(lake)
+    return jobs.publish_trusted_phone_readings(lake)
+
+
 def step_trainer_trusted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish trainer readings with the consenting customers who hold their serial number."""
     lake = _scratch_lake(spark, data_dir)
@@ -119,6 +125,11 @@ def consent_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def consent_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From when to when each customer did, or did not, consent to research."""
+    return consent.research_periods(read_dataset(spark, data_dir, "customer_landing"))
+
+
 def duplicate_serial_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Serial numbers held by several customers, and how they inflate the trusted trainer table."""
     return serials.shared_serials(
@@ -149,17 +160,3 @@ def zone_json_export(
     append_json(readings.filter(is_old), zone, "gzip", partition_by=["reading_date"])
     append_json(readings.filter(~is_old), zone, partition_by=["reading_date"])
     return read_json_export(spark, zone, readings.schema)
-
-
-def publish_table_new_columns(
-    spark: SparkSession, data_dir: str, widened_on: date = date(2024, 11, 1)
-) -> DataFrame:
-    """A published consent table, after a later batch has brought two more columns."""
-    trusted = transforms.trusted_customers(read_dataset(spark, data_dir, "customer_landing"))
-    is_early = (utc_date(F.col("lastupdatedate")) < widened_on).eqNullSafe(True)
-    narrow = ["email", "serialnumber", "sharewithresearchasofdate"]
-    wide = [*narrow, "sharewithpublicasofdate", "sharewithfriendsasofdate"]
-    database = scratch_database(spark)
-    publish_table(trusted.filter(is_early).select(narrow), database, "customer_consent")
-    table = publish_table(trusted.filter(~is_early).select(wide), database, "customer_consent")
-    return spark.table(table)

@@ -7,21 +7,29 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridebeat import storage
 from stridebeat.functions.sql_text import identifier
-from stridebeat.lake.model import LANDING_TABLES, ZoneTable
+from stridebeat.lake.consent import without_withdrawn
+from stridebeat.lake.model import LANDING_TABLES, PUBLISHED_TABLES, ZoneTable
+from stridebeat.lake.transforms import trusted_customers
 from stridebeat.quality.rules import HAS_COLUMNS, Rule, publish_outcomes
 from stridebeat.sinks.loads import REPLACE, publish_table
 from stridebeat.sinks.tables import create_database, create_table
 from stridebeat.sources.external import register_json_table
+from stridebeat.sources.files import FileSet
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Reads and publishes zone tables. `rules` are evaluated before every write."""
+    """Reads and publishes zone tables. `rules` are evaluated before every write.
+
+    With `omits_withdrawn`, builds and sensor streams leave out the customers whose latest record
+    refuses consent, so they never bring back what a purge has removed.
+    """
 
     spark: SparkSession
     root: str
     database: str
     rules: Sequence[Rule] = (HAS_COLUMNS,)
+    omits_withdrawn: bool = False
 
     def __post_init__(self):
         create_database(self.spark, self.database)
@@ -30,6 +38,10 @@ class Lake:
         """The folder that holds a table's files."""
         return storage.join(self.root, table.folder)
 
+    def files(self, table: ZoneTable) -> FileSet:
+        """A landing table's files, with paths that start at the lake's root."""
+        return FileSet(self.root, f"{table.folder}/")
+
     def name(self, table: ZoneTable) -> str:
         """A table's quoted catalog name."""
         return identifier(self.database, table.name)
@@ -46,6 +58,18 @@ class Lake:
             )
         return create_table(self.spark, self.database, table.spec, self.folder(table))
 
+    def register_all(self) -> None:
+        """Put every table that has a folder in the catalog."""
+        for table in LANDING_TABLES + PUBLISHED_TABLES:
+            if storage.exists(self.spark, self.folder(table)):
+                self.register(table)
+
+    def admitted(self, customers: DataFrame) -> DataFrame:
+        """The customer records that this lake lets into its trusted zone."""
+        if self.omits_withdrawn:
+            customers = without_withdrawn(customers)
+        return trusted_customers(customers)
+
     def read(self, table: ZoneTable) -> DataFrame:
         """A table's current rows, from the catalog. It is an error if it was never built."""
         if not self.has(table):

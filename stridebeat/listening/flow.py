@@ -7,47 +7,52 @@ from stridebeat.operators.cooccurrence import Meetings, strongest_partners
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.graphs import page_rank
 from stridebeat.operators.joins import spread_join
-from stridebeat.operators.ranking import with_identity
+from stridebeat.operators.ranking import numbered_values
 from stridebeat.scratch import materialize
 from stridebeat.star.transforms import plays
 
-_STEP = ["userid", "sessionid", "iteminsession", "artist", "song"]
+_SONG = ["artist", "song"]
+_STEP = ["userid", "sessionid", "iteminsession", *_SONG]
 
 
-def _steps(events: DataFrame) -> DataFrame:
-    return drop_nulls(plays(events), _STEP).select(_STEP)
+def _song_graph(events: DataFrame) -> tuple[DataFrame, Meetings]:
+    """The songs, numbered as `node` in order of artist and title, and their transitions.
 
-
-def _transitions(steps: DataFrame, song: str) -> Meetings:
-    """A song meets its followers in the session slot that comes after its own."""
+    A song meets its followers in the session slot after its own. Only the numbers are shuffled
+    from here on, and they break ties as the names would.
+    """
+    named = drop_nulls(plays(events), _STEP).select(_STEP)
+    songs = numbered_values(named, _SONG, "node")
+    steps = materialize(spread_join(named, songs, _SONG, unique=True).drop(*_SONG).distinct())
 
     def in_slot(offset: int, role: str) -> DataFrame:
         slot = (F.col("iteminsession").cast("bigint") + offset).alias("slot")
         group = F.struct("userid", "sessionid", slot)
-        return steps.select(group.alias("group"), F.col(song).alias(role))
+        return steps.select(group.alias("group"), F.col("node").alias(role))
 
-    return Meetings(in_slot(1, "item"), in_slot(0, "partner"))
+    return songs, Meetings(in_slot(1, "item"), in_slot(0, "partner"))
 
 
 def next_songs(events: DataFrame, k: int = 3) -> DataFrame:
     """For every song, the `k` songs most often played right after it, with their share."""
-    steps = materialize(_steps(events).distinct()).withColumn("track", F.struct("artist", "song"))
-    return strongest_partners(_transitions(steps, "track"), k).select(
-        "item.artist",
-        "item.song",
-        "position",
-        F.col("partner.artist").alias("next_artist"),
-        F.col("partner.song").alias("next_song"),
-        F.col("n_shared").alias("n_transitions"),
-        (F.col("n_shared") / F.col("n_meetings")).alias("share"),
+    songs, transitions = _song_graph(events)
+    best = materialize(strongest_partners(transitions, k))
+    followers = songs.toDF("partner", "next_artist", "next_song")
+    return (
+        spread_join(best, followers, ["partner"], unique=True)
+        .join(songs.toDF("item", *_SONG), "item")
+        .select(
+            *_SONG,
+            "position",
+            "next_artist",
+            "next_song",
+            F.col("n_shared").alias("n_transitions"),
+            (F.col("n_shared") / F.col("n_meetings")).alias("share"),
+        )
     )
 
 
 def flow_rank(events: DataFrame, iterations: int = 10) -> DataFrame:
-    """Each song's PageRank in the graph of transitions. The iterations run on integer ids."""
-    songs = materialize(with_identity(_steps(events).select("artist", "song").distinct(), "node"))
-    steps = materialize(
-        spread_join(_steps(events), songs, ["artist", "song"]).drop("artist", "song").distinct()
-    )
-    scores = page_rank(songs, _transitions(steps, "node"), iterations)
-    return songs.join(scores, "node").drop("node")
+    """Each song's PageRank in the graph of transitions."""
+    songs, transitions = _song_graph(events)
+    return songs.join(page_rank(songs, transitions, iterations), "node").drop("node")

@@ -17,7 +17,7 @@ from stridebeat.functions.text import has_text
 from stridebeat.operators.clustering import with_cluster
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
-from stridebeat.operators.ranking import top_k, with_identity
+from stridebeat.operators.ranking import numbered_values, top_k, with_identity
 from stridebeat.scratch import materialize
 from stridebeat.session import run_together, shuffle_partitions
 from stridebeat.star.transforms import plays
@@ -40,12 +40,10 @@ def recommend_songs(events: DataFrame, k: int = 10, max_groups: int = 20) -> Dat
     spark = events.sparkSession
     known = drop_nulls(plays(events), ["artist", "song"]).filter(has_text(F.col("userid")))
     heard = materialize(known.select("userid", "artist", "song").distinct())
-
-    def numbered(name: str, *key: str) -> DataFrame:
-        return materialize(with_identity(heard.select(*key).distinct(), name, order_by=key))
-
     listeners, songs = run_together(
-        spark, lambda: numbered("listener", "userid"), lambda: numbered("track", "artist", "song")
+        spark,
+        lambda: numbered_values(heard, ["userid"], "listener"),
+        lambda: numbered_values(heard, ["artist", "song"], "track"),
     )
     with_ids = spread_join(heard, listeners, ["userid"], unique=True)
     with_ids = spread_join(with_ids, songs, ["artist", "song"], unique=True)

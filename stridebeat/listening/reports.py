@@ -20,20 +20,22 @@ from stridebeat.star.transforms import PLAY_PAGE, listener_plays, plays
 
 
 def weekly_chart(events: DataFrame, size: int = 10) -> DataFrame:
-    """Each week's most played songs, counting a redelivered play once."""
-    distinct_plays = (
-        drop_nulls(plays(events), ["ts", "artist", "song"])
-        .select("ts", "userid", "sessionid", "artist", "song")
-        .distinct()
+    """Each week's most played songs, counting a redelivered play once.
+
+    Listeners are counted afterwards and only for the songs in the chart.
+    """
+    entry = ["week_start", "artist", "song"]
+    dated = drop_nulls(plays(events), ["ts", "artist", "song"]).withColumn(
+        "week_start", week_start(F.col("ts"))
     )
-    per_song = distinct_plays.groupBy(
-        week_start(F.col("ts")).alias("week_start"), "artist", "song"
-    ).agg(
-        F.count("*").alias("n_plays"),
-        F.count_distinct(null_if_empty(F.col("userid"))).alias("n_listeners"),
+    play = F.struct("ts", "userid", "sessionid")
+    per_song = dated.groupBy(entry).agg(F.count_distinct(play).alias("n_plays"))
+    chart = materialize(top_k(per_song, entry[:1], [F.desc("n_plays"), "artist", "song"], size))
+    return (
+        spread_join(dated.select(*entry, "userid"), chart, entry, unique=True)
+        .groupBy("week_start", "position", "artist", "song", "n_plays")
+        .agg(F.count_distinct(null_if_empty(F.col("userid"))).alias("n_listeners"))
     )
-    chart = top_k(per_song, ["week_start"], [F.desc("n_plays"), "artist", "song"], size)
-    return chart.select("week_start", "position", "artist", "song", "n_plays", "n_listeners")
 
 
 def listening_times(events: DataFrame) -> DataFrame:
@@ -66,24 +68,41 @@ def listening_times(events: DataFrame) -> DataFrame:
 
 
 def summarize_sessions(events: DataFrame) -> DataFrame:
-    """Each session's span, plays and listeners, and how many of its items never arrived."""
-    summarized = ["sessionid", "ts", "iteminsession", "userid", "page", "length"]
-    is_play = F.col("page") == PLAY_PAGE
-    item = F.col("iteminsession")
-    item_span = F.max(item).cast("bigint") - F.min(item) + 1
+    """Each session's span, plays and listeners, and how many of its items never arrived.
+
+    Only the counts of events and plays need every event to be shuffled, as a digest. Repeats
+    cannot change the rest, so it is reduced on the map side: items to one bit each.
+    """
+    events = drop_nulls(events, ["sessionid"])
+    is_play, item = F.col("page") == PLAY_PAGE, F.col("iteminsession")
+    distinct_events = events.groupBy("sessionid", *row_digest(schemas.EVENT.names)).agg(
+        F.lit(1).alias("n_events"),
+        F.max(is_play.cast("int")).alias("n_plays"),
+        F.max(F.when(is_play, F.col("length"))).alias("seconds_played"),
+    )
+    item_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(item, F.lit(64)))
+    item_blocks = events.groupBy("sessionid", F.shiftright(item, 6).alias("block")).agg(
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.min(item).alias("first_item"),
+        F.max(item).alias("last_item"),
+        F.bit_count(F.bit_or(item_bit)).alias("n_items"),
+    )
+    listeners = events.filter(has_text(F.col("userid"))).select("sessionid", "userid").distinct()
+
+    item_span = F.max("last_item").cast("bigint") - F.min("first_item") + 1
     return (
-        drop_nulls(events, ["sessionid"])
-        .select(*summarized, *row_digest(schemas.EVENT.names))
-        .distinct()
+        distinct_events.unionByName(item_blocks, allowMissingColumns=True)
+        .unionByName(listeners, allowMissingColumns=True)
         .groupBy("sessionid")
         .agg(
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.count("*").alias("n_events"),
-            F.count_if(is_play).alias("n_plays"),
-            F.coalesce(F.sum(F.when(is_play, F.col("length"))), F.lit(0.0)).alias("seconds_played"),
-            F.count_distinct(null_if_empty(F.col("userid"))).alias("n_listeners"),
-            F.coalesce(item_span - F.count_distinct(item), F.lit(0)).alias("n_missing_items"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("n_events").alias("n_events"),
+            F.zeroifnull(F.sum("n_plays")).alias("n_plays"),
+            F.zeroifnull(F.sum("seconds_played")).alias("seconds_played"),
+            F.count("userid").alias("n_listeners"),
+            F.zeroifnull(item_span - F.sum("n_items")).alias("n_missing_items"),
         )
     )
 

@@ -40,13 +40,14 @@ _AS_TEXT = text_schema(schemas.CSV_EVENT.names)
 
 
 def read_logs(spark: SparkSession, source: FileSet | str) -> Records:
-    """The lines of all log files as text fields, of which none is null."""
-    return read_csv(spark, source, _AS_TEXT, keep_empty=True)
+    """The play fields of all log files' lines, as text that is never null."""
+    return read_csv(spark, source, _AS_TEXT, keep_empty=True, columns=PLAY_FIELDS)
 
 
 def parse_log_lines(lines: DataFrame) -> DataFrame:
     """Verdicts on log lines that are already numbered; line 1 of a file is its header."""
-    return parse_csv_lines(lines.filter(F.col("line_no") > 1), _AS_TEXT, keep_empty=True)
+    records = lines.filter(F.col("line_no") > 1)
+    return parse_csv_lines(records, _AS_TEXT, keep_empty=True, columns=PLAY_FIELDS)
 
 
 def stage_typed_logs(

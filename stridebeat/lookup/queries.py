@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridebeat.lookup import tables
 from stridebeat.lookup.logs import CONSOLIDATED, FILE_ORDER, logged_plays, parse_log_lines
 from stridebeat.lookup.model import LOOKUP_TABLES, SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
-from stridebeat.operators.frames import on_all_cores, union_all
+from stridebeat.operators.frames import input_bytes, on_all_cores, union_all
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import run_together
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
@@ -79,7 +79,8 @@ def upsert_by_key(
     plays = logged_plays(_logs(spark, data_dir))
     typed = tables.typed_for(plays, SONGS_BY_USER).accepted
     is_correction = F.col("file_path").startswith(corrections_prefix)
-    table = KeyedTable(spark, scratch_database(spark), SONGS_BY_USER, buckets_for(plays))
+    buckets = buckets_for(input_bytes(plays))
+    table = KeyedTable(spark, scratch_database(spark), SONGS_BY_USER, buckets)
     table.upsert(typed.filter(~is_correction), FILE_ORDER)
     outcomes = table.preview(typed.filter(is_correction))
     table.upsert(typed.filter(is_correction), FILE_ORDER)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from stridebeat.functions.text import null_if_empty, parse_as
 from stridebeat.lookup.logs import FILE_ORDER, PLAY_FIELDS
 from stridebeat.lookup.model import SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
+from stridebeat.operators.frames import input_bytes
 from stridebeat.session import run_together
 from stridebeat.sinks.exports import CSV_DIALECT
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
@@ -40,7 +41,7 @@ def typed_for(plays: DataFrame, spec: KeyedSpec) -> Records:
 def load_lookup_table(plays: DataFrame, database: str, spec: KeyedSpec) -> KeyedTable:
     """Upsert plays into one keyed table; the last line in file order wins its key."""
     spark = plays.sparkSession
-    table = KeyedTable(spark, database, spec, buckets_for(plays))
+    table = KeyedTable(spark, database, spec, buckets_for(input_bytes(plays)))
     records = typed_for(plays, spec)
     run_together(
         spark,

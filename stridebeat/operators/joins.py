@@ -4,12 +4,15 @@ Adaptive execution splits a skewed join only when both sides come straight from
 is not so once a side has been grouped by the join key. `spread_join` does not depend on that.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stridebeat.operators.frames import drop_nulls, estimated_bytes
+from stridebeat.functions.keys import sort_hash
+from stridebeat.operators.frames import drop_nulls, estimated_bytes, literal_rows
 from stridebeat.scratch import materialize
 from stridebeat.session import run_together, shuffle_partitions
 
@@ -20,6 +23,8 @@ _MIN_PROBE_HITS = 20
 
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
+_HELPER_COLUMNS = ("_key_hash", "_left_share", "_right_share", "_shares", "_matched")
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether `rows` is under the session's size limit, so that Spark will broadcast it."""
@@ -56,66 +61,69 @@ def spread_join(
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, on, how)
 
+    left, right = _with_key_hash(left, right, on)
     hot_left, hot_right = run_together(
-        left.sparkSession,
-        lambda: _hot_keys(left, on),
-        lambda: None if unique else _hot_keys(right, on),
+        left.sparkSession, lambda: _hot_keys(left), lambda: None if unique else _hot_keys(right)
     )
-    salts = []
+    is_struct = isinstance(left.schema[on[0]].dataType, StructType)
+    key = ["_key_hash", *on] if is_struct else on
     if hot_left is not None:
-        left = _deal(left, on, hot_left, "_left_share")
-        right = _copy(right, on, hot_left, "_left_share").drop("_shares")
-        salts.append("_left_share")
+        left = _deal(left, hot_left, "_left_share")
+        right = _copy(right, hot_left, "_left_share").drop("_shares")
+        key = [*key, "_left_share"]
     if hot_right is None:
-        return left.join(right, on + salts, how).drop(*salts)
+        return left.join(right, key, how).drop(*_HELPER_COLUMNS)
 
-    right = _deal(right, on, hot_right, "_right_share").withColumn("_matched", F.lit(True))
-    left = _copy(left, on, hot_right, "_right_share")
-    salts.append("_right_share")
+    right = _deal(right, hot_right, "_right_share").withColumn("_matched", F.lit(True))
+    left = _copy(left, hot_right, "_right_share")
     # A key that is hot on the right has partners, so a copy that met none found an empty share.
     is_real = F.col("_matched").isNotNull() | (F.col("_shares") == 1)
-    return left.join(right, on + salts, how).filter(is_real).drop(*salts, "_matched", "_shares")
+    return left.join(right, [*key, "_right_share"], how).filter(is_real).drop(*_HELPER_COLUMNS)
+
+
+def _with_key_hash(left: DataFrame, right: DataFrame, on: list[str]) -> list[DataFrame]:
+    """Both sides with a `_key_hash`. It depends on the type, so keys are hashed in a common one."""
+    common = left.select(on).union(right.select(on)).schema
+    key_hash = sort_hash([F.col(field.name).cast(field.dataType) for field in common])
+    return [side.withColumn("_key_hash", key_hash) for side in (left, right)]
 
 
-def _hot_keys(rows: DataFrame, on: list[str]) -> DataFrame | None:
-    """The heaviest keys with their number of shares, or None if no key needs more than one.
+def _hot_keys(rows: DataFrame) -> DataFrame | None:
+    """The hashes of the keys that need several shares, with their number; None if there are none.
 
     A share is half of one task's fair load, so at most two keys per task can exceed it, whatever
-    the size of the data.
+    the size of the data. That bounds what is collected here and broadcast later.
     """
     slots = 2 * shuffle_partitions(rows.sparkSession)
-    # The rollup adds the total, as the row without a key.
-    heaviest = materialize(
-        rows.select(F.struct(*on).alias("_hot_key"))
+    # The rollup adds the total, as the row without a hash.
+    hits = dict(
+        rows.select("_key_hash")
         .sample(_PROBE_FRACTION, seed=0)
-        .rollup("_hot_key")
-        .agg(F.count("*").alias("hits"))
-        .filter(F.col("hits") >= _MIN_PROBE_HITS)
-        .orderBy(F.desc("hits"), F.asc_nulls_first("_hot_key"))
-        .limit(slots + 1)
+        .rollup("_key_hash")
+        .count()
+        .filter(F.col("count") >= _MIN_PROBE_HITS)
+        .orderBy(F.desc("count"), F.asc_nulls_first("_key_hash"))
+        .take(slots + 1)
     )
-    hits = sorted((row.hits for row in heaviest.select("hits").collect()), reverse=True)
-    if len(hits) < 2 or hits[1] * slots <= hits[0]:
-        return None
-    shares = F.ceil(F.col("hits") * slots / hits[0]).cast("int")
-    return drop_nulls(heaviest, ["_hot_key"]).select("_hot_key", shares.alias("_shares"))
+    total = hits.pop(None, 0)
+    hot = [(key, math.ceil(n * slots / total)) for key, n in hits.items() if n * slots > total]
+    return literal_rows(rows.sparkSession, hot, "_key_hash bigint, _shares int") if hot else None
 
 
-def _with_shares(rows: DataFrame, on: list[str], hot: DataFrame) -> DataFrame:
-    # Structs compare nulls as equal, so a flood of null keys is spread too.
-    marked = rows.join(F.broadcast(hot), F.struct(*on) == F.col("_hot_key"), "left")
-    return marked.drop("_hot_key").withColumn("_shares", F.coalesce("_shares", F.lit(1)))
+def _with_shares(rows: DataFrame, hot: DataFrame) -> DataFrame:
+    # Null has a hash like any value, so a flood of null keys is spread too.
+    return rows.join(F.broadcast(hot), "_key_hash", "left").fillna({"_shares": 1})
 
 
-def _deal(rows: DataFrame, on: list[str], hot: DataFrame, salt: str) -> DataFrame:
+def _deal(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
     # The partition number separates even identical rows, and a retried task gets the same one.
     share = F.spark_partition_id() % F.col("_shares")
-    return _with_shares(rows, on, hot).withColumn(salt, share).drop("_shares")
+    return _with_shares(rows, hot).withColumn(salt, share).drop("_shares")
 
 
-def _copy(rows: DataFrame, on: list[str], hot: DataFrame, salt: str) -> DataFrame:
+def _copy(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
     every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-    return _with_shares(rows, on, hot).withColumn(salt, every_share)
+    return _with_shares(rows, hot).withColumn(salt, every_share)
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

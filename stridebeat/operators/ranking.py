@@ -6,6 +6,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridebeat.functions.keys import sort_hash
 from stridebeat.operators.frames import literal_rows
 from stridebeat.scratch import materialize
 
@@ -17,7 +18,7 @@ def latest_by_key(rows: DataFrame, key: Sequence[str], order_by: Sequence[str])
     task keeps only its best row per key before the shuffle.
     """
     rest = [name for name in rows.columns if name not in (*key, *order_by)]
-    best = rows.groupBy(*key).agg(F.max(F.struct(*order_by, *rest)).alias("_best"))
+    best = rows.groupBy(sort_hash(key), *key).agg(F.max(F.struct(*order_by, *rest)).alias("_best"))
     return best.select(*key, "_best.*").select(rows.columns)
 
 
@@ -62,3 +63,8 @@ def with_identity(
     )
     identity = (F.col("_row") + F.col("_shift")) * step + start
     return numbered.join(F.broadcast(shifts), "_task").select(identity.alias(name), *rows.columns)
+
+
+def numbered_values(rows: DataFrame, names: Sequence[str], number: str) -> DataFrame:
+    """A stored dictionary of the distinct values of `names`, numbered from 0 in their order."""
+    return materialize(with_identity(rows.select(*names).distinct(), number, order_by=names))

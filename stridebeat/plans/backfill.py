@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridebeat import schemas
 from stridebeat.scratch import temporary_results
 from stridebeat.sinks.loads import quarantine
-from stridebeat.sinks.tables import create_database, create_table, replace_partitions
+from stridebeat.sinks.tables import TableSpec, create_database, create_table, replace_partitions
 from stridebeat.sources.files import FileSet, run_context
 from stridebeat.sources.json_records import read_json
 from stridebeat.star.model import SONGPLAYS_BY_DAY
@@ -26,23 +26,25 @@ def backfill_days(
     database: str,
     first_day: date = date.min,
     last_day: date = date.max,
+    spec: TableSpec = SONGPLAYS_BY_DAY,
 ) -> str:
     """Rebuild the facts delivered from `first_day` to `last_day`; by default, of all days.
 
     Only those days are read and replaced, in one job, and a stored day that no longer has plays
-    is emptied. A backfill that stopped can simply be run again. Returns the table's name.
+    is emptied. A backfill that stopped can simply be run again. `spec` may leave out fact
+    columns. Returns the table's name.
     """
     if first_day > last_day:
         raise ValueError(f"the range starts on {first_day}, after its last day {last_day}")
     spark = events.sparkSession
-    table = create_table(spark, create_database(spark, database), SONGPLAYS_BY_DAY)
+    table = create_table(spark, create_database(spark, database), spec)
     first, last = first_day.isoformat(), last_day.isoformat()
     stored_days = [
         row.partition.removeprefix("log_date=")
         for row in spark.sql(f"SHOW PARTITIONS {table}").collect()
     ]
     delivered = events.filter(F.col("log_date").between(first, last))
-    facts = all_songplays(delivered, songs, keep=["log_date"])
+    facts = all_songplays(delivered, songs, keep=["log_date"]).select(spec.schema.names)
     replace_partitions(
         facts.hint("rebalance", "log_date"),
         table,

@@ -15,7 +15,7 @@ from stridebeat.quality.profiles import profile_columns
 from stridebeat.scratch import temporary_results
 from stridebeat.session import run_together
 from stridebeat.sinks.loads import quarantine
-from stridebeat.sources.files import FileSet
+from stridebeat.sources.inference import read_json_widened
 from stridebeat.sources.json_records import read_json
 
 
@@ -29,8 +29,17 @@ def register_landing_zone(lake: Lake) -> DataFrame:
 
 def publish_trusted_customers(lake: Lake) -> DataFrame:
     """Replace `customer_trusted` with the landing records that consent to research."""
-    rows = transforms.trusted_customers(lake.read(model.CUSTOMER_LANDING))
-    return lake.publish(model.CUSTOMER_TRUSTED, rows)
+    return lake.publish(model.CUSTOMER_TRUSTED, lake.admitted(lake.read(model.CUSTOMER_LANDING)))
+
+
+def publish_widened_customers(lake: Lake) -> DataFrame:
+    """Do as `publish_trusted_customers`, and also keep the fields that no schema declares.
+
+    Their types are inferred from the landing files, and the catalog entry gains a column for each.
+    """
+    files = lake.files(model.CUSTOMER_LANDING)
+    customers = read_json_widened(lake.spark, files, model.CUSTOMER_LANDING.schema)
+    return lake.publish(model.CUSTOMER_TRUSTED, lake.admitted(customers))
 
 
 def publish_trusted_phone_readings(lake: Lake) -> DataFrame:
@@ -96,13 +105,13 @@ def build_lake(lake: Lake) -> DataFrame:
 
     def land(table: ZoneTable) -> tuple[str, DataFrame]:
         lake.register(table)
-        records = read_json(spark, FileSet(lake.root, f"{table.folder}/"), table.schema)
+        records = read_json(spark, lake.files(table), table.schema)
         quarantine(records.rejected, lake.database, table.name)
         return table.name, records.rows
 
     with temporary_results(spark):
         landing = run_together(spark, *[partial(land, table) for table in model.LANDING_TABLES])
-        parsed = _ParsedLake(spark, lake.root, lake.database, lake.rules, dict(landing))
+        parsed = _ParsedLake(**vars(lake), landing=dict(landing))
         publish_trusted_customers(parsed)
         run_together(
             spark,

@@ -38,11 +38,11 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
     affected = [table for table in published if table.name in affected_names]
 
     def purge(table: ZoneTable) -> None:
-        rows = kept = lake.read(table)
+        kept = lake.read(table)
         for column in _person_columns(table):
             emails = withdrawn.select(F.col("email").alias(column))
             kept = spread_join(kept, emails, [column], "left_anti")
-        lake.publish(table, kept.select(rows.columns))
+        lake.publish(table, kept)
 
     if affected:
         run_together(lake.spark, *[partial(purge, table) for table in affected])

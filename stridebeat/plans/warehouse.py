@@ -34,6 +34,25 @@ def reset_star_schema(spark: SparkSession, database: str, variant: str) -> dict[
     return create_star_schema(spark, database, variant)
 
 
+def reset_with_report(spark: SparkSession, database: str, variant: str) -> DataFrame:
+    """Reset a variant, and return each new table's shape with its row counts before and after."""
+
+    def counts(tables: dict[str, str]) -> dict[str, int]:
+        stored = {name: spark.table(table) for name, table in tables.items()}
+        return dict(count_rows(stored).collect())
+
+    before = counts(create_star_schema(spark, database, variant))
+    tables = reset_star_schema(spark, database, variant)
+    after = counts(tables)
+    columns = {name: spark.table(table).columns for name, table in tables.items()}
+    return literal_rows(
+        spark,
+        [(variant, t, len(columns[t]), columns[t][0], before[t], after[t]) for t in tables],
+        "variant string, table_name string, n_columns int, first_column string,"
+        " rows_before bigint, rows_after bigint",
+    )
+
+
 def load_warehouse(
     spark: SparkSession,
     logs: FileSet | str,

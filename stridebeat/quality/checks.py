@@ -3,12 +3,15 @@
 A check always returns its whole report, so that one failure does not hide the others.
 """
 
+import json
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NullType, NumericType
 
+from stridebeat import storage
 from stridebeat.functions.sql_text import identifier
 from stridebeat.operators.custom import run_sql
 from stridebeat.operators.frames import literal_rows, union_all
@@ -94,13 +97,18 @@ def require_row_counts(report: DataFrame) -> None:
     gate(report, ~F.col("passed"), F.col("table_name"), "unexpected row count in")
 
 
+def read_sql_cases(spark: SparkSession, path: str) -> list[SqlCase]:
+    """The test cases in a JSON file of the form `[{"name": ..., "sql": ..., "expected": ...}]`."""
+    return [SqlCase(**case) for case in json.loads(storage.read_text(spark, path))]
+
+
 def check_sql_cases(
     spark: SparkSession, cases: Sequence[SqlCase], inputs: Mapping[str, DataFrame] | None = None
 ) -> DataFrame:
     """Run SQL test cases on catalog tables or named `inputs`, and compare each single result.
 
-    A case that returns no row observes null, and one that returns several is an error. The cases
-    of one call share the report's columns, so their results should have one type.
+    A case that returns no row observes null, and one that returns several is an error. Each case
+    is compared in its own type; a report that mixes, say, numbers and dates shows them as text.
     """
 
     def outcome(case: SqlCase) -> DataFrame:
@@ -112,7 +120,13 @@ def check_sql_cases(
             F.col("observed").eqNullSafe(case.expected).alias("passed"),
         )
 
-    return union_all(outcome(case) for case in cases)
+    outcomes = [outcome(case) for case in cases]
+    compared = ("observed", "expected")
+    types = {rows.schema[name].dataType for rows in outcomes for name in compared} - {NullType()}
+    if len(types) > 1 and not all(isinstance(data_type, NumericType) for data_type in types):
+        as_text = {name: F.col(name).cast("string") for name in compared}
+        outcomes = [rows.withColumns(as_text) for rows in outcomes]
+    return union_all(outcomes)
 
 
 def _typed_literal(value: object) -> Column:

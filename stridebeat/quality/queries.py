@@ -11,7 +11,7 @@ from stridebeat.functions.times import utc_date
 from stridebeat.lake.model import LANDING_TABLES, ZoneTable
 from stridebeat.lake.sizes import zone_row_counts
 from stridebeat.lookup.logs import parse_log_lines
-from stridebeat.operators.frames import union_all
+from stridebeat.operators.frames import on_all_cores, union_all
 from stridebeat.quality import checks, monitors
 from stridebeat.quality.checks import SqlCase
 from stridebeat.quality.profiles import schema_drift
@@ -145,7 +145,7 @@ def check_dimension_joins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _landing_lines(spark: SparkSession, data_dir: str, table: ZoneTable) -> DataFrame:
     lines = read_dataset(spark, data_dir, "landing_json_lines")
-    return lines.filter(F.col("file_path").startswith(f"{table.folder}/"))
+    return on_all_cores(lines.filter(F.col("file_path").startswith(f"{table.folder}/")))
 
 
 def landing_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,7 +162,7 @@ def load_error_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every raw record that a load would reject, and list their places and reasons."""
 
     def raw(feed: str) -> DataFrame:
-        return read_dataset(spark, data_dir, feed)
+        return on_all_cores(read_dataset(spark, data_dir, feed))
 
     song_bodies = files_as_lines(raw("song_json_files"))
     verdicts = [

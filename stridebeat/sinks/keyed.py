@@ -8,13 +8,12 @@ statistics skip most of that. An upsert rewrites only the buckets that its batch
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridebeat import schemas, storage
 from stridebeat.functions.sql_text import identifier
-from stridebeat.operators.frames import input_bytes
 from stridebeat.operators.ranking import latest_by_key
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.sinks import tables
@@ -54,9 +53,9 @@ class KeyedSpec:
         return tuple(name for name in self.schema.names if name not in self.key)
 
 
-def buckets_for(rows: DataFrame) -> int:
-    """A bucket count that suits a table about as large as the files behind `rows`."""
-    return min(max(input_bytes(rows) // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
+def buckets_for(n_bytes: int) -> int:
+    """A bucket count that suits a table loaded from `n_bytes` of input."""
+    return min(max(n_bytes // BYTES_PER_BUCKET, MIN_BUCKETS), MAX_BUCKETS)
 
 
 def _stored_buckets(spark: SparkSession, database: str, name: str) -> int | None:
@@ -135,11 +134,11 @@ class KeyedTable:
                 .withColumn("_is_new", F.lit(False))
                 .unionByName(winners.withColumn("_is_new", F.lit(True)))
             )
-            # The shuffle that lays out the files also brings the two rows of a key together.
-            merged = latest_by_key(
-                self._in_key_ranges(both), (self._bucket, *spec.key), spec.version or ["_is_new"]
-            )
-            self._write(merged.drop("_is_new"))
+            # The shuffle and sort that lay out the files also bring the two rows of a key together.
+            newest_first = (*spec.version, *spec.values) if spec.version else ("_is_new",)
+            rivals = Window.partitionBy(self._bucket, *spec.key).orderBy(*map(F.desc, newest_first))
+            ranked = self._in_key_ranges(both).withColumn("_rank", F.row_number().over(rivals))
+            self._write(ranked.filter(F.col("_rank") == 1).drop("_is_new", "_rank"))
 
     def preview(self, batch: DataFrame) -> DataFrame:
         """Each key of a batch with the `outcome` that merging it now has: inserted or replaced."""

@@ -1,7 +1,7 @@
 """Reusable load steps: stage a feed, append facts, load a dimension, publish a table."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 from stridebeat.functions.sql_text import column_list
 from stridebeat.operators.joins import without_keys_of
 from stridebeat.scratch import materialize, temporary_results
+from stridebeat.session import run_together
 from stridebeat.sinks.tables import (
     TableSpec,
     append_rows,
@@ -133,10 +134,14 @@ def stage_records(
 
     If `strict`, one malformed record fails the load before the staging table is touched.
     """
-    write = _writer(mode)
-    quarantine(records.rejected, database, spec.name, mode)
+    spark, write, names = records.accepted.sparkSession, _writer(mode), spec.schema.names
+    table = create_table(spark, database, spec)
+    set_aside = partial(quarantine, records.rejected, database, spec.name, mode)
+    load = partial(write, records.accepted.select(names), table, names)
     if strict:
+        set_aside()
         records.require_clean()
-    table = create_table(records.accepted.sparkSession, database, spec)
-    write(records.accepted.select(spec.schema.names), table, spec.schema.names)
+        load()
+    else:
+        run_together(spark, set_aside, load)
     return table

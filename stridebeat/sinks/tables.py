@@ -220,6 +220,23 @@ def replace_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = No
     spark.catalog.refreshTable(table)
 
 
+def compact_table(spark: SparkSession, table: str, order_by: Sequence[str] = ()) -> None:
+    """Rewrite the many small files of a much-appended table as few large ones, rows unchanged.
+
+    With `order_by`, each file holds one range of those columns, so that filters on them skip most
+    files. The names of appended batches are forgotten, so let a stream catch up first.
+    """
+    spark.catalog.refreshTable(table)
+    rows, partition_by = spark.table(table), Layout.of(spark, table).partition_by
+    if order_by:
+        # The task number comes last in the order, so that a range can end inside one hot value.
+        numbered = rows.withColumn("_task", F.spark_partition_id())
+        rows = numbered.orderBy(*partition_by, *order_by, "_task").drop("_task")
+    else:
+        rows = rows.hint("rebalance", *partition_by)
+    replace_rows(rows, table)
+
+
 def replace_partitions(rows: DataFrame, table: str, expected: Iterable[object] = ()) -> None:
     """Replace the partitions that `rows` fall in, and leave all others. A failure changes none.
 

@@ -1,8 +1,8 @@
 """Strict reading of CSV files with one record per line and a header in each file.
 
 Spark's CSV reader mends broken quoting silently and cannot say on which line a record stands,
-which decides the winner among repeated keys. So files are scanned as text, and a pattern for
-RFC 4180 fields both checks and splits each line.
+which decides the winner among repeated keys. So files are scanned as text, and patterns for
+RFC 4180 fields check and split each line.
 """
 
 from collections.abc import Collection, Sequence
@@ -12,70 +12,70 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridebeat import schemas
-from stridebeat.functions.text import parse_as, parse_whole_number
+from stridebeat.functions.text import null_if_empty, parse_as, parse_whole_number
 from stridebeat.sources.files import FileSet, Records, scan_lines, store_scan
 
-# A quoted or bare field and its comma, starting right where the previous one ended.
-_NEXT_FIELD = r'\G((?:"[^"]*")++|[^",]*),'
-_EMPTY = ["", '""']
+# A field is quoted, with the quotes inside it doubled, or else has no quote and no comma.
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+# In a well-formed line: the next field without its outer quotes, and the comma after it.
+_FIELD_CONTENT = r'"?+((?<=")[^"]*+(?:""[^"]*+)*+|[^,]*+)"?+,'
 _BLANK = r"(?U)^\s*+\z"
 
 
 def parse_csv_lines(
-    lines: DataFrame, schema: StructType, scientific: Collection[str] = (), keep_empty: bool = False
+    lines: DataFrame,
+    schema: StructType,
+    scientific: Collection[str] = (),
+    keep_empty: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> DataFrame:
     """Replace the `line` column by a verdict, in the same columns as `parse_json_lines` uses.
 
-    A line needs exactly one field per column, and each non-empty field must be written as its
-    column's type. The bigint columns named in `scientific` also take whole numbers such as
-    `1.73080E+12`, as spreadsheets write them. An empty field is null, except that `keep_empty`
-    leaves it the empty string in text columns.
+    A line needs exactly one field per column of `schema`. The record holds the named `columns`,
+    or all, and each of those must be empty or written as its type. The bigint columns named in
+    `scientific` also take whole numbers such as `1.73080E+12`, as spreadsheets write them. An
+    empty field is null, except that `keep_empty` leaves it the empty string in text columns.
     """
-    kept = [name for name in lines.columns if name != "line"]
     line = F.col("line")
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD))
-    is_whole = (F.size("_split") == len(schema)) & (F.array_join("_split", ",") == line)
-    split = lines.withColumn("_split", fields).withColumn(
-        "_fields", _computed_once(F.when(is_whole, F.col("_split")))
-    )
+    is_whole = line.rlike("^" + ",".join([_FIELD] * len(schema)) + r"\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_CONTENT))
+    split = lines.withColumn("_fields", _own_step(F.when(is_whole, fields)))
 
     values, misfits = [], []
-    for position, field in enumerate(schema):
-        written = F.col("_fields")[position]
-        text = _unquoted(written)
-        if field.dataType == schemas.TEXT:
-            value = text if keep_empty else F.when(~written.isin(_EMPTY), text)
+    for name in columns or schema.names:
+        position, data_type = schema.names.index(name), schema[name].dataType
+        text = F.get("_fields", position)
+        if data_type == schemas.TEXT:
+            value = F.replace(text if keep_empty else null_if_empty(text), F.lit('""'), F.lit('"'))
         else:
-            in_full = field.name not in scientific
-            value = parse_as(text, field.dataType) if in_full else parse_whole_number(text)
-            is_unusable = ~written.isin(_EMPTY) & F.col("_typed")[field.name].isNull()
-            misfits.append(F.when(is_unusable, field.name))
-        values.append(value.alias(field.name))
+            number = parse_whole_number(text) if name in scientific else parse_as(text, data_type)
+            split = split.withColumn(f"_number{position}", _own_step(number))
+            value = F.col(f"_number{position}")
+            misfits.append(F.when((text != "") & value.isNull(), name))
+        values.append(value.alias(name))
 
     misfit = F.coalesce(*misfits, F.lit(None).cast("string"))
     is_accepted = F.col("_fields").isNotNull() & F.col("column_name").isNull()
     reason = F.when(F.col("column_name").isNotNull(), "type").when(
         F.col("_fields").isNull() & ~line.rlike(_BLANK), "syntax"
     )
-    judged = split.withColumn("_typed", _computed_once(F.struct(*values)))
-    return judged.withColumn("column_name", misfit).select(
-        *kept,
+    return split.withColumn("column_name", _own_step(misfit)).select(
+        *[name for name in lines.columns if name != "line"],
         is_accepted.alias("is_accepted"),
-        F.when(is_accepted, F.col("_typed")).alias("record"),
+        F.when(is_accepted, F.struct(*values)).alias("record"),
         reason.alias("reason"),
         "column_name",
         F.when(reason.isNotNull(), line).alias("raw"),
     )
 
 
-def _computed_once(value: Column) -> Column:
-    """`value` behind a generator, which later filters cannot be pushed through and repeat."""
-    return F.explode(F.array(value))
-
+def _own_step(value: Column) -> Column:
+    """`value` behind a generator of one row, which makes it a step of its own in the plan.
 
-def _unquoted(field: Column) -> Column:
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    Later filters cannot be pushed through it and compute it again. Each step also gets its own
+    generated method, and the JVM compiles only methods of under 8,000 bytes to machine code.
+    """
+    return F.explode(F.array(value))
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -89,7 +89,9 @@ def read_csv(
     schema: StructType,
     scientific: Collection[str] = (),
     keep_empty: bool = False,
+    columns: Sequence[str] | None = None,
 ) -> Records:
     """Read CSV files by position, skipping each header. Rows carry their file and line number."""
-    lines = scan_lines(spark, FileSet.of(source))
-    return store_scan(parse_csv_lines(lines, schema, scientific, keep_empty), header=True)
+    files = FileSet.of(source)
+    parsed = parse_csv_lines(scan_lines(spark, files), schema, scientific, keep_empty, columns)
+    return store_scan(parsed, files.root, header=True)

@@ -11,6 +11,7 @@ from stridebeat import schemas, storage
 from stridebeat.operators.frames import literal_rows
 from stridebeat.operators.joins import broadcast_if_few
 from stridebeat.scratch import materialize
+from stridebeat.session import shuffle_partitions
 
 # About 100 TB in splits of 128 MB. A longer split index is joined by shuffle instead.
 _MAX_BROADCAST_SPLITS = 1_000_000
@@ -100,7 +101,7 @@ class MalformedRecordError(ValueError):
     """A strict load met a record that it cannot accept."""
 
 
-def _accepted(parsed: DataFrame, *place: str) -> DataFrame:
+def _accepted(parsed: DataFrame, *place: Column | str) -> DataFrame:
     return parsed.filter(F.col("is_accepted")).select(*place, "record.*")
 
 
@@ -108,18 +109,19 @@ def _rejected(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("reason").isNotNull()).select(schemas.REJECTED_RECORD.names)
 
 
-def _relative_path(spark: SparkSession, root: str) -> Column:
+def _relative_path(spark: SparkSession, root: str, uri: str = "file_uri") -> Column:
+    """The `file_path` below `root` that the column `uri` points to."""
     below_root = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{storage.depth(spark, root)}}}/"
-    encoded = F.regexp_replace("_metadata.file_path", below_root, "")
+    encoded = F.regexp_replace(uri, below_root, "")
     return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias("file_path")
 
 
-def located_lines(text: DataFrame, root: str) -> DataFrame:
-    """A batch or streaming text scan as `file_path` below `root`, `split_start` and `line`."""
+def located_lines(text: DataFrame) -> DataFrame:
+    """A batch or streaming text scan as `file_uri`, `split_start` and `line`."""
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     return text.select(
-        _relative_path(text.sparkSession, root),
+        F.col("_metadata.file_path").alias("file_uri"),
         F.col("_metadata.file_block_start").alias("split_start"),
         line.alias("line"),
     )
@@ -129,18 +131,24 @@ def scan_lines(spark: SparkSession, files: FileSet) -> DataFrame:
     """The lines of UTF-8 files, plain or compressed. Large plain files are read in splits."""
     patterns = files.patterns(spark)
     if not patterns:
-        return literal_rows(spark, [], "file_path string, split_start bigint, line string")
-    text = spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True)
-    return located_lines(text, files.root)
+        return literal_rows(spark, [], "file_uri string, split_start bigint, line string")
+    return located_lines(spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True))
 
 
 def scan_whole_files(spark: SparkSession, files: FileSet) -> DataFrame:
-    """Files that hold one record each, as one `line` per file with `line_no` 1."""
+    """Uncompressed UTF-8 files of one record each, as one `line` per file with `line_no` 1."""
     patterns = files.patterns(spark)
     if not patterns:
         return literal_rows(spark, [], schemas.RAW_LINE)
-    text = spark.read.text(patterns, wholetext=True, recursiveFileLookup=True)
-    return files_as_lines(text.select(_relative_path(spark, files.root), text.value.alias("body")))
+    # The text source would set up a Hadoop job context for each file, however small it is.
+    contents = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
+    bodies = contents.select(
+        _relative_path(spark, files.root, "_metadata.file_path"),
+        F.col("content").cast("string").alias("body"),
+    )
+    # Spark plans a task for every 32 tiny files, and starting one costs more than reading them.
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return files_as_lines(bodies.coalesce(tasks))
 
 
 def files_as_lines(files: DataFrame) -> DataFrame:
@@ -150,29 +158,27 @@ def files_as_lines(files: DataFrame) -> DataFrame:
     )
 
 
-def store_scan(parsed: DataFrame, line_numbers: bool = False, header: bool = False) -> Records:
+def store_scan(
+    parsed: DataFrame, root: str, line_numbers: bool = False, header: bool = False
+) -> Records:
     """Store a parsed line scan, so that the files are read once, and work out line numbers.
 
     Rows are numbered as they are read. A line's number is its place in its split plus the lines
     of the file's earlier splits, so no file has to pass through a single task. Accepted rows
     skip that step unless `line_numbers` or `header`, which drops line 1, needs it.
     """
+    file_path = _relative_path(parsed.sparkSession, root)
     stored = materialize(parsed.withColumn("_row", F.monotonically_increasing_id()))
-    up_to_here = Window.partitionBy("file_path").orderBy("split_start")
+    split = ["file_uri", "split_start"]
+    lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
     splits = (
-        stored.groupBy("file_path", "split_start")
+        stored.groupBy(split)
         .agg(F.count("*").alias("n_lines"), F.max("_row").alias("last_row"))
-        .select(
-            "file_path",
-            "split_start",
-            (F.sum("n_lines").over(up_to_here) - F.col("last_row")).alias("_shift"),
-        )
+        .select(*split, file_path, (lines_so_far - F.col("last_row")).alias("_shift"))
     )
-    numbered = stored.join(
-        broadcast_if_few(splits, _MAX_BROADCAST_SPLITS), ["file_path", "split_start"]
-    ).withColumn("line_no", F.col("_row") + F.col("_shift"))
-    if header:
-        return Records.of(numbered.filter(F.col("line_no") > 1))
-    if line_numbers:
-        return Records.of(numbered)
-    return Records(_accepted(stored, "file_path"), _rejected(numbered))
+    numbers_all = line_numbers or header
+    index = broadcast_if_few(materialize(splits) if numbers_all else splits, _MAX_BROADCAST_SPLITS)
+    numbered = stored.join(index, split).withColumn("line_no", F.col("_row") + F.col("_shift"))
+    if numbers_all:
+        return Records.of(numbered.filter(F.col("line_no") > 1) if header else numbered)
+    return Records(_accepted(stored, file_path), _rejected(numbered))

@@ -4,12 +4,16 @@ Spark's own inference fails on a feed that spells one key in two letter cases; h
 are one field. Every line is looked at, so a rare field or type is never missed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from stridebeat.functions import json_text
 from stridebeat.functions.sql_text import literal
 from stridebeat.sources.files import FileSet, scan_lines
+from stridebeat.sources.json_records import parse_json_lines
 
 # A feed with more distinct keys than this uses its keys as data and is no table.
 MAX_COLUMNS = 10_000
@@ -47,6 +51,32 @@ def read_json_inferred(spark: SparkSession, source: FileSet | str) -> DataFrame:
 
     Nested objects and arrays become variant columns.
     """
+    objects = scan_lines(spark, FileSet.of(source)).select(_object_members())
+    return objects.select(*_inferred_columns(spark, source, F.parse_json).values())
+
+
+def read_json_widened(spark: SparkSession, source: FileSet | str, schema: StructType) -> DataFrame:
+    """The records that a strict read with `schema` accepts, followed by all undeclared fields.
+
+    Nested objects and arrays among those become JSON text, which every file format can store.
+    """
+    declared = {name.lower() for name in schema.names}
+    inferred = _inferred_columns(spark, source, lambda text: F.get_json_object(text, "$"))
+    objects = scan_lines(spark, FileSet.of(source)).select("line", _object_members())
+    accepted = parse_json_lines(objects, schema).filter(F.col("is_accepted"))
+    return accepted.select("record.*", *[inferred[n] for n in inferred if n not in declared])
+
+
+def _object_members() -> Column:
+    """The `members` of `line` by lower-case key. A line that is no JSON object gives no row."""
+    by_name = F.transform_keys(F.expr(json_text.members("line")), lambda key, _: F.lower(key))
+    return F.explode(F.array_compact(F.array(by_name))).alias("members")
+
+
+def _inferred_columns(
+    spark: SparkSession, source: FileSet | str, nested: Callable[[Column], Column]
+) -> dict[str, Column]:
+    """For each field of the files, in name order, the expression that takes it from `members`."""
     fields = infer_json_fields(spark, source).orderBy("field_name").take(MAX_COLUMNS + 1)
     if len(fields) > MAX_COLUMNS:
         raise ValueError(f"the files have more than {MAX_COLUMNS} distinct keys")
@@ -54,10 +84,6 @@ def read_json_inferred(spark: SparkSession, source: FileSet | str) -> DataFrame:
     def column(name: str, data_type: str) -> Column:
         text = F.expr(json_text.unmarked(f"members[{literal(json_text.STRING_MARK + name)}]"))
         is_nested = data_type in ("struct", "array")
-        return (F.parse_json(text) if is_nested else text.try_cast(data_type)).alias(name)
+        return (nested(text) if is_nested else text.try_cast(data_type)).alias(name)
 
-    by_name = F.transform_keys(F.expr(json_text.members("line")), lambda key, _: F.lower(key))
-    objects = scan_lines(spark, FileSet.of(source)).select(
-        F.explode(F.array_compact(F.array(by_name))).alias("members")
-    )
-    return objects.select([column(field.field_name, field.inferred_type) for field in fields])
+    return {name: column(name, data_type) for name, data_type, _ in fields}

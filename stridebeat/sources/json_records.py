@@ -69,9 +69,9 @@ def read_json(
     files = FileSet.of(source)
     if whole_files:
         parsed = parse_json_lines(scan_whole_files(spark, files), schema, paths)
-        # Thousands of tiny inputs would otherwise become as many tiny Parquet files.
-        return Records.of(materialize(parsed.hint("rebalance")))
-    return store_scan(parse_json_lines(scan_lines(spark, files), schema, paths), line_numbers)
+        return Records.of(materialize(parsed))
+    parsed = parse_json_lines(scan_lines(spark, files), schema, paths)
+    return store_scan(parsed, files.root, line_numbers)
 
 
 def top_level_paths(schema: StructType, spelling: Mapping[str, str]) -> list[str]:
@@ -93,6 +93,7 @@ def _parse_steps(
 ) -> list[list[str]]:
     """Select lists that lead, one after the other, from `line` to the verdict columns."""
     if paths is None:
+        keys = []
         wanted = ", ".join(literal(STRING_MARK + name.lower()) for name in schema.names)
         member = "get(map_values(_members), int(array_position(_keys, key)) - 1)"
         lookup_steps = [
@@ -101,8 +102,10 @@ def _parse_steps(
         ]
         found = [f"_values[{n}]" for n in range(len(schema))]
     elif len(paths) == len(schema):
+        routes = [_split_path(path) for path in paths]
+        keys = sorted({key for key, _ in routes})
         lookup_steps = []
-        found = [_value_at(path) for path in paths]
+        found = [_value_at(key, rest) for key, rest in routes]
     else:
         raise ValueError(f"{len(paths)} JSON paths cannot fill {len(schema)} columns")
 
@@ -123,7 +126,7 @@ def _parse_steps(
         " 'reason', _reason, 'column_name', _misfit, 'raw', IF(_reason IS NULL, NULL, line))))"
     )
     return [
-        ["*", f"{json_text.members('line')} AS _members"],
+        ["*", f"{json_text.members('line', keys)} AS _members"],
         *lookup_steps,
         ["*", *[f"{found[n]} AS _found{n}" for n, _ in fields]],
         ["*", *[f"{json_text.typed(f'_found{n}', f.dataType)} AS _typed{n}" for n, f in fields]],
@@ -133,13 +136,16 @@ def _parse_steps(
     ]
 
 
-def _value_at(path: str) -> str:
+def _split_path(path: str) -> tuple[str, str]:
+    """A path's top-level key, and its remaining steps with their keys marked."""
     steps = _PATH_STEP.findall(path)
     if _PATH_STEP.sub("", path) != "$" or not steps or steps[0][2]:
         raise ValueError(f"not a path into a JSON object: {path}")
     (quoted, dotted, _), *deeper = steps
-    member = f"_members[{literal(STRING_MARK + (quoted or dotted))}]"
-    if not deeper:
-        return member
     rest = "".join(index or f"['{STRING_MARK}{key or name}']" for key, name, index in deeper)
-    return f"nullif(get_json_object({member}, {literal('$' + rest)}), 'null')"
+    return quoted or dotted, rest
+
+
+def _value_at(key: str, rest: str) -> str:
+    member = f"_members[{literal(STRING_MARK + key)}]"
+    return f"nullif(get_json_object({member}, {literal('$' + rest)}), 'null')" if rest else member

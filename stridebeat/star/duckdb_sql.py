@@ -19,7 +19,7 @@ _SIMILAR_NAMES = (
     f"{_folded('song')} = {_folded('title')} AND {_folded('artist')} = {_folded('artist_name')}"
 )
 
-_DELIVERED_FACTS = f"""
+DELIVERED_FACTS = f"""
     SELECT md5(sessionid::VARCHAR || strftime({START_TIME}, '%Y-%m-%d %H:%M:%S')) AS songplay_id,
            {START_TIME} AS start_time,
            userid, level, song_id, artist_id, sessionid, location, useragent, log_date
@@ -27,7 +27,7 @@ _DELIVERED_FACTS = f"""
     WHERE page = 'NextSong' AND ts IS NOT NULL
 """
 
-SONGPLAYS_ALL = f"SELECT * EXCLUDE (log_date) FROM ({_DELIVERED_FACTS})"
+SONGPLAYS_ALL = f"SELECT * EXCLUDE (log_date) FROM ({DELIVERED_FACTS})"
 
 SONGPLAY_CANDIDATES = f"""
     SELECT DISTINCT {START_TIME} AS start_time, userid AS user_id, level, song_id, artist_id,
@@ -64,7 +64,7 @@ TIME_FROM_EVENTS = f"""
     SELECT {_CALENDAR} FROM (SELECT DISTINCT {START_TIME} AS start_time FROM log_events)
 """
 
-TIME_FROM_SONGPLAYS = f"SELECT {_CALENDAR} FROM ({_DELIVERED_FACTS})"
+TIME_FROM_SONGPLAYS = f"SELECT {_CALENDAR} FROM ({DELIVERED_FACTS})"
 
 _PLAYED_SONGS = """
     SELECT song, artist, length, count(*) AS n_plays
@@ -104,7 +104,7 @@ STAR_SQL_ARTIST_REPORT = f"""
 """
 
 LOAD_FACT_APPEND = f"""
-    WITH facts AS ({_DELIVERED_FACTS}),
+    WITH facts AS ({DELIVERED_FACTS}),
          early AS (FROM facts WHERE log_date < '2024-12-01')
     SELECT start_time, userid, level, song_id, sessionid, location FROM early
     UNION ALL
@@ -132,11 +132,25 @@ USERS_CURRENT_MERGE = """
                  firstname DESC NULLS LAST, gender DESC NULLS LAST)
 """
 
-BACKFILL_SONGPLAYS = f"""
-    SELECT log_date, start_time, userid, sessionid, song_id, artist_id
-    FROM ({_DELIVERED_FACTS}) WHERE log_date BETWEEN '2024-11-15' AND '2024-12-15'
-    UNION ALL
-    SELECT log_date, {START_TIME}, userid, sessionid, NULL, NULL FROM log_events
-    WHERE page = 'NextSong' AND ts IS NOT NULL
-      AND log_date NOT BETWEEN '2024-11-15' AND '2024-12-15'
+SONGPLAYS_RECONCILIATION = f"""
+    WITH played AS (SELECT *, {START_TIME} AS start_time FROM log_events WHERE page = 'NextSong'),
+    ledger AS (
+        SELECT start_time, 'play' AS entry FROM played
+        UNION ALL SELECT start_time, 'unmatched' FROM played ANTI JOIN song_catalog ON {SAME_SONG}
+        UNION ALL SELECT start_time, 'matched' FROM played SEMI JOIN song_catalog ON {SAME_SONG}
+        UNION ALL SELECT start_time, 'pair' FROM played JOIN song_catalog ON {SAME_SONG}
+        UNION ALL SELECT start_time, 'hourly' FROM ({SONGPLAYS_ALL})
+        UNION ALL SELECT start_time, 'candidate' FROM ({SONGPLAY_CANDIDATES})
+        UNION ALL SELECT start_time, 'warehouse' FROM ({COMPLETE_SONGPLAYS}))
+    SELECT start_time::DATE AS play_date,
+           count(*) FILTER (entry = 'play') AS n_plays,
+           count(*) FILTER (entry = 'pair')
+               - count(*) FILTER (entry = 'matched') AS n_extra_matches,
+           count(*) FILTER (entry = 'hourly') AS n_hourly_rows,
+           count(*) FILTER (entry = 'unmatched') AS n_unmatched,
+           count(*) FILTER (entry = 'pair') - count(*) FILTER (entry = 'candidate') AS n_repeats,
+           count(*) FILTER (entry = 'candidate')
+               - count(*) FILTER (entry = 'warehouse') AS n_incomplete,
+           count(*) FILTER (entry = 'warehouse') AS n_warehouse_rows
+    FROM ledger GROUP BY play_date
 """

@@ -7,17 +7,15 @@ from pyspark.sql import functions as F
 
 from stridebeat import schemas
 from stridebeat.operators.custom import run_sql
-from stridebeat.operators.frames import literal_rows, union_all
-from stridebeat.plans.backfill import backfill_days
-from stridebeat.plans.warehouse import create_star_schema, reset_star_schema
-from stridebeat.quality.checks import catalog_tables, count_rows
+from stridebeat.operators.frames import union_all
 from stridebeat.session import run_together
 from stridebeat.sinks.loads import APPEND, TRUNCATE_INSERT, load_dimension, load_fact
-from stridebeat.sinks.tables import TableSpec, append_rows, create_table, scratch_database
+from stridebeat.sinks.tables import TableSpec, create_table, scratch_database
 from stridebeat.sources.datasets import read_dataset
 from stridebeat.star import matching, transforms
 from stridebeat.star.current_users import merge_current_users
-from stridebeat.star.model import HOURLY, PLAY_KEY, VARIANTS
+from stridebeat.star.model import HOURLY, PLAY_KEY
+from stridebeat.star.reconciliation import reconcile_facts
 
 DECEMBER = date(2024, 12, 1)
 JANUARY = date(2025, 1, 1)
@@ -108,6 +106,11 @@ def recover_unmatched_plays(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.recover_matches(_events(spark, data_dir), _songs(spark, data_dir))
 
 
+def songplays_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how the logged plays add up to the rows of the hourly and the warehouse facts."""
+    return reconcile_facts(_events(spark, data_dir), _songs(spark, data_dir))
+
+
 def star_sql_artist_report(
     spark: SparkSession, data_dir: str, sql: str = ARTIST_REPORT
 ) -> DataFrame:
@@ -158,46 +161,3 @@ def users_current_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     for events in _deliveries(_events(spark, data_dir), DECEMBER, JANUARY):
         users = merge_current_users(events, database)
     return users.read()
-
-
-def backfill_songplays(
-    spark: SparkSession,
-    data_dir: str,
-    first_day: date = date(2024, 11, 15),
-    last_day: date = date(2024, 12, 15),
-) -> DataFrame:
-    """Facts that were loaded before any catalogue existed, after backfilling a range of days."""
-    events, songs = _events(spark, data_dir), _songs(spark, data_dir)
-    database = scratch_database(spark)
-    backfill_days(events, literal_rows(spark, [], schemas.SONG), database)
-    table = backfill_days(events, songs, database, first_day, last_day)
-    return spark.table(table).select(
-        "log_date", "start_time", "userid", "sessionid", "song_id", "artist_id"
-    )
-
-
-def star_schema_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each variant's tables, with their row counts before and after resetting a staged schema."""
-    events = _events(spark, data_dir).select(schemas.EVENT.names)
-    songs = _songs(spark, data_dir)
-
-    def reset_report(variant: str) -> DataFrame:
-        database, names = scratch_database(spark), list(VARIANTS[variant])
-        tables = reset_star_schema(spark, database, variant)
-        append_rows(events, tables["staging_events"])
-        append_rows(songs, tables["staging_songs"], songs.columns)
-        create_star_schema(spark, database, variant)
-        before = dict(count_rows(catalog_tables(spark, database, names)).collect())
-        reset_star_schema(spark, database, variant)
-        fresh = catalog_tables(spark, database, names)
-        shapes = literal_rows(
-            spark,
-            [(name, len(t.columns), t.columns[0], before[name]) for name, t in fresh.items()],
-            "table_name string, n_columns int, first_column string, rows_before bigint",
-        )
-        after = count_rows(fresh).withColumnRenamed("n_rows", "rows_after")
-        return shapes.join(after, "table_name").select(F.lit(variant).alias("variant"), "*")
-
-    return union_all(
-        run_together(spark, lambda: reset_report("warehouse"), lambda: reset_report("hourly"))
-    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebeat.functions.keys import hash_key
@@ -64,11 +64,16 @@ def complete_songplays(candidates: DataFrame) -> DataFrame:
     return drop_nulls(candidates, WAREHOUSE["songplays"].required)
 
 
-def incomplete_songplays(candidates: DataFrame) -> DataFrame:
-    """The other candidates, each with the first required column that it lacks."""
+def first_missing_value() -> Column:
+    """The name of the first required column in which a candidate has no value, or null."""
     required = WAREHOUSE["songplays"].required
-    missing = F.coalesce(*[F.when(F.col(name).isNull(), name) for name in required])
-    return drop_nulls(candidates.withColumn("missing_column", missing), ["missing_column"])
+    return F.coalesce(*[F.when(F.col(name).isNull(), name) for name in required])
+
+
+def incomplete_songplays(candidates: DataFrame) -> DataFrame:
+    """The candidates that lack a required value, with its name as `missing_column`."""
+    marked = candidates.withColumn("missing_column", first_missing_value())
+    return drop_nulls(marked, ["missing_column"])
 
 
 def numbered_songplays(candidates: DataFrame) -> DataFrame:

@@ -49,6 +49,8 @@ def make_folder(spark: SparkSession, path: str) -> None:
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file, such as a job's settings."""
     file_system, hadoop_path = resolve(spark, path)
+    if not file_system.exists(hadoop_path):
+        raise FileNotFoundError(f"there is no file {path}")
     stream = file_system.open(hadoop_path)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -56,6 +58,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The total size of the files at any depth below `folder`."""
+    file_system, hadoop_path = resolve(spark, folder)
+    return file_system.getContentSummary(hadoop_path).getLength()
+
+
 def matches(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a wildcard pattern."""
     file_system, hadoop_path = resolve(spark, pattern)

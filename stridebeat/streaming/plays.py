@@ -1,5 +1,6 @@
 """Tables that follow the listening events as their files arrive."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from stridebeat.functions.times import hour_start
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import without_keys_of
 from stridebeat.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, columns
-from stridebeat.sinks.keyed import MIN_BUCKETS, KeyedSpec, KeyedTable
+from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
 from stridebeat.sinks.tables import TableSpec, create_table, replace_rows
 from stridebeat.star.model import HOURLY
 from stridebeat.star.staging import EVENT_PATHS
@@ -34,8 +35,13 @@ TITLE_LISTENERS = KeyedSpec(
 # Rows that agree in these columns are deliveries of one play.
 _PLAY_IDENTITY = ["ts", "userid", "sessionid", "iteminsession", "level", "length"]
 
+# The event columns that each stream reads.
+SONGPLAYS_INPUT = ("page", "ts", *SONG_KEY, "userid", "level", "sessionid", "location", "useragent")
+HOURLY_PLAYS_INPUT = ("page", *_PLAY_IDENTITY)
+TITLE_LISTENERS_INPUT = ("artist", "song", "userid", "firstname", "lastname", "ts")
 
-def _feed(events: Arrivals, *needed: str) -> Feed:
+
+def _feed(events: Arrivals, needed: Sequence[str]) -> Feed:
     return Feed("events", events, schemas.EVENT, needed, EVENT_PATHS)
 
 
@@ -45,8 +51,7 @@ def append_songplays(
     """Append the plays of new event files to the hourly fact table, matched against `songs`."""
     spark = songs.sparkSession
     create_table(spark, database, HOURLY["songplays"])
-    listener = ("userid", "level", "sessionid", "location", "useragent")
-    feed = _feed(events, "page", "ts", *SONG_KEY, *listener)
+    feed = _feed(events, SONGPLAYS_INPUT)
     transform = partial(all_songplays, songs=songs)
     return append_available(spark, feed, transform, database, "songplays", checkpoint)
 
@@ -56,14 +61,14 @@ def update_hourly_plays(
 ) -> DataFrame:
     """Bring the play totals per hour and level up to date, counting a redelivered play once.
 
-    A play counts in its own hour however late it is. Each batch stores the totals as they stand
-    after it, so a replay starts again from its predecessor's and adds nothing twice.
+    A play counts in its own hour however late it is. Batches store their totals in two folders
+    by turns, so a replay starts again from its predecessor's and adds nothing twice.
     """
     table = create_table(spark, database, HOURLY_PLAYS)
     history = History(storage.join(checkpoint, "plays"), "ts")
 
     def totals_folder(batch_no: int) -> str:
-        return storage.join(checkpoint, "totals", str(batch_no))
+        return storage.join(checkpoint, "totals", str(batch_no % 2))
 
     def totals_after(batch_no: int) -> DataFrame:
         folder = storage.escape_glob(totals_folder(batch_no))
@@ -86,7 +91,7 @@ def update_hourly_plays(
         totals.write.parquet(totals_folder(batch.number), mode="overwrite")
         replace_rows(totals_after(batch.number), table)
 
-    feed = _feed(events, "page", *_PLAY_IDENTITY)
+    feed = _feed(events, HOURLY_PLAYS_INPUT)
     process_available(spark, [feed], database, HOURLY_PLAYS.name, checkpoint, add)
     return spark.table(table)
 
@@ -96,16 +101,19 @@ def upsert_title_listeners(
     events: Arrivals,
     database: str,
     checkpoint: str,
-    buckets: int = MIN_BUCKETS,
+    buckets: int | None = None,
 ) -> KeyedTable:
-    """Merge new event files into the table of each title's listeners; the newest event wins."""
+    """Merge new event files into the table of each title's listeners; the newest event wins.
+
+    A new table gets as many `buckets` as given, or else as many as suit the files waiting now.
+    """
+    buckets = buckets or buckets_for(storage.folder_bytes(spark, events.folder))
     table = KeyedTable(spark, database, TITLE_LISTENERS, buckets)
-    stored = ("song", "userid", "firstname", "lastname", "ts")
     is_play = has_text(F.col("artist")) & has_text(F.col("song")) & has_text(F.col("userid"))
 
     def add(_: Batch, rows: DataFrame) -> None:
-        table.upsert(rows.filter(is_play).select(*stored).toDF(*TITLE_LISTENERS.schema.names))
+        table.upsert(rows.filter(is_play).drop("artist").toDF(*TITLE_LISTENERS.schema.names))
 
-    feed = _feed(events, "artist", *stored)
+    feed = _feed(events, TITLE_LISTENERS_INPUT)
     process_available(spark, [feed], database, TITLE_LISTENERS.name, checkpoint, add)
     return table

@@ -63,7 +63,7 @@ class Feed:
         )
         folder = storage.escape_glob(self.arrivals.folder)
         if self.is_raw:
-            rows = located_lines(reader.text(folder, lineSep="\n"), self.arrivals.folder)
+            rows = located_lines(reader.text(folder, lineSep="\n"))
         elif self.arrivals.file_format == "parquet":
             rows = reader.schema(self.schema).parquet(folder).select(*self.columns)
         else:
@@ -98,7 +98,7 @@ def process_available(
         rows = arrived.filter(F.col(feed.name).isNotNull()).select(f"{feed.name}.*")
         if not feed.is_raw:
             return rows
-        records = store_scan(parse_json_lines(rows, feed.schema, feed.paths))
+        records = store_scan(parse_json_lines(rows, feed.schema, feed.paths), feed.arrivals.folder)
         table = create_table(spark, database, rejects)
         append_rows(records.rejected.hint("rebalance"), table, batch=f"{batch.name}-{feed.name}")
         spark.catalog.refreshTable(table)

@@ -52,8 +52,7 @@ def append_trusted_phone_readings(
 ) -> DataFrame:
     """Append the new phone readings of those `customers` who consent to research."""
     feed = Feed("phone", phone, schemas.PHONE_READING)
-    trusted = transforms.trusted_customers(customers)
-    transform = partial(transforms.trusted_phone_readings, trusted=trusted)
+    transform = partial(transforms.trusted_phone_readings, trusted=lake.admitted(customers))
     return _append(lake, model.PHONE_TRUSTED, feed, transform, checkpoint)
 
 
@@ -62,8 +61,7 @@ def append_trusted_trainer_readings(
 ) -> DataFrame:
     """Append new trainer readings with those `customers` who consent and hold their serial."""
     feed = Feed("trainer", trainer, schemas.TRAINER_READING)
-    trusted = transforms.trusted_customers(customers)
-    transform = partial(transforms.owned_trainer_readings, customers=trusted)
+    transform = partial(transforms.owned_trainer_readings, customers=lake.admitted(customers))
     return _append(lake, model.TRAINER_TRUSTED, feed, transform, checkpoint)
 
 
@@ -76,7 +74,7 @@ def append_sensor_pairs(
     """
     table = lake.register(model.PAIRS_CURATED)
     history = History(storage.join(checkpoint, "readings"), "sensorreadingtime")
-    owners = trainer_owners(customers)
+    owners = trainer_owners(lake.admitted(customers))
     is_trainer = F.col("serialnumber").isNotNull()
 
     def add(batch: Batch, phone_rows: DataFrame, trainer_rows: DataFrame) -> None:

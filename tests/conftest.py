@@ -55,5 +55,7 @@ def empty_data(tmp_path_factory):
 
 @pytest.fixture(params=["sample_data", "awkward_data"])
 def data(request):
-    """Each data folder that a query is compared on."""
+    """Each data folder that a query is compared on. The awkward one is joined by shuffles."""
+    if request.param == "awkward_data":
+        request.getfixturevalue("no_broadcast")
     return request.getfixturevalue(request.param)

@@ -1,11 +1,14 @@
 """The command line. The raw records in here are made up."""
 
 import json
+from shlex import split
 
 import pytest
 
 from stridebeat.cli import main
-from tests.support import write_files
+from stridebeat.sinks.tables import drop_tables
+from stridebeat.star.model import HOURLY
+from tests.support import in_order, write_files
 
 PLAY = {"page": "NextSong", "ts": 1, "artist": "Ash", "song": "Tune", "userId": 7}
 CUSTOMER = {"email": "ann@example.test", "serialNumber": "s1", "shareWithResearchAsOfDate": 1}
@@ -21,14 +24,16 @@ RAW_FILES = {
 
 
 @pytest.fixture
-def run(database, tmp_path, awkward_data):
+def run(spark, database, tmp_path, awkward_data):
     """Run a command line on the raw files and the test's database, and return its exit status."""
     places = {
         "raw": write_files(tmp_path / "raw", RAW_FILES),
         "state": tmp_path / "state",
         "catalogue": f"{awkward_data}/song_catalog.parquet",
     }
-    return lambda line: main([w.format(**places) for w in line.split()] + ["--database", database])
+    current = spark.catalog.currentDatabase()
+    yield lambda line: main([w.format(**places) for w in split(line)] + ["--database", database])
+    spark.catalog.setCurrentDatabase(current)
 
 
 @pytest.mark.parametrize(
@@ -45,6 +50,7 @@ def run(database, tmp_path, awkward_data):
         ),
         ("landing --root {raw}", "step_trainer_landing"),
         ("lake --root {raw} --table customer_trusted", "customer_trusted"),
+        ("widen-customers --root {raw} --omit-withdrawn", "customer_trusted"),
         ("consolidate --logs {raw}/csv", "consolidated"),
         (
             "stream-songplays --events {raw}/logs --songs {catalogue} --checkpoint {state}",
@@ -84,6 +90,66 @@ def test_a_failed_gate_sets_the_exit_status(spark, database, run, capsys):
     assert spark.table(f"{database}.songplays").count() == 0
 
 
+@pytest.mark.parametrize(
+    "line, table",
+    [
+        ("stream-phone", "accelerometer_trusted"),
+        ("stream-trainer", "step_trainer_trusted"),
+        ("stream-pairs", "sensor_pairs_curated"),
+    ],
+)
+def test_a_sensor_stream_can_omit_the_withdrawn(spark, database, run, tmp_path, line, table):
+    refusal = json.dumps({"email": CUSTOMER["email"], "lastUpdateDate": 2})
+    write_files(tmp_path / "raw", {"customer/landing/b.json": refusal})
+    assert run(line + " --root {raw} --checkpoint {state} --omit-withdrawn") == 0
+    assert spark.table(f"{database}.{table}").count() == 0
+
+
+def test_a_job_can_be_put_together_from_sql_steps(spark, database, run, capsys):
+    def step(line):
+        """Each step starts with an empty catalog, as a new session without a metastore does."""
+        drop_tables(spark, database, HOURLY)
+        return run(f"{line} --variant hourly")
+
+    assert run("stage-events --files {raw}/logs") == 0
+    plays = "SELECT song, userid FROM staging_events"
+    users = "SELECT userid, firstname, lastname, gender, level FROM staging_events"
+    fact = f"load-fact --table songplays --sql '{plays}' --columns song_id userid"
+    for _ in range(2):
+        assert step(f"{fact} --skip-existing-on userid") == 0
+        assert step(f"load-dimension --table users --sql '{users}'") == 0
+    assert in_order(spark.table("songplays").select("userid", "song_id")) == [("7", "Tune")]
+    assert step("compact --table users --order-by userid") == 0
+    assert step("check-row-counts --expect songplays=1 users=2") == 0
+    assert step("check-not-empty --tables users songplays") == 0
+    for line, complaint in (
+        ("check-row-counts --expect users=3", "row count in: users"),
+        ("check-not-empty --tables users time songs", "empty table: time\n"),
+        ("check-unique-keys", "repeated keys in: users"),
+        ("check-constraints", "songplays.start_time (not_null)"),
+    ):
+        assert step(line) == 1
+        printed = capsys.readouterr()
+        assert complaint in printed.err and "table_name" in printed.out
+    assert step(f"load-dimension --table users --sql '{users}' --mode truncate-insert") == 0
+    assert step("check-unique-keys") == 0
+
+
+def test_sql_and_its_test_cases_see_the_tables_of_a_lake(run, tmp_path, capsys):
+    assert run("sql --root {raw} --sql 'SELECT email FROM customer_landing;'") == 0
+    assert CUSTOMER["email"] in capsys.readouterr().out
+    cases = [
+        {"name": "readings", "sql": "SELECT count(*) FROM accelerometer_landing", "expected": 1},
+        {"name": "phone", "sql": "SELECT phone FROM customer_landing", "expected": None},
+        {"name": "serial", "sql": "SELECT serialnumber FROM customer_landing", "expected": "s2"},
+    ]
+    write_files(tmp_path / "raw", {"cases.json": json.dumps(cases)})
+    assert run("check-sql --root {raw} --cases {raw}/cases.json") == 1
+    printed = capsys.readouterr()
+    assert "failed SQL cases: serial\n" in printed.err and "s1" in printed.out
+    assert run("check-sql --cases {raw}/typo.json") == 1
+
+
 def test_a_query_can_be_stored_and_a_check_enforced(spark, awkward_data, tmp_path, capsys):
     query, output = ["query", "check_unique_keys", "--data", awkward_data], str(tmp_path / "keys")
     assert main(query) == 0

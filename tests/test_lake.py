@@ -1,6 +1,7 @@
 """The sensor lake. The customers and raw lines in here are made up."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -35,7 +36,8 @@ from tests.support import assert_matches_sql, failing, frame, in_order, query_na
         (queries.customer_identity_groups, sql.CUSTOMER_IDENTITY_GROUPS),
         (queries.serial_owner_recovery, sql.SERIAL_OWNER_RECOVERY),
         (queries.zone_json_export, sql.ZONE_JSON_EXPORT),
-        (queries.publish_table_new_columns, sql.PUBLISH_TABLE_NEW_COLUMNS),
+        (queries.consent_periods, sql.CONSENT_PERIODS),
+        (queries.accelerometer_current_consent, sql.ACCELEROMETER_CURRENT_CONSENT),
     ],
     ids=query_name,
 )
@@ -132,3 +134,32 @@ def test_a_purge_leaves_no_trace_of_the_withdrawn_and_keeps_the_others(lake, tmp
     files = set((tmp_path / "lake").rglob("*"))
     assert in_order(purge_withdrawn(lake)) == [("bo@example.test", 2, 0, 0, 0)]
     assert set((tmp_path / "lake").rglob("*")) == files
+
+
+def test_a_build_that_omits_the_withdrawn_leaves_nothing_to_purge(lake, tmp_path):
+    write_files(tmp_path / "lake", {"customer/landing/b.json": customer("bo", "s1", 0, updated=2)})
+    sizes = jobs.build_lake(replace(lake, omits_withdrawn=True))
+    assert {row.n_rows for row in sizes.collect() if row.zone != "landing"} == {1}
+    assert in_order(purge_withdrawn(lake)) == [("bo@example.test", 2, 0, 0, 0)]
+
+
+def test_undeclared_fields_widen_the_trusted_customers_and_survive_a_purge(lake, tmp_path):
+    consenting = {"email": "di@example.test", "shareWithResearchAsOfDate": 5}
+    records = [
+        {**consenting, "heightCm": 170, "app.v": {"os": ["x"]}, "tag": 1},
+        {"HEIGHTCM": 171.5, "tag": "no consent"},
+        {**consenting, "registrationDate": "malformed on purpose"},
+    ]
+    jobs.publish_trusted_customers(lake)
+    write_files(tmp_path / "lake", {"customer/landing/b.json": "\n".join(map(json.dumps, records))})
+    widened = jobs.publish_widened_customers(lake)
+    assert widened.dtypes[10:] == [("app.v", "string"), ("heightcm", "double"), ("tag", "string")]
+    assert widened.count() == 3
+
+    write_files(tmp_path / "lake", {"customer/landing/c.json": customer("bo", "s1", 0, updated=2)})
+    purge_withdrawn(lake)
+    kept = lake.read(model.CUSTOMER_TRUSTED).collect()
+    assert sorted((row.email, *row[10:]) for row in kept) == [
+        ("ann@example.test", None, None, None),
+        ("di@example.test", '{"os":["x"]}', 170.0, "1"),
+    ]

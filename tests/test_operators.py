@@ -43,6 +43,23 @@ def test_spread_join_splits_a_flood_of_identical_rows(spark, no_broadcast):
     assert max(loads) < 40_000 / 3
 
 
+@pytest.mark.parametrize(
+    "left_key, right_key",
+    [
+        ("int(n)", "bigint(n)"),
+        ("-double(-n)", "float(n)"),
+        ("named_struct('a', int(n))", "named_struct('a', bigint(n))"),
+    ],
+    ids=["widths", "negative zero", "structs"],
+)
+def test_a_hot_key_finds_equal_partners_of_another_type(spark, no_broadcast, left_key, right_key):
+    left = spark.range(0, 9000, 1, 8).selectExpr("id % 2 * id AS n").selectExpr(f"{left_key} key")
+    right = spark.range(9000).toDF("n").selectExpr(f"{right_key} key")
+    joined = spread_join(left, right, ["key"])
+    assert "_left_share" in physical_plan(joined)
+    assert joined.count() == 9000
+
+
 def test_spread_join_broadcasts_a_small_side_without_salting(spark):
     small = keyed_rows(spark, 9, "id", "b")
     joined = spread_join(keyed_rows(spark, 9000, "1", "a"), small, ["key"])

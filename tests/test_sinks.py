@@ -91,6 +91,24 @@ def test_a_named_batch_is_stored_once(spark, database):
         tables.append_rows(pairs(spark), table, batch="../monday")
 
 
+@pytest.mark.parametrize("order_by", [(), ("n",)])
+def test_compaction_keeps_every_row_in_fewer_files(spark, table, order_by):
+    rows = [(n % 3 or None, "a") for n in range(5)]
+    for row in rows:
+        tables.append_rows(pairs(spark, row), table)
+    tables.compact_table(spark, table, order_by)
+    assert_same_rows(spark.table(table), rows)
+    assert len(files_of(spark.table(table))) == 1
+
+
+def test_compaction_in_order_splits_a_hot_value(spark, database):
+    table = tables.create_table(spark, database, PAIRS)
+    tables.append_rows(spark.range(0, 8000, 1, 8).selectExpr("1", "'a'"), table)
+    with settings(spark, adaptive_enabled="false", files_maxPartitionBytes="4m"):
+        tables.compact_table(spark, table, ["n"])
+    assert len(files_of(spark.table(table))) > 4
+
+
 def test_loads_refuse_bad_modes_and_column_lists(spark, database):
     table = tables.create_table(spark, database, PAIRS)
     with pytest.raises(ValueError, match="upsert"):

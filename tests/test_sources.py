@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import re
 from datetime import datetime, timedelta, timezone
 
 import pytest
@@ -64,7 +65,8 @@ def test_json_values_must_fit_their_columns(spark):
     assert verdicts(parse_json_lines(numbered(spark, cases), SCHEMA)) == list(cases.values())
 
 
-def test_a_json_record_is_exactly_one_strict_object(spark):
+@pytest.mark.parametrize("paths", [None, ["$.name", "$.n", "$.x"], ["$.N", "$.n", "$.x"]])
+def test_a_json_record_is_exactly_one_strict_object(spark, paths):
     lines = [
         '{"n": 1',
         '{"n": 1} x',
@@ -85,10 +87,12 @@ def test_a_json_record_is_exactly_one_strict_object(spark):
         "null",
         "7",
     ]
-    assert verdicts(parse_json_lines(numbered(spark, lines), SCHEMA)) == ["syntax"] * len(lines)
+    parsed = parse_json_lines(numbered(spark, lines), SCHEMA, paths)
+    assert verdicts(parsed) == ["syntax"] * len(lines)
 
 
-def test_every_single_edit_of_a_record_is_judged_as_python_judges_it(spark):
+@pytest.mark.parametrize("paths", [None, ["$.name", "$.n", "$.x"]])
+def test_every_single_edit_of_a_record_is_judged_as_python_judges_it(spark, paths):
     record = r'{"name":"a\"\\:","e":[{"k":":"},null],"n":-10,"x":1.5}'
     lines = [
         record[:at] + insert + record[at + removed :]
@@ -112,7 +116,8 @@ def test_every_single_edit_of_a_record_is_judged_as_python_judges_it(spark):
             values.append(None if value is None else kinds[0](value))
         return tuple(values)
 
-    assert verdicts(parse_json_lines(numbered(spark, lines), SCHEMA)) == list(map(judge, lines))
+    parsed = parse_json_lines(numbered(spark, lines), SCHEMA, paths)
+    assert verdicts(parsed) == list(map(judge, lines))
 
 
 @few_large_examples
@@ -143,6 +148,15 @@ def test_paths_fill_columns_by_position_and_match_exactly(spark):
     ]
 
 
+@pytest.mark.parametrize("keys", [("a", "A", "b"), ("end", "`a.b`", "c\\d"), ("a", "a", "a")])
+def test_paths_may_name_any_keys(spark, keys):
+    record = {key: number for number, key in enumerate(keys)}
+    paths = [f"$['{key}']" for key in keys]
+    name, n, x = (record[key] for key in keys)
+    parsed = parse_json_lines(numbered(spark, [json.dumps(record)]), SCHEMA, paths)
+    assert verdicts(parsed) == [(str(name), n, x)]
+
+
 @pytest.mark.parametrize("paths", [[], ["n"], ["$"], ["$[0]"], ["$.a[*]"], ["$.a", "$.b"]])
 def test_unusable_paths_are_refused(spark, paths):
     with pytest.raises(ValueError, match="path"):
@@ -171,6 +185,14 @@ def test_a_record_is_parsed_once_whatever_is_asked_of_it(spark):
         assert physical_plan(wanted).count(parser) == 1
 
 
+def test_parsing_an_event_generates_no_method_too_large_to_compile(spark, capsys):
+    lines = spark.range(3).selectExpr("string(id) AS line")
+    parse_csv_lines(lines, schemas.CSV_EVENT, scientific=["ts"]).explain("codegen")
+    parse_json_lines(lines, schemas.EVENT).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8000
+
+
 def test_csv_needs_exact_quoting_and_field_counts(spark):
     cases = {
         '" a,""b"" \\",1,2e1': (' a,"b" \\', 1, 20.0),

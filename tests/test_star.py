@@ -9,9 +9,11 @@ from stridebeat import schemas
 from stridebeat.plans import refresh
 from stridebeat.plans.backfill import backfill_days, backfill_from_logs
 from stridebeat.plans.refresh import refresh_star_schema
-from stridebeat.plans.warehouse import load_warehouse, reset_star_schema
+from stridebeat.plans.warehouse import load_warehouse, reset_star_schema, reset_with_report
 from stridebeat.quality.checks import DataQualityError
 from stridebeat.sinks.loads import APPEND, publish_table
+from stridebeat.sinks.tables import append_rows
+from stridebeat.sources.datasets import read_dataset
 from stridebeat.sources.files import FileSet, MalformedRecordError, run_context
 from stridebeat.star import duckdb_sql as sql
 from stridebeat.star import queries
@@ -52,7 +54,7 @@ def log(*events):
         (queries.load_fact_append, sql.LOAD_FACT_APPEND),
         (queries.load_dimension_modes, sql.LOAD_DIMENSION_MODES),
         (queries.users_current_merge, sql.USERS_CURRENT_MERGE),
-        (queries.backfill_songplays, sql.BACKFILL_SONGPLAYS),
+        (queries.songplays_reconciliation, sql.SONGPLAYS_RECONCILIATION),
     ],
     ids=query_name,
 )
@@ -72,10 +74,25 @@ def test_the_fact_scan_is_filtered_and_pruned(spark, sample_data):
     assert "useragent" not in plan and "Python" not in plan
 
 
-def test_reset_report(spark, awkward_data):
+def test_the_reconciliation_accounts_for_every_play(spark, awkward_data):
+    for day in queries.songplays_reconciliation(spark, awkward_data).collect():
+        n_rows = day.n_plays + day.n_extra_matches
+        assert day.n_hourly_rows == (n_rows if day.play_date else 0)
+        assert day.n_warehouse_rows == n_rows - day.n_unmatched - day.n_repeats - day.n_incomplete
+
+
+def test_reset_report(spark, database, awkward_data):
     ((n_events, n_songs),) = sql_rows(
         "SELECT (SELECT count(*) FROM log_events), count(*) FROM song_catalog", awkward_data
     )
+    events = read_dataset(spark, awkward_data, "log_events").drop("log_date")
+    songs = read_dataset(spark, awkward_data, "song_catalog")
+    report = []
+    for variant in ("warehouse", "hourly"):
+        tables = reset_star_schema(spark, database, variant)
+        append_rows(events, tables["staging_events"])
+        append_rows(songs, tables["staging_songs"], songs.columns)
+        report += reset_with_report(spark, database, variant).collect()
     expected = [
         (variant, *table, 0)
         for variant, song_column, user_column in (
@@ -92,7 +109,7 @@ def test_reset_report(spark, awkward_data):
             ("time", 7, "start_time", 0),
         )
     ]
-    assert in_order(queries.star_schema_reset(spark, awkward_data)) == sorted(expected)
+    assert in_order(report) == sorted(expected)
 
 
 def test_reset_switches_variant_and_leaves_other_tables(spark, database):
