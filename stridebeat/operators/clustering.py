@@ -20,4 +20,5 @@ def with_cluster(
     learner = KMeans(
         featuresCol="_point", predictionCol=name, k=k, maxIter=max_iterations, tol=1e-3, seed=seed
     )
-    return learner.fit(points).transform(points).drop("_point")
+    # The default solver can fail when there are fewer distinct points than clusters.
+    return learner.setSolver("row").fit(points).transform(points).drop("_point")

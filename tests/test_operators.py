@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from stridebeat.operators.clustering import with_cluster
 from stridebeat.operators.cooccurrence import Meetings, strongest_partners
 from stridebeat.operators.custom import filter_rows, python_rule, run_sql
 from stridebeat.operators.frames import literal_rows
@@ -195,6 +196,14 @@ def test_join_nearest_matches_a_search_of_all_candidates(spark):
     )
 
 
+@pytest.mark.parametrize("n_points", [1, 3])
+def test_fewer_distinct_points_than_clusters_get_one_cluster_each(spark, n_points):
+    rows = spark.range(9).selectExpr(f"id % {n_points} AS point")
+    one_hot = F.array(*[(F.col("point") == axis).cast("double") for axis in range(4)])
+    found = with_cluster(rows, one_hot, "cluster", k=8).distinct().collect()
+    assert sorted(row.cluster for row in found) == list(range(n_points))
+
+
 def random_members(seed):
     """Distinct (group, member) rows: three crowded groups and many small ones."""
     chance = random.Random(seed)
