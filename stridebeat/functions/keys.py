@@ -11,15 +11,6 @@ def hash_key(*parts: Column) -> Column:
     return F.md5(F.concat(*[part.cast("string") for part in parts]))
 
 
-def sort_hash(key: Sequence[Column | str]) -> Column:
-    """A number to put in front of a key that is sorted only to bring equal values together.
-
-    Spark's sort compares eight bytes of the first column in place, and fetches both rows when
-    those tie. They always tie for a struct, and mostly for the start of a composite key.
-    """
-    return F.xxhash64(*key)
-
-
 def row_digest(names: Sequence[str]) -> list[Column]:
     """Two 64-bit hashes that stand in for wide, flat rows when only their equality matters.
 

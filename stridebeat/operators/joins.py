@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridebeat.functions.keys import sort_hash
 from stridebeat.operators.frames import drop_nulls, estimated_bytes, literal_rows
 from stridebeat.scratch import materialize
 from stridebeat.session import run_together, shuffle_partitions
@@ -65,6 +64,7 @@ def spread_join(
     hot_left, hot_right = run_together(
         left.sparkSession, lambda: _hot_keys(left), lambda: None if unique else _hot_keys(right)
     )
+    # Spark sorts by a number much faster than by a struct, so there the hash leads the key.
     is_struct = isinstance(left.schema[on[0]].dataType, StructType)
     key = ["_key_hash", *on] if is_struct else on
     if hot_left is not None:
@@ -84,7 +84,7 @@ def spread_join(
 def _with_key_hash(left: DataFrame, right: DataFrame, on: list[str]) -> list[DataFrame]:
     """Both sides with a `_key_hash`. It depends on the type, so keys are hashed in a common one."""
     common = left.select(on).union(right.select(on)).schema
-    key_hash = sort_hash([F.col(field.name).cast(field.dataType) for field in common])
+    key_hash = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
     return [side.withColumn("_key_hash", key_hash) for side in (left, right)]
 
 

@@ -1,7 +1,9 @@
 """Operators along an ordered axis such as time.
 
 A window over a whole key would sort all rows of a busy account in one task. These operators cut
-the axis into cells, work inside each cell, and pass only a summary per cell along the key.
+the axis into cells, work inside each cell, and pass only a summary per cell along the key. Rows
+are reduced to one per position first, so a cell's width bounds its size, and the calendar bounds
+the number of summaries.
 """
 
 from collections.abc import Callable, Mapping, Sequence

@@ -197,7 +197,8 @@ def append_rows(
 def replace_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = None) -> None:
     """Make `rows` the table's only rows. If computing them fails, the old rows stay.
 
-    `rows` may be derived from the table itself.
+    `rows` may be derived from the table itself. The name of the last appended batch stays stored,
+    so a stream that stopped right after appending it does not add it again.
     """
     log.info("replacing the rows of %s", table)
     spark = rows.sparkSession
@@ -212,19 +213,22 @@ def replace_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = No
             staged.write.insertInto(table, overwrite=True)
         return
     old_file = storage.first_entry(spark, layout.location)
+    batches = storage.join(storage.escape_glob(layout.location), f"{_BATCH_COLUMN}=*")
+    last_batches = storage.newest_matches(spark, batches)
     snapshot = _in_partition(rows, _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE)
     _swap_in(snapshot, layout, layout.location.removesuffix(_SNAPSHOT), _SNAPSHOT_COLUMN)
     # No rows make no partition, and then nothing has been swapped out.
     if old_file and storage.exists(spark, old_file):
         truncate_table(spark, table)
+    for folder in last_batches:
+        storage.make_folder(spark, folder)
     spark.catalog.refreshTable(table)
 
 
 def compact_table(spark: SparkSession, table: str, order_by: Sequence[str] = ()) -> None:
     """Rewrite the many small files of a much-appended table as few large ones, rows unchanged.
 
-    With `order_by`, each file holds one range of those columns, so that filters on them skip most
-    files. The names of appended batches are forgotten, so let a stream catch up first.
+    With `order_by`, each file holds one range of those columns, so filters on them skip most files.
     """
     spark.catalog.refreshTable(table)
     rows, partition_by = spark.table(table), Layout.of(spark, table).partition_by

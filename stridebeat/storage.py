@@ -70,6 +70,17 @@ def matches(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(hadoop_path) or []]
 
 
+def newest_matches(spark: SparkSession, pattern: str) -> list[str]:
+    """The most recently changed of the paths that match a pattern; several if their times tie."""
+    file_system, hadoop_path = resolve(spark, pattern)
+    changed_at = {
+        status.getPath().toString(): status.getModificationTime()
+        for status in file_system.globStatus(hadoop_path) or []
+    }
+    newest = max(changed_at.values(), default=None)
+    return [path for path, time in changed_at.items() if time == newest]
+
+
 def has_match(spark: SparkSession, pattern: str) -> bool:
     """Whether any path matches a wildcard pattern; a final slash matches only folders."""
     file_system, hadoop_path = resolve(spark, pattern)

@@ -91,6 +91,18 @@ def test_a_named_batch_is_stored_once(spark, database):
         tables.append_rows(pairs(spark), table, batch="../monday")
 
 
+def test_the_last_batch_is_not_stored_again_after_the_table_is_rewritten(spark, database):
+    table = tables.create_table(spark, database, PAIRS)
+    for batch in ("tuesday", "friday"):
+        tables.append_rows(pairs(spark, (1, batch)), table, batch=batch)
+    tables.compact_table(spark, table)
+    tables.append_rows(pairs(spark, (1, "friday")), table, batch="friday")
+    assert in_order(spark.table(table)) == [(1, "friday"), (1, "tuesday")]
+    tables.replace_rows(spark.table(table).filter("n > 1"), table)
+    tables.append_rows(pairs(spark, (1, "friday")), table, batch="friday")
+    assert in_order(spark.table(table)) == []
+
+
 @pytest.mark.parametrize("order_by", [(), ("n",)])
 def test_compaction_keeps_every_row_in_fewer_files(spark, table, order_by):
     rows = [(n % 3 or None, "a") for n in range(5)]
