@@ -86,12 +86,14 @@ def _warehouse(spark, args):
     "refresh",
     *_RAW_FEEDS,
     optional("--run-time", "fills {year}, {month} ... in prefixes", type=datetime.fromisoformat),
+    optional("--extend-time", "append to `time` instead of rebuilding it", action="store_true"),
 )
 def _refresh(spark, args):
     """Append new plays to the hourly star schema and replace its dimensions."""
     context = run_context(args.run_time or datetime.now(timezone.utc))
+    feeds = _raw_feeds(args)
     return refresh.refresh_star_schema(
-        spark, *_raw_feeds(args), args.database, context, args.paths_file, args.strict
+        spark, *feeds, args.database, context, args.paths_file, args.strict, args.extend_time
     )
 
 

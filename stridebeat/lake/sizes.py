@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from stridebeat.functions.times import utc_date
 from stridebeat.lake import model
+from stridebeat.lake.consent import trainer_owners
+from stridebeat.lake.owners import join_by_owner, keyed_phone_readings, mark_crowds, with_owner
 from stridebeat.lake.transforms import curated_customers, trusted_customers
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
@@ -63,39 +65,46 @@ def zone_row_counts(customers: DataFrame, phone: DataFrame, trainer: DataFrame)
     return count_rows(plain).unionByName(joined)
 
 
-def mixed_training_rows(customers: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
-    """Per day, how many rows of the training table pair the readings of two different people."""
-    trusted = trusted_customers(customers)
-    all_pairs = _rows_per_instant(trusted, phone, trainer).select(
-        "time", (F.col("n_phone") * F.col("n_trainer")).alias("n_rows")
-    )
+def _same_person_rows(trusted: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
+    """Per owner and `reading_date`, how many training rows pair that owner's own two devices."""
 
-    def counted(rows: DataFrame, name: str, **key: str) -> DataFrame:
-        names = [F.col(column).alias(alias) for alias, column in key.items()]
-        return rows.groupBy(names).agg(F.count("*").alias(name))
+    def counted(rows: DataFrame, name: str, *key: str) -> DataFrame:
+        return rows.groupBy(*key).agg(F.count("*").alias(name))
 
-    own_trainer = spread_join(
-        counted(trainer, "n_trainer", serial="serialnumber", time="sensorreadingtime"),
-        counted(trusted, "n_with_serial", serial="serialnumber", person="email"),
-        ["serial"],
+    owner = ["email", "serialnumber"]
+    owners = mark_crowds(trainer_owners(trusted))
+    pairs = join_by_owner(
+        counted(with_owner(trainer, owners), "n_trainer", "sensorreadingtime", *owner),
+        counted(keyed_phone_readings(phone), "n_phone", "sensorreadingtime", "email"),
+        owners.filter("is_crowded"),
+        DataFrame.join,
     )
-    own_phone = spread_join(
-        counted(phone, "n_phone", person="user", time="timestamp"),
-        counted(trusted, "n_records", person="email"),
-        ["person"],
+    records = spread_join(
+        counted(trusted, "n_with_serial", *owner),
+        counted(trusted, "n_records", "email"),
+        ["email"],
         unique=True,
     )
-    own_pairs = (
-        own_trainer.groupBy("person", "time")
-        .agg(F.sum(F.col("n_trainer") * F.col("n_with_serial")).alias("n_trainer"))
-        .join(own_phone, ["person", "time"])
-        .selectExpr("time", "n_trainer * n_phone * n_records AS n_same_person")
+    daily = pairs.groupBy(*owner, utc_date(F.col("sensorreadingtime")).alias("reading_date")).agg(
+        F.sum(F.col("n_phone") * F.col("n_trainer")).alias("n_pairs")
+    )
+    return daily.join(records, owner).selectExpr(
+        "reading_date", "n_pairs * n_with_serial * n_records AS n_same_person"
+    )
+
+
+def mixed_training_rows(customers: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
+    """Per day, how many rows of the training table pair the readings of two different people."""
+    trusted = trusted_customers(customers)
+    all_pairs = _rows_per_instant(trusted, phone, trainer).select(
+        "time", (F.col("n_phone") * F.col("n_trainer")).alias("n_rows")
     )
     return (
         drop_nulls(all_pairs, ["time", "n_rows"])
-        .unionByName(own_pairs, allowMissingColumns=True)
+        .select(utc_date(F.col("time")).alias("reading_date"), "n_rows")
+        .unionByName(_same_person_rows(trusted, phone, trainer), allowMissingColumns=True)
         .fillna(0)
-        .groupBy(utc_date(F.col("time")).alias("reading_date"))
+        .groupBy("reading_date")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("n_same_person").alias("n_same_person"))
         .withColumn("n_mixed", F.col("n_rows") - F.col("n_same_person"))
     )

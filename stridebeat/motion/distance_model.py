@@ -13,8 +13,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridebeat.lake.owners import join_by_owner, keyed_phone_readings, mark_crowds, with_owner
 from stridebeat.motion.activity import AXES
-from stridebeat.motion.pairing import PAIR_KEY, keyed_phone_readings, with_owner
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.scratch import materialize
 
@@ -40,12 +40,12 @@ class LinearModel:
 
 def examples(owners: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFrame:
     """The distinct, complete same-instant pairs in which the trainer saw a foot."""
+    owners = mark_crowds(owners)
     # Both sides lose their repeats first, so copies cannot multiply in the join.
     measured = with_owner(trainer.filter(F.col(TARGET) >= 0), owners).distinct()
     motion = keyed_phone_readings(drop_nulls(phone, AXES)).distinct()
-    return measured.join(motion, PAIR_KEY).select(
-        "email", "serialnumber", "sensorreadingtime", *AXES, TARGET
-    )
+    paired = join_by_owner(measured, motion, owners.filter("is_crowded"), DataFrame.join)
+    return paired.select("email", "serialnumber", "sensorreadingtime", *AXES, TARGET)
 
 
 def train(training: DataFrame) -> LinearModel | None:

@@ -1,31 +1,14 @@
-"""Pairing a trainer reading with a phone reading of the same consenting person."""
+"""Pairing a trainer reading with the nearest phone reading of the same consenting person."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridebeat.lake.model import SENSOR_PAIR
+from stridebeat.lake.owners import keyed_phone_readings
 from stridebeat.motion.activity import AXES
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
 from stridebeat.operators.timelines import join_nearest
 
-PAIR_KEY = ["email", "sensorreadingtime"]
-
-
-def with_owner(trainer: DataFrame, owners: DataFrame) -> DataFrame:
-    """Each timed trainer reading once per `email` that `owners` lists for its serial number."""
-    return spread_join(drop_nulls(trainer, ["sensorreadingtime"]), owners, ["serialnumber"])
-
-
-def keyed_phone_readings(phone: DataFrame) -> DataFrame:
-    """Phone readings with their user and time named as on the trainer side."""
-    return phone.withColumnsRenamed({"user": "email", "timestamp": "sensorreadingtime"})
-
-
-def exact_pairs(owned_trainer: DataFrame, keyed_phone: DataFrame) -> DataFrame:
-    """Every pair of one person's trainer and phone readings from the same millisecond."""
-    return spread_join(owned_trainer, keyed_phone, PAIR_KEY).select(SENSOR_PAIR.names)
-
 
 def nearest_pairs(
     owners: DataFrame, phone: DataFrame, trainer: DataFrame, max_drift_ms: int = 250
@@ -36,8 +19,9 @@ def nearest_pairs(
     is how much later the phone reading is.
     """
     missing = {f"no_{axis}": F.col(axis).isNull() for axis in AXES}
+    readings = drop_nulls(trainer, ["sensorreadingtime"]).distinct()
     paired = join_nearest(
-        with_owner(trainer, owners).distinct(),
+        spread_join(readings, owners, ["serialnumber"]),
         keyed_phone_readings(phone).withColumns(missing),
         key=["email"],
         position="sensorreadingtime",

@@ -56,7 +56,11 @@ def spread_join(
     if how in ("inner", "left_semi"):
         left = drop_nulls(left, on)
     if how in _FILTERING_JOINS:
-        right, unique = right.select(on).distinct(), True
+        right = right.select(on)
+        if not fits_broadcast(right) and fits_broadcast(left):
+            # Spark cannot broadcast the left side here, but its keys can thin out the right.
+            return left.join(right.join(left.select(on), on, "left_semi").distinct(), on, how)
+        right, unique = right.distinct(), True
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, on, how)
 

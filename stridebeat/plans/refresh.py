@@ -1,5 +1,6 @@
 """The scheduled refresh of the hourly star schema."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from stridebeat.plans.warehouse import create_star_schema
 from stridebeat.quality.checks import check_not_empty, require_not_empty
 from stridebeat.session import run_together
 from stridebeat.sinks.loads import TRUNCATE_INSERT, load_dimension, load_fact, quarantine
+from stridebeat.sinks.tables import read_batch
 from stridebeat.sources.files import FileSet
 from stridebeat.star import transforms
 from stridebeat.star.model import PLAY_KEY, STAR_TABLES
@@ -25,12 +27,17 @@ def refresh_star_schema(
     context: Mapping[str, object] | None = None,
     paths_file: str | None = None,
     strict: bool = False,
+    extend_time: bool = False,
 ) -> DataFrame:
     """Restage both feeds, append the plays not yet stored, and replace the four dimensions.
 
     `context` fills placeholders in the sources' prefixes, so that a run can read only its own
     period. A run that stopped can be repeated: no play is added twice. Returns the row count of
     each star table, and raises `DataQualityError` if one is empty.
+
+    `time` has a row per fact, so replacing it costs as much as all of history. With `extend_time`
+    it gets the same rows by appending those of the new facts, and is replaced only if its size
+    shows that an earlier run stopped halfway.
     """
     if context is not None:
         logs, songs = (FileSet.of(source).for_runs(context) for source in (logs, songs))
@@ -45,8 +52,25 @@ def refresh_star_schema(
     def replace(name: str, rows: DataFrame) -> None:
         load_dimension(rows, tables[name], TRUNCATE_INSERT)
 
-    facts = transforms.all_songplays(events, catalogue)
-    load_fact(facts, tables["songplays"], skip_existing_on=PLAY_KEY, time_column="start_time")
+    def size(name: str) -> int:
+        return spark.table(tables[name]).count()
+
+    def load_time() -> None:
+        if can_extend_time:
+            added = read_batch(spark, tables["songplays"], run_id)
+            load_dimension(transforms.time_of_rows(added), tables["time"])
+        else:
+            replace("time", transforms.time_of_rows(spark.table(tables["songplays"])))
+
+    run_id = uuid.uuid4().hex
+    can_extend_time = extend_time and size("time") == size("songplays")
+    load_fact(
+        transforms.all_songplays(events, catalogue),
+        tables["songplays"],
+        skip_existing_on=PLAY_KEY,
+        time_column="start_time",
+        batch_name=run_id,
+    )
     untimed = transforms.plays(events).filter(epoch_ms_to_timestamp(F.col("ts")).isNull())
     run_together(
         spark,
@@ -54,7 +78,7 @@ def refresh_star_schema(
         lambda: replace("users", transforms.listening_users(events)),
         lambda: replace("songs", transforms.song_dimension(catalogue)),
         lambda: replace("artists", transforms.artist_dimension(catalogue)),
-        lambda: replace("time", transforms.time_of_rows(spark.table(tables["songplays"]))),
+        load_time,
     )
 
     # The counts are fixed now, because the next run changes the tables.

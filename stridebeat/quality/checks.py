@@ -168,12 +168,17 @@ def require_constraints(report: DataFrame) -> None:
     gate(report, ~F.col("passed"), label, "broken constraints")
 
 
+def _row_count(rows: DataFrame) -> Column:
+    """The aggregate that counts `rows`. With a column `n_copies`, each row counts that often."""
+    return F.sum("n_copies") if "n_copies" in rows.columns else F.count("*")
+
+
 def check_unique_key(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The non-null values of the table's declared key that several rows hold."""
     return (
         rows.filter(F.col(spec.key).isNotNull())
         .groupBy(spec.key)
-        .agg(F.count("*").alias("n_rows"))
+        .agg(_row_count(rows).alias("n_rows"))
         .filter(F.col("n_rows") > 1)
         .select(
             F.lit(spec.name).alias("table_name"),
@@ -195,8 +200,8 @@ def check_dimension_join(facts: DataFrame, dimension: DataFrame, spec: TableSpec
     dimension rows are multiplied. Both sides are counted per key, so no such join is run.
     """
     key, n_facts, n_matches = F.col(spec.key), F.col("n_facts"), F.col("n_matches")
-    fact_keys = facts.groupBy(key).agg(F.count("*").alias("n_facts"))
-    dimension_keys = dimension.groupBy(key).agg(F.count("*").alias("n_matches"))
+    fact_keys = facts.groupBy(key).agg(_row_count(facts).alias("n_facts"))
+    dimension_keys = dimension.groupBy(key).agg(_row_count(dimension).alias("n_matches"))
     totals = {
         "n_fact_rows": n_facts,
         "n_without_key": F.when(key.isNull(), n_facts),

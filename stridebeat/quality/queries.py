@@ -122,7 +122,7 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         "users": transforms.listening_users(events),
         "songs": transforms.song_dimension(songs),
         "artists": transforms.artist_dimension(songs),
-        "songplays": transforms.all_songplays(events, songs),
+        "songplays": transforms.counted_songplays(events, songs, ["songplay_id"]),
     }
     return union_all(checks.check_unique_key(rows, HOURLY[name]) for name, rows in tables.items())
 
@@ -130,13 +130,14 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_dimension_joins(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hourly facts a join to each dimension would lose or count more than once."""
     events, songs = _staged(spark, data_dir)
-    facts = transforms.all_songplays(events, songs)
-    keys = materialize(facts.select("userid", "song_id", "artist_id", "start_time"))
+    names = ["userid", "song_id", "artist_id", "start_time"]
+    keys = materialize(transforms.counted_songplays(events, songs, names))
     dimensions = {
         "users": transforms.listening_users(events),
         "songs": transforms.song_dimension(songs),
         "artists": transforms.artist_dimension(songs),
-        "time": transforms.time_of_rows(keys),
+        # This dimension has a row for every fact row.
+        "time": keys.select("start_time", "n_copies"),
     }
     return union_all(
         checks.check_dimension_join(keys, rows, HOURLY[name]) for name, rows in dimensions.items()

@@ -49,19 +49,20 @@ def load_fact(
     columns: Sequence[str] | None = None,
     skip_existing_on: Sequence[str] = (),
     time_column: str | None = None,
+    batch_name: str | None = None,
 ) -> None:
     """Append a batch to a fact table by position, optionally into a list of its columns.
 
     With `skip_existing_on`, rows whose values in those columns are already stored are left out,
     nulls counting as equal, so a retried load adds nothing. Repeats within the batch stay.
     Naming the timestamp among those columns as `time_column` lets the check skip stored files
-    that lie outside the batch's time span.
+    that lie outside the batch's time span. A `batch_name` lets `read_batch` find what was added.
     """
     spark = rows.sparkSession
     if time_column is not None and time_column not in skip_existing_on:
         raise ValueError("time_column must be one of skip_existing_on")
     if not skip_existing_on or not has_files(spark, table):
-        append_rows(rows, table, columns)
+        append_rows(rows, table, columns, batch_name)
         return
     spark.catalog.refreshTable(table)
     stored = spark.table(table)
@@ -69,7 +70,7 @@ def load_fact(
         batch = materialize(conform(rows, stored.schema, columns))
         if time_column is not None:
             stored = stored.filter(_within_span_of(batch, time_column))
-        append_rows(without_keys_of(batch, stored, skip_existing_on), table)
+        append_rows(without_keys_of(batch, stored, skip_existing_on), table, batch=batch_name)
 
 
 def _within_span_of(batch: DataFrame, time_column: str) -> Column:

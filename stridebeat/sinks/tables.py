@@ -194,6 +194,12 @@ def append_rows(
     spark.catalog.refreshTable(table)
 
 
+def read_batch(spark: SparkSession, table: str, batch: str) -> DataFrame:
+    """The rows that were appended under a `batch` name. No other file of the table is opened."""
+    in_folder = F.col("_metadata.file_path").contains(f"/{_BATCH_COLUMN}={batch}/")
+    return spark.table(table).filter(in_folder)
+
+
 def replace_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = None) -> None:
     """Make `rows` the table's only rows. If computing them fails, the old rows stay.
 

@@ -19,6 +19,7 @@ VISITOR_PAGES = ("Login", "Home", "About", "Help")
 
 # A play's only link to the catalogue: title, artist name and exact duration.
 SONG_KEY = ["song", "artist", "length"]
+SONG_IDS = ["song_id", "artist_id"]
 
 
 def plays(events: DataFrame) -> DataFrame:
@@ -32,28 +33,44 @@ def as_logged(songs: DataFrame) -> DataFrame:
     return songs.withColumnsRenamed(logged_names)
 
 
-def _with_song_ids(events: DataFrame, songs: DataFrame, how: str) -> DataFrame:
-    catalogue = as_logged(songs).select(*SONG_KEY, "song_id", "artist_id")
+def _catalogue(songs: DataFrame) -> DataFrame:
+    return as_logged(songs).select(*SONG_KEY, *SONG_IDS)
+
+
+def _matched(events: DataFrame, catalogue: DataFrame, how: str) -> DataFrame:
     matched = spread_join(plays(events), catalogue, SONG_KEY, how)
     return matched.withColumn("start_time", epoch_ms_to_timestamp(F.col("ts")))
 
 
+def _hourly_facts(events: DataFrame, catalogue: DataFrame) -> DataFrame:
+    facts = drop_nulls(_matched(drop_nulls(events, ["ts"]), catalogue, "left"), ["start_time"])
+    return facts.withColumn("songplay_id", hash_key(F.col("sessionid"), F.col("start_time")))
+
+
 def all_songplays(events: DataFrame, songs: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Hourly facts: every play that has a time, once per matching song or once with null ids.
 
     The key hashes the session and the second, so it can repeat, and it is null without a
     session. `keep` names event columns to pass through after the fact's own.
     """
-    facts = drop_nulls(_with_song_ids(drop_nulls(events, ["ts"]), songs, "left"), ["start_time"])
-    songplay_id = hash_key(F.col("sessionid"), F.col("start_time"))
-    return facts.withColumn("songplay_id", songplay_id).select(
-        *HOURLY["songplays"].schema.names, *keep
-    )
+    return _hourly_facts(events, _catalogue(songs)).select(*HOURLY["songplays"].schema.names, *keep)
+
+
+def counted_songplays(events: DataFrame, songs: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Some columns of the hourly facts, where one row stands for `n_copies` equal ones.
+
+    Catalogue records that agree in those columns are counted instead of joined one by one, so a
+    check stays cheap even where the fact table itself would explode.
+    """
+    ids = [name for name in SONG_IDS if name in names]
+    counted = _catalogue(songs).groupBy(*SONG_KEY, *ids).agg(F.count("*").alias("n_copies"))
+    return _hourly_facts(events, counted).fillna({"n_copies": 1}).select(*names, "n_copies")
 
 
 def songplay_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
     """The distinct matched plays, before the warehouse checks them for required values."""
-    matched = _with_song_ids(events, songs, "inner").withColumnsRenamed(
+    # Copies of a catalogue record would only multiply the rows that are dropped at the end.
+    matched = _matched(events, _catalogue(songs).distinct(), "inner").withColumnsRenamed(
         {"userid": "user_id", "sessionid": "session_id", "useragent": "user_agent"}
     )
     return matched.select(WAREHOUSE["songplays"].schema.names[1:]).distinct()

@@ -15,10 +15,11 @@ from stridebeat import schemas, storage
 from stridebeat.lake import model, transforms
 from stridebeat.lake.consent import trainer_owners
 from stridebeat.lake.model import ZoneTable
+from stridebeat.lake.owners import join_by_owner, keyed_phone_readings, mark_crowds, with_owner
 from stridebeat.lake.zones import Lake
-from stridebeat.motion import pairing
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
+from stridebeat.scratch import materialize, temporary_results
 from stridebeat.sinks.tables import append_rows
 from stridebeat.streaming.history import History
 from stridebeat.streaming.runner import Arrivals, Batch, Feed, append_available, process_available
@@ -72,31 +73,39 @@ def append_sensor_pairs(
 
     A pair is appended by the batch that brings its later half, however long the other has waited.
     """
-    table = lake.register(model.PAIRS_CURATED)
+    spark, table = lake.spark, lake.register(model.PAIRS_CURATED)
     history = History(storage.join(checkpoint, "readings"), "sensorreadingtime")
-    owners = trainer_owners(lake.admitted(customers))
     is_trainer = F.col("serialnumber").isNotNull()
 
-    def add(batch: Batch, phone_rows: DataFrame, trainer_rows: DataFrame) -> None:
-        timed_phone = pairing.keyed_phone_readings(drop_nulls(phone_rows, ["timestamp"]))
+    def add(owners: DataFrame, batch: Batch, phone_rows: DataFrame, trainer_rows: DataFrame):
+        timed_phone = keyed_phone_readings(drop_nulls(phone_rows, ["timestamp"]))
         from_phones = spread_join(timed_phone, owners, ["email"], "left_semi")
-        from_trainers = pairing.with_owner(trainer_rows, owners)
+        from_trainers = with_owner(drop_nulls(trainer_rows, ["sensorreadingtime"]), owners)
         new, earlier = history.record(
             from_trainers.unionByName(from_phones, allowMissingColumns=True), batch.number
         )
+        seen = new.unionByName(earlier)
+        # A serial may have been crowded only when its readings were stored, so they are asked.
+        ownerless = seen.filter(F.col("email").isNull())
+        if ownerless.isEmpty():
+            crowds = owners.limit(0)
+        else:
+            crowds = materialize(spread_join(owners, ownerless, ["serialnumber"], "left_semi"))
 
         def pairs(trainer_side: DataFrame, phone_side: DataFrame) -> DataFrame:
-            return pairing.exact_pairs(
+            return join_by_owner(
                 trainer_side.filter(is_trainer).select(from_trainers.columns),
                 phone_side.filter(~is_trainer).select(from_phones.columns),
-            )
+                crowds,
+            ).select(model.SENSOR_PAIR.names)
 
-        completed = pairs(new, new.unionByName(earlier)).unionByName(pairs(earlier, new))
-        append_rows(completed, table, batch=batch.name)
+        append_rows(pairs(new, seen).unionByName(pairs(earlier, new)), table, batch=batch.name)
 
     feeds = [
         Feed("phone", phone, schemas.PHONE_READING),
         Feed("trainer", trainer, schemas.TRAINER_READING),
     ]
-    process_available(lake.spark, feeds, lake.database, model.PAIRS_CURATED.name, checkpoint, add)
-    return lake.spark.table(table)
+    with temporary_results(spark):
+        handle = partial(add, mark_crowds(trainer_owners(lake.admitted(customers))))
+        process_available(spark, feeds, lake.database, model.PAIRS_CURATED.name, checkpoint, handle)
+    return spark.table(table)

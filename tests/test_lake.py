@@ -9,12 +9,16 @@ from pyspark.sql import functions as F
 from stridebeat import schemas
 from stridebeat.lake import duckdb_sql as sql
 from stridebeat.lake import model, queries
+from stridebeat.lake.consent import trainer_owners
+from stridebeat.lake.owners import join_by_owner, keyed_phone_readings, mark_crowds, with_owner
 from stridebeat.lake.zones import Lake
+from stridebeat.motion.duckdb_sql import SENSOR_PAIRS
 from stridebeat.plans import lake as jobs
 from stridebeat.plans.purge import purge_withdrawn
 from stridebeat.quality.checks import DataQualityError
 from stridebeat.quality.rules import RESULTS_TABLE, Rule
 from stridebeat.sinks.tables import scratch_database
+from stridebeat.sources.datasets import read_landing
 from tests.support import assert_matches_sql, failing, frame, in_order, query_name, write_files
 
 
@@ -45,6 +49,16 @@ def test_query_matches_its_sql(spark, data, query, expected):
     assert_matches_sql(query(spark, data), expected, data)
 
 
+@pytest.mark.parametrize("crowd_size", [0, 2, 100])
+def test_readings_meet_once_per_owner_wherever_crowds_begin(spark, awkward_data, crowd_size):
+    customers, phone, trainer = read_landing(spark, awkward_data)
+    owners = mark_crowds(trainer_owners(customers), crowd_size)
+    pairs = join_by_owner(
+        with_owner(trainer, owners), keyed_phone_readings(phone), owners.filter("is_crowded")
+    )
+    assert_matches_sql(pairs.select(model.SENSOR_PAIR.names), SENSOR_PAIRS, awkward_data)
+
+
 def customer(name, serial, consent, updated=1):
     dates = {"shareWithResearchAsOfDate": consent, "lastUpdateDate": updated}
     return json.dumps({"email": f"{name}@example.test", "serialNumber": serial, **dates})

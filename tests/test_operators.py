@@ -68,6 +68,17 @@ def test_spread_join_broadcasts_a_small_side_without_salting(spark):
     assert "_share" not in physical_plan(joined)
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_a_small_left_side_thins_out_the_right_before_any_shuffle(spark, how):
+    left = literal_rows(spark, [(1,), (1,), (-1,), (None,)], "key bigint")
+    right = keyed_rows(spark, 9000, "id % 4000", "b")
+    with settings(spark, autoBroadcastJoinThreshold="1k"):
+        joined = spread_join(left, right, ["key"], how)
+        plan = physical_plan(joined)
+    assert plan.rindex("BroadcastHashJoin") > plan.rindex("Exchange hashpartitioning")
+    assert_same_rows(joined, left.join(right, "key", how))
+
+
 def test_spread_join_refuses_joins_that_it_cannot_split(spark):
     with pytest.raises(ValueError, match="full"):
         spread_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -19,6 +19,7 @@ from stridebeat.star import duckdb_sql as sql
 from stridebeat.star import queries
 from stridebeat.star.current_users import merge_current_users
 from stridebeat.star.staging import EVENT_PATHS, stage_events, stage_songs
+from stridebeat.star.transforms import time_of_rows
 from tests.support import (
     assert_matches_sql,
     failing,
@@ -172,8 +173,9 @@ def test_warehouse_load_can_be_repeated_and_survives_bad_input(spark, database,
     assert spark.table(f"{database}.staging_songs").first().artist_id == "A1"
 
 
+@pytest.mark.parametrize("extend_time", [False, True])
 def test_a_refresh_that_stops_after_the_facts_adds_no_play_twice(
-    spark, database, tmp_path, monkeypatch
+    spark, database, tmp_path, monkeypatch, extend_time
 ):
     files = {
         "logs/2024/11/a.json": log({"ts": 1000}, {"ts": 1000}, {"ts": None}),
@@ -184,7 +186,8 @@ def test_a_refresh_that_stops_after_the_facts_adds_no_play_twice(
 
     def run(month):
         logs, context = FileSet(root, "logs/{year}/{month}/"), run_context(datetime(2024, month, 5))
-        report = refresh_star_schema(spark, logs, f"{root}/songs", database, context)
+        songs = f"{root}/songs"
+        report = refresh_star_schema(spark, logs, songs, database, context, extend_time=extend_time)
         return {row.table_name: row.n_rows for row in report.collect()}
 
     with pytest.raises(DataQualityError, match="empty table: songplays$"):
@@ -197,6 +200,19 @@ def test_a_refresh_that_stops_after_the_facts_adds_no_play_twice(
     assert run(12) == {"songplays": 3, "users": 2, "songs": 1, "artists": 1, "time": 3}
 
 
+def test_extending_the_time_dimension_gives_its_rows_without_a_rewrite(spark, database, tmp_path):
+    files = set()
+    for second in (1, 2):
+        raw = {f"logs/{second}.json": log({"ts": second * 1000}), "songs/a.json": json.dumps(SONG)}
+        root = write_files(tmp_path / "raw", raw)
+        refresh_star_schema(spark, f"{root}/logs", f"{root}/songs", database, extend_time=True)
+        time = spark.table(f"{database}.time")
+        assert files < set(time.inputFiles())
+        files = set(time.inputFiles())
+    assert in_order(time) == in_order(time_of_rows(spark.table(f"{database}.songplays")))
+    assert time.count() == 2
+
+
 def test_backfill_replaces_its_range_only_and_survives_a_stop(spark, database):
     days = [date(2024, 11, day) for day in (1, 2, 3, 4)]
     songs = frame(spark, schemas.SONG, SONG)

@@ -161,6 +161,26 @@ def test_raw_sensor_files_are_read_as_strictly_as_in_a_batch(spark, lake, checkp
     ]
 
 
+@pytest.mark.parametrize("holders_then, holders_now", [(100, 100), (100, 2)])
+def test_a_crowded_trainer_is_stored_once_and_still_finds_late_phones(
+    spark, lake, checkpoint, tmp_path, holders_then, holders_now
+):
+    feeds = [zones.landing_arrivals(lake, table) for table in (PHONE_LANDING, TRAINER_LANDING)]
+
+    def deliver(n_holders, path, record):
+        write_files(tmp_path / "lake", {path: record})
+        holders = spark.range(n_holders).selectExpr(
+            "string(id) AS email", "'s1' AS serialnumber", "1 AS sharewithresearchasofdate"
+        )
+        return zones.append_sensor_pairs(lake, *feeds, holders, checkpoint)
+
+    step = '{"serialNumber": "s1", "sensorReadingTime": 5}'
+    assert deliver(holders_then, "step_trainer/landing/a.json", step).count() == 0
+    assert spark.read.parquet(f"{checkpoint}/readings").count() == 1
+    pairs = deliver(holders_now, "accelerometer/landing/a.json", '{"user": "1", "timestamp": 5}')
+    assert in_order(pairs) == [("1", "s1", 5, None, None, None, None)]
+
+
 def test_a_backlog_is_read_in_bounded_batches(spark, database, checkpoint, tmp_path):
     play = '{"page": "NextSong", "ts": 5, "length": 2.5}'
     folder = write_files(tmp_path / "events", {f"{n}.json": play for n in range(3)})
