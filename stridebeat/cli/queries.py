@@ -27,6 +27,13 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+@command("list-queries")
+def _list_queries(spark, args):
+    """Say what each ready-made query returns."""
+    for name, function in ready_made_queries().items():
+        print(f"{name}: {function.__doc__.splitlines()[0]}")
+
+
 @command(
     "query",
     optional("name", "one of: %(choices)s", choices=sorted(ready_made_queries()), metavar="NAME"),

@@ -4,7 +4,6 @@ Adaptive execution splits a skewed join only when both sides come straight from
 is not so once a side has been grouped by the join key. `spread_join` does not depend on that.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -59,11 +58,17 @@ def spread_join(
         right = right.select(on)
         if not fits_broadcast(right) and fits_broadcast(left):
             # Spark cannot broadcast the left side here, but its keys can thin out the right.
-            return left.join(right.join(left.select(on), on, "left_semi").distinct(), on, how)
+            wanted = right.join(left.select(on).distinct(), on, "left_semi")
+            return left.join(wanted.distinct(), on, how)
         right, unique = right.distinct(), True
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
         return left.join(right, on, how)
+    return _salted_join(left, right, on, how, unique)
 
+
+def _salted_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, unique: bool
+) -> DataFrame:
     left, right = _with_key_hash(left, right, on)
     hot_left, hot_right = run_together(
         left.sparkSession, lambda: _hot_keys(left), lambda: None if unique else _hot_keys(right)
@@ -99,18 +104,10 @@ def _hot_keys(rows: DataFrame) -> DataFrame | None:
     the size of the data. That bounds what is collected here and broadcast later.
     """
     slots = 2 * shuffle_partitions(rows.sparkSession)
-    # The rollup adds the total, as the row without a hash.
-    hits = dict(
-        rows.select("_key_hash")
-        .sample(_PROBE_FRACTION, seed=0)
-        .rollup("_key_hash")
-        .count()
-        .filter(F.col("count") >= _MIN_PROBE_HITS)
-        .orderBy(F.desc("count"), F.asc_nulls_first("_key_hash"))
-        .take(slots + 1)
-    )
-    total = hits.pop(None, 0)
-    hot = [(key, math.ceil(n * slots / total)) for key, n in hits.items() if n * slots > total]
+    hits = rows.select("_key_hash").sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
+    shares = F.ceil(F.col("count") * slots / hits.agg(F.sum("count")).scalar())
+    is_hot = (F.col("count") >= _MIN_PROBE_HITS) & (F.col("_shares") > 1)
+    hot = hits.withColumn("_shares", shares).filter(is_hot).drop("count").collect()
     return literal_rows(rows.sparkSession, hot, "_key_hash bigint, _shares int") if hot else None
 
 

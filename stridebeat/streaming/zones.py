@@ -85,7 +85,7 @@ def append_sensor_pairs(
             from_trainers.unionByName(from_phones, allowMissingColumns=True), batch.number
         )
         seen = new.unionByName(earlier)
-        # A serial may have been crowded only when its readings were stored, so they are asked.
+        # Owners change between runs, so the stored readings decide which serials count as crowded.
         ownerless = seen.filter(F.col("email").isNull())
         if ownerless.isEmpty():
             crowds = owners.limit(0)

@@ -159,6 +159,11 @@ def test_a_query_can_be_stored_and_a_check_enforced(spark, awkward_data, tmp_pat
     assert spark.read.parquet(output).count() > 0
 
 
+def test_queries_are_listed_with_their_purpose(spark, capsys):
+    assert main(["list-queries"]) == 0
+    assert "songs_dim: The song dimension.\n" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("words", [["no_such_query"], ["songs_dim", "--enforce"]])
 def test_an_impossible_query_is_refused(spark, words):
     with pytest.raises(SystemExit):
