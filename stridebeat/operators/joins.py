@@ -58,7 +58,7 @@ def spread_join(
         right = right.select(on)
         if not fits_broadcast(right) and fits_broadcast(left):
             # Spark cannot broadcast the left side here, but its keys can thin out the right.
-            wanted = right.join(left.select(on).distinct(), on, "left_semi")
+            wanted = right.join(left.select(on), on, "left_semi")
             return left.join(wanted.distinct(), on, how)
         right, unique = right.distinct(), True
     if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
