@@ -1,13 +1,11 @@
 """Iterative graph algorithms as joins and aggregations, stored after every iteration."""
 
-from itertools import count
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebeat.operators.cooccurrence import CROWD_SIZE, Meetings
 from stridebeat.operators.joins import spread_join
-from stridebeat.scratch import materialize
+from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import shuffle_partitions
 
 LINKS_PER_SHARD = 50_000
@@ -20,19 +18,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
     (Bögeholz, Brand and Todor, 2020): each node merges into the neighbour with the smallest
     hash, which shrinks the graph by a constant factor in expectation, even along a chain.
     """
-    merges = []
-    remaining = materialize(_simple(edges))
-    for iteration in count():
-        if merges and remaining.isEmpty():
-            break
-        merge = materialize(_choose_neighbours(remaining, iteration))
-        merges.append(merge)
-        remaining = materialize(_simple(_relabel(_relabel(remaining, "src", merge), "dst", merge)))
-
-    labels = merges.pop()
-    for merge in reversed(merges):
-        labels = materialize(_relabel(merge, "component", labels))
-    return labels
+    with temporary_results(edges.sparkSession) as keep:
+        merges = []
+        remaining = materialize(_simple(edges))
+        while not merges or not remaining.isEmpty():
+            merge = materialize(_choose_neighbours(remaining, len(merges)))
+            merges.append(merge)
+            contracted = _relabel(_relabel(remaining, "src", merge), "dst", merge)
+            remaining = materialize(_simple(contracted))
+
+        labels = merges.pop()
+        while merges:
+            labels = _relabel(merges.pop(), "component", labels)
+            labels = materialize(labels) if merges else labels
+        return keep(labels)
 
 
 def _choose_neighbours(edges: DataFrame, iteration: int) -> DataFrame:
@@ -84,6 +83,18 @@ def page_rank(
     split into shards. A crowded group is never expanded into edges: its items pay into the
     group, and each of its partners receives the sum.
     """
+    with temporary_results(nodes.sparkSession) as keep:
+        return keep(_ranks(nodes, links, iterations, damping, crowd_size, links_per_shard))
+
+
+def _ranks(
+    nodes: DataFrame,
+    links: Meetings,
+    iterations: int,
+    damping: float,
+    crowd_size: int,
+    links_per_shard: int,
+) -> DataFrame:
     ordinary, crowded = links.split(crowd_size)
     edges = materialize(ordinary.counts().withColumnRenamed("item", "node"))
     weights = edges.select("node", "n_shared")

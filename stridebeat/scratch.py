@@ -6,9 +6,10 @@ optimizer its true size when it chooses a join strategy.
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +17,8 @@ from stridebeat import storage
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`; a local session may leave it unset."""
@@ -25,10 +28,16 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridebeat-"))
+    context.setCheckpointDir(_local_folder().name)
     return context.getCheckpointDir()
 
 
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """A folder for local sessions, which goes when the process ends."""
+    return tempfile.TemporaryDirectory(prefix="stridebeat-", ignore_cleanup_errors=True)
+
+
 def new_folder(spark: SparkSession) -> str:
     """A path in the shared folder that nothing else uses."""
     return storage.join(shared_folder(spark), f"stridebeat-{uuid.uuid4().hex}")
@@ -36,25 +45,45 @@ def new_folder(spark: SparkSession) -> str:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them as Parquet and return the stored copy."""
+    return _store(_scope_folder.get(), rows)
+
+
+def _store(scope: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    scope = _scope_folder.get()
     folder = storage.join(scope, uuid.uuid4().hex) if scope else new_folder(spark)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(storage.escape_glob(folder))
 
 
 @contextmanager
-def temporary_results(spark: SparkSession) -> Iterator[None]:
+def temporary_results(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Discard whatever is materialized inside the block when the block ends.
 
     The block gets a new folder of its own, and only that folder is removed. DataFrames that
-    read from it must not be used afterwards.
+    read from it must not be used afterwards. The block is given a function like `materialize`
+    for the results that are to outlive it.
     """
+    keep = partial(_store, _scope_folder.get())
     own_folder = new_folder(spark)
     token = _scope_folder.set(own_folder)
     try:
-        yield
+        yield keep
     finally:
         _scope_folder.reset(token)
         file_system, path = storage.resolve(spark, own_folder)
         file_system.delete(path, True)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each action in the block as soon as it ends.
+
+    A job that stores every step never reads them again, yet they would fill the executors' disks
+    until the next garbage collection.
+    """
+    before = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, before)

@@ -4,6 +4,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from stridebeat.operators.graphs import connected_components
 from stridebeat.scratch import materialize, shared_folder, temporary_results
 from stridebeat.session import run_together
 
@@ -35,6 +36,23 @@ def test_a_block_discards_its_own_results_and_no_others(spark):
     assert outside.count() == 3
 
 
+def test_a_block_can_hand_a_result_to_the_enclosing_block(spark):
+    with temporary_results(spark):
+        with temporary_results(spark) as keep:
+            kept = keep(materialize(spark.range(3)))
+        folder = folder_of(kept)
+        assert kept.count() == 3
+    assert not folder.exists()
+
+
+def test_graph_iterations_leave_only_their_result(spark):
+    chain = spark.range(40).selectExpr("id AS src", "id + 1 AS dst")
+    shared = Path(urlparse(shared_folder(spark)).path)
+    before = set(shared.iterdir())
+    labels = connected_components(chain)
+    assert set(shared.iterdir()) - before == {folder_of(labels)}
+
+
 def test_a_failed_step_is_raised_after_the_others_have_finished(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
