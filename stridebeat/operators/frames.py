@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 # By default Spark cuts no file into smaller pieces than this.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 
+_SCAN_STEPS = ("Project", "Filter", "Union", "LocalRelation", "Range", "InMemoryRelation")
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of frames that have the same column names, repeats kept."""
@@ -51,3 +53,17 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate, which comes from file sizes and runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def is_column_scan(rows: DataFrame) -> bool:
+    """Whether `rows` only filters and projects Parquet, so that rereading one column is cheap."""
+
+    def is_scan(step) -> bool:
+        if step.nodeName() == "LogicalRelation":
+            return step.relation().toString().lower() == "parquet"
+        inputs = step.children()
+        return step.nodeName() in _SCAN_STEPS and all(
+            is_scan(inputs.apply(n)) for n in range(inputs.size())
+        )
+
+    return is_scan(rows._jdf.queryExecution().optimizedPlan())

@@ -4,24 +4,30 @@ Adaptive execution splits a skewed join only when both sides come straight from
 is not so once a side has been grouped by the join key. `spread_join` does not depend on that.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridebeat.operators.frames import drop_nulls, estimated_bytes, literal_rows
+from stridebeat.functions.sql_text import identifier
+from stridebeat.operators.frames import drop_nulls, estimated_bytes, is_column_scan, literal_rows
 from stridebeat.scratch import materialize
 from stridebeat.session import run_together, shuffle_partitions
 
-# Hot keys are spotted in this share of the rows. It decides only how work is split: a key that
-# is missed, or taken for hot by chance, still joins in full.
-_PROBE_FRACTION = 0.01
+# Hot keys are spotted in about this much of a key column, but in no less than this share of it.
+# That decides only how work is split: a key that is missed, or taken for hot, still joins in full.
+_PROBE_BYTES = 32 * 2**20
+_MIN_PROBE_FRACTION = 0.01
 _MIN_PROBE_HITS = 20
 
+# Shares reach tasks by hash, so each task needs several small ones for the loads to even out.
+_SHARES_PER_TASK = 8
+
 _FILTERING_JOINS = ("left_semi", "left_anti")
 
-_HELPER_COLUMNS = ("_key_hash", "_left_share", "_right_share", "_shares", "_matched")
+_HELPER_COLUMNS = ("_key_hash", "_left_share", "_right_share", "_n_left", "_n_right", "_matched")
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -44,9 +50,11 @@ def spread_join(
     """The rows of `left.join(right, on, how)`, with every hot key spread over several tasks.
 
     `how` is inner, left, left_semi or left_anti. A side that is small enough is broadcast, and
-    nothing else happens. Otherwise a pass over the key columns finds the hot keys. Their rows are
-    dealt into shares, and the other side's rows for them are copied to every share; other keys
-    are never copied. Saying that `right` is `unique` on the key saves the pass over it.
+    nothing else happens. Otherwise a pass over the key columns finds the keys that read or make
+    too many rows for one task; a side that takes work to compute is stored first, so that the work
+    is done once. A hot key's rows are dealt into shares on one side or both, and each share meets
+    every share of the other side; other keys are never copied. Saying that `right` is `unique` on
+    the key saves the pass over it.
     """
     if how not in ("inner", "left", *_FILTERING_JOINS):
         raise ValueError(f"unsupported join type: {how}")
@@ -61,33 +69,58 @@ def spread_join(
             wanted = right.join(left.select(on), on, "left_semi")
             return left.join(wanted.distinct(), on, how)
         right, unique = right.distinct(), True
-    if fits_broadcast(right) or (how == "inner" and fits_broadcast(left)):
+    if _has_small_side(left, right, how):
+        return left.join(right, on, how)
+    left, right = run_together(
+        left.sparkSession, lambda: _stored(left), lambda: right if unique else _stored(right)
+    )
+    if _has_small_side(left, right, how):
         return left.join(right, on, how)
     return _salted_join(left, right, on, how, unique)
 
 
+def _has_small_side(left: DataFrame, right: DataFrame, how: str) -> bool:
+    return fits_broadcast(right) or (how == "inner" and fits_broadcast(left))
+
+
+def _stored(rows: DataFrame) -> DataFrame:
+    return rows if is_column_scan(rows) else materialize(rows)
+
+
 def _salted_join(
     left: DataFrame, right: DataFrame, on: list[str], how: str, unique: bool
 ) -> DataFrame:
     left, right = _with_key_hash(left, right, on)
-    hot_left, hot_right = run_together(
-        left.sparkSession, lambda: _hot_keys(left), lambda: None if unique else _hot_keys(right)
-    )
     # Spark sorts by a number much faster than by a struct, so there the hash leads the key.
     is_struct = isinstance(left.schema[on[0]].dataType, StructType)
     key = ["_key_hash", *on] if is_struct else on
-    if hot_left is not None:
-        left = _deal(left, hot_left, "_left_share")
-        right = _copy(right, hot_left, "_left_share").drop("_shares")
+    hot = _hot_keys(left, None if unique else right)
+    if not hot:
+        return left.join(right, key, how).drop(*_HELPER_COLUMNS)
+
+    shares = literal_rows(left.sparkSession, hot, "_key_hash bigint, _n_left int, _n_right int")
+    # Null has a hash like any value, so a flood of null keys is spread too.
+    left, right = (
+        side.join(F.broadcast(shares), "_key_hash", "left").fillna(1, ["_n_left", "_n_right"])
+        for side in (left, right)
+    )
+    _, left_shares, right_shares = zip(*hot)
+    splits_left, splits_right = max(left_shares) > 1, max(right_shares) > 1
+    if splits_right:
+        right = _deal(right, "_n_right", "_right_share", in_turn=True)
+    if splits_left:
+        left = _deal(left, "_n_left", "_left_share", in_turn=not unique)
+        right = right.withColumn("_left_share", _every_share("_n_left"))
         key = [*key, "_left_share"]
-    if hot_right is None:
+    right = right.drop("_n_left", "_n_right")
+    if not splits_right:
         return left.join(right, key, how).drop(*_HELPER_COLUMNS)
 
-    right = _deal(right, hot_right, "_right_share").withColumn("_matched", F.lit(True))
-    left = _copy(left, hot_right, "_right_share")
-    # A key that is hot on the right has partners, so a copy that met none found an empty share.
-    is_real = F.col("_matched").isNotNull() | (F.col("_shares") == 1)
-    return left.join(right, [*key, "_right_share"], how).filter(is_real).drop(*_HELPER_COLUMNS)
+    left = left.withColumn("_right_share", _every_share("_n_right"))
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*key, "_right_share"], how)
+    # A key that is split on the right has partners, so a copy that met none found an empty share.
+    is_real = F.col("_matched").isNotNull() | (F.col("_n_right") == 1)
+    return joined.filter(is_real).drop(*_HELPER_COLUMNS)
 
 
 def _with_key_hash(left: DataFrame, right: DataFrame, on: list[str]) -> list[DataFrame]:
@@ -97,34 +130,68 @@ def _with_key_hash(left: DataFrame, right: DataFrame, on: list[str]) -> list[Dat
     return [side.withColumn("_key_hash", key_hash) for side in (left, right)]
 
 
-def _hot_keys(rows: DataFrame) -> DataFrame | None:
-    """The hashes of the keys that need several shares, with their number; None if there are none.
+def _hot_keys(left: DataFrame, right: DataFrame | None) -> list[tuple[int, int, int]]:
+    """The hash of each key that needs several shares, with their number on the left and right.
 
-    A share is half of one task's fair load, so at most two keys per task can exceed it, whatever
-    the size of the data. That bounds what is collected here and broadcast later.
+    A key's work is the rows that it reads plus the rows that it makes. A share is a fixed part of
+    one task's fair work, so only a few keys per task can exceed it, whatever the size of the data.
+    That bounds what is collected here and broadcast later.
     """
-    slots = 2 * shuffle_partitions(rows.sparkSession)
-    hits = rows.select("_key_hash").sample(_PROBE_FRACTION, seed=0).groupBy("_key_hash").count()
-    shares = F.ceil(F.col("count") * slots / hits.agg(F.sum("count")).scalar())
-    is_hot = (F.col("count") >= _MIN_PROBE_HITS) & (F.col("_shares") > 1)
-    hot = hits.withColumn("_shares", shares).filter(is_hot).drop("count").collect()
-    return literal_rows(rows.sparkSession, hot, "_key_hash bigint, _shares int") if hot else None
+    probed = _probe(left, "n_left", seed=0).withColumn("n_right", F.lit(0.0))
+    if right is not None:
+        from_right = _probe(right, "n_right", seed=2**31).withColumn("n_left", F.lit(0.0))
+        probed = probed.unionByName(from_right)
+    keys = probed.groupBy("_key_hash").agg(
+        F.sum("n_left").alias("n_left"),
+        F.sum("n_right").alias("n_right"),
+        ((F.sum("n_left") + 1) * (F.sum("n_right") + 1) - 1).alias("work"),
+        F.count("*").alias("hits"),
+    )
+    slots = _SHARES_PER_TASK * shuffle_partitions(left.sparkSession)
+    n_shares = F.ceil(F.col("work") * slots / keys.agg(F.sum("work")).scalar())
+    hot = (
+        keys.filter(F.col("hits") >= _MIN_PROBE_HITS)
+        .select("_key_hash", "n_left", "n_right", n_shares.alias("n_shares"))
+        .filter(F.col("n_shares") > 1)
+    )
+    return [(key_hash, *_grid(*sizes)) for key_hash, *sizes in hot.collect()]
 
 
-def _with_shares(rows: DataFrame, hot: DataFrame) -> DataFrame:
-    # Null has a hash like any value, so a flood of null keys is spread too.
-    return rows.join(F.broadcast(hot), "_key_hash", "left").fillna({"_shares": 1})
+def _probe(rows: DataFrame, weight: str, seed: int) -> DataFrame:
+    """The key hashes of some of the rows, each with the number of rows that it stands for."""
+    hashes = rows.select("_key_hash")
+    fraction = min(1.0, max(_MIN_PROBE_FRACTION, _PROBE_BYTES / max(estimated_bytes(hashes), 1)))
+    return hashes.sample(fraction, seed=seed).withColumn(weight, F.lit(1 / fraction))
+
+
+def _grid(n_left: float, n_right: float, n_shares: int) -> tuple[int, int]:
+    """How often to cut each side to get `n_shares` pairs of parts with the fewest copied rows."""
+    across = min(n_shares, max(1, round(math.sqrt(n_shares * n_left / max(n_right, 1)))))
+    down = max(1, min(math.ceil(n_shares / across), int(n_right)))
+    return math.ceil(n_shares / down), down
+
+
+def _deal(rows: DataFrame, n_shares: str, share: str, in_turn: bool) -> DataFrame:
+    """Give each row one of its key's shares, in a way that a retried task repeats.
+
+    Dealing `in_turn` takes a local sort, but also parts identical rows of one input split. That
+    matters where the other side can multiply them.
+    """
+    content = F.xxhash64(*[_hashable(name, data_type) for name, data_type in rows.dtypes])
+    content = F.when(F.col(n_shares) > 1, content)
+    if in_turn:
+        rows, content = rows.sortWithinPartitions(content), F.monotonically_increasing_id()
+    ticket = F.xxhash64(F.spark_partition_id(), content)
+    return rows.withColumn(share, F.pmod(ticket, F.col(n_shares)).cast("int"))
 
 
-def _deal(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
-    # The partition number separates even identical rows, and a retried task gets the same one.
-    share = F.spark_partition_id() % F.col("_shares")
-    return _with_shares(rows, hot).withColumn(salt, share).drop("_shares")
+def _hashable(name: str, data_type: str) -> Column:
+    column = F.col(identifier(name))
+    return column.cast("string") if "map<" in data_type or "variant" in data_type else column
 
 
-def _copy(rows: DataFrame, hot: DataFrame, salt: str) -> DataFrame:
-    every_share = F.explode(F.sequence(F.lit(0), F.col("_shares") - 1))
-    return _with_shares(rows, hot).withColumn(salt, every_share)
+def _every_share(n_shares: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(n_shares) - 1))
 
 
 def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:

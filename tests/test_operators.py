@@ -26,7 +26,6 @@ def keyed_rows(spark, n_rows, key, value):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join_with_hot_keys_on_both_sides(spark, no_broadcast, how):
     left = keyed_rows(spark, 15_000, "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id END", "a")
-    # The right side's hot key sits in two partitions only, so most of its shares are empty.
     right = keyed_rows(spark, 16_000, "IF(id >= 12000, 2, nullif(id, 5))", "b")
     joined = spread_join(left, right, ["key"], how)
     assert "_left_share" in physical_plan(joined)
@@ -44,6 +43,45 @@ def test_spread_join_splits_a_flood_of_identical_rows(spark, no_broadcast):
     assert max(loads) < 40_000 / 3
 
 
+def task_loads(spark, left, right, **options):
+    with settings(spark, adaptive_enabled="false", shuffle_partitions="32"):
+        joined = spread_join(left, right, ["key"], **options)
+        return sorted(row[1] for row in joined.groupBy(F.spark_partition_id()).count().collect())
+
+
+@pytest.mark.parametrize("value", ["id", "0"], ids=["distinct rows", "identical rows"])
+def test_a_key_that_is_hot_only_by_its_product_is_split(spark, no_broadcast, value):
+    left, right = (
+        spark.range(0, 500_000, 1, 8).selectExpr("IF(id < 5000, 0, id) key", f"{value} {name}")
+        for name in "ab"
+    )
+    loads = task_loads(spark, left, right)
+    assert sum(loads) == 5000**2 + 495_000
+    assert loads[-1] <= 4 * loads[len(loads) // 2]
+
+
+@pytest.mark.parametrize("unique", [False, True])
+def test_a_hot_key_inside_one_split_is_split(spark, no_broadcast, unique):
+    left = spark.range(0, 600_000, 1, 3).selectExpr("IF(id < 200000, 0, id) AS key", "id AS a")
+    loads = task_loads(spark, left, keyed_rows(spark, 600_000, "id", "b"), unique=unique)
+    assert sum(loads) == 600_000
+    assert loads[-1] <= 4 * loads[len(loads) // 2]
+
+
+def test_spread_join_computes_a_costly_side_once(spark, no_broadcast):
+    n_computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            n_computed.add(len(batch))
+            yield batch
+
+    left = keyed_rows(spark, 9000, "id % 2 * id", "a")
+    right = keyed_rows(spark, 9000, "id", "b")
+    assert spread_join(left.mapInArrow(counted, left.schema), right, ["key"]).count() == 9000
+    assert n_computed.value == 9000
+
+
 @pytest.mark.parametrize(
     "left_key, right_key",
     [
