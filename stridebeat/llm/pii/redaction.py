@@ -6,6 +6,7 @@ no Python worker, no shuffle and no join.
 """
 
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,8 +73,9 @@ def train_span_model(
     return SpanModel(trees, slope, intercept, thresholds)
 
 
+@lru_cache(maxsize=1)
 def default_span_model(spark: SparkSession) -> SpanModel:
-    """A model trained on made-up sentences; it is the same every time."""
+    """A model trained on made-up sentences. It is the same every time, so a session keeps it."""
     return train_span_model(made_up_examples(spark))
 
 
