@@ -80,7 +80,7 @@ def test_the_gradient_is_that_of_the_likelihood():
 
 def test_content_share_decides_and_a_doubtful_line_follows_its_neighbours(spark):
     menu = "\n".join(f"HOME | SHOP {n} | CART >> | LOG IN | HELP ###" for n in range(6))
-    article = f"{menu}\nMore 10\n{menu}\n{prose(540)}\nMore 20\n{prose(54, 1)}"
+    article = f"{menu}\nRead more\n{menu}\n{prose(540)}\nRead more, page 20\n{prose(54, 1)}"
     docs = documents(spark, [(1, article), (2, f"{prose(54)}\n{prose(300, 2).upper()}")])
     kept, dropped = sorted(rules.judge_documents(docs).collect())
     assert kept.kept and kept.boilerplate_lines == list(range(13))
