@@ -1,7 +1,7 @@
 """Workouts, daily activity and sensor drift.
 
-Readings are summarised before consent is checked, so the join with customers sees a few rows
-per person instead of every reading. Nothing about the others reaches the result.
+If the consenting customers can be broadcast, the others' readings go before any shuffle. If not,
+readings are summarised first, so the join with customers sees only a few rows per person.
 """
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from stridebeat.functions.times import MINUTE_MS, floor_div, utc_date
 from stridebeat.lake.consent import consenting_emails
 from stridebeat.lake.transforms import trusted_customers
 from stridebeat.operators.frames import drop_nulls
+from stridebeat.operators.joins import fits_broadcast
 from stridebeat.operators.timelines import split_at_pauses
 
 AXES = ("x", "y", "z")
@@ -18,9 +19,16 @@ AXES = ("x", "y", "z")
 QUANTILES = {"p01": 0.01, "p50": 0.5, "p99": 0.99}
 
 
+def _thinned(readings: DataFrame, keys: DataFrame) -> DataFrame:
+    """The readings, without those that lack one of `keys` if finding them takes no shuffle."""
+    return readings.join(keys, keys.columns, "semi") if fits_broadcast(keys) else readings
+
+
 def workouts(customers: DataFrame, trainer: DataFrame, max_pause_ms: int = MINUTE_MS) -> DataFrame:
     """Cut the distinct readings of each consenting customer's trainer into workouts at pauses."""
-    readings = drop_nulls(trainer, ["serialnumber", "sensorreadingtime"]).distinct()
+    serials = trusted_customers(customers).select("serialnumber").distinct()
+    timed = drop_nulls(trainer, ["serialnumber", "sensorreadingtime"])
+    readings = _thinned(timed, serials).distinct()
     # A negative distance means that the sensor saw no foot.
     distance = F.when(F.col("distancefromobject") >= 0, F.col("distancefromobject"))
     bursts = split_at_pauses(
@@ -34,13 +42,14 @@ def workouts(customers: DataFrame, trainer: DataFrame, max_pause_ms: int = MINUT
             "max_distance": (F.max, distance),
         },
     )
-    serials = trusted_customers(customers).select("serialnumber").distinct()
     return bursts.withColumnRenamed("burst_no", "workout_no").join(serials, "serialnumber", "semi")
 
 
 def daily_motion(customers: DataFrame, phone: DataFrame) -> DataFrame:
     """Per consenting customer and day: distinct readings, active minutes and motion strength."""
-    readings = drop_nulls(phone, ["user", *AXES]).filter(F.col("timestamp") > 0).distinct()
+    emails = consenting_emails(customers)
+    complete = drop_nulls(phone, ["user", *AXES]).filter(F.col("timestamp") > 0)
+    readings = _thinned(complete, emails.toDF("user")).distinct()
     x, y, z = (F.col(axis).cast("double") for axis in AXES)
     magnitude = F.sqrt(x * x + y * y + z * z)
     days = readings.groupBy(
@@ -51,7 +60,7 @@ def daily_motion(customers: DataFrame, phone: DataFrame) -> DataFrame:
         F.avg(magnitude).alias("mean_magnitude"),
         F.max(magnitude).alias("max_magnitude"),
     )
-    return days.join(consenting_emails(customers), "email", "semi")
+    return days.join(emails, "email", "semi")
 
 
 def daily_quantiles(phone: DataFrame, trainer: DataFrame, accuracy: int = 5_000) -> DataFrame:

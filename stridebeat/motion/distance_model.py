@@ -44,7 +44,7 @@ def examples(owners: DataFrame, phone: DataFrame, trainer: DataFrame) -> DataFra
     # Both sides lose their repeats first, so copies cannot multiply in the join.
     measured = with_owner(trainer.filter(F.col(TARGET) >= 0), owners).distinct()
     motion = keyed_phone_readings(drop_nulls(phone, AXES)).distinct()
-    paired = join_by_owner(measured, motion, owners.filter("is_crowded"), DataFrame.join)
+    paired = join_by_owner(measured, motion, owners.filter("is_crowded"))
     return paired.select("email", "serialnumber", "sensorreadingtime", *AXES, TARGET)
 
 

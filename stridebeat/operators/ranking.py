@@ -39,25 +39,25 @@ def with_identity(
     order_by: Sequence[Column | str] = (),
     start: int = 0,
     step: int = 1,
+    only: Column | None = None,
 ) -> DataFrame:
     """Put a gapless bigint key in front of the columns: `start`, `start + step` and so on.
 
     Every task numbers its own rows, and these numbers are stored so that a retry cannot change
     them. A row's key is its number plus the row count of the tasks before. Nothing is shuffled
-    unless `order_by` asks for keys in a given order.
+    unless `order_by` asks for keys in a given order. With `only`, the other rows get null.
     """
     ordered = rows.orderBy(*order_by) if order_by else rows
-    numbered = materialize(
-        ordered.withColumns(
-            {"_task": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-        )
-    )
+    # A task's counter advances only where it is asked for a number.
+    number = F.when(F.lit(True) if only is None else only, F.monotonically_increasing_id())
+    numbered = materialize(ordered.withColumns({"_task": F.spark_partition_id(), "_row": number}))
+    first_row = F.coalesce(F.min("_row"), F.lit(0))
     # One row per task, however many rows the tasks hold.
-    tasks = sorted(numbered.groupBy("_task").agg(F.min("_row"), F.count("*")).collect())
+    tasks = sorted(numbered.groupBy("_task").agg(first_row, F.count("_row")).collect())
     rows_before = accumulate((n_rows for _, _, n_rows in tasks), initial=0)
     shifts = literal_rows(
         rows.sparkSession,
-        [(task, before - first_row) for (task, first_row, _), before in zip(tasks, rows_before)],
+        [(task, before - first) for (task, first, _), before in zip(tasks, rows_before)],
         "_task int, _shift bigint",
     )
     identity = (F.col("_row") + F.col("_shift")) * step + start

@@ -10,6 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from stridebeat.functions.times import floor_div
 from stridebeat.operators.frames import drop_nulls
@@ -123,19 +124,15 @@ def join_nearest(
     if tolerance <= 0:
         raise ValueError("tolerance must be positive")
     rest = [name for name in candidates.columns if name not in (*key, *tie_break)]
-
-    def cell(offset: float) -> Column:
-        return F.floor((F.col(position).cast("double") + offset) / (tolerance * _CELL_TOLERANCES))
-
-    # A candidate near a border joins both cells. The doubled margin absorbs rounding.
-    reachable_cells = F.array_distinct(F.array(cell(-2.0 * tolerance), cell(2.0 * tolerance)))
     offers = (
         drop_nulls(candidates, [*key, position])
         .groupBy(*key, position)
         .agg(F.min(F.struct(*tie_break, *rest)).alias("_offer"))
-        .withColumn("_cell", F.explode(reachable_cells))
     )
-    merged = rows.withColumn("_cell", cell(0.0)).unionByName(offers, allowMissingColumns=True)
+    if isinstance(rows.schema[position].dataType, IntegralType):
+        merged = _in_even_cells(rows, offers, position, tolerance)
+    else:
+        merged = _in_sorted_ranges(rows, offers, key, position)
 
     def neighbour(direction: Column) -> Column:
         behind = (
@@ -157,3 +154,45 @@ def join_nearest(
         .filter(F.col("_offer").isNull())
         .select(*rows.columns, nearest.alias("nearest"))
     )
+
+
+def _in_even_cells(
+    rows: DataFrame, offers: DataFrame, position: str, tolerance: float
+) -> DataFrame:
+    """Rows and offers with a `_cell` of fixed width, which holds few whole positions."""
+
+    def cell(offset: float) -> Column:
+        return F.floor((F.col(position).cast("double") + offset) / (tolerance * _CELL_TOLERANCES))
+
+    # An offer near a border joins both cells. The doubled margin absorbs rounding.
+    reachable_cells = F.array_distinct(F.array(cell(-2.0 * tolerance), cell(2.0 * tolerance)))
+    offers = offers.withColumn("_cell", F.explode(reachable_cells))
+    return rows.withColumn("_cell", cell(0.0)).unionByName(offers, allowMissingColumns=True)
+
+
+def _in_sorted_ranges(
+    rows: DataFrame, offers: DataFrame, key: Sequence[str], position: str
+) -> DataFrame:
+    """Rows and offers with the range of a distributed sort as their `_cell`.
+
+    No width bounds how many fractions lie in a cell, but these hold about equally many rows. Each
+    also gets its key's nearest offer from the ranges on either side.
+    """
+    merged = rows.unionByName(offers, allowMissingColumns=True)
+    dealt = merged.repartitionByRange(*key, position, F.xxhash64(*rows.columns))
+    dealt = materialize(dealt.withColumn("_cell", F.spark_partition_id()))
+    offered_at = F.col("_offer")[position]
+    ends = dealt.groupBy(*key, "_cell").agg(
+        F.min_by("_offer", offered_at).alias("_lowest"),
+        F.max_by("_offer", offered_at).alias("_highest"),
+    )
+
+    def beyond(end: str, direction: Column) -> Column:
+        behind = Window.partitionBy(*key).orderBy(direction)
+        return F.last(end, ignorenulls=True).over(behind.rowsBetween(Window.unboundedPreceding, -1))
+
+    outside = F.array(beyond("_highest", F.asc("_cell")), beyond("_lowest", F.desc("_cell")))
+    carried = ends.withColumn("_outside", outside).select(
+        *key, "_cell", F.explode(F.array_compact("_outside")).alias("_offer")
+    )
+    return dealt.unionByName(carried.withColumn(position, offered_at), allowMissingColumns=True)

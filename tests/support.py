@@ -5,8 +5,10 @@ import math
 import os
 from contextlib import contextmanager
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -104,6 +106,23 @@ def settings(spark: SparkSession, **values):
             spark.conf.set(name, value)
 
 
+def forget_tables(spark: SparkSession, database: str) -> None:
+    """Leave a database as a new session without a metastore finds it: with files, but no tables."""
+    for table in spark.catalog.listTables(database):
+        if not table.isTemporary:
+            kind = "VIEW" if table.tableType == "VIEW" else "TABLE"
+            spark.sql(f"DROP {kind} {database}.{table.name}")
+
+
+def files_of(rows: DataFrame) -> set[Path]:
+    return {Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()}
+
+
+def fails():
+    """Expect the error of `failing` rows."""
+    return pytest.raises(Exception, match="broken on purpose")
+
+
 def failing(rows: DataFrame) -> DataFrame:
     """`rows`, except that computing them raises an error inside a task."""
     breaks = F.when(F.spark_partition_id() >= 0, F.raise_error("broken on purpose"))

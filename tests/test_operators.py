@@ -160,6 +160,12 @@ def test_identity_can_follow_an_order_with_start_and_step(spark):
     assert in_order(numbered) == [(100 + 2 * n, 49 - n) for n in range(50)]
 
 
+def test_identity_can_leave_rows_out_and_stay_gapless(spark):
+    numbered = with_identity(spark.range(0, 90, 1, 4), "n", only=F.expr("id % 3 = 0 AND id > 29"))
+    assert_same_rows(numbered.dropna(), enumerate(range(30, 90, 3)))
+    assert numbered.count() == 90
+
+
 def test_identity_of_no_rows(spark):
     assert with_identity(spark.range(0), "key").collect() == []
 
@@ -216,7 +222,8 @@ def test_bursts_end_only_at_gaps_beyond_the_limit(spark):
     ]
 
 
-def test_join_nearest_matches_a_search_of_all_candidates(spark):
+@pytest.mark.parametrize("number", ["bigint", "double"])
+def test_join_nearest_matches_a_search_of_all_candidates(spark, number):
     chance = random.Random(1)
     probes = [(key, at) for key in ("a", "b", None) for at in [*range(-200, 200), None]]
     candidates = [
@@ -232,19 +239,30 @@ def test_join_nearest_matches_a_search_of_all_candidates(spark):
         ]
         return min(reachable)[1] if reachable else None
 
-    joined = join_nearest(
-        literal_rows(spark, probes, "key string, at bigint"),
-        literal_rows(spark, candidates, "key string, at bigint, tag int"),
-        ["key"],
-        "at",
-        tolerance=2,
-        tie_break=["tag"],
-    )
+    with settings(spark, adaptive_enabled="false", shuffle_partitions="40"):
+        joined = join_nearest(
+            literal_rows(spark, probes, f"key string, at {number}"),
+            literal_rows(spark, candidates, f"key string, at {number}, tag int"),
+            ["key"],
+            "at",
+            tolerance=2,
+            tie_break=["tag"],
+        )
     assert_same_rows(
         joined.select("key", "at", "nearest.tag"), [(*p, nearest(*p)) for p in probes]
     )
 
 
+def test_join_nearest_spreads_a_flood_of_fractions_within_one_tolerance(spark):
+    rows = spark.range(8000).selectExpr("'a' AS key", "id / 8000 AS at")
+    ends = literal_rows(spark, [("a", 0.0, 0), ("a", 1.0, 1)], "key string, at double, tag int")
+    with settings(spark, adaptive_enabled="false", shuffle_partitions="32"):
+        joined = join_nearest(rows, ends, ["key"], "at", 1.0, ["tag"])
+        found = joined.selectExpr("nearest.tag", "spark_partition_id() AS task").collect()
+    assert sum(row.tag for row in found) == 3999
+    assert max(Counter(row.task for row in found).values()) < 8000 / 4
+
+
 @pytest.mark.parametrize("n_points", [1, 3])
 def test_fewer_distinct_points_than_clusters_get_one_cluster_each(spark, n_points):
     rows = spark.range(9).selectExpr(f"id % {n_points} AS point")
