@@ -1,11 +1,16 @@
 """Daily monitors of the incoming feeds: delivery health and departures from the usual."""
 
+from collections.abc import Mapping
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stridebeat import schemas
 from stridebeat.functions.keys import row_digest
 from stridebeat.functions.times import DAY_MS, floor_div
+from stridebeat.operators.frames import union_all
+from stridebeat.scratch import materialize
 
 ROW_COUNT = "row_count"
 NULL_COUNT = "null_count"
@@ -15,6 +20,12 @@ _MAD_TO_SIGMA = 1.4826
 _MIN_WEEKDAY_SAMPLES = 4
 _MIN_DAYS = 7
 _RECENT_DAYS = 21
+# A day with less than this share of what its weekday has brought twice in a row is a breakdown.
+_BREAKDOWN_SHARE = 0.1
+# Zero times, and times given in seconds, lie long before this.
+_FIRST_PLAUSIBLE_DAY = date(2000, 1, 1)
+
+_SERIES = ["feed", "metric", "column_name"]
 
 
 def delivery_report(events: DataFrame) -> DataFrame:
@@ -44,92 +55,117 @@ def delivery_report(events: DataFrame) -> DataFrame:
     )
 
 
-def daily_metrics(rows: DataFrame, feed: str, day: Column, max_outage_days: int = 31) -> DataFrame:
-    """A feed's row count and null count per column for each day, as one row per metric.
+def daily_metrics(
+    feeds: Mapping[str, tuple[DataFrame, Column]],
+    first_day: date | None = None,
+    as_of: date | None = None,
+) -> DataFrame:
+    """The row count and the null count per column of each feed and day, one row per metric.
 
-    Days without rows count as 0 if the feed resumes within `max_outage_days`; a longer gap is
-    taken to lead to a stray date. Rows that have no `day` are counted under a null day.
+    A feed is given as its rows and their day. All feeds share one calendar from `first_day` to
+    `as_of`, on which a day without rows counts 0, however long the silence lasts. By default it
+    spans the days from 2000 to today on which any feed has rows. Rows that are dated otherwise, or
+    not at all, are counted too but are not `in_calendar`.
     """
-    counted = rows.groupBy(day.alias("day")).agg(
-        F.count("*").alias("n_rows"),
-        F.struct(*[F.count_if(F.col(name).isNull()).alias(name) for name in rows.columns]).alias(
-            "nulls"
-        ),
-    )
-    # From here on there is one row per calendar day, however large the feed is.
-    by_day = Window.partitionBy(F.col("day").isNull()).orderBy("day")
-    days_to_next = F.datediff(F.lead("day").over(by_day), "day")
-    silent_days = F.when(days_to_next <= max_outage_days + 1, days_to_next - 1).otherwise(0)
-    calendar = counted.withColumn("silent_days", silent_days).withColumn(
-        "offset", F.explode(F.sequence(F.lit(0), "silent_days"))
-    )
-
-    def on_day(count: Column) -> Column:
-        return F.when(F.col("offset") == 0, count).otherwise(0)
-
-    def metric(name: str, column_name: str, count: Column) -> Column:
-        return F.struct(
-            F.lit(name).alias("metric"),
-            F.lit(column_name).alias("column_name"),
-            on_day(count).alias("observed"),
-        )
 
-    metrics = [metric(ROW_COUNT, "*", F.col("n_rows"))]
-    metrics += [metric(NULL_COUNT, name, F.col("nulls")[name]) for name in rows.columns]
-    return calendar.select(
-        F.lit(feed).alias("feed"),
-        F.date_add("day", "offset").alias("day"),
-        on_day(F.col("n_rows")).alias("n_rows"),
-        F.inline(F.array(*metrics)),
+    def metrics(feed: str, rows: DataFrame) -> Column:
+        counts = [(ROW_COUNT, "*", F.count("*"))]
+        counts += [(NULL_COUNT, name, F.count_if(F.col(name).isNull())) for name in rows.columns]
+        named = [
+            F.struct(*[F.lit(v).alias(n) for n, v in zip(_SERIES, (feed, *series))], count)
+            for *series, count in counts
+        ]
+        return F.array(*named).alias("metrics")
+
+    def counted(feed: str, rows: DataFrame, *by: Column) -> DataFrame:
+        totals = rows.groupBy(*by).agg(F.count("*").alias("n_rows"), metrics(feed, rows))
+        return totals.select("*", F.inline("metrics").alias(*_SERIES, "observed")).drop("metrics")
+
+    # From here on there is one row per series and day, however large the feeds are.
+    seen = materialize(
+        union_all(counted(feed, rows, day.alias("day")) for feed, (rows, day) in feeds.items())
+    )
+    is_plausible = F.col("day").between(_FIRST_PLAUSIBLE_DAY, F.current_date())
+    earliest, latest = seen.filter(is_plausible).agg(F.min("day"), F.max("day")).first()
+    first, last = (F.lit(day).cast("date") for day in (first_day or earliest, as_of or latest))
+    zeros = union_all(counted(feed, rows.limit(0)) for feed, (rows, _) in feeds.items())
+    calendar = zeros.withColumn("day", F.explode(F.when(first <= last, F.sequence(first, last))))
+    return (
+        seen.unionByName(calendar)
+        .groupBy(*_SERIES, "day")
+        .agg(F.sum("n_rows").alias("n_rows"), F.sum("observed").alias("observed"))
+        .withColumn("in_calendar", F.col("day").between(first, last).eqNullSafe(True))
     )
 
 
 def flag_anomalies(metrics: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score `daily_metrics` against what each series usually shows, and flag the outliers.
 
-    A row count is expected at the median of the three weeks before it, times the usual factor of
-    its weekday. A null count is expected at the column's median null share of that day's rows.
-    Medians keep bad days from shifting the baseline.
+    A row count is expected at the median of the 21 working days before it, times the usual factor
+    of its weekday. A null count is expected at the column's median null share of that day's rows.
+    Days on which the feed is silent or has broken down teach nothing, so no outage ever becomes
+    the norm, and medians keep other bad days from shifting it.
 
     `score` is the signed distance in standard deviations, measured on the square-root scale,
     where counting noise has the same size on quiet and on busy days. The spread is learned from
-    the series but is never taken to be below that noise. Rows without a day, and series of less
-    than a week, get no score.
+    the series but is never taken to be below that noise.
+
+    `status` is `outage` (no rows at all), `high` or `low` for an anomaly, and else `usual`. It is
+    `undated`, `stray_date` or, under a week of working days, `not_scored` where nothing can be
+    said; `is_anomaly` is null there.
     """
-    names = ["feed", "metric", "column_name"]
-    series = Window.partitionBy(*names)
-    recent = series.orderBy(F.unix_date("day")).rangeBetween(-_RECENT_DAYS, -1)
-    same_weekday = Window.partitionBy(*names, F.dayofweek("day"))
-    observed = F.when(F.col("day").isNotNull(), F.col("observed"))
+    series = Window.partitionBy(*_SERIES)
+    recent = Window.partitionBy(*_SERIES, "works").orderBy("day").rowsBetween(-_RECENT_DAYS, -1)
+    same_weekday = Window.partitionBy(*_SERIES, F.dayofweek("day"))
+    observed, works = F.col("observed"), F.col("works")
 
     def median(value: Column, window: WindowSpec, min_values: int = _MIN_DAYS) -> Column:
+        value = F.when(works, value)
         has_enough = F.count(value).over(window) >= min_values
         return F.when(has_enough, F.percentile(value, 0.5).over(window))
 
-    level = F.coalesce(median(observed, recent), median(observed, series))
+    last_level = F.last("level", ignorenulls=True).over(series.orderBy("day"))
     weekday_factor = median(F.try_divide(observed, "level"), same_weekday, _MIN_WEEKDAY_SAMPLES)
     usual_rows = F.col("level") * F.coalesce(weekday_factor, F.lit(1.0))
     usual_nulls = F.col("n_rows") * median(F.try_divide(observed, "n_rows"), series)
     expected = F.when(F.col("metric") == ROW_COUNT, usual_rows).otherwise(usual_nulls)
     spread = F.greatest(_MAD_TO_SIGMA * median(F.abs("residual"), series), F.lit(1.0))
+    status = (
+        F.when(F.col("day").isNull(), "undated")
+        .when(~F.col("in_calendar"), "stray_date")
+        .when((F.col("metric") == ROW_COUNT) & (observed == 0), "outage")
+        .when(F.col("score").isNull(), "not_scored")
+        .when(F.col("score") > threshold, "high")
+        .when(F.col("score") < -threshold, "low")
+        .otherwise("usual")
+    )
+    is_anomaly = F.when(status.isin("outage", "high", "low"), True).when(status == "usual", False)
     return (
-        metrics.withColumn("level", level)
-        .withColumn("expected", F.when(observed.isNotNull(), expected))
+        _with_working_days(metrics)
+        .withColumn("level", median(observed, recent))
+        .withColumn("level", F.coalesce(last_level, median(observed, series)))
+        .withColumn("expected", F.when(F.col("in_calendar"), expected))
         .withColumn("residual", _anscombe(observed) - _anscombe(F.col("expected")))
         .withColumn("score", F.col("residual") / spread)
         .select(
-            "feed",
-            "day",
-            "metric",
-            "column_name",
-            "observed",
-            "expected",
-            "score",
-            F.coalesce(F.abs("score") > threshold, F.lit(False)).alias("is_anomaly"),
+            *("feed", "day", "metric", "column_name", "observed", "expected", "score"),
+            is_anomaly.alias("is_anomaly"),
+            status.alias("status"),
         )
     )
 
 
+def _with_working_days(metrics: DataFrame) -> DataFrame:
+    """Add whether the feed `works` that day: it has rows, and not just a trickle of them."""
+    has_rows = F.col("in_calendar") & (F.col("n_rows") > 0)
+    weeks = Window.partitionBy(*_SERIES, F.dayofweek("day"), has_rows).orderBy("day")
+    return (
+        metrics.withColumn("held", F.least("n_rows", F.lag("n_rows", default=0).over(weeks)))
+        .withColumn("held", F.max("held").over(weeks))
+        .withColumn("works", has_rows & (F.col("n_rows") >= _BREAKDOWN_SHARE * F.col("held")))
+    )
+
+
 def _anscombe(count: Column) -> Column:
     """A count on the scale where Poisson noise has a standard deviation of about 1."""
     return 2 * F.sqrt(count + 0.375)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import replace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -187,10 +188,11 @@ def log_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitors.delivery_report(read_dataset(spark, data_dir, "log_events"))
 
 
-def load_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_anomaly_alerts(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
     """Every feed's daily row and null counts, flagged where they depart from the usual.
 
     Events are dated by delivery. Readings carry no delivery day, so their own time dates them.
+    Every feed is expected up to `as_of`, by default the last day of any of them.
     """
 
     def reading_day(time: str):
@@ -201,11 +203,8 @@ def load_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
         "accelerometer_landing": reading_day("timestamp"),
         "step_trainer_landing": reading_day("sensorreadingtime"),
     }
-    metrics = union_all(
-        monitors.daily_metrics(read_dataset(spark, data_dir, feed), feed, day)
-        for feed, day in days.items()
-    )
-    return monitors.flag_anomalies(metrics)
+    feeds = {feed: (read_dataset(spark, data_dir, feed), day) for feed, day in days.items()}
+    return monitors.flag_anomalies(monitors.daily_metrics(feeds, as_of=as_of))
 
 
 # The gate that turns each check's report into an error.

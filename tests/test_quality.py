@@ -136,14 +136,47 @@ def test_planted_incidents_are_flagged_and_the_weekly_rhythm_is_not(spark):
         .selectExpr("day", "n_nulls", "posexplode(array_repeat(1, n_rows)) AS (n, value)")
         .selectExpr("day", "IF(n < n_nulls, NULL, value) AS value")
     )
-    alerts = monitors.flag_anomalies(monitors.daily_metrics(rows, "feed", F.col("day")))
+    alerts = monitors.flag_anomalies(monitors.daily_metrics({"feed": (rows, F.col("day"))}))
     assert alerts.select("day").distinct().count() == len(days + strays)
     assert in_order(alerts.filter("is_anomaly").selectExpr("day", "column_name", "score > 0")) == [
-        (date(1970, 1, 21), "*", False),
         (outage[0], "*", False),
         (flood[0], "*", True),
         (broken_column[0], "value", True),
     ]
+    apart = alerts.filter("is_anomaly IS NULL").select("day", "status").distinct()
+    assert in_order(apart) == [(None, "undated"), (date(1970, 1, 21), "stray_date")]
+
+
+def test_every_day_of_a_long_or_running_outage_is_flagged_and_no_healthy_day(spark):
+    chance, monday = random.Random(0), date(2024, 1, 1)
+    outages = {
+        "month": range(30, 61),
+        "two months": range(30, 90),
+        "running": range(40, 120),
+        "trickle": range(30, 90),
+        "never": range(120),
+    }
+
+    def feed(name):
+        left = 0.01 if name == "trickle" else 0
+        sizes = [chance.gauss(1, 0.02) * (900 if n % 7 > 4 else 300) for n in range(120)]
+        days = [(n, round(x * (left if n in outages[name] else 1))) for n, x in enumerate(sizes)]
+        rows = literal_rows(spark, days, "n int, n_rows int")
+        day = F.date_add(F.lit(monday), "n")
+        return rows.selectExpr("explode(array_repeat(n, n_rows)) AS n"), day
+
+    feeds = {name: feed(name) for name in outages}
+    for as_of, overdue in ((None, []), (monday + timedelta(121), [120, 121])):
+        alerts = monitors.flag_anomalies(monitors.daily_metrics(feeds, as_of=as_of))
+        assert in_order(alerts.filter("is_anomaly").select("feed", "day")) == sorted(
+            (name, monday + timedelta(n)) for name in outages for n in [*outages[name], *overdue]
+        )
+
+
+def test_a_series_of_a_few_days_is_not_scored(spark):
+    feed = spark.range(3), F.expr("date_add(DATE '2024-11-01', int(id))")
+    alerts = monitors.flag_anomalies(monitors.daily_metrics({"new": feed}))
+    assert in_order(alerts.select("is_anomaly", "status").distinct()) == [(None, "not_scored")]
 
 
 def test_alerts_account_for_every_row_of_every_feed(spark, data):
