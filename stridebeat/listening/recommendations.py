@@ -1,143 +1,147 @@
 """Song suggestions, learned from who played what.
 
-Implicit-feedback ALS (Hu, Koren and Volinsky, 2008) gives each listener a taste vector, and
-k-means turns those into taste groups. A song's score for a listener is the share of their group
-that has played it.
+Implicit-feedback ALS (Hu, Koren and Volinsky, 2008) gives every listener and every song a vector,
+and a song's score for a listener is the inner product of the two.
 
-Scoring every song for every listener would be quadratic. But a listener who knows `n` songs must
-find their best `k` new ones among the first `n + k` of their group's chart, so the exact answer
-needs only about as many candidates as there are plays.
+Scoring every song for every listener would be quadratic. So random hyperplanes deal the listeners,
+several times over, into small circles of similar taste (Charikar, 2002). A listener's candidates
+are the most played songs of their circles and of everyone, which makes about as many candidates
+as there are plays.
 """
 
+import math
+
+import numpy as np
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebeat.functions.text import has_text
-from stridebeat.operators.clustering import with_cluster
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
 from stridebeat.operators.ranking import numbered_values, top_k, with_identity
-from stridebeat.scratch import materialize
+from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import run_together, shuffle_partitions
 from stridebeat.star.transforms import plays
 
-# The taste group of listeners whose own group knows too few songs that are new to them.
-EVERYONE = -1
-
-_LISTENERS_PER_GROUP = 40
+_RANK = 16
+_CIRCLES_PER_LISTENER = 3
+_LISTENERS_PER_CIRCLE = 40
 _PAIRS_PER_BLOCK = 5_000_000
 _MIN_BLOCKS = 8
 _POSITIONS_PER_CHUNK = 10_000
 
 
-def recommend_songs(events: DataFrame, k: int = 10, max_groups: int = 20) -> DataFrame:
-    """For each listener, the `k` best-scored songs that they have not played.
+def recommend_songs(events: DataFrame, k: int = 10) -> DataFrame:
+    """For each listener, the `k` best-scored candidates that they have not played.
 
-    Returns `userid`, `position` from 1, `artist`, `song`, `score` and `taste_group`. A listener
-    gets fewer rows only if there are not `k` songs left that they do not know.
+    Returns `userid`, `position` from 1, `artist`, `song` and `score`. A listener gets fewer rows
+    only if there are not `k` songs left that they do not know.
     """
     spark = events.sparkSession
     known = drop_nulls(plays(events), ["artist", "song"]).filter(has_text(F.col("userid")))
-    heard = materialize(known.select("userid", "artist", "song").distinct())
-    listeners, songs = run_together(
-        spark,
-        lambda: numbered_values(heard, ["userid"], "listener"),
-        lambda: numbered_values(heard, ["artist", "song"], "track"),
-    )
-    with_ids = spread_join(heard, listeners, ["userid"], unique=True)
-    with_ids = spread_join(with_ids, songs, ["artist", "song"], unique=True)
-    pairs = materialize(with_ids.select("listener", "track"))
-
-    members = materialize(_taste_groups(pairs, listeners.count(), max_groups))
-    charts, chart_spans = _charts(pairs, members)
-    positions = _positions_to_check(members, chart_spans, k)
-    # Every position has its song. The join is outer so that only the charts can be broadcast,
-    # because the optimizer underestimates exploded rows.
-    candidates = spread_join(positions, charts, ["chart_position"], "left", unique=True)
-    unheard = candidates.join(pairs, ["listener", "track"], "left_anti")
-    best = materialize(top_k(unheard, ["listener"], ["chart_position"], k))
-    return (
-        spread_join(best, songs, ["track"], unique=True)
-        .join(listeners, "listener")
-        .select("userid", "position", "artist", "song", "score", "taste_group")
-    )
+    with temporary_results(spark) as keep:
+        heard = materialize(known.select("userid", "artist", "song").distinct())
+        listeners, songs = run_together(
+            spark,
+            lambda: numbered_values(heard, ["userid"], "listener"),
+            lambda: numbered_values(heard, ["artist", "song"], "track"),
+        )
+        with_ids = spread_join(heard, listeners, ["userid"], unique=True)
+        with_ids = spread_join(with_ids, songs, ["artist", "song"], unique=True)
+        pairs = materialize(with_ids.select("listener", "track"))
+
+        tastes, traits = _factorise(pairs)
+        scored = spread_join(_candidates(pairs, tastes, 2 * k), traits, ["track"], unique=True)
+        scored = spread_join(scored, tastes, ["listener"], unique=True).select(
+            "listener", "track", _inner_product("taste", "trait").alias("score")
+        )
+        best = materialize(top_k(scored, ["listener"], [F.desc("score"), "track"], k))
+        named = spread_join(best, songs, ["track"], unique=True).join(listeners, "listener")
+        return keep(named.select("userid", "position", "artist", "song", "score"))
 
 
-def _taste_groups(pairs: DataFrame, n_listeners: int, max_groups: int) -> DataFrame:
-    """Each `listener` with `n_heard` and a `taste_group`."""
-    activity = pairs.groupBy("listener").agg(F.count("*").alias("n_heard"))
-    n_groups = min(max_groups, n_listeners // _LISTENERS_PER_GROUP)
-    if n_groups < 2:
-        return activity.withColumn("taste_group", F.lit(0))
-    blocks = max(pairs.count() // _PAIRS_PER_BLOCK, _MIN_BLOCKS)
+def _inner_product(left: str, right: str) -> Column:
+    return F.expr(" + ".join(f"double({left}[{n}]) * {right}[{n}]" for n in range(_RANK)))
+
+
+def _factorise(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each `listener` with a `taste` vector, and each `track` with a `trait` vector."""
+    n_pairs = pairs.count()
+    if n_pairs == 0:
+        none = pairs.select("listener", F.array().cast("array<float>"))
+        return none.toDF("listener", "taste"), none.toDF("track", "trait")
+    blocks = max(n_pairs // _PAIRS_PER_BLOCK, _MIN_BLOCKS)
     model = ALS(
         userCol="listener",
         itemCol="track",
         ratingCol="played",
         implicitPrefs=True,
-        rank=16,
+        rank=_RANK,
         maxIter=6,
-        regParam=1.0,
-        alpha=10.0,
+        regParam=0.1,
+        alpha=1.0,
         numUserBlocks=blocks,
         numItemBlocks=blocks,
         checkpointInterval=4,
         seed=1,
     ).fit(pairs.withColumn("played", F.lit(1.0)))
-    tastes = materialize(model.userFactors.withColumnRenamed("id", "listener"))
-    # Only the direction of a taste vector counts; its length says how much someone listens.
-    length = F.sqrt(F.aggregate("features", F.lit(1e-12), lambda total, x: total + x * x))
-    direction = F.transform("features", lambda x: x / F.col("length"))
-    grouped = with_cluster(tastes.withColumn("length", length), direction, "taste_group", n_groups)
-    return activity.join(grouped.select("listener", "taste_group"), "listener")
-
+    return (
+        materialize(model.userFactors.toDF("listener", "taste")),
+        materialize(model.itemFactors.toDF("track", "trait")),
+    )
 
-def _charts(pairs: DataFrame, members: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """All groups' charts laid end to end by `chart_position`, and where each one lies.
 
-    One distributed sort numbers them all, where a window would rank each chart in one task.
-    """
-    own_and_overall = F.explode(F.array("taste_group", F.lit(EVERYONE)))
-    sizes = members.select(own_and_overall.alias("taste_group")).groupBy("taste_group").count()
+def _candidates(pairs: DataFrame, tastes: DataFrame, n_new: int) -> DataFrame:
+    """Each `listener` with at least the `n_new` first unplayed `track`s of each circle's chart."""
+    activity = pairs.groupBy("listener").agg(F.count("*").alias("n_heard"))
+    members = materialize(_with_circles(tastes).join(activity, "listener"))
     fans = (
         spread_join(pairs, members, ["listener"], unique=True)
-        .groupBy("taste_group", "track")
-        .agg(F.count("*").alias("n_fans"))
-        .withColumn("taste_group", own_and_overall)
-        .groupBy("taste_group", "track")
-        .agg(F.sum("n_fans").alias("n_fans"))
+        .select(F.explode("circles").alias("circle"), "track")
+        .groupBy("circle", "track")
+        .count()
     )
-    ranked = with_identity(fans, "chart_position", ["taste_group", F.desc("n_fans"), "track"])
-    # `sizes` and the spans have one row per taste group.
-    charts = materialize(
-        ranked.join(F.broadcast(sizes), "taste_group").select(
-            "chart_position",
-            "taste_group",
-            "track",
-            (F.col("n_fans") / F.col("count")).alias("score"),
-        )
-    )
-    spans = charts.groupBy("taste_group").agg(
-        F.struct(F.min("chart_position").alias("first"), F.count("*").alias("size")).alias("span")
+    # One distributed sort lays all charts end to end, where a window would rank each in one task.
+    charts = with_identity(fans, "chart_position", ["circle", F.desc("count"), "track"])
+    charts = materialize(charts)
+    spans = charts.groupBy("circle").agg(
+        F.min("chart_position").alias("first"), F.max("chart_position").alias("last")
     )
-    return charts, spans
-
-
-def _positions_to_check(members: DataFrame, chart_spans: DataFrame, k: int) -> DataFrame:
-    """Each listener with the first `n_heard + k` positions of the chart that serves them."""
-    needed = F.col("n_heard") + k
-    overall = chart_spans.filter(F.col("taste_group") == EVERYONE).select("span").scalar()
-    span = F.when(F.col("span.size") >= needed, F.col("span")).otherwise(overall)
-    ranges = members.join(F.broadcast(chart_spans), "taste_group").select(
-        "listener",
-        span["first"].alias("first"),
-        (span["first"] + F.least(needed, span["size"]) - 1).alias("last"),
+    visits = members.select("listener", "n_heard", F.explode("circles").alias("circle"))
+    # Whoever knows `n` songs finds the first `n_new` others among the first `n + n_new`.
+    ranges = spread_join(visits, spans, ["circle"], unique=True).withColumn(
+        "last", F.least("last", F.col("first") + F.col("n_heard") + n_new - 1)
     )
+    offered = spread_join(_every_position(ranges), charts, ["chart_position"], unique=True)
+    offered = offered.select(pairs.columns).distinct()
+    return materialize(offered.join(pairs, pairs.columns, "left_anti"))
+
+
+def _with_circles(tastes: DataFrame) -> DataFrame:
+    """Each `listener` with their `circles`, the first of which holds everyone."""
+    # Only the direction of a taste counts; its length says how much someone listens.
+    measured = tastes.withColumn("length", F.sqrt(_inner_product("taste", "taste") + 1e-24))
+    direction = [f"taste[{n}] / length" for n in range(_RANK)]
+    means = [f"avg({x})" for x in direction]
+    n_listeners, *centre = measured.selectExpr("count(*)", *means).first()
+    n_planes = math.floor(math.log2(max(1, n_listeners / _LISTENERS_PER_CIRCLE)))
+    planes = np.random.default_rng(1).normal(size=(_CIRCLES_PER_LISTENER, n_planes, _RANK))
+
+    def side_of(plane: np.ndarray) -> Column:
+        along = F.expr(" + ".join(f"{x} * {weight}D" for x, weight in zip(direction, plane)))
+        return along > float(plane @ centre)
+
+    circles = [F.xxhash64(F.lit(n), *map(side_of, some)) for n, some in enumerate([[], *planes])]
+    return measured.select("listener", F.array(*circles).alias("circles"))
+
+
+def _every_position(ranges: DataFrame) -> DataFrame:
+    """Each `listener` with every `chart_position` from `first` to `last`."""
     # A shared account may know millions of songs, so long ranges are dealt out in chunks.
     chunks = ranges.withColumn(
         "first", F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_CHUNK)))
-    ).repartition(shuffle_partitions(members.sparkSession), "listener", "first")
+    ).repartition(shuffle_partitions(ranges.sparkSession), "listener", "first")
     chunk_end = F.least("last", F.col("first") + _POSITIONS_PER_CHUNK - 1)
     positions = F.explode(F.sequence("first", chunk_end))
-    return chunks.select("listener", positions.alias("chart_position"))
+    return materialize(chunks.select("listener", positions.alias("chart_position")))
