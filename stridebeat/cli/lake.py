@@ -19,13 +19,18 @@ from stridebeat.lake.model import CUSTOMER_LANDING, PHONE_LANDING, TRAINER_LANDI
 from stridebeat.lake.zones import Lake
 from stridebeat.plans import lake as jobs
 from stridebeat.plans.purge import purge_withdrawn
+from stridebeat.plans.sql_jobs import read_sql_jobs, run_sql_job
 from stridebeat.scratch import materialize
-from stridebeat.sources.inference import infer_json_fields
+from stridebeat.sources.inference import infer_json_fields, read_json_inferred
 from stridebeat.streaming import zones as streams
 
 command = Commands()
 
-_LAKE = (*DATABASE, required("--root", "the lake's root folder"))
+_LAKE = (
+    *DATABASE,
+    required("--root", "the lake's root folder"),
+    optional("--run-id", "the name under which this run's writes are logged in rule_results"),
+)
 _GATED_LAKE = (
     *_LAKE,
     optional("--omit-withdrawn", "leave out those who have withdrawn consent", action="store_true"),
@@ -34,7 +39,8 @@ _TABLE = optional("--table", "build only this one", choices=list(jobs.ZONE_JOBS)
 
 
 def _lake(spark: SparkSession, args: Namespace) -> Lake:
-    return Lake(spark, args.root, args.database)
+    lake = Lake(spark, args.root, args.database)
+    return replace(lake, run_id=args.run_id or lake.run_id)
 
 
 def _gated_lake(spark: SparkSession, args: Namespace) -> Lake:
@@ -54,6 +60,15 @@ def _fields(spark, args):
     return infer_json_fields(spark, chosen_files(args)).orderBy("field_name")
 
 
+@command("read-json", *FILES, optional("--output", "a new folder for all rows as Parquet"))
+def _read_json(spark, args):
+    """Read JSON-lines files that have no declared schema, with a column for every field found."""
+    rows = read_json_inferred(spark, chosen_files(args))
+    if args.output:
+        rows.write.parquet(args.output)
+    return rows
+
+
 @command("landing", *_LAKE)
 def _landing(spark, args):
     """Declare the three landing tables and profile their columns."""
@@ -69,6 +84,14 @@ def _build(spark, args):
     return None
 
 
+@command("zone-jobs", *_LAKE, required("--jobs", "a JSON list of {name, folder, sql, inputs}"))
+def _zone_jobs(spark, args):
+    """Run your own SQL as zone jobs, in order: each result is checked, written and published."""
+    lake = _lake(spark, args)
+    for job in read_sql_jobs(spark, args.jobs):
+        run_sql_job(lake, job)
+
+
 @command("widen-customers", *_GATED_LAKE)
 def _widen_customers(spark, args):
     """Rebuild `customer_trusted` with a column for each undeclared field of the landing files."""

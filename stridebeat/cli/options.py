@@ -2,11 +2,12 @@
 
 from argparse import Namespace
 from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridebeat.sinks.loads import APPEND, REPLACE
-from stridebeat.sources.files import FileSet
+from stridebeat.sources.files import FileSet, run_context
 
 Handler = Callable[[SparkSession, Namespace], DataFrame | None]
 Option = tuple[str, dict]
@@ -46,17 +47,27 @@ def optional(flag: str, text: str, **details) -> Option:
 
 def chosen_files(args: Namespace) -> FileSet:
     """The raw files that the `FILES` options name."""
-    return FileSet(args.files, args.prefix)
+    return FileSet(args.files, args.prefix).for_runs(context_of(args))
+
+
+def context_of(args: Namespace) -> dict[str, object]:
+    """What fills the placeholders of a prefix: the `RUN_TIME` option, or else the present."""
+    return run_context(args.run_time or datetime.now(UTC))
 
 
 DATABASE = (
     required("--database", "the database that holds the tables; created if absent"),
     optional("--database-folder", "where a new database keeps its files"),
 )
+RUN_TIME = optional(
+    "--run-time", "fills {year}, {month} ... in prefixes", type=datetime.fromisoformat
+)
 FILES = (
     required("--files", "the folder of raw files"),
     optional("--prefix", "read only paths that start like this", default=""),
+    RUN_TIME,
 )
+PATHS_FILE = optional("--paths-file", "a file that lists one JSON path per column")
 STRICT = optional("--strict", "fail on a malformed record", action="store_true")
 STAGING = (
     *DATABASE,

@@ -7,16 +7,26 @@ from argparse import Namespace
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-
-from stridebeat.cli.options import DATABASE, Commands, optional, required
+from pyspark.sql.types import StructType
+
+from stridebeat.cli.options import (
+    DATABASE,
+    PATHS_FILE,
+    STAGING,
+    Commands,
+    chosen_files,
+    optional,
+    required,
+)
 from stridebeat.functions.sql_text import identifier
 from stridebeat.lake.zones import Lake
 from stridebeat.operators.frames import union_all
 from stridebeat.plans.warehouse import create_star_schema
 from stridebeat.quality import checks
 from stridebeat.scratch import materialize
-from stridebeat.sinks.loads import APPEND, TRUNCATE_INSERT, load_dimension, load_fact
-from stridebeat.sinks.tables import compact_table, use_database
+from stridebeat.sinks.compaction import TARGET_BYTES, compact_table, sort_table
+from stridebeat.sinks.loads import APPEND, TRUNCATE_INSERT, load_dimension, load_fact, stage_json
+from stridebeat.sinks.tables import TableSpec, drop_tables, use_database
 from stridebeat.star.model import VARIANTS
 
 command = Commands()
@@ -58,6 +68,22 @@ def _sql(spark, args):
     return spark.sql(args.sql)
 
 
+@command(
+    "stage-json",
+    *STAGING,
+    _TABLE,
+    required("--columns", "the table's columns, as in 'id bigint, name string'"),
+    PATHS_FILE,
+    optional("--whole-files", "each file is one record, not one per line", action="store_true"),
+)
+def _stage_json(spark, args):
+    """Load JSON files into a table of your own, by key names or through a paths file."""
+    spec, files = TableSpec(args.table, StructType.fromDDL(args.columns)), chosen_files(args)
+    stage_json(
+        spark, files, args.database, spec, args.paths_file, args.whole_files, args.mode, args.strict
+    )
+
+
 @command(
     "load-fact",
     *_STORED,
@@ -86,11 +112,30 @@ def _load_dimension(spark, args):
     load_dimension(spark.sql(args.sql), identifier(args.database, args.table), args.mode)
 
 
-@command("compact", *_STORED, _TABLE, optional("--order-by", "sort columns", nargs="+", default=()))
+@command(
+    "compact",
+    *_STORED,
+    _TABLE,
+    optional("--target-bytes", "the size of a merged file", type=int, default=TARGET_BYTES),
+)
 def _compact(spark, args):
-    """Rewrite the small files that many appends have left as a few large ones."""
+    """Merge the small files that many appends have left, in the partitions that need it."""
+    _open(spark, args)
+    return compact_table(spark, identifier(args.database, args.table), args.target_bytes)
+
+
+@command("sort", *_STORED, _TABLE, required("--order-by", "the sort columns", nargs="+"))
+def _sort(spark, args):
+    """Rewrite a table in large, sorted files, so that filters on the sort columns skip most."""
+    _open(spark, args)
+    sort_table(spark, identifier(args.database, args.table), args.order_by)
+
+
+@command("drop", *_STORED, required("--tables", "the tables to drop", nargs="+"))
+def _drop(spark, args):
+    """Drop tables with their rows. A landing table's files stay."""
     _open(spark, args)
-    compact_table(spark, identifier(args.database, args.table), args.order_by)
+    drop_tables(spark, args.database, args.tables)
 
 
 @command("check-not-empty", *_STORED, required("--tables", "the tables to count", nargs="+"))

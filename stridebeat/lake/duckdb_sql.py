@@ -43,7 +43,8 @@ TRAINER_OWNERS = f"""
 """
 
 
-def _metrics(name: str, columns: list[str]) -> str:
+def table_metrics(name: str, columns: list[str]) -> str:
+    """The standard rules' outcomes for a table."""
     selects = [
         f"""SELECT '{name}' AS table_name, 'column_count' AS metric, '*' AS column_name,
                    count(*) AS observed, count(*) > 0 AS passed
@@ -62,7 +63,36 @@ EVALUATE_RULES = f"""
     WITH customer_trusted AS ({CUSTOMER_TRUSTED}),
          accelerometer_trusted AS ({ACCELEROMETER_TRUSTED}),
          step_trainer_trusted AS ({STEP_TRAINER_TRUSTED})
-    {" UNION ALL ".join(_metrics(table.name, table.schema.names) for table in TRUSTED_TABLES)}
+    {" UNION ALL ".join(table_metrics(table.name, table.schema.names) for table in TRUSTED_TABLES)}
+"""
+
+TRAINER_DAILY = f"""
+    SELECT serialnumber, epoch_ms(sensorreadingtime)::DATE AS reading_date, n_holders,
+           count(*) AS n_readings,
+           avg(if(distancefromobject >= 0, distancefromobject, NULL)) AS mean_distance
+    FROM step_trainer_landing
+    JOIN (SELECT serialnumber, count(DISTINCT email) AS n_holders
+          FROM ({CUSTOMER_TRUSTED}) GROUP BY ALL) USING (serialnumber)
+    GROUP BY ALL
+"""
+
+CLEANSED_CUSTOMERS = r"""
+    SELECT email, nullif(customername, '') AS customername, nullif(phone, '') AS phone,
+           if(year(born) >= 1900, born::DATE, NULL) AS birthday,
+           nullif(serialnumber, '') AS serialnumber, lastupdatedate, research_consent, n_records
+    FROM (SELECT *, count(*) OVER (PARTITION BY email) AS n_records,
+                 bool_and(coalesce(sharewithresearchasofdate, 0) <> 0)
+                     OVER (PARTITION BY email, lastupdatedate) AS research_consent,
+                 CASE WHEN regexp_full_match(birthday, '\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}')
+                      THEN try_strptime(birthday, ['%Y-%m-%d', '%d/%m/%Y']) END AS born
+          FROM (SELECT * REPLACE (translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                                            'abcdefghijklmnopqrstuvwxyz') AS email)
+                FROM customer_landing)
+          WHERE email <> ''
+          QUALIFY 1 = row_number() OVER (
+              PARTITION BY email
+              ORDER BY lastupdatedate DESC, serialnumber DESC, phone DESC, birthday DESC,
+                       customername DESC))
 """
 
 _LATEST_REFUSALS = """

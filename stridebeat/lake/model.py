@@ -33,6 +33,19 @@ SENSOR_PAIR = schemas.subset(
     TRAINING_ROW, "email", "serialnumber", "sensorreadingtime", "distancefromobject", "x", "y", "z"
 )
 
+CLEANSED_CUSTOMER = schemas.combined(
+    schemas.subset(schemas.CUSTOMER, "email", "customername", "phone"),
+    schemas.columns(birthday=schemas.DATE),
+    schemas.subset(schemas.CUSTOMER, "serialnumber", "lastupdatedate"),
+    schemas.columns(research_consent=schemas.BOOLEAN, n_records=schemas.BIGINT),
+)
+
+# By default Spark would write times to the millisecond only.
+_TIME_FORMATS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
+
 
 @dataclass(frozen=True)
 class ZoneTable:
@@ -46,18 +59,19 @@ class ZoneTable:
     @property
     def spec(self) -> TableSpec:
         """How the table is stored once it is published."""
-        options = {"compression": self.compression}
+        options = {"compression": self.compression, **_TIME_FORMATS}
         return TableSpec(self.name, self.schema, file_format="json", options=options)
 
     @property
     def zone(self) -> str:
-        """landing, trusted or curated."""
+        """landing, cleansed, trusted or curated."""
         return self.folder.rpartition("/")[2]
 
 
 CUSTOMER_LANDING = ZoneTable("customer_landing", "customer/landing", schemas.CUSTOMER)
 PHONE_LANDING = ZoneTable("accelerometer_landing", "accelerometer/landing", schemas.PHONE_READING)
 TRAINER_LANDING = ZoneTable("step_trainer_landing", "step_trainer/landing", schemas.TRAINER_READING)
+CUSTOMER_CLEANSED = ZoneTable("customer_cleansed", "customer/cleansed", CLEANSED_CUSTOMER)
 CUSTOMER_TRUSTED = ZoneTable("customer_trusted", "customer/trusted", schemas.CUSTOMER, "gzip")
 PHONE_TRUSTED = ZoneTable("accelerometer_trusted", "accelerometer/trusted", schemas.PHONE_READING)
 TRAINER_TRUSTED = ZoneTable("step_trainer_trusted", "step_trainer/trusted", OWNED_TRAINER_READING)
@@ -68,4 +82,5 @@ PAIRS_CURATED = ZoneTable("sensor_pairs_curated", "sensor_pairs/curated", SENSOR
 LANDING_TABLES = (CUSTOMER_LANDING, PHONE_LANDING, TRAINER_LANDING)
 TRUSTED_TABLES = (CUSTOMER_TRUSTED, PHONE_TRUSTED, TRAINER_TRUSTED)
 CURATED_TABLES = (CUSTOMER_CURATED, TRAINING_CURATED)
-PUBLISHED_TABLES = (*TRUSTED_TABLES, *CURATED_TABLES, PAIRS_CURATED)
+CONSENT_GATED_TABLES = (*TRUSTED_TABLES, *CURATED_TABLES, PAIRS_CURATED)
+TABLES = {one.name: one for one in (*LANDING_TABLES, CUSTOMER_CLEANSED, *CONSENT_GATED_TABLES)}

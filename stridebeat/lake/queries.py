@@ -13,13 +13,42 @@ from stridebeat.lake.zones import Lake
 from stridebeat.operators.custom import RowRule
 from stridebeat.plans import lake as jobs
 from stridebeat.plans.purge import purge_withdrawn
-from stridebeat.quality.rules import HAS_COLUMNS, NULL_COUNTS, RESULTS_TABLE, ROW_COUNT, Rule
+from stridebeat.plans.sql_jobs import SqlJob, run_sql_job
+from stridebeat.quality.rules import RESULTS_TABLE, STANDARD_RULES, Rule
 from stridebeat.scratch import materialize, new_folder
 from stridebeat.session import run_together
 from stridebeat.sinks.exports import append_json, read_json_export
 from stridebeat.sinks.tables import database_folder, scratch_database
 from stridebeat.sources.datasets import read_dataset, read_landing, register_dataset
 
+TRAINER_USAGE_JOBS = (
+    SqlJob(
+        "trainer_holders",
+        "trainer_holders/trusted",
+        """SELECT serialnumber, count(DISTINCT email) AS n_holders
+           FROM customers
+           WHERE serialnumber IS NOT NULL AND sharewithresearchasofdate <> 0
+           GROUP BY serialnumber""",
+        {"customers": "customer_landing"},
+    ),
+    # Readings are summed up first, so that the busiest trainer brings the join one row per day.
+    SqlJob(
+        "trainer_daily",
+        "trainer_daily/curated",
+        """SELECT serialnumber, reading_date, n_holders, n_readings, mean_distance
+           FROM (SELECT serialnumber,
+                        date_from_unix_date(try_cast(floor(sensorreadingtime / 86400000) AS int))
+                            AS reading_date,
+                        count(*) AS n_readings,
+                        avg(distancefromobject) FILTER (WHERE distancefromobject >= 0)
+                            AS mean_distance
+                 FROM readings
+                 GROUP BY ALL)
+           JOIN holders USING (serialnumber)""",
+        {"holders": "trainer_holders", "readings": "step_trainer_landing"},
+    ),
+)
+
 
 def _scratch_lake(spark: SparkSession, data_dir: str, **settings) -> Lake:
     """A new lake whose landing tables are those of the data folder."""
@@ -85,14 +114,28 @@ def training_pair_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_rules(
-    spark: SparkSession,
-    data_dir: str,
-    rules: Sequence[Rule] = (HAS_COLUMNS, ROW_COUNT, NULL_COUNTS),
+    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = STANDARD_RULES
 ) -> DataFrame:
     """Publish the trusted zone under a ruleset, and return the outcomes that were logged."""
     lake = _scratch_lake(spark, data_dir, rules=rules)
     _publish_trusted_zone(lake)
-    return spark.table(identifier(lake.database, RESULTS_TABLE)).drop("context", "evaluated_at")
+    outcomes = spark.table(identifier(lake.database, RESULTS_TABLE))
+    return outcomes.drop("run_id", "context", "evaluated_at")
+
+
+def zone_job_from_sql(
+    spark: SparkSession, data_dir: str, sql_jobs: Sequence[SqlJob] = TRAINER_USAGE_JOBS
+) -> DataFrame:
+    """Run SQL zone jobs in order and return the last table; by default, daily trainer usage."""
+    lake = _scratch_lake(spark, data_dir)
+    for job in sql_jobs:
+        run_sql_job(lake, job)
+    return lake.read_named(sql_jobs[-1].name)
+
+
+def customer_cleansing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish one standard, current row per customer."""
+    return jobs.publish_cleansed_customers(_scratch_lake(spark, data_dir))
 
 
 def consent_withdrawal_purge(spark: SparkSession, data_dir: str) -> DataFrame:

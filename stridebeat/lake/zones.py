@@ -1,25 +1,25 @@
 """A lake: a root folder of zones and the database that catalogues them."""
 
+import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridebeat import storage
 from stridebeat.functions.sql_text import identifier
 from stridebeat.lake.consent import without_withdrawn
-from stridebeat.lake.model import LANDING_TABLES, PUBLISHED_TABLES, ZoneTable
+from stridebeat.lake.model import LANDING_TABLES, TABLES, ZoneTable
 from stridebeat.lake.transforms import trusted_customers
-from stridebeat.quality.rules import HAS_COLUMNS, Rule, publish_outcomes
-from stridebeat.sinks.loads import REPLACE, publish_table
-from stridebeat.sinks.tables import create_database, create_table
+from stridebeat.quality.rules import STANDARD_RULES, Rule, WriteAudit
+from stridebeat.sinks import tables
 from stridebeat.sources.external import register_json_table
 from stridebeat.sources.files import FileSet
 
 
 @dataclass(frozen=True)
 class Lake:
-    """Reads and publishes zone tables. `rules` are evaluated before every write.
+    """Reads and publishes zone tables. Every write logs the outcomes of `rules` under `run_id`.
 
     With `omits_withdrawn`, builds and sensor streams leave out the customers whose latest record
     refuses consent, so they never bring back what a purge has removed.
@@ -28,11 +28,12 @@ class Lake:
     spark: SparkSession
     root: str
     database: str
-    rules: Sequence[Rule] = (HAS_COLUMNS,)
+    rules: Sequence[Rule] = STANDARD_RULES
     omits_withdrawn: bool = False
+    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
 
     def __post_init__(self):
-        create_database(self.spark, self.database)
+        tables.create_database(self.spark, self.database)
 
     def folder(self, table: ZoneTable) -> str:
         """The folder that holds a table's files."""
@@ -47,8 +48,15 @@ class Lake:
         return identifier(self.database, table.name)
 
     def has(self, table: ZoneTable) -> bool:
-        """Whether a table is in the catalog or has a folder from an earlier session."""
-        return self._is_registered(table) or storage.exists(self.spark, self.folder(table))
+        """Whether a landing table's input is there, or a write to any other has succeeded."""
+        spark, name, is_registered = self.spark, self.name(table), self._is_registered(table)
+        if table in LANDING_TABLES:
+            has_folder = storage.exists(spark, self.folder(table))
+            return has_folder or (is_registered and not tables.is_view(spark, name))
+        if is_registered:
+            return tables.has_files(spark, name)
+        location = tables.Layout.in_folder(self.folder(table), table.spec).location
+        return storage.first_entry(spark, location) is not None
 
     def register(self, table: ZoneTable) -> str:
         """Put a table in the catalog, over whatever its folder holds, and return its name."""
@@ -56,12 +64,12 @@ class Lake:
             return register_json_table(
                 self.spark, self.database, table.name, self.folder(table), table.schema
             )
-        return create_table(self.spark, self.database, table.spec, self.folder(table))
+        return tables.create_table(self.spark, self.database, table.spec, self.folder(table))
 
     def register_all(self) -> None:
-        """Put every table that has a folder in the catalog."""
-        for table in LANDING_TABLES + PUBLISHED_TABLES:
-            if storage.exists(self.spark, self.folder(table)):
+        """Put every table that the lake's folders hold in the catalog."""
+        for table in TABLES.values():
+            if storage.exists(self.spark, self.folder(table)) and self.has(table):
                 self.register(table)
 
     def admitted(self, customers: DataFrame) -> DataFrame:
@@ -79,15 +87,26 @@ class Lake:
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
+    def read_named(self, name: str) -> DataFrame:
+        """One of the lake's own tables or any other in its database. It must exist."""
+        if name in TABLES:
+            return self.read(TABLES[name])
+        table = identifier(self.database, name)
+        if not self.spark.catalog.tableExists(table):
+            raise FileNotFoundError(f"the database {self.database} has no table {name}")
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
     def publish(self, table: ZoneTable, rows: DataFrame) -> DataFrame:
-        """Log the rule outcomes, replace the table's rows, and return the published table.
+        """Replace a table's rows and columns, log the rule outcomes, and return the new table.
 
-        A write that fails keeps the old rows.
+        A write that fails keeps the old rows, and leaves no table if there was none.
         """
-        publish_outcomes(rows, table.name, self.rules, self.database, context=table.folder)
-        self.register(table)
-        publish_table(rows, self.database, table.name, REPLACE)
-        return self.spark.table(self.name(table))
+        audit = WriteAudit(rows, table.name, self.rules)
+        spec = replace(table.spec, schema=rows.schema)
+        name = tables.replace_table(audit.rows, self.database, spec, self.folder(table))
+        audit.publish(self.spark.table(name), self.database, table.folder, self.run_id)
+        return self.spark.table(name)
 
     def _is_registered(self, table: ZoneTable) -> bool:
         return self.spark.catalog.tableExists(self.name(table))

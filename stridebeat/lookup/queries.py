@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebeat.lookup import tables
-from stridebeat.lookup.logs import CONSOLIDATED, FILE_ORDER, logged_plays, parse_log_lines
+from stridebeat.lookup.logs import CONSOLIDATED, FILE_ORDER, parse_log_lines
 from stridebeat.lookup.model import LOOKUP_TABLES, SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
 from stridebeat.operators.frames import input_bytes, on_all_cores, union_all
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import run_together
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
-from stridebeat.sinks.loads import quarantine
+from stridebeat.sinks.rejects import quarantine
 from stridebeat.sinks.tables import scratch_database
 from stridebeat.sources.datasets import read_dataset
 from stridebeat.sources.files import Records
@@ -28,8 +28,8 @@ def _load(spark: SparkSession, data_dir: str, spec: KeyedSpec) -> KeyedTable:
         logs = _logs(spark, data_dir)
         table, _ = run_together(
             spark,
-            lambda: tables.load_lookup_table(logged_plays(logs), database, spec),
-            lambda: quarantine(logs.rejected, database, CONSOLIDATED),
+            lambda: tables.load_lookup_table(logs, database, spec),
+            lambda: quarantine(logs, database, CONSOLIDATED),
         )
     return table
 
@@ -76,10 +76,9 @@ def upsert_by_key(
     spark: SparkSession, data_dir: str, corrections_prefix: str = "event_data/resent/"
 ) -> DataFrame:
     """Store the daily logs, merge the resent lines in, and show what that did to each key."""
-    plays = logged_plays(_logs(spark, data_dir))
-    typed = tables.typed_for(plays, SONGS_BY_USER).accepted
+    typed = tables.typed_for(_logs(spark, data_dir), SONGS_BY_USER).accepted
     is_correction = F.col("file_path").startswith(corrections_prefix)
-    buckets = buckets_for(input_bytes(plays))
+    buckets = buckets_for(input_bytes(typed))
     table = KeyedTable(spark, scratch_database(spark), SONGS_BY_USER, buckets)
     table.upsert(typed.filter(~is_correction), FILE_ORDER)
     outcomes = table.preview(typed.filter(is_correction))
@@ -91,5 +90,5 @@ def upsert_by_key(
 
 def lookup_key_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each keyed table, what its primary key overwrites and how large its partitions get."""
-    plays = logged_plays(_logs(spark, data_dir))
-    return union_all(tables.key_report(plays, spec) for spec in LOOKUP_TABLES.values())
+    logs = _logs(spark, data_dir)
+    return union_all(tables.key_report(logs, spec) for spec in LOOKUP_TABLES.values())

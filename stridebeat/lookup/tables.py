@@ -1,35 +1,39 @@
 """Loading logged plays into the keyed tables, and answering the three questions from them."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebeat.functions.text import null_if_empty, parse_as
-from stridebeat.lookup.logs import FILE_ORDER, PLAY_FIELDS
+from stridebeat.lookup.logs import FILE_ORDER, PLAY_FIELDS, logged_plays
 from stridebeat.lookup.model import SONGS_BY_SESSION, SONGS_BY_TITLE, SONGS_BY_USER
 from stridebeat.operators.frames import input_bytes
 from stridebeat.session import run_together
 from stridebeat.sinks.exports import CSV_DIALECT
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
-from stridebeat.sinks.loads import quarantine
+from stridebeat.sinks.rejects import quarantine
 from stridebeat.sources.files import Records
 
 # The log field behind each table column that is named differently.
 _SOURCE_FIELDS = {"song_title": "song", "first_name": "firstname", "last_name": "lastname"}
 
 
-def typed_for(plays: DataFrame, spec: KeyedSpec) -> Records:
+def typed_for(logs: Records, spec: KeyedSpec) -> Records:
     """Convert plays to a table's types. One with an empty key or an unusable number is rejected."""
-    values = {}
+    plays, values = logged_plays(logs), {}
     for field in spec.schema:
         text = F.col(_SOURCE_FIELDS.get(field.name, field.name))
         usable = null_if_empty(text) if field.name in spec.key else text
         values[field.name] = parse_as(usable, field.dataType)
     unusable = F.coalesce(*[F.when(value.isNull(), name) for name, value in values.items()])
-    return Records(
-        plays.filter(unusable.isNull()).select(
+    return replace(
+        logs,
+        folder=None,
+        accepted=plays.filter(unusable.isNull()).select(
             *FILE_ORDER, *[value.alias(name) for name, value in values.items()]
         ),
-        plays.filter(unusable.isNotNull()).select(
+        rejected=plays.filter(unusable.isNotNull()).select(
             *FILE_ORDER,
             F.lit("type").alias("reason"),
             unusable.alias("column_name"),
@@ -38,20 +42,20 @@ def typed_for(plays: DataFrame, spec: KeyedSpec) -> Records:
     )
 
 
-def load_lookup_table(plays: DataFrame, database: str, spec: KeyedSpec) -> KeyedTable:
+def load_lookup_table(logs: Records, database: str, spec: KeyedSpec) -> KeyedTable:
     """Upsert plays into one keyed table; the last line in file order wins its key."""
-    spark = plays.sparkSession
-    table = KeyedTable(spark, database, spec, buckets_for(input_bytes(plays)))
-    records = typed_for(plays, spec)
+    spark = logs.accepted.sparkSession
+    table = KeyedTable(spark, database, spec, buckets_for(input_bytes(logs.accepted)))
+    records = typed_for(logs, spec)
     run_together(
         spark,
         lambda: table.upsert(records.accepted, order_by=FILE_ORDER),
-        lambda: quarantine(records.rejected, database, spec.name),
+        lambda: quarantine(records, database, spec.name),
     )
     return table
 
 
-def key_report(plays: DataFrame, spec: KeyedSpec) -> DataFrame:
+def key_report(logs: Records, spec: KeyedSpec) -> DataFrame:
     """How well a primary key fits the plays: what upserts overwrite, and how partitions balance.
 
     A key is conflicting if its lines disagree, so that keeping the last one loses information.
@@ -64,7 +68,7 @@ def key_report(plays: DataFrame, spec: KeyedSpec) -> DataFrame:
         "largest_partition": F.max("n_rows"),
     }
     return (
-        typed_for(plays, spec)
+        typed_for(logs, spec)
         .accepted.groupBy(*spec.key)
         .agg(
             F.count("*").alias("n_lines"),

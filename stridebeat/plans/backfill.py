@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stridebeat import schemas
 from stridebeat.scratch import temporary_results
-from stridebeat.sinks.loads import quarantine
+from stridebeat.sinks.rejects import quarantine
 from stridebeat.sinks.tables import TableSpec, create_database, create_table, replace_partitions
 from stridebeat.sources.files import FileSet, run_context
 from stridebeat.sources.json_records import read_json
@@ -58,7 +58,8 @@ def backfill_from_logs(
 ) -> str:
     """Run `backfill_days` on raw JSON logs that are filed as `YYYY/MM/YYYY-MM-DD*`.
 
-    Only the files of those days are opened, all in one scan. Malformed lines are quarantined.
+    Only the files of those days are opened, all in one scan. Malformed lines are quarantined,
+    beside those of the days that earlier backfills have read.
     """
     spark = songs.sparkSession
     days = map(datetime.fromordinal, range(first_day.toordinal(), last_day.toordinal() + 1))
@@ -68,7 +69,7 @@ def backfill_from_logs(
         raise FileNotFoundError(f"{log_folder} has no logs from {first_day} to {last_day}")
     with temporary_results(spark):
         records = read_json(spark, files, schemas.EVENT, EVENT_PATHS)
-        quarantine(records.rejected, create_database(spark, database), SONGPLAYS_BY_DAY.name)
+        quarantine(records, create_database(spark, database), SONGPLAYS_BY_DAY.name)
         log_date = F.regexp_extract("file_path", _DAY_IN_PATH, 1).cast("date")
         events = records.accepted.withColumn("log_date", log_date)
         return backfill_days(events, songs, database, first_day, last_day)

@@ -1,4 +1,4 @@
-"""The lake's five zone jobs, each of which can run on its own, and the build that runs them all."""
+"""The lake's zone jobs, each of which can run on its own, and the build of the gated zones."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -6,7 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stridebeat.lake import model, transforms
+from stridebeat import storage
+from stridebeat.lake import cleansing, model, transforms
 from stridebeat.lake.model import ZoneTable
 from stridebeat.lake.zones import Lake
 from stridebeat.operators.frames import literal_rows, union_all
@@ -14,7 +15,8 @@ from stridebeat.quality.checks import count_rows
 from stridebeat.quality.profiles import profile_columns
 from stridebeat.scratch import temporary_results
 from stridebeat.session import run_together
-from stridebeat.sinks.loads import quarantine
+from stridebeat.sinks.loads import REPLACE, publish_table
+from stridebeat.sinks.rejects import quarantine, rejects_of
 from stridebeat.sources.inference import read_json_widened
 from stridebeat.sources.json_records import read_json
 
@@ -27,6 +29,18 @@ def register_landing_zone(lake: Lake) -> DataFrame:
     )
 
 
+def publish_cleansed_customers(lake: Lake) -> DataFrame:
+    """Replace `customer_cleansed` with one current row per customer, consenting or not.
+
+    Records without a usable email go to `customer_cleansed_rejects`.
+    """
+    target, customers = model.CUSTOMER_CLEANSED, lake.read(model.CUSTOMER_LANDING)
+    cleansed = lake.publish(target, cleansing.cleansed_customers(customers))
+    refused = cleansing.unidentified_customers(customers).hint("rebalance")
+    publish_table(refused, lake.database, rejects_of(target.name), REPLACE)
+    return cleansed
+
+
 def publish_trusted_customers(lake: Lake) -> DataFrame:
     """Replace `customer_trusted` with the landing records that consent to research."""
     return lake.publish(model.CUSTOMER_TRUSTED, lake.admitted(lake.read(model.CUSTOMER_LANDING)))
@@ -76,6 +90,7 @@ def publish_training_table(lake: Lake) -> DataFrame:
 
 
 ZONE_JOBS = {
+    model.CUSTOMER_CLEANSED.name: publish_cleansed_customers,
     model.CUSTOMER_TRUSTED.name: publish_trusted_customers,
     model.PHONE_TRUSTED.name: publish_trusted_phone_readings,
     model.TRAINER_TRUSTED.name: publish_trusted_trainer_readings,
@@ -99,14 +114,17 @@ def build_lake(lake: Lake) -> DataFrame:
 
     Each landing folder is parsed once, so all jobs see the same records even while files arrive.
     Malformed lines go to `<table>_rejects`. Every output is replaced, so a build that stopped
-    can be run again. Returns the zone, width and row count of all eight tables.
+    can be run again; a missing landing folder fails it before any write. Returns the zone, width
+    and row count of all eight tables.
     """
     spark = lake.spark
+    for table in model.LANDING_TABLES:
+        storage.require_folder(spark, lake.folder(table))
 
     def land(table: ZoneTable) -> tuple[str, DataFrame]:
         lake.register(table)
         records = read_json(spark, lake.files(table), table.schema)
-        quarantine(records.rejected, lake.database, table.name)
+        quarantine(records, lake.database, table.name, keep_others=False)
         return table.name, records.rows
 
     with temporary_results(spark):

@@ -13,7 +13,7 @@ from stridebeat.quality.checks import catalog_tables, count_rows
 from stridebeat.scratch import temporary_results
 from stridebeat.session import run_together
 from stridebeat.sinks.keyed import KeyedTable
-from stridebeat.sinks.loads import quarantine, rejects_of
+from stridebeat.sinks.rejects import quarantine, rejects_of
 from stridebeat.sinks.tables import create_database
 from stridebeat.sources.files import FileSet
 
@@ -28,7 +28,7 @@ def consolidate_logs(
         export, _ = run_together(
             spark,
             lambda: export_plays(logged_plays(logs), database, folder),
-            lambda: quarantine(logs.rejected, database, CONSOLIDATED),
+            lambda: quarantine(logs, database, CONSOLIDATED),
         )
     return spark.table(export).count()
 
@@ -42,12 +42,11 @@ def load_lookup_tables(spark: SparkSession, source: FileSet | str, database: str
     create_database(spark, database)
     with temporary_results(spark):
         logs = read_logs(spark, source)
-        plays = logged_plays(logs)
         _, _, *keyed = run_together(
             spark,
-            lambda: export_plays(plays, database),
-            lambda: quarantine(logs.rejected, database, CONSOLIDATED),
-            *[partial(load_lookup_table, plays, database, spec) for spec in LOOKUP_TABLES.values()],
+            lambda: export_plays(logged_plays(logs), database),
+            lambda: quarantine(logs, database, CONSOLIDATED),
+            *[partial(load_lookup_table, logs, database, spec) for spec in LOOKUP_TABLES.values()],
         )
     names = [CONSOLIDATED, *LOOKUP_TABLES]
     row_counts = count_rows(catalog_tables(spark, database, [*names, *map(rejects_of, names)]))

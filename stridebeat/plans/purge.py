@@ -12,7 +12,7 @@ from stridebeat.lake.zones import Lake
 from stridebeat.operators.frames import union_all
 from stridebeat.operators.joins import spread_join
 from stridebeat.quality.checks import gate
-from stridebeat.scratch import materialize
+from stridebeat.scratch import materialize, temporary_results
 from stridebeat.session import run_together
 
 _REPORTED = {
@@ -27,10 +27,16 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
 
     Only tables that hold such rows are rewritten, so a second purge writes nothing. Other
     customers keep their rows, even those who share a withdrawn customer's trainer. Returns each
-    withdrawn email with the number of rows removed from the three trusted tables.
+    withdrawn email with the number of rows removed from the three trusted tables. Only that
+    report stays in the scratch folder, until an enclosing `temporary_results` block ends.
     """
+    with temporary_results(lake.spark) as keep:
+        return keep(_purge(lake))
+
+
+def _purge(lake: Lake) -> DataFrame:
     withdrawn = materialize(withdrawals(lake.read(model.CUSTOMER_LANDING)))
-    published = [table for table in model.PUBLISHED_TABLES if lake.has(table)]
+    published = [table for table in model.CONSENT_GATED_TABLES if lake.has(table)]
     if not published:
         raise FileNotFoundError(f"no table has been published in {lake.root}")
     found = materialize(_mentions(lake, published, withdrawn))
@@ -38,11 +44,11 @@ def purge_withdrawn(lake: Lake) -> DataFrame:
     affected = [table for table in published if table.name in affected_names]
 
     def purge(table: ZoneTable) -> None:
-        kept = lake.read(table)
+        kept = stored = lake.read(table)
         for column in _person_columns(table):
             emails = withdrawn.select(F.col("email").alias(column))
             kept = spread_join(kept, emails, [column], "left_anti")
-        lake.publish(table, kept)
+        lake.publish(table, kept.to(stored.schema))
 
     if affected:
         run_together(lake.spark, *[partial(purge, table) for table in affected])

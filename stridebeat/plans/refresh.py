@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,13 +11,15 @@ from stridebeat.functions.times import epoch_ms_to_timestamp
 from stridebeat.operators.frames import literal_rows
 from stridebeat.plans.warehouse import create_star_schema
 from stridebeat.quality.checks import check_not_empty, require_not_empty
+from stridebeat.scratch import temporary_results
 from stridebeat.session import run_together
-from stridebeat.sinks.loads import TRUNCATE_INSERT, load_dimension, load_fact, quarantine
+from stridebeat.sinks.loads import TRUNCATE_INSERT, load_dimension, load_fact, stage_records
+from stridebeat.sinks.rejects import quarantine
 from stridebeat.sinks.tables import read_batch
 from stridebeat.sources.files import FileSet
 from stridebeat.star import transforms
-from stridebeat.star.model import PLAY_KEY, STAR_TABLES
-from stridebeat.star.staging import stage_events, stage_songs
+from stridebeat.star.model import HOURLY, PLAY_KEY, STAR_TABLES
+from stridebeat.star.staging import read_events, stage_songs
 
 
 def refresh_star_schema(
@@ -44,12 +47,12 @@ def refresh_star_schema(
     tables = create_star_schema(spark, database, "hourly")
     run_together(
         spark,
-        lambda: stage_events(spark, logs, database, paths_file, strict=strict),
+        lambda: _stage_logs(spark, logs, database, paths_file, strict),
         lambda: stage_songs(spark, songs, database, strict=strict),
     )
     events, catalogue = spark.table(tables["staging_events"]), spark.table(tables["staging_songs"])
 
-    def replace(name: str, rows: DataFrame) -> None:
+    def rebuild(name: str, rows: DataFrame) -> None:
         load_dimension(rows, tables[name], TRUNCATE_INSERT)
 
     def size(name: str) -> int:
@@ -60,7 +63,7 @@ def refresh_star_schema(
             added = read_batch(spark, tables["songplays"], run_id)
             load_dimension(transforms.time_of_rows(added), tables["time"])
         else:
-            replace("time", transforms.time_of_rows(spark.table(tables["songplays"])))
+            rebuild("time", transforms.time_of_rows(spark.table(tables["songplays"])))
 
     run_id = uuid.uuid4().hex
     can_extend_time = extend_time and size("time") == size("songplays")
@@ -71,13 +74,11 @@ def refresh_star_schema(
         time_column="start_time",
         batch_name=run_id,
     )
-    untimed = transforms.plays(events).filter(epoch_ms_to_timestamp(F.col("ts")).isNull())
     run_together(
         spark,
-        lambda: quarantine(untimed, database, "untimed_plays"),
-        lambda: replace("users", transforms.listening_users(events)),
-        lambda: replace("songs", transforms.song_dimension(catalogue)),
-        lambda: replace("artists", transforms.artist_dimension(catalogue)),
+        lambda: rebuild("users", transforms.listening_users(events)),
+        lambda: rebuild("songs", transforms.song_dimension(catalogue)),
+        lambda: rebuild("artists", transforms.artist_dimension(catalogue)),
         load_time,
     )
 
@@ -86,3 +87,15 @@ def refresh_star_schema(
     report = literal_rows(spark, sorted(checked.collect()), checked.schema)
     require_not_empty(report)
     return report.select("table_name", "n_rows", "passed")
+
+
+def _stage_logs(
+    spark: SparkSession, logs: FileSet | str, database: str, paths_file: str | None, strict: bool
+) -> None:
+    """Replace the staged events, and set aside the plays that no time lets become a fact."""
+    with temporary_results(spark):
+        records = read_events(spark, logs, paths_file)
+        is_untimed = epoch_ms_to_timestamp(F.col("ts")).isNull()
+        untimed = transforms.plays(records.accepted).filter(is_untimed)
+        quarantine(replace(records, rejected=untimed), database, "untimed_plays")
+        stage_records(records, database, HOURLY["staging_events"], strict=strict)

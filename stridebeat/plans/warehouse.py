@@ -1,12 +1,15 @@
 """Build the song-play star schema from raw files in one batch."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stridebeat.operators.frames import literal_rows
 from stridebeat.quality.checks import catalog_tables, count_rows
-from stridebeat.scratch import materialize, temporary_results
+from stridebeat.scratch import temporary_results
 from stridebeat.session import run_together
-from stridebeat.sinks.loads import load_dimension, load_fact, quarantine, rejects_of, stage_records
+from stridebeat.sinks.loads import REPLACE, load_dimension, load_fact, publish_table, stage_records
+from stridebeat.sinks.rejects import rejects_of
 from stridebeat.sinks.tables import TableSpec, create_database, create_table, reset_tables
 from stridebeat.sources.files import FileSet
 from stridebeat.star import transforms
@@ -75,18 +78,20 @@ def load_warehouse(
             raw_events.require_clean()
             raw_songs.require_clean()
         tables = reset_star_schema(spark, database, "warehouse")
+        stage = partial(stage_records, keep_other_rejects=False)
         run_together(
             spark,
-            lambda: stage_records(raw_events, database, WAREHOUSE["staging_events"]),
-            lambda: stage_records(raw_songs, database, WAREHOUSE["staging_songs"]),
+            lambda: stage(raw_events, database, WAREHOUSE["staging_events"]),
+            lambda: stage(raw_songs, database, WAREHOUSE["staging_songs"]),
         )
     events, catalogue = spark.table(tables["staging_events"]), spark.table(tables["staging_songs"])
 
     def load_songplays() -> None:
         with temporary_results(spark):
-            candidates = materialize(transforms.songplay_candidates(events, catalogue))
-            quarantine(transforms.incomplete_songplays(candidates), database, "songplays")
-            load_fact(transforms.numbered_songplays(candidates), tables["songplays"])
+            candidates = transforms.numbered_candidates(events, catalogue)
+            refused = transforms.incomplete_songplays(candidates.drop("songplay_id"))
+            publish_table(refused.hint("rebalance"), database, rejects_of("songplays"), REPLACE)
+            load_fact(transforms.complete_songplays(candidates), tables["songplays"])
 
     run_together(
         spark,

@@ -1,15 +1,14 @@
-"""Rulesets that are evaluated before a write and logged, but never block it."""
+"""Rulesets that are evaluated on what a write stores and logged, but never block it."""
 
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stridebeat.functions.sql_text import identifier
-from stridebeat.operators.frames import literal_rows
 from stridebeat.sinks.loads import publish_table
 
 log = logging.getLogger(__name__)
@@ -26,12 +25,15 @@ class Rule:
 
     `measure` gives one integer aggregate per column name, or per `*` for the whole table. A rule
     without `accept` is a plain observation. One that only looks at the schema clears `reads_rows`.
+    One that cannot raise an error and counts no distinct values may be measured `in_passing`, by
+    the tasks of the write itself.
     """
 
     metric: str
     measure: Callable[[DataFrame], Mapping[str, Column]]
     accept: Callable[[Column], Column] | None = None
     reads_rows: bool = True
+    in_passing: bool = False
 
 
 HAS_COLUMNS = Rule(
@@ -39,16 +41,24 @@ HAS_COLUMNS = Rule(
     lambda rows: {"*": F.lit(len(rows.columns))},
     accept=lambda observed: observed > 0,
     reads_rows=False,
+    in_passing=True,
 )
-ROW_COUNT = Rule("row_count", lambda rows: {"*": F.count("*")})
+ROW_COUNT = Rule("row_count", lambda rows: {"*": F.count("*")}, in_passing=True)
 NULL_COUNTS = Rule(
     "null_count",
     lambda rows: {name: F.count_if(F.col(identifier(name)).isNull()) for name in rows.columns},
+    in_passing=True,
 )
+STANDARD_RULES = (HAS_COLUMNS, ROW_COUNT, NULL_COUNTS)
 
+_Measure = tuple[Rule, str, Column]
 
-def evaluate_rules(rows: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
-    """Measure all rules in one pass; `passed` is null for observations."""
+
+def _measures(rows: DataFrame, rules: Sequence[Rule]) -> list[_Measure]:
+    return [(rule, name, value) for rule in rules for name, value in rule.measure(rows).items()]
+
+
+def _outcomes(table_name: str, measures: list[_Measure]) -> Column:
     outcomes = [
         F.struct(
             F.lit(table_name).alias("table_name"),
@@ -57,30 +67,50 @@ def evaluate_rules(rows: DataFrame, table_name: str, rules: Sequence[Rule]) -> D
             observed.cast("bigint").alias("observed"),
             (rule.accept(observed) if rule.accept else F.lit(None).cast("boolean")).alias("passed"),
         )
-        for rule in rules
-        for column_name, observed in rule.measure(rows).items()
+        for rule, column_name, observed in measures
     ]
-    measured = rows if any(rule.reads_rows for rule in rules) else rows.limit(0)
-    return measured.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))
+    return F.array(*outcomes).alias("outcomes")
 
 
-def publish_outcomes(
-    rows: DataFrame, table_name: str, rules: Sequence[Rule], database: str, context: str
-) -> bool:
-    """Evaluate rules and append the outcomes to the database's results table.
-
-    This is best effort: an error is logged and reported as False, so the caller's write goes on.
-    """
-    if not rules:
-        return True
-    try:
-        report = evaluate_rules(rows, table_name, rules)
-        outcomes = literal_rows(rows.sparkSession, report.collect(), report.schema).select(
-            F.lit(context).alias("context"), F.current_timestamp().alias("evaluated_at"), "*"
-        )
-        with _results_writer:
-            publish_table(outcomes.coalesce(1), database, RESULTS_TABLE)
-    except Exception:
-        log.exception("could not publish rule outcomes for %s", table_name)
-        return False
-    return True
+def evaluate_rules(rows: DataFrame, table_name: str, rules: Sequence[Rule]) -> DataFrame:
+    """Measure all rules in one pass; `passed` is null for observations."""
+    measured = rows if any(rule.reads_rows for rule in rules) else rows.limit(0)
+    return measured.agg(_outcomes(table_name, _measures(rows, rules))).select(F.inline("outcomes"))
+
+
+class WriteAudit:
+    """A ruleset around one write: store the audit's `rows`, and then have it `publish`."""
+
+    def __init__(self, rows: DataFrame, table_name: str, rules: Sequence[Rule]):
+        self._table_name, self._observation = table_name, Observation()
+        self._in_passing = _measures(rows, [rule for rule in rules if rule.in_passing])
+        self._afterwards = [rule for rule in rules if not rule.in_passing]
+        metrics = [value.alias(f"metric_{n}") for n, (*_, value) in enumerate(self._in_passing)]
+        self.rows = rows.observe(self._observation, *metrics) if metrics else rows
+
+    def publish(self, stored: DataFrame, database: str, context: str, run_id: str) -> None:
+        """Append the outcomes to the database's results table. An error is only logged."""
+        reports = [self._observed] if self._in_passing else []
+        if self._afterwards:
+            reports.append(lambda: evaluate_rules(stored, self._table_name, self._afterwards))
+        for report in reports:
+            try:
+                outcomes = report().select(
+                    F.lit(run_id).alias("run_id"),
+                    F.lit(context).alias("context"),
+                    F.current_timestamp().alias("evaluated_at"),
+                    "*",
+                )
+                with _results_writer:
+                    publish_table(outcomes, database, RESULTS_TABLE)
+            except Exception:
+                log.exception("could not publish rule outcomes for %s", self._table_name)
+
+    def _observed(self) -> DataFrame:
+        values = self._observation.get
+        measures = [
+            (rule, name, F.lit(values[f"metric_{n}"]))
+            for n, (rule, name, _) in enumerate(self._in_passing)
+        ]
+        one_row = self.rows.sparkSession.range(1, numPartitions=1)
+        return one_row.select(_outcomes(self._table_name, measures)).select(F.inline("outcomes"))

@@ -1,6 +1,7 @@
 """Declared schemas of the incoming feeds."""
 
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -14,6 +15,7 @@ from pyspark.sql.types import (
 )
 
 TEXT = StringType()
+BOOLEAN = BooleanType()
 INT = IntegerType()
 BIGINT = LongType()
 FLOAT = FloatType()

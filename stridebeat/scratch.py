@@ -43,6 +43,15 @@ def new_folder(spark: SparkSession) -> str:
     return storage.join(shared_folder(spark), f"stridebeat-{uuid.uuid4().hex}")
 
 
+def result_folder(spark: SparkSession) -> str:
+    """A `new_folder` that goes when the enclosing `temporary_results` block ends."""
+    return _folder_in(spark, _scope_folder.get())
+
+
+def _folder_in(spark: SparkSession, scope: str | None) -> str:
+    return storage.join(scope, uuid.uuid4().hex) if scope else new_folder(spark)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, store them as Parquet and return the stored copy."""
     return _store(_scope_folder.get(), rows)
@@ -50,7 +59,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 def _store(scope: str | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    folder = storage.join(scope, uuid.uuid4().hex) if scope else new_folder(spark)
+    folder = _folder_in(spark, scope)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(storage.escape_glob(folder))
 

@@ -1,26 +1,31 @@
 """Reusable load steps: stage a feed, append facts, load a dimension, publish a table."""
 
 from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stridebeat.functions.sql_text import column_list
+from stridebeat import storage
+from stridebeat.functions.sql_text import column_list, identifier
 from stridebeat.operators.joins import without_keys_of
 from stridebeat.scratch import materialize, temporary_results
-from stridebeat.session import run_together
+from stridebeat.sinks.rejects import quarantine
 from stridebeat.sinks.tables import (
     TableSpec,
+    adopt_files,
     append_rows,
     conform,
     create_table,
+    database_folder,
     has_files,
     replace_rows,
+    replace_table,
 )
-from stridebeat.sources.files import Records
+from stridebeat.sources.files import FileSet, Records
+from stridebeat.sources.json_records import read_json, read_paths_file
 
 APPEND = "append"
 REPLACE = "replace"
@@ -104,11 +109,16 @@ def publish_table(
     """Write rows by column name, and create or widen their catalog entry. Returns its name.
 
     Columns that the table lacks are added to it; rows written earlier read as null there, and
-    their files are not touched. `folder`, `file_format` and `options` apply to a new table.
+    their files are not touched. `folder`, `file_format` and `options` apply to a new table, which
+    is declared only once its first rows are stored.
     """
     spark = rows.sparkSession
     write = _writer(mode)
     spec = TableSpec(name, rows.schema, file_format=file_format, options=options or {})
+    folder = folder or storage.join(database_folder(spark, database), name)
+    is_declared = spark.catalog.tableExists(identifier(database, name))
+    if not is_declared and storage.first_entry(spark, folder) is None:
+        return replace_table(rows, database, spec, folder)
     table = create_table(spark, database, spec, folder)
     known = {column.lower() for column in spark.table(table).columns}
     added = StructType([field for field in rows.schema if field.name.lower() not in known])
@@ -118,31 +128,50 @@ def publish_table(
     return table
 
 
-def rejects_of(name: str) -> str:
-    """The name of the table that holds what the load of table `name` refused."""
-    return f"{name}_rejects"
-
-
-def quarantine(rejected: DataFrame, database: str, name: str, mode: str = REPLACE) -> str:
-    """Keep the rows refused for table `name` in `<name>_rejects`, and return that table."""
-    return publish_table(rejected.hint("rebalance"), database, rejects_of(name), mode)
-
-
 def stage_records(
-    records: Records, database: str, spec: TableSpec, mode: str = REPLACE, strict: bool = False
+    records: Records,
+    database: str,
+    spec: TableSpec,
+    mode: str = REPLACE,
+    strict: bool = False,
+    keep_other_rejects: bool = True,
 ) -> str:
     """Load a parsed feed into a staging table, quarantining its malformed records.
 
-    If `strict`, one malformed record fails the load before the staging table is touched.
+    If `strict`, one malformed record fails the load before the staging table is touched. The
+    stored parse becomes the table's files where it can, so `records` must not be used afterwards.
     """
     spark, write, names = records.accepted.sparkSession, _writer(mode), spec.schema.names
-    table = create_table(spark, database, spec)
-    set_aside = partial(quarantine, records.rejected, database, spec.name, mode)
-    load = partial(write, records.accepted.select(names), table, names)
+    quarantine(records, database, spec.name, keep_other_rejects)
     if strict:
-        set_aside()
         records.require_clean()
-        load()
-    else:
-        run_together(spark, set_aside, load)
+    table = create_table(spark, database, spec)
+    fits = records.folder and set(records.rows.dtypes) == set(spark.table(table).dtypes)
+    if not (fits and adopt_files(spark, records.folder, table, replace=mode != APPEND)):
+        write(records.accepted.select(*map(identifier, names)), table, names)
     return table
+
+
+def stage_json(
+    spark: SparkSession,
+    source: FileSet | str,
+    database: str,
+    spec: TableSpec,
+    paths: Sequence[str] | str | None = None,
+    whole_files: bool = False,
+    mode: str = REPLACE,
+    strict: bool = False,
+) -> str:
+    """Stage JSON lines, or `whole_files` of one record each, into any table; return its name.
+
+    `paths` lists one JSON path per column, or names a file that does. Without, each column takes
+    the key of its name in any letter case. Columns called `file_path` and `line_no` take no path
+    or key: they tell where the record stands.
+    """
+    fields = StructType([field for field in spec.schema if field.name not in Records.PLACE])
+    if isinstance(paths, str):
+        paths = read_paths_file(spark, paths)
+    line_numbers = "line_no" in spec.schema.names
+    with temporary_results(spark):
+        records = read_json(spark, source, fields, paths, whole_files, line_numbers)
+        return stage_records(records, database, spec, mode, strict)

@@ -3,7 +3,8 @@
 A plain overwrite discards the old files before the new ones exist, so a failed job leaves an
 empty table. A dynamic partition overwrite stages its files and swaps them in only when every
 task has succeeded. To give whole tables the same safety, an unpartitioned table keeps its rows
-in a single partition folder, `<folder>/snapshot=current`, which is its catalog location.
+in a single partition folder, `<folder>/snapshot=current`, which is its catalog location. Each
+load has a subfolder there, so all files lie at one depth and plain readers see the same rows.
 
 Each table takes one writer at a time.
 """
@@ -28,7 +29,10 @@ log = logging.getLogger(__name__)
 
 _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE = "snapshot", "current"
 _SNAPSHOT = f"{_SNAPSHOT_COLUMN}={_SNAPSHOT_VALUE}"
-_BATCH_COLUMN = "load_batch"
+_BATCH_COLUMN, _FIRST_BATCH = "load_batch", "base"
+
+# Catalog properties: that a table's files are this library's, and the tables behind a view.
+_OWNS_FILES, _BACKED_BY = "stridebeat.owns_files", "stridebeat.backed_by"
 
 
 @dataclass(frozen=True)
@@ -61,7 +65,7 @@ class Layout:
     @staticmethod
     def of(spark: SparkSession, table: str) -> "Layout":
         """Look `table` up in the catalog."""
-        entry = json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+        entry = _catalog_entry(spark, table)
         options = entry.get("storage_properties", {})
         return Layout(
             entry["location"],
@@ -70,19 +74,60 @@ class Layout:
             entry.get("partition_columns", []),
         )
 
+    @staticmethod
+    def in_folder(folder: str, spec: TableSpec) -> "Layout":
+        """How `create_table` stores a table in a folder."""
+        if spec.partition_by:
+            return Layout(folder, spec.file_format, spec.options, [spec.partition_by])
+        return Layout(storage.join(folder, _SNAPSHOT), spec.file_format, spec.options, [])
+
     @property
     def is_snapshot(self) -> bool:
         """Whether all rows lie in one folder that can be swapped whole."""
         return self.location.endswith(f"/{_SNAPSHOT}")
 
+    @property
+    def folder(self) -> str:
+        """The folder that the table was given."""
+        return self.location.removesuffix(f"/{_SNAPSHOT}")
+
+    def batch_folder(self, batch: str) -> str:
+        """Where an unpartitioned table keeps the files of one load."""
+        return storage.join(self.location, f"{_BATCH_COLUMN}={batch}")
+
+
+def _catalog_entry(spark: SparkSession, table: str) -> dict:
+    return json.loads(spark.sql(f"DESCRIBE EXTENDED {table} AS JSON").first()[0])
+
+
+def is_view(spark: SparkSession, table: str) -> bool:
+    """Whether a catalog name stands for a query instead of files."""
+    return _catalog_entry(spark, table)["type"] == "VIEW"
+
 
 def create_database(spark: SparkSession, database: str, folder: str | None = None) -> str:
-    """Create a namespace if it is absent, in `folder` or else in the session's warehouse."""
+    """Create a namespace if it is absent, in `folder` or else in the session's warehouse.
+
+    A cluster is refused Spark's default warehouse, which each machine has on its own disk.
+    """
+    is_unshared = not folder and _has_unshared_warehouse(spark)
+    if is_unshared and not spark.catalog.databaseExists(identifier(database)):
+        raise RuntimeError(
+            f"give the database {database} a folder, or set spark.sql.warehouse.dir to one,"
+            " that every executor can reach"
+        )
     location = f" LOCATION {literal(storage.qualified(spark, folder))}" if folder else ""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {identifier(database)}{location}")
     return database
 
 
+def _has_unshared_warehouse(spark: SparkSession) -> bool:
+    if spark.sparkContext.master.startswith("local"):
+        return False
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return re.fullmatch("file:.*/spark-warehouse/?", warehouse) is not None
+
+
 def use_database(spark: SparkSession, database: str, folder: str | None = None) -> None:
     """Create a namespace if it is absent, and make it the one that bare table names refer to."""
     spark.sql(f"USE {identifier(create_database(spark, database, folder))}")
@@ -109,47 +154,102 @@ def create_table(
     table = identifier(database, spec.name)
     if spark.catalog.tableExists(table):
         return table
-    location = folder or storage.join(database_folder(spark, database), spec.name)
+    layout = _planned_layout(spark, database, spec, folder)
     options = {**spec.options, "partitionOverwriteMode": "static"}
     if spec.partition_by:
         partitioning = f"PARTITIONED BY ({identifier(spec.partition_by)})"
     else:
         partitioning = ""
-        location = storage.join(location, _SNAPSHOT)
         options["recursiveFileLookup"] = "true"
-    storage.make_folder(spark, location)
+    storage.make_folder(spark, layout.location)
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({column_list(spec.schema)}) USING {spec.file_format}"
         f" OPTIONS ({option_list(options)}) {partitioning}"
-        f" LOCATION {literal(storage.qualified(spark, location))}"
+        f" LOCATION {literal(storage.qualified(spark, layout.location))}"
+        f" TBLPROPERTIES ({option_list({_OWNS_FILES: 'true'})})"
     )
-    if spec.partition_by and storage.first_entry(spark, location):
+    if spec.partition_by and storage.first_entry(spark, layout.location):
         spark.catalog.recoverPartitions(table)
     return table
 
 
+def _planned_layout(
+    spark: SparkSession, database: str, spec: TableSpec, folder: str | None
+) -> Layout:
+    folder = folder or storage.join(database_folder(spark, database), spec.name)
+    return Layout.in_folder(folder, spec)
+
+
+def replace_table(
+    rows: DataFrame, database: str, spec: TableSpec, folder: str | None = None
+) -> str:
+    """Make an unpartitioned table anew from rows that have the columns of `spec`.
+
+    The catalog changes only after the files are in place. So a failure keeps the old rows and
+    columns, and leaves no table where there was none.
+    """
+    spark, table = rows.sparkSession, identifier(database, spec.name)
+    was_declared = spark.catalog.tableExists(table)
+    if was_declared and (is_view(spark, table) or not Layout.of(spark, table).is_snapshot):
+        raise ValueError(f"{table} is taken by another kind of table")
+    log.info("replacing %s", table)
+    _replace_snapshot(rows.to(spec.schema), _planned_layout(spark, database, spec, folder))
+    if was_declared:
+        spark.sql(f"DROP TABLE {table}")
+    return create_table(spark, database, spec, folder)
+
+
+def create_view(
+    spark: SparkSession, database: str, name: str, query: str, backed_by: Sequence[str]
+) -> str:
+    """Give a query a table's name. The tables that it is `backed_by` are dropped with it."""
+    view = identifier(database, name)
+    properties = option_list({_BACKED_BY: ",".join(backed_by)})
+    spark.sql(f"CREATE OR REPLACE VIEW {view} TBLPROPERTIES ({properties}) AS {query}")
+    return view
+
+
 def has_files(spark: SparkSession, table: str) -> bool:
-    """Whether anything was ever written to a table. This runs no job."""
+    """Whether a table was written to since it was created or emptied. This runs no job."""
     return storage.first_entry(spark, Layout.of(spark, table).location) is not None
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Empty a table. Spark allows TRUNCATE only on managed tables, so this overwrites it."""
-    if has_files(spark, table):
-        log.info("emptying %s", table)
-        literal_rows(spark, [], spark.table(table).schema).write.insertInto(table, overwrite=True)
+    layout = Layout.of(spark, table)
+    if storage.first_entry(spark, layout.location) is None:
+        return
+    log.info("emptying %s", table)
+    no_rows = literal_rows(spark, [], spark.table(table).schema)
+    if layout.is_snapshot:
+        _empty_snapshot(no_rows, layout)
+        spark.catalog.refreshTable(table)
+    else:
+        no_rows.write.insertInto(table, overwrite=True)
 
 
 def drop_tables(
     spark: SparkSession, database: str, names: Iterable[str], if_exists: bool = True
 ) -> None:
-    """Remove tables from the catalog. The files of external tables stay where they are."""
+    """Remove tables and views from the catalog.
+
+    A table made by `create_table` loses its rows. Files that were only registered stay.
+    """
     for name in names:
-        spark.sql(f"DROP TABLE {'IF EXISTS ' if if_exists else ''}{identifier(database, name)}")
+        table = identifier(database, name)
+        if if_exists and not spark.catalog.tableExists(table):
+            continue
+        entry = _catalog_entry(spark, table)
+        properties = entry.get("table_properties", {})
+        if _OWNS_FILES in properties:
+            truncate_table(spark, table)
+        spark.sql(f"DROP {'VIEW' if entry['type'] == 'VIEW' else 'TABLE'} {table}")
+        if _BACKED_BY in properties:
+            drop_tables(spark, database, properties[_BACKED_BY].split(","))
 
 
 def reset_tables(spark: SparkSession, database: str, specs: Sequence[TableSpec]) -> None:
-    """Drop the tables whether or not they exist, and create them empty."""
+    """Drop the tables, even those that only an earlier session knew, and create them empty."""
     drop_tables(spark, database, [spec.name for spec in specs])
     for spec in specs:
         truncate_table(spark, create_table(spark, database, spec))
@@ -189,9 +289,33 @@ def append_rows(
     batch = batch or uuid.uuid4().hex
     if not re.fullmatch(r"[\w.-]+", batch):
         raise ValueError(f"a batch name takes only letters, digits and . - _ but is {batch!r}")
-    if not storage.exists(spark, storage.join(layout.location, f"{_BATCH_COLUMN}={batch}")):
+    if not storage.exists(spark, layout.batch_folder(batch)):
         _swap_in(_in_partition(rows, _BATCH_COLUMN, batch), layout, layout.location, _BATCH_COLUMN)
+    if storage.first_entry(spark, layout.location) is None:
+        storage.make_folder(spark, layout.batch_folder(batch))
+    spark.catalog.refreshTable(table)
+
+
+def adopt_files(spark: SparkSession, folder: str, table: str, replace: bool) -> bool:
+    """Move a scratch folder of Parquet files into a table, instead of writing its rows again.
+
+    The files must have the table's columns. Nothing changes, and the result is False, if the table
+    is of another kind or on another file system.
+    """
+    layout, batch = Layout.of(spark, table), uuid.uuid4().hex
+    if not layout.is_snapshot or layout.file_format != "parquet":
+        return False
+    waiting = storage.join(layout.folder, f"_{batch}")
+    try:
+        storage.move(spark, folder, waiting)
+    except OSError:
+        return False
+    log.info("moving files into %s", table)
+    if replace:
+        truncate_table(spark, table)
+    storage.move(spark, waiting, layout.batch_folder(batch))
     spark.catalog.refreshTable(table)
+    return True
 
 
 def read_batch(spark: SparkSession, table: str, batch: str) -> DataFrame:
@@ -218,33 +342,33 @@ def replace_rows(rows: DataFrame, table: str, columns: Sequence[str] | None = No
                 truncate_table(spark, table)
             staged.write.insertInto(table, overwrite=True)
         return
-    old_file = storage.first_entry(spark, layout.location)
-    batches = storage.join(storage.escape_glob(layout.location), f"{_BATCH_COLUMN}=*")
+    _replace_snapshot(rows, layout)
+    spark.catalog.refreshTable(table)
+
+
+def _replace_snapshot(rows: DataFrame, layout: Layout) -> None:
+    spark = rows.sparkSession
+    old_entry = storage.first_entry(spark, layout.location)
+    batches = storage.escape_glob(layout.batch_folder("")) + "*"
     last_batches = storage.newest_matches(spark, batches)
     snapshot = _in_partition(rows, _SNAPSHOT_COLUMN, _SNAPSHOT_VALUE)
-    _swap_in(snapshot, layout, layout.location.removesuffix(_SNAPSHOT), _SNAPSHOT_COLUMN)
+    _swap_in(snapshot, layout, layout.folder, _SNAPSHOT_COLUMN)
     # No rows make no partition, and then nothing has been swapped out.
-    if old_file and storage.exists(spark, old_file):
-        truncate_table(spark, table)
+    if old_entry and storage.exists(spark, old_entry):
+        _empty_snapshot(rows.limit(0), layout)
+    new_files = storage.entries(spark, layout.location)
+    first_batch = layout.batch_folder(_FIRST_BATCH)
+    storage.make_folder(spark, first_batch)
+    for path in new_files:
+        storage.move(spark, path, storage.join(first_batch, storage.name_of(path)))
     for folder in last_batches:
         storage.make_folder(spark, folder)
-    spark.catalog.refreshTable(table)
 
 
-def compact_table(spark: SparkSession, table: str, order_by: Sequence[str] = ()) -> None:
-    """Rewrite the many small files of a much-appended table as few large ones, rows unchanged.
-
-    With `order_by`, each file holds one range of those columns, so filters on them skip most files.
-    """
-    spark.catalog.refreshTable(table)
-    rows, partition_by = spark.table(table), Layout.of(spark, table).partition_by
-    if order_by:
-        # The task number comes last in the order, so that a range can end inside one hot value.
-        numbered = rows.withColumn("_task", F.spark_partition_id())
-        rows = numbered.orderBy(*partition_by, *order_by, "_task").drop("_task")
-    else:
-        rows = rows.hint("rebalance", *partition_by)
-    replace_rows(rows, table)
+def _empty_snapshot(no_rows: DataFrame, layout: Layout) -> None:
+    """Overwrite by batch, since an unpartitioned write leaves a file even when it has no rows."""
+    no_batches = _in_partition(no_rows, _BATCH_COLUMN, _FIRST_BATCH)
+    _swap_in(no_batches, layout, layout.location, _BATCH_COLUMN, "static")
 
 
 def replace_partitions(rows: DataFrame, table: str, expected: Iterable[object] = ()) -> None:
@@ -277,11 +401,13 @@ def _in_partition(rows: DataFrame, column: str, value: str) -> DataFrame:
     return rows.withColumn(column, F.lit(value))
 
 
-def _swap_in(rows: DataFrame, layout: Layout, folder: str, partition_by: str) -> None:
+def _swap_in(
+    rows: DataFrame, layout: Layout, folder: str, partition_by: str, mode: str = "dynamic"
+) -> None:
     (
         rows.write.format(layout.file_format)
         .options(**layout.options)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", mode)
         .partitionBy(partition_by)
         .save(folder, mode="overwrite")
     )

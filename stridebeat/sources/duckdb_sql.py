@@ -16,7 +16,7 @@ _FITTING_JSON_TYPES = {
 }
 
 
-def _judged_json(lines: str, schema: StructType, spelling: Mapping[str, str] | None = None) -> str:
+def judged_json(lines: str, schema: StructType, spelling: Mapping[str, str] | None = None) -> str:
     """Non-blank lines with their typed columns, `reason` and `column_name`."""
     values, misfits = [], []
     for field in schema:
@@ -47,13 +47,13 @@ def _landing_lines(folder: str) -> str:
     return f"(FROM landing_json_lines WHERE starts_with(file_path, '{folder}/landing/'))"
 
 
-JUDGED_EVENT_LINES = _judged_json("log_json_lines", schemas.EVENT, schemas.EVENT_FIELD_SPELLING)
-JUDGED_SONG_FILES = _judged_json(
+JUDGED_EVENT_LINES = judged_json("log_json_lines", schemas.EVENT, schemas.EVENT_FIELD_SPELLING)
+JUDGED_SONG_FILES = judged_json(
     "(SELECT file_path, 1::BIGINT AS line_no, body AS line FROM song_json_files)", schemas.SONG
 )
-JUDGED_CUSTOMER_LINES = _judged_json(_landing_lines("customer"), schemas.CUSTOMER)
-JUDGED_PHONE_LINES = _judged_json(_landing_lines("accelerometer"), schemas.PHONE_READING)
-JUDGED_TRAINER_LINES = _judged_json(_landing_lines("step_trainer"), schemas.TRAINER_READING)
+JUDGED_CUSTOMER_LINES = judged_json(_landing_lines("customer"), schemas.CUSTOMER)
+JUDGED_PHONE_LINES = judged_json(_landing_lines("accelerometer"), schemas.PHONE_READING)
+JUDGED_TRAINER_LINES = judged_json(_landing_lines("step_trainer"), schemas.TRAINER_READING)
 
 _CSV_FIELDS = ", ".join(
     f'fields[{number}] AS "{name}"' for number, name in enumerate(schemas.CSV_EVENT.names, start=1)

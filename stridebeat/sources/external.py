@@ -5,6 +5,7 @@ from pyspark.sql.types import StructType
 
 from stridebeat import schemas, storage
 from stridebeat.functions.sql_text import column_list, identifier, literal, option_list
+from stridebeat.sinks.tables import create_view
 from stridebeat.sources.json_records import accepted_records_sql
 
 
@@ -35,19 +36,11 @@ def register_json_table(
 
     Keys match in any letter case, and blank and malformed lines are left out. Spark's JSON
     tables can do neither, so `name` is a view over an external text table `<name>_lines`.
-    Registering again makes the session see files that have arrived since.
+    Registering again makes the session see files that have arrived since. The folder must exist.
     """
-    storage.make_folder(spark, folder)
-    line = schemas.columns(line=schemas.TEXT)
-    lines = register_files(spark, database, f"{name}_lines", folder, line, "text", lineSep="\n")
+    storage.require_folder(spark, folder)
+    raw_name, line = f"{name}_lines", schemas.columns(line=schemas.TEXT)
+    lines = register_files(spark, database, raw_name, folder, line, "text", lineSep="\n")
     spark.catalog.refreshTable(lines)
-    table = identifier(database, name)
     records = accepted_records_sql(f"SELECT line FROM {lines}", schema)
-    spark.sql(f"CREATE OR REPLACE VIEW {table} AS {records}")
-    return table
-
-
-def drop_json_table(spark: SparkSession, database: str, name: str) -> None:
-    """Remove what `register_json_table` put in the catalog. The files stay."""
-    spark.sql(f"DROP VIEW IF EXISTS {identifier(database, name)}")
-    spark.sql(f"DROP TABLE IF EXISTS {identifier(database, f'{name}_lines')}")
+    return create_view(spark, database, name, records, backed_by=[raw_name])

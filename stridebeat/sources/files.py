@@ -1,21 +1,27 @@
 """Choosing raw files, scanning them as text, and telling where each record stands."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+import math
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
+from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stridebeat import schemas, storage
+from stridebeat.functions.sql_text import identifier
 from stridebeat.operators.frames import literal_rows
 from stridebeat.operators.joins import broadcast_if_few
-from stridebeat.scratch import materialize
+from stridebeat.scratch import materialize, result_folder
 from stridebeat.session import shuffle_partitions
 
 # About 100 TB in splits of 128 MB. A longer split index is joined by shuffle instead.
 _MAX_BROADCAST_SPLITS = 1_000_000
 
+# Spark holds the names of all files of a scan in one process, so a larger tree takes several.
+FILES_PER_SCAN = 500_000
+
 
 @dataclass(frozen=True)
 class FileSet:
@@ -41,8 +47,7 @@ class FileSet:
 
     def patterns(self, spark: SparkSession) -> list[str]:
         """Wildcard patterns for Spark's readers. Each matches something, and none overlap."""
-        if not storage.exists(spark, self.root):
-            raise FileNotFoundError(f"there is no folder {self.root}")
+        storage.require_folder(spark, self.root)
         if "" in self._prefixes:
             return [storage.escape_glob(self.root)]
         widest: list[str] = []
@@ -53,11 +58,33 @@ class FileSet:
         patterns = [start if start.endswith("/") else start + "*" for start in starts]
         return [pattern for pattern in patterns if storage.has_match(spark, pattern)]
 
+    def parts(self, spark: SparkSession, max_files: int) -> Iterator[list[str]]:
+        """Lists of patterns that cover the set once, in whole folders of about `max_files` each."""
+        paths = [path for some in self.patterns(spark) for path in storage.matches(spark, some)]
+        part, n_files = [], 0
+        for path, size in _subtrees(spark, paths, max_files):
+            if part and n_files + size > max_files:
+                yield part
+                part, n_files = [], 0
+            part.append(storage.escape_glob(path))
+            n_files += size
+        yield part
+
     @property
     def _prefixes(self) -> tuple[str, ...]:
         return (self.prefix,) if isinstance(self.prefix, str) else self.prefix
 
 
+def _subtrees(spark: SparkSession, paths: list[str], max_files: int) -> Iterator[tuple[str, int]]:
+    """The paths with their estimated numbers of files; a large tree is replaced by its branches."""
+    for path in paths:
+        sizes = storage.fan_outs(spark, path)
+        if len(sizes) > 1 and math.prod(sizes) > max_files:
+            yield from _subtrees(spark, storage.entries(spark, path), max_files)
+        else:
+            yield path, math.prod(sizes)
+
+
 def run_context(run_time: datetime) -> dict[str, object]:
     """Placeholder values for a run: zero-padded UTC fields. A naive time is taken as UTC."""
     if run_time.tzinfo is not None:
@@ -71,25 +98,32 @@ class Records:
     """A parsed feed. Blank records and headers are in neither part.
 
     `accepted` has `file_path`, `line_no` if it was asked for, and the typed columns. `rejected`
-    has the columns of `schemas.REJECTED_RECORD`.
+    has the columns of `schemas.REJECTED_RECORD`. `files` lists each `file_path` that was read
+    below the folder `source`. If the accepted `rows` are stored, `folder` holds their Parquet files.
     """
 
+    PLACE: ClassVar[tuple[str, ...]] = ("file_path", "line_no")
+
     accepted: DataFrame
     rejected: DataFrame
+    files: DataFrame
+    source: str = ""
+    folder: str | None = None
 
     @staticmethod
     def of(parsed: DataFrame) -> "Records":
         """Split parsed lines that already know their `file_path` and `line_no`."""
-        return Records(_accepted(parsed, "file_path", "line_no"), _rejected(parsed))
+        files = parsed.select("file_path").distinct()
+        return Records(_accepted(parsed, *Records.PLACE), _rejected(parsed), files)
 
     @property
     def rows(self) -> DataFrame:
         """The accepted records without their place."""
-        return self.accepted.drop("file_path", "line_no")
+        return self.accepted.drop(*self.PLACE)
 
     def require_clean(self) -> None:
         """Raise `MalformedRecordError` if any record was rejected."""
-        first = self.rejected.orderBy("file_path", "line_no").drop("raw").first()
+        first = self.rejected.orderBy(*self.PLACE).drop("raw").first()
         if first is not None:
             column = f" in column {first.column_name}" if first.column_name else ""
             raise MalformedRecordError(
@@ -106,7 +140,8 @@ def _accepted(parsed: DataFrame, *place: Column | str) -> DataFrame:
 
 
 def _rejected(parsed: DataFrame) -> DataFrame:
-    return parsed.filter(F.col("reason").isNotNull()).select(schemas.REJECTED_RECORD.names)
+    is_rejected = ~F.col("is_accepted") & F.col("reason").isNotNull()
+    return parsed.filter(is_rejected).select(schemas.REJECTED_RECORD.names)
 
 
 def _relative_path(spark: SparkSession, root: str, uri: str = "file_uri") -> Column:
@@ -135,15 +170,22 @@ def scan_lines(spark: SparkSession, files: FileSet) -> DataFrame:
     return located_lines(spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True))
 
 
-def scan_whole_files(spark: SparkSession, files: FileSet) -> DataFrame:
-    """Uncompressed UTF-8 files of one record each, as one `line` per file with `line_no` 1."""
-    patterns = files.patterns(spark)
+def scan_whole_files(spark: SparkSession, files: FileSet) -> Iterator[DataFrame]:
+    """Uncompressed UTF-8 files of one record each, as one `line` per file with `line_no` 1.
+
+    The files come in one or more scans, each of which is listed only when its turn comes.
+    """
+    for patterns in files.parts(spark, FILES_PER_SCAN):
+        yield _whole_files(spark, files.root, patterns)
+
+
+def _whole_files(spark: SparkSession, root: str, patterns: list[str]) -> DataFrame:
     if not patterns:
         return literal_rows(spark, [], schemas.RAW_LINE)
     # The text source would set up a Hadoop job context for each file, however small it is.
     contents = spark.read.load(patterns, "binaryFile", recursiveFileLookup=True)
     bodies = contents.select(
-        _relative_path(spark, files.root, "_metadata.file_path"),
+        _relative_path(spark, root, "_metadata.file_path"),
         F.col("content").cast("string").alias("body"),
     )
     # Spark plans a task for every 32 tiny files, and starting one costs more than reading them.
@@ -158,6 +200,29 @@ def files_as_lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _store_verdicts(scans: Iterable[DataFrame]) -> tuple[DataFrame, str]:
+    """A stored copy of parsed lines, and the folder that holds the accepted ones as table rows."""
+    folder = None
+    for parsed in scans:
+        folder = folder or result_folder(parsed.sparkSession)
+        details = [name for name in parsed.columns if name not in ("record", "is_accepted")]
+        flat = parsed.select(
+            "record.*", F.struct(*details).alias("_line"), F.col("is_accepted").alias("_accepted")
+        )
+        flat.write.parquet(folder, mode="append", partitionBy="_accepted")
+    stored = flat.sparkSession.read.schema(flat.schema).parquet(storage.escape_glob(folder))
+    record = F.struct(*map(identifier, flat.columns[:-2])).alias("record")
+    verdicts = stored.select("_line.*", F.col("_accepted").alias("is_accepted"), record)
+    return verdicts, storage.join(folder, "_accepted=true")
+
+
+def store_files(scans: Iterable[DataFrame], root: str) -> Records:
+    """Store the parsed scans of `scan_whole_files`, one after the other."""
+    stored, folder = _store_verdicts(scans)
+    source = storage.qualified(stored.sparkSession, root)
+    return replace(Records.of(stored), source=source, folder=folder)
+
+
 def store_scan(
     parsed: DataFrame, root: str, line_numbers: bool = False, header: bool = False
 ) -> Records:
@@ -168,7 +233,7 @@ def store_scan(
     skip that step unless `line_numbers` or `header`, which drops line 1, needs it.
     """
     file_path = _relative_path(parsed.sparkSession, root)
-    stored = materialize(parsed.withColumn("_row", F.monotonically_increasing_id()))
+    stored, folder = _store_verdicts([parsed.withColumn("_row", F.monotonically_increasing_id())])
     split = ["file_uri", "split_start"]
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_uri").orderBy("split_start"))
     splits = (
@@ -179,6 +244,12 @@ def store_scan(
     numbers_all = line_numbers or header
     index = broadcast_if_few(materialize(splits) if numbers_all else splits, _MAX_BROADCAST_SPLITS)
     numbered = stored.join(index, split).withColumn("line_no", F.col("_row") + F.col("_shift"))
-    if numbers_all:
-        return Records.of(numbered.filter(F.col("line_no") > 1) if header else numbered)
-    return Records(_accepted(stored, file_path), _rejected(numbered))
+    if header:
+        numbered = numbered.filter(F.col("line_no") > 1)
+    return Records(
+        _accepted(numbered, *Records.PLACE) if numbers_all else _accepted(stored, file_path),
+        _rejected(numbered),
+        index.select("file_path"),
+        storage.qualified(parsed.sparkSession, root),
+        None if header else folder,
+    )

@@ -8,10 +8,11 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from stridebeat.functions import json_text
-from stridebeat.functions.sql_text import literal
+from stridebeat.functions.sql_text import identifier, literal
+from stridebeat.functions.text import parse_as
 from stridebeat.sources.files import FileSet, scan_lines
 from stridebeat.sources.json_records import parse_json_lines
 
@@ -55,6 +56,21 @@ def read_json_inferred(spark: SparkSession, source: FileSet | str) -> DataFrame:
     return objects.select(*_inferred_columns(spark, source, F.parse_json).values())
 
 
+def pick_fields(rows: DataFrame, schema: StructType) -> DataFrame:
+    """Some fields of `read_json_inferred` in the types that a reader needs, whatever was inferred.
+
+    Text is converted if it spells the type. Other values, and fields that no record has, are null.
+    """
+
+    def field_as(name: str, data_type: DataType) -> Column:
+        if name not in rows.columns:
+            return F.lit(None).cast(data_type)
+        value, found = F.col(identifier(name)), rows.schema[name].dataType
+        return value if found == data_type else parse_as(value.cast("string"), data_type)
+
+    return rows.select(*[field_as(f.name.lower(), f.dataType).alias(f.name) for f in schema])
+
+
 def read_json_widened(spark: SparkSession, source: FileSet | str, schema: StructType) -> DataFrame:
     """The records that a strict read with `schema` accepts, followed by all undeclared fields.
 

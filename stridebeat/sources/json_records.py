@@ -24,8 +24,14 @@ from stridebeat import storage
 from stridebeat.functions import json_text
 from stridebeat.functions.json_text import STRING_MARK
 from stridebeat.functions.sql_text import literal
-from stridebeat.scratch import materialize
-from stridebeat.sources.files import FileSet, Records, scan_lines, scan_whole_files, store_scan
+from stridebeat.sources.files import (
+    FileSet,
+    Records,
+    scan_lines,
+    scan_whole_files,
+    store_files,
+    store_scan,
+)
 
 _IS_BLANK = r"line RLIKE r'(?U)^\s*+\z'"
 
@@ -47,6 +53,21 @@ def parse_json_lines(
     return reduce(lambda rows, step: rows.selectExpr(*step), steps, lines)
 
 
+def repair_json_lines(
+    lines: DataFrame, schema: StructType, paths: Sequence[str] | None = None
+) -> DataFrame:
+    """Replace the `line` column by a `record` in which every value that does not fit is null.
+
+    `n_nulled` counts those values. Both are null unless the line is exactly one JSON object.
+    """
+    kept = [name for name in lines.columns if name != "line"]
+    n_misfits = " + ".join(f"int({_is_misfit(n)})" for n in range(len(schema)))
+    results = {"record": _record(schema), "n_nulled": n_misfits}
+    repaired = [f"IF(_members IS NULL, NULL, {value}) AS {name}" for name, value in results.items()]
+    steps = [*_typing_steps(schema, paths), [*kept, *repaired]]
+    return reduce(lambda rows, step: rows.selectExpr(*step), steps, lines)
+
+
 def accepted_records_sql(lines_query: str, schema: StructType) -> str:
     """A SELECT of the typed, accepted records among the `line` values of `lines_query`."""
     parsed = reduce(
@@ -68,8 +89,8 @@ def read_json(
     """Read JSON files that hold one record per line or, with `whole_files`, one per file."""
     files = FileSet.of(source)
     if whole_files:
-        parsed = parse_json_lines(scan_whole_files(spark, files), schema, paths)
-        return Records.of(materialize(parsed))
+        scans = scan_whole_files(spark, files)
+        return store_files((parse_json_lines(scan, schema, paths) for scan in scans), files.root)
     parsed = parse_json_lines(scan_lines(spark, files), schema, paths)
     return store_scan(parsed, files.root, line_numbers)
 
@@ -88,10 +109,8 @@ def read_paths_file(spark: SparkSession, path: str) -> list[str]:
     return paths
 
 
-def _parse_steps(
-    schema: StructType, paths: Sequence[str] | None, kept: list[str]
-) -> list[list[str]]:
-    """Select lists that lead, one after the other, from `line` to the verdict columns."""
+def _typing_steps(schema: StructType, paths: Sequence[str] | None) -> list[list[str]]:
+    """Select lists that add a line's `_members`, and each column's value as found and as typed."""
     if paths is None:
         keys = []
         wanted = ", ".join(literal(STRING_MARK + name.lower()) for name in schema.names)
@@ -110,26 +129,42 @@ def _parse_steps(
         raise ValueError(f"{len(paths)} JSON paths cannot fill {len(schema)} columns")
 
     fields = list(enumerate(schema))
+    return [
+        ["*", f"{json_text.members('line', keys)} AS _members"],
+        *lookup_steps,
+        ["*", *[f"{found[n]} AS _found{n}" for n, _ in fields]],
+        ["*", *[f"{json_text.typed(f'_found{n}', f.dataType)} AS _typed{n}" for n, f in fields]],
+    ]
+
+
+def _is_misfit(n: int) -> str:
+    return f"_typed{n} IS NULL AND _found{n} IS NOT NULL"
+
+
+def _record(schema: StructType) -> str:
+    fields = ", ".join(f"{literal(name)}, _typed{n}" for n, name in enumerate(schema.names))
+    return f"named_struct({fields})"
+
+
+def _parse_steps(
+    schema: StructType, paths: Sequence[str] | None, kept: list[str]
+) -> list[list[str]]:
+    """Select lists that lead, one after the other, from `line` to the verdict columns."""
     first_misfit = " ".join(
-        f"WHEN _typed{n} IS NULL AND _found{n} IS NOT NULL THEN {literal(field.name)}"
-        for n, field in fields
+        f"WHEN {_is_misfit(n)} THEN {literal(name)}" for n, name in enumerate(schema.names)
     )
     reason = (
         "CASE WHEN _misfit IS NOT NULL THEN 'type'"
         f" WHEN _members IS NULL AND NOT {_IS_BLANK} THEN 'syntax' END"
     )
-    record = ", ".join(f"{literal(field.name)}, _typed{n}" for n, field in fields)
     # A generator keeps later filters from being pushed below it, where each would parse again.
     verdict = (
         "inline(array(named_struct("
-        f"'is_accepted', _is_accepted, 'record', IF(_is_accepted, named_struct({record}), NULL),"
+        f"'is_accepted', _is_accepted, 'record', IF(_is_accepted, {_record(schema)}, NULL),"
         " 'reason', _reason, 'column_name', _misfit, 'raw', IF(_reason IS NULL, NULL, line))))"
     )
     return [
-        ["*", f"{json_text.members('line', keys)} AS _members"],
-        *lookup_steps,
-        ["*", *[f"{found[n]} AS _found{n}" for n, _ in fields]],
-        ["*", *[f"{json_text.typed(f'_found{n}', f.dataType)} AS _typed{n}" for n, f in fields]],
+        *_typing_steps(schema, paths),
         ["*", f"CASE {first_misfit} END AS _misfit"],
         ["*", f"{reason} AS _reason", "_members IS NOT NULL AND _misfit IS NULL AS _is_accepted"],
         [*kept, verdict],

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from stridebeat.operators.frames import input_bytes
 from stridebeat.schemas import BIGINT, TEXT, columns
-from stridebeat.sinks.keyed import KeyedSpec, KeyedTable
+from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
 from stridebeat.star.transforms import listener_plays
 
 CURRENT_USERS = KeyedSpec(
@@ -13,10 +14,14 @@ CURRENT_USERS = KeyedSpec(
     version=("last_ts", "level", "last_name", "first_name", "gender"),
 )
 
+# A cautious guess, used only to choose the bucket count of a new table.
+_EVENTS_PER_LISTENER = 10
+
 
 def merge_current_users(events: DataFrame, database: str) -> KeyedTable:
     """Merge a batch of events in. A listener's newest play wins, in whatever batch it comes."""
-    table = KeyedTable(events.sparkSession, database, CURRENT_USERS)
+    buckets = buckets_for(input_bytes(events) // _EVENTS_PER_LISTENER)
+    table = KeyedTable(events.sparkSession, database, CURRENT_USERS, buckets)
     names = {"firstname": "first_name", "lastname": "last_name", "ts": "last_ts"}
     table.upsert(listener_plays(events).withColumnsRenamed(names))
     return table

@@ -62,8 +62,8 @@ def songplays_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def songplays_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warehouse fact table: distinct plays of catalogue songs, numbered from 0."""
-    candidates = transforms.songplay_candidates(_events(spark, data_dir), _songs(spark, data_dir))
-    return transforms.numbered_songplays(candidates)
+    candidates = transforms.numbered_candidates(_events(spark, data_dir), _songs(spark, data_dir))
+    return transforms.complete_songplays(candidates)
 
 
 def users_active(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,7 @@
 from pyspark.sql import SparkSession
 
 from stridebeat import schemas
-from stridebeat.scratch import temporary_results
-from stridebeat.sinks.loads import REPLACE, stage_records
+from stridebeat.sinks.loads import REPLACE, stage_json
 from stridebeat.sinks.tables import TableSpec
 from stridebeat.sources.files import FileSet, Records
 from stridebeat.sources.json_records import read_json, read_paths_file, top_level_paths
@@ -15,22 +14,20 @@ EVENT_PATHS = top_level_paths(schemas.EVENT, schemas.EVENT_FIELD_SPELLING)
 
 def with_provenance(spec: TableSpec) -> TableSpec:
     """A staging table that also records the file and line of each row."""
-    place = schemas.subset(schemas.RAW_LINE, "file_path", "line_no")
+    place = schemas.subset(schemas.RAW_LINE, *Records.PLACE)
     return TableSpec(spec.name, schemas.combined(place, spec.schema))
 
 
+def event_paths(spark: SparkSession, paths_file: str | None) -> list[str]:
+    """The JSON path of each event column: those that a file lists, or the logs' usual keys."""
+    return read_paths_file(spark, paths_file) if paths_file else EVENT_PATHS
+
+
 def read_events(
-    spark: SparkSession,
-    source: FileSet | str,
-    paths_file: str | None = None,
-    line_numbers: bool = False,
+    spark: SparkSession, source: FileSet | str, paths_file: str | None = None
 ) -> Records:
-    """Parse JSON-lines event logs.
-
-    `paths_file` lists one JSON path per event column; without it the logs' usual keys are read.
-    """
-    paths = read_paths_file(spark, paths_file) if paths_file else EVENT_PATHS
-    return read_json(spark, source, schemas.EVENT, paths, line_numbers=line_numbers)
+    """Parse JSON-lines event logs by their `event_paths`."""
+    return read_json(spark, source, schemas.EVENT, event_paths(spark, paths_file))
 
 
 def read_songs(spark: SparkSession, source: FileSet | str) -> Records:
@@ -48,9 +45,8 @@ def stage_events(
     spec: TableSpec = HOURLY["staging_events"],
 ) -> str:
     """Load event logs into their staging table, and return its name."""
-    with temporary_results(spark):
-        records = read_events(spark, source, paths_file, "line_no" in spec.schema.names)
-        return stage_records(records, database, spec, mode, strict)
+    paths = event_paths(spark, paths_file)
+    return stage_json(spark, source, database, spec, paths, mode=mode, strict=strict)
 
 
 def stage_songs(
@@ -62,6 +58,4 @@ def stage_songs(
     spec: TableSpec = HOURLY["staging_songs"],
 ) -> str:
     """Load song files into their staging table, and return its name."""
-    with temporary_results(spark):
-        records = read_songs(spark, source)
-        return stage_records(records, database, spec, mode, strict)
+    return stage_json(spark, source, database, spec, whole_files=True, mode=mode, strict=strict)

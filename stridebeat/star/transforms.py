@@ -93,9 +93,10 @@ def incomplete_songplays(candidates: DataFrame) -> DataFrame:
     return drop_nulls(marked, ["missing_column"])
 
 
-def numbered_songplays(candidates: DataFrame) -> DataFrame:
-    """Warehouse facts: the complete candidates with a gapless `songplay_id` from 0."""
-    return with_identity(complete_songplays(candidates), "songplay_id")
+def numbered_candidates(events: DataFrame, songs: DataFrame) -> DataFrame:
+    """The stored `songplay_candidates`; the complete ones have a gapless `songplay_id` from 0."""
+    is_complete = first_missing_value().isNull()
+    return with_identity(songplay_candidates(events, songs), "songplay_id", only=is_complete)
 
 
 def _users(events: DataFrame) -> DataFrame:

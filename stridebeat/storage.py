@@ -1,15 +1,24 @@
 """Path helpers that work on every file system Spark can reach."""
 
 import re
+from collections.abc import Iterator
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+_ENTRIES_TRIED = 8
+
 
 def join(folder: str, *parts: str) -> str:
     """The path of `parts` below `folder`."""
     return "/".join([folder.rstrip("/"), *parts])
 
 
+def name_of(path: str) -> str:
+    """The last name in a path."""
+    return path.rpartition("/")[2]
+
+
 def escape_glob(path: str) -> str:
     """`path` as a pattern that matches only itself, since Spark's readers expand wildcards."""
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
@@ -39,6 +48,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def require_folder(spark: SparkSession, path: str) -> str:
+    """`path`, if it exists. Input that is missing must not pass for input that is empty."""
+    if not exists(spark, path):
+        raise FileNotFoundError(f"there is no folder {path}")
+    return path
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     file_system, hadoop_path = resolve(spark, path)
@@ -88,14 +104,47 @@ def has_match(spark: SparkSession, pattern: str) -> bool:
     return any(status.isDirectory() or not pattern.endswith("/") for status in found)
 
 
-def first_entry(spark: SparkSession, folder: str) -> str | None:
-    """One file or subfolder of `folder` that Spark would read, or None if there is none."""
+def _entries(spark: SparkSession, folder: str) -> Iterator[str]:
     file_system, hadoop_path = resolve(spark, folder)
-    if not file_system.exists(hadoop_path):
-        return None
-    entries = file_system.listStatusIterator(hadoop_path)
-    while entries.hasNext():
-        path = entries.next().getPath()
-        if not path.getName().startswith(("_", ".")):
-            return path.toString()
-    return None
+    if not file_system.isDirectory(hadoop_path):
+        return
+    found = file_system.listStatusIterator(hadoop_path)
+    while found.hasNext():
+        path = found.next().getPath().toString()
+        if not name_of(path).startswith(("_", ".")):
+            yield path
+
+
+def entries(spark: SparkSession, folder: str) -> list[str]:
+    """The files and subfolders of `folder` that Spark would read, in order."""
+    return sorted(_entries(spark, folder))
+
+
+def first_entry(spark: SparkSession, folder: str) -> str | None:
+    """One of the `entries` of a folder, or None if there is none."""
+    return next(_entries(spark, folder), None)
+
+
+def fan_outs(spark: SparkSession, path: str) -> list[int]:
+    """The sizes of the folders along one way down from `path`; their product estimates its files."""
+    file_system, hadoop_path = resolve(spark, path)
+    sizes = []
+    while hadoop_path is not None and file_system.isDirectory(hadoop_path):
+        listed = file_system.listStatus(hadoop_path)
+        sizes.append(size := len(listed))
+        some = [listed[n] for n in range(0, size, max(1, size // _ENTRIES_TRIED))]
+        folders = [status.getPath() for status in some if status.isDirectory()]
+        hadoop_path = folders[len(folders) // 2] if folders else None
+    return sizes
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder. That fails with `OSError` between file systems."""
+    file_system, source_path = resolve(spark, source)
+    target_system, target_path = resolve(spark, target)
+    try:
+        if file_system.equals(target_system) and file_system.rename(source_path, target_path):
+            return
+    except Py4JJavaError as error:
+        raise OSError(f"cannot move {source} to {target}") from error
+    raise OSError(f"cannot move {source} to {target}")

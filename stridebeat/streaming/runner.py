@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from stridebeat import schemas, storage
 from stridebeat.functions.sql_text import identifier
 from stridebeat.scratch import temporary_results
-from stridebeat.sinks.loads import rejects_of
+from stridebeat.sinks.rejects import rejects_of
 from stridebeat.sinks.tables import TableSpec, append_rows, create_table
 from stridebeat.sources.files import located_lines, store_scan
 from stridebeat.sources.json_records import parse_json_lines
@@ -28,11 +28,16 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A folder in which files keep arriving, at any depth. A backlog is read in bounded batches."""
+    """A folder in which files keep arriving, at any depth. A backlog is read in bounded batches.
+
+    A stream remembers the names of its files for `max_age_days`, and ignores a file that is that
+    much older than the newest one. Lower it only if files arrive with a fresh modification time.
+    """
 
     folder: str
     file_format: Literal["parquet", "json"] = "parquet"
     max_batch_bytes: int = 2**40
+    max_age_days: int = 36_500
 
 
 @dataclass(frozen=True)
@@ -58,8 +63,7 @@ class Feed:
         reader = spark.readStream.options(
             recursiveFileLookup=True,
             maxBytesPerTrigger=self.arrivals.max_batch_bytes,
-            # By default Spark ignores a file that is a week older than the newest it has seen.
-            maxFileAge="36500d",
+            maxFileAge=f"{self.arrivals.max_age_days}d",
         )
         folder = storage.escape_glob(self.arrivals.folder)
         if self.is_raw:

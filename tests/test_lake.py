@@ -2,24 +2,37 @@
 
 import json
 from dataclasses import replace
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from stridebeat import schemas
+from stridebeat.cli import main
 from stridebeat.lake import duckdb_sql as sql
 from stridebeat.lake import model, queries
+from stridebeat.lake.cleansing import parse_birthday
 from stridebeat.lake.consent import trainer_owners
 from stridebeat.lake.owners import join_by_owner, keyed_phone_readings, mark_crowds, with_owner
 from stridebeat.lake.zones import Lake
 from stridebeat.motion.duckdb_sql import SENSOR_PAIRS
 from stridebeat.plans import lake as jobs
 from stridebeat.plans.purge import purge_withdrawn
+from stridebeat.plans.sql_jobs import SqlJob, run_sql_job
 from stridebeat.quality.checks import DataQualityError
 from stridebeat.quality.rules import RESULTS_TABLE, Rule
-from stridebeat.sinks.tables import scratch_database
+from stridebeat.sinks.tables import drop_tables, scratch_database
 from stridebeat.sources.datasets import read_landing
-from tests.support import assert_matches_sql, failing, frame, in_order, query_name, write_files
+from tests.support import (
+    assert_matches_sql,
+    failing,
+    fails,
+    forget_tables,
+    frame,
+    in_order,
+    query_name,
+    write_files,
+)
 
 
 @pytest.mark.parametrize(
@@ -32,6 +45,8 @@ from tests.support import assert_matches_sql, failing, frame, in_order, query_na
         (queries.machine_learning_curated, sql.MACHINE_LEARNING_CURATED),
         (queries.training_pair_audit, sql.TRAINING_PAIR_AUDIT),
         (queries.evaluate_rules, sql.EVALUATE_RULES),
+        (queries.zone_job_from_sql, sql.TRAINER_DAILY),
+        (queries.customer_cleansing, sql.CLEANSED_CUSTOMERS),
         (queries.consent_withdrawal_purge, sql.CONSENT_WITHDRAWAL_PURGE),
         (queries.step_trainer_of_curated_customers, sql.STEP_TRAINER_OF_CURATED_CUSTOMERS),
         (queries.filter_rows_sharing, sql.FILTER_ROWS_SHARING),
@@ -97,11 +112,73 @@ def test_a_build_writes_each_zone_and_can_be_repeated(spark, lake, tmp_path):
     training_files = (tmp_path / "lake/step_trainer/curated").rglob("*.json")
     training = "".join(path.read_text() for path in training_files)
     assert training.count("\n") == 4 and "cy@" not in training
-    assert in_order(spark.table(f"{lake.database}.customer_landing_rejects")) == [
-        ("customer/landing/2024-11/a.json", 5, "syntax", None, "{cut off")
+    assert in_order(spark.table(f"{lake.database}.customer_landing_rejects").drop("source")) == [
+        ("customer/landing/2024-11/a.json", 5, "syntax", None, "{cut off", "2024-11")
     ]
     outcomes = spark.table(f"{lake.database}.{RESULTS_TABLE}")
-    assert in_order(outcomes.groupBy("metric", "passed").count()) == [("column_count", True, 10)]
+    assert in_order(outcomes.groupBy("metric", "passed").count()) == [
+        ("column_count", True, 10),
+        ("null_count", None, 104),
+        ("row_count", None, 10),
+    ]
+
+
+def test_a_missing_landing_folder_fails_the_build_and_changes_nothing(spark, lake, tmp_path):
+    jobs.build_lake(lake)
+    (tmp_path / "lake/accelerometer/landing").rename(tmp_path / "elsewhere")
+    files = set((tmp_path / "lake").rglob("*"))
+    command = ["lake", "--root", lake.root, "--database", lake.database]
+    assert main([*command, "--table", "accelerometer_trusted"]) == 1
+    forget_tables(spark, lake.database)
+    assert main(command) == 1
+    assert set((tmp_path / "lake").rglob("*")) == files
+
+
+def test_a_table_can_be_read_only_between_a_successful_write_and_its_drop(spark, lake):
+    def assert_missing():
+        assert not spark.catalog.tableExists(lake.name(model.CUSTOMER_TRUSTED))
+        with pytest.raises(FileNotFoundError, match="customer_trusted"):
+            jobs.publish_curated_customers(lake)
+
+    with fails():
+        lake.publish(model.CUSTOMER_TRUSTED, failing(frame(spark, schemas.CUSTOMER, {})))
+    assert_missing()
+    lake.publish(model.CUSTOMER_TRUSTED, frame(spark, schemas.CUSTOMER))
+    forget_tables(spark, lake.database)
+    assert lake.read(model.CUSTOMER_TRUSTED).count() == 0
+    drop_tables(spark, lake.database, ["customer_trusted"])
+    assert_missing()
+
+
+def test_a_sql_job_replaces_rows_and_columns_unless_it_fails(lake):
+    def run(query, source="customer_landing"):
+        return run_sql_job(lake, SqlJob("own", "own/curated", query, {"people": source}))
+
+    with pytest.raises(FileNotFoundError, match="typo"):
+        run("FROM people", "typo")
+    assert run("SELECT email AS value FROM people").count() == 3
+    run("SELECT DISTINCT TIMESTAMP_NTZ '2024-11-01 00:00:00.000001' AS value FROM people")
+    with fails():
+        run("SELECT string(raise_error('broken on purpose')) AS other FROM people")
+    assert in_order(lake.read_named("own")) == [(datetime(2024, 11, 1, microsecond=1),)]
+
+
+@pytest.mark.parametrize(
+    "name, folder",
+    [("own", "../own"), ("own", "customer"), ("own", ""), ("customer_landing", "customer/landing")],
+)
+def test_a_sql_job_cannot_write_over_other_data(lake, name, folder):
+    with pytest.raises(ValueError):
+        run_sql_job(lake, SqlJob(name, folder, "SELECT 1", {}))
+
+
+def test_only_real_days_in_two_exact_formats_are_birthdays(spark):
+    leap_day = date(2000, 2, 29)
+    expected = {"2000-02-29": leap_day, "29/02/2000": leap_day, "1900-01-01": date(1900, 1, 1)}
+    expected |= dict.fromkeys(["1900-02-29", "31/12/1899", "2000-2-9", "2000-02-29\n", "", None])
+    customers = frame(spark, schemas.CUSTOMER, *[{"birthday": text} for text in expected])
+    parsed = customers.select("birthday", parse_birthday(F.col("birthday")))
+    assert dict(parsed.collect()) == expected
 
 
 def test_zone_jobs_run_on_their_own_even_without_a_shared_catalog(spark, lake):
@@ -126,7 +203,7 @@ def test_neither_a_failed_nor_a_broken_rule_blocks_the_write(spark, lake, caplog
         ruled = Lake(spark, lake.root, lake.database, [rule])
         rows = frame(spark, schemas.CUSTOMER, *[{}] * n_rows)
         assert ruled.publish(model.CUSTOMER_TRUSTED, rows).count() == n_rows
-    outcomes = spark.table(f"{lake.database}.{RESULTS_TABLE}").drop("evaluated_at")
+    outcomes = spark.table(f"{lake.database}.{RESULTS_TABLE}").drop("run_id", "evaluated_at")
     assert in_order(outcomes) == [
         ("customer/trusted", "customer_trusted", "row_count", "*", 1, False)
     ]

@@ -83,6 +83,14 @@ def test_load_lookups_and_teardown(spark, database, tmp_path):
         tables.song_at(spark, database, 1, 10)
 
 
+def test_a_later_load_keeps_the_earlier_rejects(spark, database, tmp_path):
+    for month in ("2024-11", "2024-12"):
+        lines = log({"iteminsession": "1", "userid": "guest"}, {"iteminsession": "2,extra"})
+        root = write_files(tmp_path / month, {"a.csv": lines})
+        report = load_lookup_tables(spark, root, database)
+    assert [n_rejected for *_, n_rejected in in_order(report)] == [2, 0, 2, 2]
+
+
 def test_consolidation_writes_a_camel_case_header_and_counts_its_rows(spark, database, tmp_path):
     root = write_files(tmp_path / "logs", {"a.csv": log({"artist": " "}, {"artist": '""'})})
     assert consolidate_logs(spark, root, database, str(tmp_path / "export")) == 1

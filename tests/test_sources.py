@@ -14,8 +14,10 @@ from pyspark.sql.types import BooleanType
 
 from stridebeat import schemas
 from stridebeat.operators.frames import literal_rows
+from stridebeat.sinks.tables import drop_tables
+from stridebeat.sources import files as raw_files
 from stridebeat.sources.csv_records import parse_csv_lines, read_csv, text_schema
-from stridebeat.sources.external import drop_json_table, register_json_table
+from stridebeat.sources.external import register_json_table
 from stridebeat.sources.files import FileSet, MalformedRecordError, Records, run_context
 from stridebeat.sources.inference import infer_json_fields, read_json_inferred
 from stridebeat.sources.json_records import parse_json_lines, read_json, read_paths_file
@@ -323,6 +325,22 @@ def test_an_external_table_follows_its_folder_and_leaves_it_when_dropped(spark,
     register_json_table(spark, database, "landed", str(folder), SCHEMA)
     assert spark.table(table).count() == 2
 
-    drop_json_table(spark, database, "landed")
+    drop_tables(spark, database, ["landed"])
     assert spark.catalog.listTables(database) == []
     assert len(list(folder.rglob("*.json"))) == 2
+
+
+def test_a_missing_folder_is_neither_registered_nor_created(spark, database, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        register_json_table(spark, database, "landed", str(tmp_path / "typo"), SCHEMA)
+    assert not (tmp_path / "typo").exists()
+
+
+def test_a_large_tree_is_listed_and_read_in_parts(spark, tmp_path, monkeypatch):
+    paths = [f"{a}/[{b}]/{n}.json" for a in "AB" for b in "XYZ" for n in range(3)] + ["top.json"]
+    root = write_files(tmp_path, {path: '{"n": 1}' for path in [*paths, "_hidden/a.json"]})
+    assert [len(part) for part in FileSet(root).parts(spark, 7)] == [2, 2, 3]
+    assert len(list(FileSet(root).parts(spark, 100))) == 1
+    monkeypatch.setattr(raw_files, "FILES_PER_SCAN", 7)
+    records = read_json(spark, root, SCHEMA, whole_files=True)
+    assert in_order(records.accepted.select("file_path")) == [(path,) for path in sorted(paths)]
