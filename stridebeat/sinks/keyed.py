@@ -1,19 +1,21 @@
 """Tables with one row per key, laid out so that a lookup reads only a sliver of them.
 
-A keyed table is Parquet, partitioned by a hash bucket of its partition key. Within a bucket,
-files hold disjoint, sorted key ranges. A lookup therefore opens one bucket, and Parquet's
-statistics skip most of that. An upsert rewrites only the buckets that its batch touches.
+A keyed table is a view of the latest row per key in two Parquet tables. `<name>_base` is
+partitioned by a hash bucket of the partition key, and within a bucket files hold disjoint, sorted
+key ranges. A lookup therefore opens one bucket, and Parquet's statistics skip most of that. An
+upsert only appends its batch to `<name>_recent`, which is folded into the base once it has grown.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stridebeat import schemas, storage
 from stridebeat.functions.sql_text import identifier
+from stridebeat.operators.joins import without_keys_of
 from stridebeat.operators.ranking import latest_by_key
 from stridebeat.scratch import materialize, temporary_results
 from stridebeat.sinks import tables
@@ -22,6 +24,11 @@ MIN_BUCKETS = 8
 MAX_BUCKETS = 16_384
 BYTES_PER_BUCKET = 2**30
 
+# Recent loads are folded into the base at this share of its size, so over time a row is written
+# about six times at most. Until then their small files are merged after every so many loads.
+MAX_RECENT_SHARE = 0.25
+LOADS_PER_MERGE = 16
+
 # The partition column is named for the bucket count, as in `bucket_of_8=3`. The count thus
 # travels with the files, and no reader can hash keys differently from the writer.
 _BUCKET_PREFIX = "bucket_of_"
@@ -77,9 +84,16 @@ class KeyedTable:
         self.buckets = _stored_buckets(spark, database, spec.name) or buckets
         self._bucket = f"{_BUCKET_PREFIX}{self.buckets}"
         schema = schemas.combined(spec.schema, schemas.columns(**{self._bucket: schemas.INT}))
-        self.name = tables.create_table(
-            spark, database, tables.TableSpec(spec.name, schema, partition_by=self._bucket)
-        )
+        numbered = schemas.combined(schema, schemas.columns(load_no=schemas.BIGINT))
+        base = tables.TableSpec(f"{spec.name}_base", schema, partition_by=self._bucket)
+        recent = tables.TableSpec(f"{spec.name}_recent", numbered)
+        folder = storage.join(tables.database_folder(spark, database), spec.name)
+        self._base = tables.create_table(spark, database, base, folder)
+        self._recent = tables.create_table(spark, database, recent)
+        self.name = identifier(database, spec.name)
+        if not spark.catalog.tableExists(self.name):
+            parts = [base.name, recent.name]
+            tables.create_view(spark, database, spec.name, self._latest_rows_sql(), parts)
 
     @classmethod
     def existing(cls, spark: SparkSession, database: str, spec: KeyedSpec) -> "KeyedTable":
@@ -90,7 +104,7 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """All stored rows."""
-        return self.spark.table(self.name).drop(self._bucket)
+        return self._current().drop(self._bucket)
 
     def lookup(self, **key: object) -> DataFrame:
         """The rows of one partition in clustering order, narrowed by any clustering values."""
@@ -104,7 +118,7 @@ class KeyedTable:
             name: F.lit(value).cast(self.spec.schema[name].dataType) for name, value in key.items()
         }
         bucket = self._bucket_of([values[name] for name in self.spec.partition_key])
-        rows = self.spark.table(self.name).filter(F.col(self._bucket) == bucket)
+        rows = self._current().filter(F.col(self._bucket) == bucket)
         for name, value in values.items():
             rows = rows.filter(F.col(name) == value)
         return rows.drop(self._bucket).orderBy(*self.spec.key)
@@ -124,49 +138,74 @@ class KeyedTable:
             .select(spec.schema.names)
             .withColumn(self._bucket, self._bucket_of(spec.partition_key))
         )
-        if not tables.has_files(self.spark, self.name):
-            self._write(self._in_key_ranges(winners))
+        if not tables.has_files(self.spark, self._base):
+            tables.replace_partitions(self._in_key_ranges(winners), self._base)
             return
-        with temporary_results(self.spark):
-            winners = materialize(winners)
-            both = (
-                self._buckets_touched_by(winners)
-                .withColumn("_is_new", F.lit(False))
-                .unionByName(winners.withColumn("_is_new", F.lit(True)))
-            )
-            # The shuffle and sort that lay out the files also bring the two rows of a key together.
-            newest_first = (*spec.version, *spec.values) if spec.version else ("_is_new",)
-            rivals = Window.partitionBy(self._bucket, *spec.key).orderBy(*map(F.desc, newest_first))
-            ranked = self._in_key_ranges(both).withColumn("_rank", F.row_number().over(rivals))
-            self._write(ranked.filter(F.col("_rank") == 1).drop("_is_new", "_rank"))
+        load_no = (self._fresh(self._recent).agg(F.max("load_no")).first()[0] or 0) + 1
+        numbered = self._in_key_ranges(winners).withColumn("load_no", F.lit(load_no))
+        tables.append_rows(numbered, self._recent)
+        if self._bytes(self._recent) > MAX_RECENT_SHARE * self._bytes(self._base):
+            self.compact()
+        elif load_no % LOADS_PER_MERGE == 0:
+            tables.replace_rows(self._in_key_ranges(self._fresh(self._recent)), self._recent)
+
+    def compact(self) -> None:
+        """Fold the recent loads into their buckets, after which a full read needs no shuffle.
+
+        If this stops halfway, the recent rows merely win once more against their own copies.
+        """
+        touched = self._in_buckets_of(self._fresh(self._recent))
+        tables.replace_partitions(self._in_key_ranges(self._current().filter(touched)), self._base)
+        tables.truncate_table(self.spark, self._recent)
 
     def preview(self, batch: DataFrame) -> DataFrame:
         """Each key of a batch with the `outcome` that merging it now has: inserted or replaced."""
         key = self.spec.key
-        keys = batch.to(schemas.subset(self.spec.schema, *key)).distinct()
-        stored = self.read().select(F.struct(*key).alias("_stored"))
-        outcome = F.when(F.col("_stored").isNull(), "inserted").otherwise("replaced")
-        compared = keys.join(stored, F.struct(*key) == F.col("_stored"), "left")
-        return materialize(compared.select(*key, outcome.alias("outcome")))
+        with temporary_results(self.spark) as keep:
+            keys = materialize(batch.to(schemas.subset(self.spec.schema, *key)).distinct())
+            stored = self._fresh(self._base).union(self._fresh(self._recent).drop("load_no"))
+            new = without_keys_of(keys, stored.filter(self._in_buckets_of(keys)), key)
+            outcome = F.when(F.count("*") > 1, "inserted").otherwise("replaced")
+            return keep(keys.unionByName(new).groupBy(*key).agg(outcome.alias("outcome")))
 
     def drop(self) -> None:
         """Empty the table and remove it from the catalog."""
-        tables.truncate_table(self.spark, self.name)
         tables.drop_tables(self.spark, self.database, [self.spec.name])
 
+    def _latest_rows_sql(self) -> str:
+        spec = self.spec
+        ranked = dict.fromkeys([*(spec.version or ["load_no"]), *spec.values])
+        latest = f"max(struct({', '.join(map(identifier, ranked))}))"
+        quoted = {name: identifier(name) for name in (*spec.schema.names, self._bucket)}
+        columns = [
+            f"{latest}.{column} AS {column}" if name in spec.values else column
+            for name, column in quoted.items()
+        ]
+        loads = f"SELECT *, 0L AS load_no FROM {self._base} UNION ALL SELECT * FROM {self._recent}"
+        return f"SELECT {', '.join(columns)} FROM ({loads}) GROUP BY ALL"
+
+    def _current(self) -> DataFrame:
+        self.spark.catalog.refreshTable(self._recent)
+        base = self._fresh(self._base)
+        return self.spark.table(self.name) if tables.has_files(self.spark, self._recent) else base
+
+    def _fresh(self, table: str) -> DataFrame:
+        """A table with the files that any session has written, such as that of a stream."""
+        self.spark.catalog.refreshTable(table)
+        return self.spark.table(table)
+
+    def _bytes(self, table: str) -> int:
+        return storage.folder_bytes(self.spark, tables.Layout.of(self.spark, table).location)
+
     def _bucket_of(self, partition_key: Sequence[Column | str]) -> Column:
         return F.pmod(F.xxhash64(*partition_key), F.lit(self.buckets)).cast("int")
 
-    def _buckets_touched_by(self, rows: DataFrame) -> DataFrame:
+    def _in_buckets_of(self, rows: DataFrame) -> Column:
         # At most one row per bucket.
-        touched = [row[0] for row in rows.select(self._bucket).distinct().collect()]
-        self.spark.catalog.refreshTable(self.name)
-        return self.spark.table(self.name).filter(F.col(self._bucket).isin(touched))
+        touched = rows.select(self._bucket_of(self.spec.partition_key)).distinct().collect()
+        return F.col(self._bucket).isin([bucket for (bucket,) in touched])
 
     def _in_key_ranges(self, rows: DataFrame) -> DataFrame:
         # Ranges over the whole key give every task an even load, even inside one hot partition.
-        return rows.repartitionByRange(self._bucket, *self.spec.key)
-
-    def _write(self, rows: DataFrame) -> None:
-        in_order = rows.sortWithinPartitions(self._bucket, *self.spec.key)
-        tables.replace_partitions(in_order, self.name)
+        order = [self._bucket, *self.spec.key]
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order)

@@ -1,15 +1,15 @@
 import csv
 import gzip
-from pathlib import Path
-from urllib.parse import unquote, urlparse
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from stridebeat import schemas
+from stridebeat import schemas, storage
 from stridebeat.functions.sql_text import identifier
 from stridebeat.operators.frames import literal_rows
-from stridebeat.sinks import tables
+from stridebeat.sinks import keyed, tables
+from stridebeat.sinks.compaction import compact_table, sort_table
 from stridebeat.sinks.exports import (
     append_json,
     export_quoted_csv,
@@ -23,9 +23,20 @@ from stridebeat.sinks.loads import (
     load_dimension,
     load_fact,
     publish_table,
+    stage_json,
 )
 from stridebeat.sinks.tables import TableSpec
-from tests.support import assert_same_rows, failing, in_order, physical_plan, settings
+from tests.support import (
+    assert_same_rows,
+    failing,
+    fails,
+    files_of,
+    forget_tables,
+    in_order,
+    physical_plan,
+    settings,
+    write_files,
+)
 
 PAIRS = TableSpec("pairs", schemas.columns(n=schemas.INT, text=schemas.TEXT))
 
@@ -45,14 +56,6 @@ def entries(spark, *rows):
     return literal_rows(spark, rows, "owner int, item int, text string, line int")
 
 
-def files_of(rows):
-    return {Path(unquote(urlparse(uri).path)) for uri in rows.inputFiles()}
-
-
-def fails():
-    return pytest.raises(Exception, match="broken on purpose")
-
-
 @pytest.fixture(params=["made by the library", "made by plain SQL"])
 def table(request, spark, database):
     if request.param == "made by plain SQL":
@@ -95,7 +98,7 @@ def test_the_last_batch_is_not_stored_again_after_the_table_is_rewritten(spark,
     table = tables.create_table(spark, database, PAIRS)
     for batch in ("tuesday", "friday"):
         tables.append_rows(pairs(spark, (1, batch)), table, batch=batch)
-    tables.compact_table(spark, table)
+    compact_table(spark, table)
     tables.append_rows(pairs(spark, (1, "friday")), table, batch="friday")
     assert in_order(spark.table(table)) == [(1, "friday"), (1, "tuesday")]
     tables.replace_rows(spark.table(table).filter("n > 1"), table)
@@ -103,12 +106,12 @@ def test_the_last_batch_is_not_stored_again_after_the_table_is_rewritten(spark,
     assert in_order(spark.table(table)) == []
 
 
-@pytest.mark.parametrize("order_by", [(), ("n",)])
-def test_compaction_keeps_every_row_in_fewer_files(spark, table, order_by):
+@pytest.mark.parametrize("rewrite, setting", [(compact_table, 2**20), (sort_table, ["n"])])
+def test_compaction_keeps_every_row_in_fewer_files(spark, table, rewrite, setting):
     rows = [(n % 3 or None, "a") for n in range(5)]
     for row in rows:
         tables.append_rows(pairs(spark, row), table)
-    tables.compact_table(spark, table, order_by)
+    rewrite(spark, table, setting)
     assert_same_rows(spark.table(table), rows)
     assert len(files_of(spark.table(table))) == 1
 
@@ -117,10 +120,90 @@ def test_compaction_in_order_splits_a_hot_value(spark, database):
     table = tables.create_table(spark, database, PAIRS)
     tables.append_rows(spark.range(0, 8000, 1, 8).selectExpr("1", "'a'"), table)
     with settings(spark, adaptive_enabled="false", files_maxPartitionBytes="4m"):
-        tables.compact_table(spark, table, ["n"])
+        sort_table(spark, table, ["n"])
     assert len(files_of(spark.table(table))) > 4
 
 
+def test_compaction_meets_its_target_and_leaves_tidy_partitions_alone(spark, database):
+    spec = TableSpec("days", PAIRS.schema, partition_by="text")
+    table = tables.create_table(spark, database, spec)
+    rows = [(n, day) for n in range(4) for day in ("a: 1", None)] + [(9, "tidy")]
+    for n in (0, 1, 2, 3, 9):
+        tables.append_rows(pairs(spark, *[row for row in rows if row[0] == n]), table)
+    sizes = {path: path.stat().st_size for path in files_of(spark.table(table))}
+    report = compact_table(spark, table, target_bytes=3 * max(sizes.values()))
+    assert in_order(report.drop("bytes_before")) == [(None, 4, 2), ("a: 1", 4, 2), ("tidy", 1, 1)]
+    assert sum(row.bytes_before for row in report.collect()) == sum(sizes.values())
+    assert [path.parent.name for path in sizes if path.exists()] == ["text=tidy"]
+
+    tables.append_rows(pairs(spark, (5, None)), table)
+    for stored in (spark.table(table), spark.read.parquet(tables.Layout.of(spark, table).folder)):
+        assert_same_rows(stored, [*rows, (5, None)])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "json"])
+def test_a_plain_read_of_the_folder_follows_every_kind_of_load(spark, database, file_format):
+    spec = TableSpec("pairs", PAIRS.schema, file_format=file_format)
+    table = tables.create_table(spark, database, spec)
+    layout = tables.Layout.of(spark, table)
+    for replacement in ([(1, "a"), (2, "b")], []):
+        tables.replace_rows(pairs(spark, *replacement), table)
+        tables.append_rows(pairs(spark, (3, "c")), table)
+        for folder in (layout.folder, layout.location):
+            plain = spark.read.load(folder, file_format).select("n", "text")
+            assert in_order(plain) == in_order(spark.table(table)) == [*replacement, (3, "c")]
+
+
+@pytest.mark.parametrize("can_move", [True, False])
+def test_any_table_is_staged_and_its_records_are_written_once_if_files_can_move(
+    spark, database, tmp_path, monkeypatch, can_move
+):
+    # Made-up records; the last line is corrupted on purpose.
+    lines = '{"N": 1, "reason": "a", "tags": ["x"]}\n{}\n{"n": "one"}'
+    root = write_files(tmp_path / "raw", {"a.json": lines})
+    spec = TableSpec("own", schemas.columns(n=schemas.INT, reason=schemas.TEXT))
+    move = storage.move
+
+    def move_inside_the_table(session, source, target):
+        if "/own/" not in source:
+            raise OSError("another file system")
+        move(session, source, target)
+
+    if not can_move:
+        monkeypatch.setattr(storage, "move", move_inside_the_table)
+    table = stage_json(spark, root, database, spec)
+    assert in_order(spark.table(table)) == [(None, None), (1, "a")]
+    is_the_parse = "_line" in spark.read.parquet(tables.Layout.of(spark, table).location).columns
+    assert is_the_parse == can_move
+    stage_json(spark, root, database, spec, ["$.N", "$.tags[0]"])
+    assert in_order(spark.table(table)) == [(None, None), (None, None), (1, "x")]
+    assert spark.table(f"{database}.own_rejects").count() == 0
+
+
+def test_a_failed_first_publication_leaves_no_table(spark, database):
+    with fails():
+        publish_table(failing(pairs(spark, (1, "a"))), database, "new")
+    assert spark.catalog.listTables(database) == []
+
+
+def test_a_cluster_is_refused_a_database_on_local_disks():
+    statements = []
+
+    def cluster(warehouse):
+        return SimpleNamespace(
+            conf={"spark.sql.warehouse.dir": warehouse},
+            sparkContext=SimpleNamespace(master="yarn"),
+            catalog=SimpleNamespace(databaseExists=lambda name: name == "`known`"),
+            sql=statements.append,
+        )
+
+    with pytest.raises(RuntimeError, match="spark.sql.warehouse.dir"):
+        tables.create_database(cluster("file:/home/job/spark-warehouse"), "new")
+    tables.create_database(cluster("file:/home/job/spark-warehouse"), "known")
+    tables.create_database(cluster("hdfs:///warehouse"), "new")
+    assert len(statements) == 2
+
+
 def test_loads_refuse_bad_modes_and_column_lists(spark, database):
     table = tables.create_table(spark, database, PAIRS)
     with pytest.raises(ValueError, match="upsert"):
@@ -153,14 +236,23 @@ def test_facts_skip_stored_keys_in_any_year_and_keep_repeats_of_a_batch(spark, d
 def test_a_table_is_found_again_by_a_catalog_that_has_forgotten_it(spark, database):
     table = tables.create_table(spark, database, PAIRS)
     tables.append_rows(pairs(spark, (1, "a")), table)
-    tables.drop_tables(spark, database, ["pairs", "never_there"])
-    with pytest.raises(AnalysisException):
-        tables.drop_tables(spark, database, ["pairs"], if_exists=False)
+    forget_tables(spark, database)
     assert spark.table(tables.create_table(spark, database, PAIRS)).count() == 1
+    forget_tables(spark, database)
     tables.reset_tables(spark, database, [PAIRS])
     assert spark.table(table).count() == 0
 
 
+@pytest.mark.parametrize("partition_by", [None, "text"])
+def test_a_dropped_table_is_created_empty(spark, database, partition_by):
+    spec = TableSpec("pairs", PAIRS.schema, partition_by=partition_by)
+    tables.append_rows(pairs(spark, (1, "a")), tables.create_table(spark, database, spec))
+    tables.drop_tables(spark, database, ["pairs", "never_there"])
+    with pytest.raises(AnalysisException):
+        tables.drop_tables(spark, database, ["pairs"], if_exists=False)
+    assert spark.table(tables.create_table(spark, database, spec)).count() == 0
+
+
 def test_use_database_selects_the_namespace(spark, database):
     session = spark.newSession()
     tables.use_database(session, database)
@@ -244,9 +336,41 @@ def test_lookups_and_upserts_touch_one_bucket(spark, database):
 
     before = files_of(table.read())
     table.upsert(entries(spark, (7, 3, "b", 0)))
+    table.compact()
     assert len({path.parent for path in before ^ files_of(table.read())}) == 1
 
 
+def test_a_small_batch_over_all_buckets_is_written_alone(spark, database, monkeypatch):
+    def batch(step, label):
+        keys = spark.range(0, 100_000, step).selectExpr("id AS owner", "1 AS item")
+        return keys.selectExpr("*", f"concat('{label}', md5(string(owner))) AS text")
+
+    def n_bytes(files):
+        return sum(path.stat().st_size for path in files)
+
+    def labels(rows):
+        return in_order(rows.selectExpr("left(text, 1) AS label").groupBy("label").count())
+
+    monkeypatch.setattr(keyed, "LOADS_PER_MERGE", 3)
+    table = KeyedTable(spark, database, ENTRIES)
+    table.upsert(batch(1, "z"))
+    base = files_of(table.read())
+    table.upsert(batch(100, "y"))
+    assert base < files_of(table.read())
+    assert n_bytes(files_of(table.read()) - base) < 0.02 * n_bytes(base)
+    assert "PartitionFilters: [isnotnull(bucket_of_8" in physical_plan(table.lookup(owner=300))
+    assert labels(table.lookup(owner=300)) == [("y", 1)]
+
+    for step, label in ((200, "x"), (400, "w"), (800, "v")):
+        table.upsert(batch(step, label))
+    assert len(files_of(table.read()) - base) == 2
+    expected = [("v", 125), ("w", 125), ("x", 250), ("y", 500), ("z", 99_000)]
+    assert labels(spark.table(table.name)) == expected
+    table.upsert(batch(2, "u"))
+    assert not base & files_of(table.read())
+    assert labels(table.read()) == [("u", 50_000), ("z", 50_000)]
+
+
 def test_a_hot_partition_is_written_by_many_tasks(spark, database):
     table = KeyedTable(spark, database, ENTRIES)
     with settings(spark, adaptive_enabled="false"):
@@ -256,7 +380,7 @@ def test_a_hot_partition_is_written_by_many_tasks(spark, database):
 
 def test_the_bucket_count_travels_with_the_files_until_the_table_is_dropped(spark, database):
     KeyedTable(spark, database, ENTRIES, buckets=3).upsert(entries(spark, (7, 1, "a", 0)))
-    tables.drop_tables(spark, database, [ENTRIES.name])
+    forget_tables(spark, database)
     reopened = KeyedTable(spark, database, ENTRIES, buckets=64)
     assert (reopened.buckets, in_order(reopened.lookup(owner=7))) == (3, [(7, 1, "a")])
     reopened.drop()
