@@ -3,9 +3,11 @@
 Readings and events arrive weeks late and must still find their partners and their earlier
 copies. A watermark would drop them, and without one Spark's state store would hold the whole
 history on the executors. Here history rests in shared storage, and a batch reads back only the
-days that it has rows for.
+days that it has rows for. Batches write to a day's few folders by turns, so neither folders nor
+files grow with the number of batches.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -14,11 +16,12 @@ from pyspark.sql import functions as F
 
 from stridebeat import schemas, storage
 from stridebeat.functions.times import DAY_MS, floor_div
+from stridebeat.scratch import materialize
 
 # Days this far apart share a folder, so that absurd times cannot create folders without end.
 _DAY_FOLDERS = 4096
 
-_LAYOUT = schemas.columns(day_slot=schemas.BIGINT, batch_no=schemas.BIGINT)
+_LAYOUT = schemas.columns(batch_no=schemas.BIGINT, day_slot=schemas.BIGINT, turn=schemas.INT)
 
 
 @dataclass(frozen=True)
@@ -28,47 +31,48 @@ class History:
     folder: str
     time_column: str
     max_stragglers: int = 2_000_000
+    folders_per_day: int = 16
 
     def record(self, rows: DataFrame, batch_no: int) -> tuple[DataFrame, DataFrame]:
         """Store a batch's rows, replacing an earlier attempt at the same batch.
 
         Returns their stored copy, and rows of earlier batches that include all with the same time.
         """
-        spark = rows.sparkSession
         day_slot = F.pmod(floor_div(F.col(self.time_column), DAY_MS), F.lit(_DAY_FOLDERS))
+        turn = batch_no % self.folders_per_day
+        place = {"batch_no": F.lit(batch_no), "day_slot": day_slot, "turn": F.lit(turn)}
+        new = materialize(rows.withColumns(place).to(schemas.combined(rows.schema, _LAYOUT)))
+        # At most one row per day folder.
+        days = dict(new.groupBy("day_slot").count().collect())
+        earlier = self._read(days, like=new).filter(F.col("batch_no") < batch_no)
         (
-            rows.withColumns({"day_slot": day_slot, "batch_no": F.lit(batch_no)})
+            new.unionByName(earlier.filter(F.col("turn") == turn))
             .hint("rebalance", "day_slot")
-            .write.partitionBy(_LAYOUT.names)
+            .write.partitionBy("day_slot", "turn")
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder, mode="overwrite")
         )
-        pattern = storage.join(storage.escape_glob(self.folder), f"day_slot=*/batch_no={batch_no}")
-        written = storage.matches(spark, pattern)
-        if not written:
-            return rows.limit(0), rows.limit(0)
-
-        def read(folders: list[str]) -> DataFrame:
-            reader = spark.read.schema(schemas.combined(rows.schema, _LAYOUT))
-            return reader.options(basePath=self.folder).parquet(*map(storage.escape_glob, folders))
+        earlier = self._read(days if batch_no else [], new).filter(F.col("batch_no") < batch_no)
+        return new.select(rows.columns), self._narrowed_to(new, days, earlier).select(rows.columns)
 
-        new = read(written)
-        if batch_no == 0:
-            return new.select(rows.columns), rows.limit(0)
-        same_days = read([folder.rpartition("/")[0] for folder in written])
-        earlier = self._narrowed_to(new, same_days.filter(F.col("batch_no") < batch_no))
-        return new.select(rows.columns), earlier.select(rows.columns)
+    def _read(self, days: Iterable[int], like: DataFrame) -> DataFrame:
+        """The rows that are stored for some days just now."""
+        spark, wanted = like.sparkSession, {f"day_slot={day}" for day in days}
+        folders = [f for f in storage.entries(spark, self.folder) if storage.name_of(f) in wanted]
+        if not folders:
+            return like.limit(0)
+        reader = spark.read.schema(like.schema).options(basePath=self.folder)
+        return reader.parquet(*map(storage.escape_glob, folders))
 
-    def _narrowed_to(self, new: DataFrame, earlier: DataFrame) -> DataFrame:
+    def _narrowed_to(self, new: DataFrame, days: dict[int, int], earlier: DataFrame) -> DataFrame:
         """On the days where `new` has the fewest rows, keep only earlier rows with their times.
 
         Stragglers touch many old days with a few rows each. Broadcasting their times means that
         those days are scanned but not shuffled.
         """
-        # At most one row per day folder.
-        days = sorted(new.groupBy("day_slot").count().collect(), key=lambda day: day["count"])
-        totals = accumulate(day["count"] for day in days)
-        sparse = [day.day_slot for day, total in zip(days, totals) if total <= self.max_stragglers]
+        by_size = sorted(days, key=days.get)
+        totals = accumulate(map(days.get, by_size))
+        sparse = [day for day, total in zip(by_size, totals) if total <= self.max_stragglers]
         is_sparse = F.col("day_slot").isin(sparse)
         times = F.broadcast(new.filter(is_sparse).select(self.time_column))
         matching = earlier.filter(is_sparse).join(times, self.time_column, "semi")

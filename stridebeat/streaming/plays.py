@@ -61,14 +61,15 @@ def update_hourly_plays(
 ) -> DataFrame:
     """Bring the play totals per hour and level up to date, counting a redelivered play once.
 
-    A play counts in its own hour however late it is. Each batch stores the totals as they stand
-    after it, so a replay starts again from its predecessor's and adds nothing twice.
+    A play counts in its own hour however late it is. The totals have only a row per hour and
+    level, and batches store them in two folders by turns, so a replay starts again from its
+    predecessor's and adds nothing twice.
     """
     table = create_table(spark, database, HOURLY_PLAYS)
     history = History(storage.join(checkpoint, "plays"), "ts")
 
     def totals_folder(batch_no: int) -> str:
-        return storage.join(checkpoint, "totals", str(batch_no))
+        return storage.join(checkpoint, "totals", str(batch_no % 2))
 
     def totals_after(batch_no: int) -> DataFrame:
         folder = storage.escape_glob(totals_folder(batch_no))

@@ -19,16 +19,15 @@ from stridebeat.lake.owners import join_by_owner, keyed_phone_readings, mark_cro
 from stridebeat.lake.zones import Lake
 from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import spread_join
-from stridebeat.scratch import materialize, temporary_results
+from stridebeat.scratch import temporary_results
 from stridebeat.sinks.tables import append_rows
 from stridebeat.streaming.history import History
 from stridebeat.streaming.runner import Arrivals, Batch, Feed, append_available, process_available
 
 
 def landing_arrivals(lake: Lake, table: ZoneTable) -> Arrivals:
-    """The JSON files that arrive in one of the lake's landing folders."""
-    storage.make_folder(lake.spark, lake.folder(table))
-    return Arrivals(lake.folder(table), "json")
+    """The JSON files that arrive in one of the lake's landing folders, which must exist."""
+    return Arrivals(storage.require_folder(lake.spark, lake.folder(table)), "json")
 
 
 def _append(
@@ -72,6 +71,8 @@ def append_sensor_pairs(
     """Pair one consenting person's trainer and phone readings of the same millisecond.
 
     A pair is appended by the batch that brings its later half, however long the other has waited.
+    A reading waits only if it has a consenting owner on arrival, and the pair goes to those who
+    consent and hold the trainer when it is completed.
     """
     spark, table = lake.spark, lake.register(model.PAIRS_CURATED)
     history = History(storage.join(checkpoint, "readings"), "sensorreadingtime")
@@ -80,23 +81,18 @@ def append_sensor_pairs(
     def add(owners: DataFrame, batch: Batch, phone_rows: DataFrame, trainer_rows: DataFrame):
         timed_phone = keyed_phone_readings(drop_nulls(phone_rows, ["timestamp"]))
         from_phones = spread_join(timed_phone, owners, ["email"], "left_semi")
-        from_trainers = with_owner(drop_nulls(trainer_rows, ["sensorreadingtime"]), owners)
+        timed_trainer = drop_nulls(trainer_rows, ["sensorreadingtime"])
+        from_trainers = spread_join(timed_trainer, owners, ["serialnumber"], "left_semi")
         new, earlier = history.record(
             from_trainers.unionByName(from_phones, allowMissingColumns=True), batch.number
         )
         seen = new.unionByName(earlier)
-        # Owners change between runs, so the stored readings decide which serials count as crowded.
-        ownerless = seen.filter(F.col("email").isNull())
-        if ownerless.isEmpty():
-            crowds = owners.limit(0)
-        else:
-            crowds = materialize(spread_join(owners, ownerless, ["serialnumber"], "left_semi"))
 
         def pairs(trainer_side: DataFrame, phone_side: DataFrame) -> DataFrame:
             return join_by_owner(
-                trainer_side.filter(is_trainer).select(from_trainers.columns),
+                with_owner(trainer_side.filter(is_trainer).select(from_trainers.columns), owners),
                 phone_side.filter(~is_trainer).select(from_phones.columns),
-                crowds,
+                owners.filter("is_crowded"),
             ).select(model.SENSOR_PAIR.names)
 
         append_rows(pairs(new, seen).unionByName(pairs(earlier, new)), table, batch=batch.name)

@@ -1,5 +1,6 @@
 """Streams must end where a batch would, however their input arrives and wherever they stop."""
 
+import json
 import random
 from collections import defaultdict
 from datetime import datetime, timedelta
@@ -10,10 +11,11 @@ from pyspark.errors import StreamingQueryException
 from stridebeat import schemas
 from stridebeat.functions.times import HOUR_MS
 from stridebeat.lake import duckdb_sql as lake_sql
-from stridebeat.lake.model import PHONE_LANDING, TRAINER_LANDING
+from stridebeat.lake.model import CUSTOMER_TRUSTED, LANDING_TABLES, PHONE_LANDING, TRAINER_LANDING
 from stridebeat.lake.zones import Lake
 from stridebeat.motion.duckdb_sql import SENSOR_PAIRS
 from stridebeat.operators.frames import literal_rows
+from stridebeat.plans.purge import purge_withdrawn
 from stridebeat.sources.datasets import DATASETS, read_dataset
 from stridebeat.star.duckdb_sql import SONGPLAYS_ALL
 from stridebeat.streaming import plays, runner, zones
@@ -27,6 +29,8 @@ TABLES = awkward_tables()
 
 @pytest.fixture
 def lake(spark, database, tmp_path):
+    for table in LANDING_TABLES:
+        (tmp_path / "lake" / table.folder).mkdir(parents=True)
     return Lake(spark, str(tmp_path / "lake"), database)
 
 
@@ -161,24 +165,44 @@ def test_raw_sensor_files_are_read_as_strictly_as_in_a_batch(spark, lake, checkp
     ]
 
 
-@pytest.mark.parametrize("holders_then, holders_now", [(100, 100), (100, 2)])
-def test_a_crowded_trainer_is_stored_once_and_still_finds_late_phones(
+@pytest.mark.parametrize("holders_then, holders_now", [(32, 34), (33, 34), (32, 30), (33, 30)])
+def test_a_waiting_reading_is_stored_once_and_paired_for_those_who_own_the_trainer_by_then(
     spark, lake, checkpoint, tmp_path, holders_then, holders_now
 ):
     feeds = [zones.landing_arrivals(lake, table) for table in (PHONE_LANDING, TRAINER_LANDING)]
 
     def deliver(n_holders, path, record):
         write_files(tmp_path / "lake", {path: record})
-        holders = spark.range(n_holders).selectExpr(
-            "string(id) AS email", "'s1' AS serialnumber", "1 AS sharewithresearchasofdate"
+        holders = spark.range(40).selectExpr(
+            "string(id) AS email",
+            f"IF(id < {n_holders}, 's1', 's2') AS serialnumber",
+            "1 AS sharewithresearchasofdate",
         )
         return zones.append_sensor_pairs(lake, *feeds, holders, checkpoint)
 
     step = '{"serialNumber": "s1", "sensorReadingTime": 5}'
     assert deliver(holders_then, "step_trainer/landing/a.json", step).count() == 0
     assert spark.read.parquet(f"{checkpoint}/readings").count() == 1
-    pairs = deliver(holders_now, "accelerometer/landing/a.json", '{"user": "1", "timestamp": 5}')
-    assert in_order(pairs) == [("1", "s1", 5, None, None, None, None)]
+    phones = "\n".join(json.dumps({"user": str(n), "timestamp": 5}) for n in range(40))
+    pairs = deliver(holders_now, "accelerometer/landing/a.json", phones)
+    assert_same_rows(pairs, [(str(n), "s1", 5, None, None, None, None) for n in range(holders_now)])
+
+
+def test_a_zone_folder_reads_like_its_table_after_stream_purge_and_stream(
+    spark, lake, checkpoint, tmp_path
+):
+    def stream(name, *records):
+        # Made-up records.
+        keys = ("email", "lastUpdateDate", "shareWithResearchAsOfDate")
+        lines = "\n".join(json.dumps(dict(zip(keys, record))) for record in records)
+        write_files(tmp_path / "lake", {f"customer/landing/{name}.json": lines})
+        return zones.append_trusted_customers(lake, checkpoint)
+
+    stream("a", ("ann", 1, 1), ("bo", 1, 1), ("bo", 2, 0))
+    purge_withdrawn(lake)
+    trusted = stream("b", ("cy", 1, 1))
+    for stored in (trusted, spark.read.json(lake.folder(CUSTOMER_TRUSTED))):
+        assert in_order(stored.select("email")) == [("ann",), ("cy",)]
 
 
 def test_a_backlog_is_read_in_bounded_batches(spark, database, checkpoint, tmp_path):
@@ -187,6 +211,15 @@ def test_a_backlog_is_read_in_bounded_batches(spark, database, checkpoint, tmp_p
     totals = plays.update_hourly_plays(spark, Arrivals(folder, "json", 1), database, checkpoint)
     assert in_order(totals) == [(datetime(1970, 1, 1), None, 1, 2.5)]
     assert len(list((tmp_path / "checkpoint/progress/commits").glob("[0-9]"))) == 3
+    assert len(list((tmp_path / "checkpoint/totals").iterdir())) == 2
+
+
+def test_history_keeps_every_row_in_a_bounded_number_of_files(spark, tmp_path):
+    history = History(str(tmp_path), "ts", folders_per_day=2)
+    for batch_no in (0, 1, 2, 3, 3, 4):
+        _, earlier = history.record(literal_rows(spark, [(5,)], "ts bigint"), batch_no)
+        assert earlier.count() == batch_no
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
 
 
 def test_history_reads_back_only_the_days_and_straggling_times_of_a_batch(spark, tmp_path):
