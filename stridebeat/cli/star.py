@@ -1,23 +1,28 @@
 """Commands that load the song-play star schema and follow the listening events."""
 
 from argparse import Namespace
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridebeat import schemas
+from stridebeat import schemas, storage
 from stridebeat.cli.options import (
     CHECKPOINT,
     DATABASE,
+    FILES,
+    PATHS_FILE,
+    RUN_TIME,
     STAGING,
     STRICT,
     Commands,
     chosen_files,
+    context_of,
     optional,
     required,
 )
-from stridebeat.plans import backfill, refresh, warehouse
-from stridebeat.sources.files import FileSet, run_context
+from stridebeat.listening.audience import refresh_audience
+from stridebeat.plans import backfill, event_log, refresh, warehouse
+from stridebeat.sources.files import FileSet
 from stridebeat.star import staging
 from stridebeat.star.model import VARIANTS
 from stridebeat.streaming import plays
@@ -25,14 +30,13 @@ from stridebeat.streaming.runner import Arrivals
 
 command = Commands()
 
-_PATHS_FILE = optional("--paths-file", "a file that lists one JSON path per event column")
 _RAW_FEEDS = (
     *DATABASE,
     required("--logs", "the folder of JSON event logs"),
     required("--songs", "the folder of JSON song files"),
     optional("--log-prefix", "read only log paths that start like this", default=""),
     optional("--song-prefix", "read only song paths that start like this", default=""),
-    _PATHS_FILE,
+    PATHS_FILE,
     STRICT,
 )
 _STREAM = (
@@ -62,7 +66,7 @@ def _reset(spark, args):
     return warehouse.reset_with_report(spark, args.database, args.variant)
 
 
-@command("stage-events", *STAGING, _PATHS_FILE)
+@command("stage-events", *STAGING, PATHS_FILE)
 def _stage_events(spark, args):
     """Load JSON event logs into `staging_events`."""
     files = chosen_files(args)
@@ -85,13 +89,12 @@ def _warehouse(spark, args):
 @command(
     "refresh",
     *_RAW_FEEDS,
-    optional("--run-time", "fills {year}, {month} ... in prefixes", type=datetime.fromisoformat),
+    RUN_TIME,
     optional("--extend-time", "append to `time` instead of rebuilding it", action="store_true"),
 )
 def _refresh(spark, args):
     """Append new plays to the hourly star schema and replace its dimensions."""
-    context = run_context(args.run_time or datetime.now(timezone.utc))
-    feeds = _raw_feeds(args)
+    feeds, context = _raw_feeds(args), context_of(args)
     return refresh.refresh_star_schema(
         spark, *feeds, args.database, context, args.paths_file, args.strict, args.extend_time
     )
@@ -111,6 +114,33 @@ def _backfill(spark, args):
     backfill.backfill_from_logs(args.logs, songs, args.database, args.first_day, args.last_day)
 
 
+@command("load-events", *DATABASE, *FILES, PATHS_FILE)
+def _load_events(spark, args):
+    """Add JSON logs to `event_log`, line by line, and quarantine the malformed lines."""
+    event_log.load_event_log(spark, chosen_files(args), args.database, args.paths_file)
+
+
+@command("replay-rejects", *DATABASE, PATHS_FILE)
+def _replay_rejects(spark, args):
+    """Repair quarantined log lines and move them into `event_log`."""
+    event_log.replay_rejects(spark, args.database, args.paths_file)
+    return event_log.accounted_lines(spark, args.database).groupBy("outcome").count()
+
+
+@command(
+    "audience",
+    *DATABASE,
+    required("--events", "the Parquet events, with their delivery day as log_date"),
+    optional("--first-day", "the first delivery day", type=date.fromisoformat, default=date.min),
+    optional("--last-day", "the last delivery day", type=date.fromisoformat, default=date.max),
+)
+def _audience(spark, args):
+    """Add deliveries to the daily, weekly and four-week active listeners in `audience_kpis`."""
+    folder = storage.escape_glob(storage.require_folder(spark, args.events))
+    events = spark.read.schema(schemas.DELIVERED_EVENT).parquet(folder)
+    refresh_audience(events, args.database, args.first_day, args.last_day)
+
+
 @command("stream-songplays", *_STREAM, _CATALOGUE)
 def _stream_songplays(spark, args):
     """Append the plays of new event files to the fact table."""

@@ -26,6 +26,22 @@ PLAYS_BY_TIME_ROLLUP = f"""
     GROUP BY ROLLUP (level, weekday, hour) HAVING count(*) > 0
 """
 
+AUDIENCE_KPIS = f"""
+    WITH days AS (
+        SELECT DISTINCT userid, epoch_ms(ts)::DATE AS day, level,
+               min(epoch_ms(ts)::DATE) OVER (PARTITION BY userid) AS first_day
+        FROM {_LISTENER_EVENTS} WHERE page = 'NextSong')
+    SELECT activity_date,
+           count(DISTINCT userid) FILTER (day = activity_date) AS active_1d,
+           count(DISTINCT userid) FILTER (day > activity_date - 7) AS active_7d,
+           count(DISTINCT userid) AS active_28d,
+           count(DISTINCT userid) FILTER (first_day = activity_date) AS n_new,
+           count(DISTINCT userid) FILTER (day = activity_date AND level = 'paid') AS n_paid
+    FROM (SELECT DISTINCT day AS activity_date FROM days)
+    JOIN days ON day BETWEEN activity_date - 27 AND activity_date
+    GROUP BY activity_date
+"""
+
 SESSION_SUMMARY = """
     SELECT sessionid, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS n_events,
            count(*) FILTER (page = 'NextSong') AS n_plays,

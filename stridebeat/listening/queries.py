@@ -1,8 +1,11 @@
 """Ready-made listening queries over the events of a data folder."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stridebeat.listening import flow, recommendations, reports, segments, sketches
+from stridebeat.listening import audience, flow, recommendations, reports, segments, sketches
+from stridebeat.sinks.tables import scratch_database
 from stridebeat.sources.datasets import read_dataset
 
 
@@ -35,6 +38,15 @@ def weekly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.retention_by_week(_events(spark, data_dir))
 
 
+def audience_kpis_refresh(
+    spark: SparkSession, data_dir: str, cut: date = date(2024, 12, 1)
+) -> DataFrame:
+    """The stored table of active listeners, built from early deliveries and then refreshed."""
+    events, database = _events(spark, data_dir), scratch_database(spark)
+    audience.refresh_audience(events, database, last_day=cut - timedelta(days=1))
+    return spark.table(audience.refresh_audience(events, database, first_day=cut))
+
+
 def upgrade_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each weekly cohort of free listeners gets toward a paid play."""
     return reports.funnel_by_week(_events(spark, data_dir))

@@ -6,9 +6,7 @@ from shlex import split
 import pytest
 
 from stridebeat.cli import main
-from stridebeat.sinks.tables import drop_tables
-from stridebeat.star.model import HOURLY
-from tests.support import in_order, write_files
+from tests.support import forget_tables, in_order, write_files
 
 PLAY = {"page": "NextSong", "ts": 1, "artist": "Ash", "song": "Tune", "userId": 7}
 CUSTOMER = {"email": "ann@example.test", "serialNumber": "s1", "shareWithResearchAsOfDate": 1}
@@ -41,6 +39,13 @@ def run(spark, database, tmp_path, awkward_data):
     [
         ("stage-events --files {raw} --prefix logs/ --strict", "staging_events"),
         ("stage-songs --files {raw}/songs --mode append", "staging_songs"),
+        (
+            "stage-json --files {raw} --prefix logs/{{year}}/ --run-time 2024-12-01"
+            " --table own --columns 'song string, userid bigint'",
+            "own",
+        ),
+        ("load-events --files {raw}/logs", "event_log"),
+        ("lake --root {raw} --table customer_cleansed", "customer_cleansed"),
         ("stage-csv --files {raw}/csv", "csv_events"),
         ("warehouse --logs {raw}/logs --songs {raw}/songs", "users"),
         (
@@ -108,7 +113,7 @@ def test_a_sensor_stream_can_omit_the_withdrawn(spark, database, run, tmp_path,
 def test_a_job_can_be_put_together_from_sql_steps(spark, database, run, capsys):
     def step(line):
         """Each step starts with an empty catalog, as a new session without a metastore does."""
-        drop_tables(spark, database, HOURLY)
+        forget_tables(spark, database)
         return run(f"{line} --variant hourly")
 
     assert run("stage-events --files {raw}/logs") == 0
@@ -119,7 +124,8 @@ def test_a_job_can_be_put_together_from_sql_steps(spark, database, run, capsys):
         assert step(f"{fact} --skip-existing-on userid") == 0
         assert step(f"load-dimension --table users --sql '{users}'") == 0
     assert in_order(spark.table("songplays").select("userid", "song_id")) == [("7", "Tune")]
-    assert step("compact --table users --order-by userid") == 0
+    assert step("compact --table users --target-bytes 1000000") == 0
+    assert step("sort --table users --order-by userid") == 0
     assert step("check-row-counts --expect songplays=1 users=2") == 0
     assert step("check-not-empty --tables users songplays") == 0
     for line, complaint in (
@@ -133,6 +139,27 @@ def test_a_job_can_be_put_together_from_sql_steps(spark, database, run, capsys):
         assert complaint in printed.err and "table_name" in printed.out
     assert step(f"load-dimension --table users --sql '{users}' --mode truncate-insert") == 0
     assert step("check-unique-keys") == 0
+    assert (step("drop --tables users"), step("check-not-empty --tables users")) == (0, 1)
+
+
+def test_sql_zone_jobs_run_in_order(spark, database, run, tmp_path):
+    jobs = [
+        {"name": name, "folder": f"{name}/curated", "sql": "FROM t", "inputs": {"t": source}}
+        for name, source in (("first", "step_trainer_landing"), ("second", "first"))
+    ]
+    write_files(tmp_path / "raw", {"jobs.json": json.dumps(jobs)})
+    assert run("zone-jobs --root {raw} --jobs {raw}/jobs.json --run-id monday") == 0
+    assert in_order(spark.table(f"{database}.second")) == [(5, "s1", None)]
+    assert {row.run_id for row in spark.table(f"{database}.rule_results").collect()} == {"monday"}
+
+
+def test_json_is_read_without_a_schema(spark, tmp_path):
+    raw, output = write_files(tmp_path / "raw", RAW_FILES), str(tmp_path / "rows")
+    assert main(["read-json", "--files", raw, "--prefix", "step_", "--output", output]) == 0
+    assert spark.read.parquet(output).first().asDict() == {
+        "sensorreadingtime": 5,
+        "serialnumber": "s1",
+    }
 
 
 def test_sql_and_its_test_cases_see_the_tables_of_a_lake(run, tmp_path, capsys):

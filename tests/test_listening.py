@@ -1,14 +1,19 @@
 import random
 from collections import Counter, defaultdict
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
 
 from stridebeat import schemas
+from stridebeat.functions.times import DAY_MS
 from stridebeat.listening import duckdb_sql as sql
 from stridebeat.listening import queries, reports, sketches
+from stridebeat.listening.audience import refresh_audience
 from stridebeat.listening.recommendations import recommend_songs
 from stridebeat.listening.segments import DAY_PARTS
+from stridebeat.sinks import tables
+from stridebeat.sources.datasets import read_dataset
 from tests.support import assert_matches_sql, frame, in_order, query_name, sql_rows
 
 
@@ -20,6 +25,7 @@ from tests.support import assert_matches_sql, frame, in_order, query_name, sql_r
         (queries.session_summary, sql.SESSION_SUMMARY),
         (queries.user_level_history, sql.USER_LEVEL_HISTORY),
         (queries.weekly_retention, sql.WEEKLY_RETENTION),
+        (queries.audience_kpis_refresh, sql.AUDIENCE_KPIS),
         (queries.upgrade_funnel, sql.UPGRADE_FUNNEL),
         (queries.next_song_transitions, sql.NEXT_SONG_TRANSITIONS),
         (queries.song_flow_rank, sql.SONG_FLOW_RANK),
@@ -43,6 +49,34 @@ def test_estimates_and_models_of_no_events_are_empty(spark, empty_data, query):
     assert query(spark, empty_data).collect() == []
 
 
+def test_late_plays_correct_the_audience_even_if_a_refresh_stops(spark, database, monkeypatch):
+    def refresh(*plays):
+        events = [
+            {"page": "NextSong", "userid": user, "ts": day * DAY_MS, "level": level}
+            | {"log_date": date(2024, 11, 1)}
+            for user, day, level in plays
+        ]
+        refresh_audience(frame(spark, schemas.DELIVERED_EVENT, *events), database)
+
+    def figures():
+        rows = in_order(spark.table(f"{database}.audience_kpis"))
+        return [((day - date(1970, 1, 1)) // timedelta(1), *counts) for day, *counts in rows]
+
+    refresh(("a", 37, "free"), ("b", 38, "free"), ("b", 100, "free"), ("c", 100, "paid"))
+    late = [("c", 10, "free"), ("a", 37, "paid")]
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(tables, "replace_rows", lambda *_: 1 / 0)
+        refresh(*late)
+    assert figures() == [(37, 1, 1, 1, 1, 0), (38, 1, 2, 2, 1, 0), (100, 2, 2, 2, 1, 1)]
+    refresh(*late)
+    assert figures() == [
+        (10, 1, 1, 1, 1, 0),
+        (37, 1, 1, 2, 1, 1),
+        (38, 1, 2, 2, 1, 0),
+        (100, 2, 2, 2, 0, 1),
+    ]
+
+
 def test_each_funnel_stage_must_come_strictly_after_the_one_before(spark):
     pages = ["NextSong", "Upgrade", "Submit Upgrade", "NextSong"]
     levels = ["free", None, None, "paid"]
@@ -151,3 +185,35 @@ def test_suggestions_find_held_out_songs_far_better_than_a_chart(spark):
         for user in known
     )
     assert hits > 0.5 * 2 * len(known) and hits > 3 * chart_hits
+
+
+def test_a_handful_of_listeners_get_scores_of_their_own(spark):
+    events = [
+        {"page": "NextSong", "userid": str(user), "artist": "Ash", "song": f"{user % 2}:{song}"}
+        for user in range(12)
+        for song in range(6)
+        if song != user // 2
+    ]
+    best = recommend_songs(frame(spark, schemas.EVENT, *events), k=1).collect()
+    missing = {str(user): f"{user % 2}:{user // 2}" for user in range(12)}
+    assert {row.userid: row.song for row in best} == missing
+
+
+def test_suggestions_beat_the_chart_on_held_out_plays_of_the_sample(spark, sample_data):
+    is_held_out = "crc32(concat_ws(':', userid, artist, song)) % 5 = 0"
+    events = read_dataset(spark, sample_data, "log_events").filter(
+        "page = 'NextSong' AND userid <> '' AND artist IS NOT NULL AND song IS NOT NULL"
+    )
+    known, held_out = defaultdict(set), defaultdict(set)
+    heard = events.selectExpr("userid", "artist", "song", is_held_out).distinct()
+    for user, *song, is_hidden in heard.collect():
+        (held_out if is_hidden else known)[user].add(tuple(song))
+    suggested = recommend_songs(events.filter(f"NOT {is_held_out}")).collect()
+    fans = Counter(song for songs in known.values() for song in songs)
+    chart = sorted(fans, key=lambda song: (-fans[song], song))
+    chart_hits = sum(
+        len(held_out[user].intersection([song for song in chart if song not in songs][:10]))
+        for user, songs in known.items()
+    )
+    hits = sum((row.artist, row.song) in held_out[row.userid] for row in suggested)
+    assert hits > 1.1 * chart_hits

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from stridebeat import schemas
-from stridebeat.plans import refresh
+from stridebeat.plans import event_log, refresh
 from stridebeat.plans.backfill import backfill_days, backfill_from_logs
 from stridebeat.plans.refresh import refresh_star_schema
 from stridebeat.plans.warehouse import load_warehouse, reset_star_schema, reset_with_report
@@ -23,6 +23,7 @@ from stridebeat.star.transforms import time_of_rows
 from tests.support import (
     assert_matches_sql,
     failing,
+    forget_tables,
     frame,
     in_order,
     physical_plan,
@@ -131,13 +132,59 @@ def test_staging_modes_quarantine_and_strictness(spark, database, tmp_path, stag
     table = stage(spark, root, database)
     rejects = table[:-1] + "_rejects`"
     stage(spark, root, database, mode=APPEND)
-    assert (spark.table(table).count(), spark.table(rejects).count()) == (2, 2)
+    assert (spark.table(table).count(), spark.table(rejects).count()) == (2, 1)
     with pytest.raises(MalformedRecordError, match="bad.json, line 1"):
         stage(spark, root, database, strict=True)
     assert spark.table(table).count() == 2
-    assert in_order(spark.table(rejects)) == [("bad.json", 1, "syntax", None, "{cut off")]
+    assert in_order(spark.table(rejects)) == [
+        ("bad.json", 1, "syntax", None, "{cut off", f"file:{root}", "undated")
+    ]
     stage(spark, FileSet(root, "a/"), database, strict=True)
-    assert (spark.table(table).count(), spark.table(rejects).count()) == (1, 0)
+    assert (spark.table(table).count(), spark.table(rejects).count()) == (1, 1)
+    stage(spark, write_files(tmp_path / "raw", {"bad.json": record}), database, strict=True)
+    assert (spark.table(table).count(), spark.table(rejects).count()) == (2, 0)
+
+
+def test_a_run_keeps_the_rejects_of_other_periods_and_doubles_none(spark, database, tmp_path):
+    days = [date(2024, 11, 1), date(2024, 11, 2), date(2024, 12, 1)]
+    lines = log({"ts": 1000}, {"ts": None}, {"ts": "soon"})
+    files = {f"logs/{day:%Y/%m}/{day}.json": lines for day in days}
+    root = write_files(tmp_path / "raw", files | {"songs/a.json": json.dumps(SONG)})
+    for day in (*days, days[0]):
+        backfill_from_logs(f"{root}/logs", frame(spark, schemas.SONG), database, day, day)
+    for logs in (FileSet(root, "logs/2024/11/"), f"{root}/logs/2024/12", f"{root}/logs/2024/11"):
+        refresh_star_schema(spark, logs, f"{root}/songs", database)
+    for name in ("songplays_by_day", "staging_events", "untimed_plays"):
+        kept = spark.table(f"{database}.{name}_rejects").groupBy("period").count()
+        assert in_order(kept) == [("2024-11", 2), ("2024-12", 1)]
+
+
+def test_a_replay_that_stops_or_is_repeated_accounts_for_each_line_once(
+    spark, database, tmp_path, monkeypatch
+):
+    lines = log({"ts": 1}, {"ts": "soon", "length": [], "status": 200}) + "\n\n{cut off"
+    root = write_files(tmp_path / "logs", {"2024/11/a.json": lines, "2024/12/a.json": "[]"})
+
+    def accounted():
+        lines = event_log.accounted_lines(spark, database)
+        return in_order(lines.select("period", "line_no", "outcome", "n_nulled", "ts", "status"))
+
+    for month in ("2024/11/", "2024/12/"):
+        event_log.load_event_log(spark, FileSet(root, month), database)
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(event_log.tables, "replace_partitions", lambda *_, **__: 1 / 0)
+        event_log.replay_rejects(spark, database)
+    forget_tables(spark, database)
+    event_log.replay_rejects(spark, database)
+    expected = [
+        ("2024-11", 1, "loaded", 0, 1, None),
+        ("2024-11", 2, "repaired", 2, None, 200),
+        ("2024-11", 4, "quarantined", 0, None, None),
+        ("2024-12", 1, "quarantined", 0, None, None),
+    ]
+    assert accounted() == expected
+    event_log.load_event_log(spark, root, database)
+    assert accounted() == expected
 
 
 def test_the_paths_file_decides_which_key_fills_a_column(spark, database, tmp_path):
