@@ -66,25 +66,27 @@ def close_pairs(
     spark = fingerprints.sparkSession
     # With this few free bits, all members of a bucket are close, and cutting frees no fewer.
     max_bucket = max(max_bucket, 2**max_distance)
-    unpaired = fingerprints.select("fingerprint", F.lit(_ALL_BITS).cast("long").alias("parent"))
-    parents, pairs = [_ALL_BITS], []
-    while parents:
-        # How many masks there can be depends on the distance alone, not on the data.
-        cuts = [(parent, free) for parent in parents for free in _free_bits(parent, max_distance)]
-        cuts = literal_rows(spark, cuts, "parent long, free_bits long")
+    every_cut = F.explode(F.lit(sorted(_free_bits(_ALL_BITS, max_distance))).cast("array<long>"))
+    members, pairs = fingerprints.select("fingerprint", every_cut.alias("free_bits")), []
+    while True:
         blocks = F.col("fingerprint").bitwiseAND(F.bitwise_not("free_bits"))
-        members = unpaired.join(F.broadcast(cuts), "parent").select(
-            "fingerprint", "free_bits", blocks.alias("blocks")
-        )
-        members = materialize(members.distinct() if pairs else members)
+        members = materialize(members.withColumn("blocks", blocks))
         sizes = materialize(members.groupBy(*_BUCKET).count().filter(F.col("count") > 1))
         members = materialize(spread_join(members, sizes, _BUCKET, unique=True))
         is_small = F.col("count") <= max_bucket
         pairs.append(_verified_pairs(members.filter(is_small), max_distance))
-        unpaired = members.filter(~is_small).select("fingerprint", "free_bits")
-        unpaired = unpaired.withColumnRenamed("free_bits", "parent")
-        parents = [row.parent for row in unpaired.select("parent").distinct().collect()]
-    return union_all(pairs)
+        # How many masks there can be depends on the distance alone, not on the data.
+        (crowded,) = sizes.filter(~is_small).agg(F.collect_set("free_bits")).first()
+        if not crowded:
+            return union_all(pairs)
+        cuts = [(mask, free) for mask in crowded for free in _free_bits(mask, max_distance)]
+        cuts = literal_rows(spark, cuts, "free_bits long, narrower long")
+        members = (
+            members.filter(~is_small)
+            .join(F.broadcast(cuts), "free_bits")
+            .select("fingerprint", F.col("narrower").alias("free_bits"))
+            .distinct()
+        )
 
 
 def _free_bits(mask: int, max_distance: int) -> set[int]:
