@@ -74,14 +74,12 @@ class PieceModel:
         if self.adds_prefix:
             steps.append(normalizers.Prepend(MARKER))
         tokenizer.normalizer = normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
-        tokenizer.decoder = decoders.Sequence(
-            [
-                decoders.ByteFallback(),
-                decoders.Fuse(),
-                decoders.Strip(MARKER, left=int(self.adds_prefix)),
-                decoders.Replace(MARKER, " "),
-            ]
-        )
+        steps = [decoders.ByteFallback(), decoders.Fuse()]
+        if self.trims_spaces:
+            steps.append(decoders.Replace(Regex(rf"\A{MARKER}+"), ""))
+        elif self.adds_prefix:
+            steps.append(decoders.Strip(MARKER, left=1))
+        tokenizer.decoder = decoders.Sequence([*steps, decoders.Replace(MARKER, " ")])
         return tokenizer
 
     def _name(self, piece: Piece) -> str:
