@@ -1,21 +1,28 @@
 """Encoding many texts with a `tokenizers` vocabulary inside a task."""
 
 import os
-from collections.abc import Callable
+import re
+import string
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from stridebeat.llm.arrays import offsets_of, to_numpy
+from stridebeat.llm.arrays import as_lists, as_strings, offsets_of, row_sums, string_bytes, to_numpy
 from stridebeat.llm.words import WordCache, Words
 
 ID_LISTS = pa.list_(pa.int32())
 
 _WHITE_SPACE_PROBE = " One two\tthree,\nfour's\r\n5 6\x0bseven\x0c.  . eight "
+_PUNCTUATION = ".,;:!?"
+_PUNCTUATION_PROBE = "One, two. café?! s; Ä:"
+_LATIN_1_LEAD = "é".encode()[0]
+_WORDS_PER_ROW = 64
 
 
 class DocumentEncoder:
@@ -55,22 +62,79 @@ def task_threads() -> int:
     return max(2, task.cpus() if task else 0)
 
 
-@lru_cache(maxsize=1)
-def _text_encoder(definition: bytes) -> Callable[[pa.Array], pa.ListArray]:
-    """A worker's encoder. If the tokenizer drops white space, it sees each distinct word once."""
-    tokenizer = Tokenizer.from_buffer(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
+class _TextEncoder:
+    """A worker's encoder, which spares the library work wherever that cannot change the ids.
 
-    def encode(texts: list[str]) -> pa.ListArray:
-        return pa.array(encode_batch(tokenizer, texts), ID_LISTS)
-
-    if encode([_WHITE_SPACE_PROBE]).flatten() != encode(_WHITE_SPACE_PROBE.split()).flatten():
-        return lambda texts: encode(texts.to_pylist())
-    encode_words = WordCache(encode)
+    If the tokenizer drops white space, it sees each distinct word once. If it also marks where
+    words end, it sees many in one text, as a call costs more than a word does.
+    """
 
-    def encode_by_word(texts: pa.Array) -> pa.ListArray:
+    def __init__(self, definition: bytes):
+        self._tokenizer = Tokenizer.from_buffer(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word = self._can_cut(string.whitespace, _WHITE_SPACE_PROBE, r"\s+")
+        self._parts_punctuation = self._can_cut(_PUNCTUATION, _PUNCTUATION_PROBE, r"\b")
+        self._ends_word = _word_ends(self._tokenizer)
+        self._encode_words = WordCache(self._in_rows if self._ends_word.any() else self._each)
+
+    def __call__(self, texts: pa.Array) -> pa.ListArray:
+        if not self._by_word:
+            return self._each(texts)
         words = Words.of(texts)
-        return words.joined(encode_words(words.vocabulary))
-
-    return encode_by_word
+        if not self._parts_punctuation:
+            return words.joined(self._encode_words(words.vocabulary))
+        parts = _with_punctuation_apart(words.vocabulary)
+        return words.joined(parts.joined(self._encode_words(parts.vocabulary)))
+
+    def _can_cut(self, characters: str, probe: str, cuts: str) -> bool:
+        """Whether no added token has one of the characters, and cutting the probe changes no id."""
+        added = self._tokenizer.get_added_tokens_decoder().values()
+        if any(set(token.content) & set(characters) for token in added):
+            return False
+        whole, parts = (self._each(pa.array(texts)) for texts in ([probe], re.split(cuts, probe)))
+        return whole.flatten() == parts.flatten()
+
+    def _each(self, texts: pa.Array) -> pa.ListArray:
+        return pa.array(encode_batch(self._tokenizer, to_numpy(texts).tolist()), ID_LISTS)
+
+    def _in_rows(self, words: pa.Array) -> pa.ListArray:
+        """Encode the words of letters in rows, and cut a row's ids after each that ends a word.
+
+        Every such word has one end at least. If a row has more ends than words, these go singly.
+        """
+        chosen = np.flatnonzero(to_numpy(pc.utf8_is_alpha(words)))
+        bounds = np.append(np.arange(0, len(chosen), _WORDS_PER_ROW), len(chosen))
+        rows = self._each(pc.binary_join(as_lists(words.take(chosen), bounds), " "))
+        n_ends = row_sums(self._ends_word[to_numpy(rows.values)], to_numpy(rows.offsets))
+        is_clear = n_ends == np.diff(bounds)
+        ids = rows.filter(is_clear).flatten()
+        cut = as_lists(ids, np.append(0, 1 + np.flatnonzero(self._ends_word[to_numpy(ids)])))
+        done = chosen[np.repeat(is_clear, np.diff(bounds))]
+        others = np.setdiff1d(np.arange(len(words)), done, assume_unique=True)
+        both = pa.concat_arrays([cut, self._each(words.take(others))])
+        return both.take(np.argsort(np.append(done, others), kind="stable"))
+
+
+def _with_punctuation_apart(words: pa.Array) -> Words:
+    """Each word as two if it is letters, the last of them from Latin-1, and then punctuation."""
+    data, offsets = string_bytes(words)
+    stems = pc.ascii_rtrim(words, _PUNCTUATION)
+    ends = offsets[:-1] + to_numpy(pc.binary_length(stems))
+    is_latin = (data[ends - 1] < 0x80) | (data.take(ends - 2, mode="clip") == _LATIN_1_LEAD)
+    bounds = np.repeat(offsets, 2)[1:]
+    bounds[1::2] = np.where(to_numpy(pc.utf8_is_alpha(stems)) & is_latin, ends, offsets[1:])
+    return Words.from_lists(as_lists(as_strings(data, bounds), np.arange(0, len(bounds), 2)))
+
+
+def _word_ends(tokenizer: Tokenizer) -> np.ndarray:
+    """Whether each id ends a word. None does, unless every last byte of a word has such an id."""
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    vocabulary = tokenizer.get_vocab()
+    ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+    if suffix and all(byte + suffix in vocabulary for byte in ByteLevel.alphabet()):
+        ends_word[[n for token, n in vocabulary.items() if token.endswith(suffix)]] = True
+    return ends_word
+
+
+_text_encoder = lru_cache(maxsize=1)(_TextEncoder)

@@ -39,13 +39,14 @@ class PieceCodec:
     def encode(self, texts: pa.Array) -> pa.StructArray:
         """Each text's `ids` and their `parity`."""
         if not self._by_word:
-            return self._encode_verified(texts.to_pylist())
+            return self._encode_verified(texts)
         words = Words.from_lists(_split_after_words(texts))
         ids, parity = self._encode_words(words.vocabulary).flatten()
         agrees = words.sums(~to_numpy(parity)) == 0
         return pa.StructArray.from_arrays([words.joined(ids), agrees], ["ids", "parity"])
 
-    def _encode_verified(self, texts: list[str]) -> pa.StructArray:
+    def _encode_verified(self, strings: pa.Array) -> pa.StructArray:
+        texts = to_numpy(strings).tolist()
         ids = encode_batch(self._tokenizer, texts)
         parity = np.ones(len(texts), bool)
         for row, expected in enumerate(self._original.encode(texts) if texts else []):

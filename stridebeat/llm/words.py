@@ -50,15 +50,13 @@ class Words:
 
 
 class WordCache:
-    """Remembers a costly function of words from slice to slice, in at most `max_bytes`."""
+    """Remembers a costly function of words from slice to slice, in about `max_bytes`."""
 
-    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = 64 * 2**20):
+    def __init__(self, compute: Callable[[pa.Array], pa.Array], max_bytes: int = 32 * 2**20):
         self._compute = compute
         self._max_bytes = max_bytes
-        self._forget()
-
-    def _forget(self) -> None:
-        self._words, self._values = pa.array([], pa.string()), self._compute([])
+        self._words = pa.array([], pa.string())
+        self._values = compute(self._words)
 
     def __call__(self, vocabulary: pa.Array) -> pa.Array:
         """The function's value for each of the distinct words."""
@@ -68,12 +66,12 @@ class WordCache:
         new_words = vocabulary.filter(slots < 0)
         slots[slots < 0] = len(self._words) + np.arange(len(new_words))
         new_values = [
-            self._compute(to_numpy(new_words[first : first + _WORDS_PER_CALL]).tolist())
+            self._compute(new_words[first : first + _WORDS_PER_CALL])
             for first in range(0, len(new_words), _WORDS_PER_CALL)
         ]
         self._words = pa.concat_arrays([self._words, new_words])
         self._values = pa.concat_arrays([self._values, *new_values])
         values = self._values.take(slots)
         if self._words.nbytes + self._values.nbytes > self._max_bytes:
-            self._forget()
+            self._words, self._values = vocabulary, values
         return values

@@ -65,12 +65,21 @@ def test_the_encoder_gives_the_ids_of_whole_texts(name):
     check()
 
 
+def test_words_that_share_a_call_keep_their_own_ids():
+    # A dotted capital I becomes a letter and a mark, so it splits its word and joins punctuation.
+    letters = [chr(point) for point in range(0x41, 0x3D0) if chr(point).isalpha()]
+    words = [f"ab{letter}{end}" for letter in letters for end in ("", ".", "c,", ").", "'s!")]
+    text = " ".join([*words, "...", "1."])
+    ids, _ = packing_encoder()(pa.array([text]))
+    assert ids.tolist() == TOKENIZER.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_the_word_cache_computes_a_word_once_until_it_is_full():
     asked = []
 
     def lengths(words):
-        asked.extend(words)
-        return pa.array(map(len, words), pa.int32())
+        asked.extend(words.to_pylist())
+        return pa.array(map(len, words.to_pylist()), pa.int32())
 
     cache = WordCache(lengths, max_bytes=100)
     for words in (["a", "bb"], ["ccc", "a"], ["d" * 200, "bb"], ["a"]):
