@@ -6,8 +6,8 @@ buckets such that all with a long common prefix share one (see `segments`):
 1. Only the places of segments are counted. A segment alone in its bucket repeats nowhere.
 2. The bytes of the other segments go to their buckets, where a suffix array and its
    longest-previous-factor array tell which positions repeat an earlier one.
-3. A bucket of over `max_bucket` segments is sorted in shards. What is first in each shard goes
-   round again in narrower buckets, until no bucket is split. No task ever holds a whole flood.
+3. A bucket of over `max_bucket` segments is sorted in shards. What is first in each shard is
+   sorted again in narrower buckets, until no bucket is split. No task ever holds a whole flood.
 
 Hashes only choose buckets; every match is found by comparing bytes, so the result is exact.
 """

@@ -149,7 +149,8 @@ def search_shard(queries: pa.Table, blocks: pa.Table, k: int) -> tuple[pa.Table,
     n_visited = n_scored = 0
     while True:
         upcoming = order[:, n_visited : 2 * n_visited + 1]
-        rows, places = np.nonzero(np.take_along_axis(bounds, upcoming, 1) >= best.kth_score[:, None])
+        is_promising = np.take_along_axis(bounds, upcoming, 1) >= best.kth_score[:, None]
+        rows, places = np.nonzero(is_promising)
         if not len(rows):
             break
         by_block = np.argsort(upcoming[rows, places])
@@ -157,7 +158,8 @@ def search_shard(queries: pa.Table, blocks: pa.Table, k: int) -> tuple[pa.Table,
         firsts = np.flatnonzero(starts_run(wanted))
         for block, askers in zip(wanted[firsts], np.split(rows, firsts[1:])):
             scores = (weights[askers] @ forward[block]).astype(np.int64)
-            best.offer(askers, block_ids[block], scores, block_ids[block] != query_ids[askers, None])
+            is_other = block_ids[block] != query_ids[askers, None]
+            best.offer(askers, block_ids[block], scores, is_other)
         best.settle()
         n_visited, n_scored = 2 * n_visited + 1, n_scored + len(rows)
     rows, ids, scores = best.matches[0]

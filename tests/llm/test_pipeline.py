@@ -30,7 +30,8 @@ def test_each_stage_takes_effect_on_what_the_one_before_kept(spark, tmp_path):
         assert docs.dtypes == before.dtypes
         kept_ids.append(sorted(row.doc_id for row in docs.collect()))
     assert kept_ids == [[1, 4, 5, 6, 7]] + [[1, 5, 6, 7]] * 3
-    cleaned = TEXTS | {6: f"{prose(207, 6)} ", 7: TEXTS[7].replace("someone@example.org", "[EMAIL]")}
+    redacted = TEXTS[7].replace("someone@example.org", "[EMAIL]")
+    cleaned = TEXTS | {6: f"{prose(207, 6)} ", 7: redacted}
     assert_same_rows(docs, [(n, cleaned[n], len(cleaned[n])) for n in kept_ids[-1]])
     assert_same_rows(corpus_pipeline.run(spark, str(tmp_path)), packing(spark, docs, str(tmp_path)))
 
