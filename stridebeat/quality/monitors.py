@@ -108,7 +108,7 @@ def flag_anomalies(metrics: DataFrame, threshold: float = 4.0) -> DataFrame:
 
     `score` is the signed distance in standard deviations, measured on the square-root scale,
     where counting noise has the same size on quiet and on busy days. The spread is learned from
-    the series but is never taken to be below that noise.
+    the series in proportion to the expected count, but is never taken to be below that noise.
 
     `status` is `outage` (no rows at all), `high` or `low` for an anomaly, and else `usual`. It is
     `undated`, `stray_date` or, under a week of working days, `not_scored` where nothing can be
@@ -129,7 +129,8 @@ def flag_anomalies(metrics: DataFrame, threshold: float = 4.0) -> DataFrame:
     usual_rows = F.col("level") * F.coalesce(weekday_factor, F.lit(1.0))
     usual_nulls = F.col("n_rows") * median(F.try_divide(observed, "n_rows"), series)
     expected = F.when(F.col("metric") == ROW_COUNT, usual_rows).otherwise(usual_nulls)
-    spread = F.greatest(_MAD_TO_SIGMA * median(F.abs("residual"), series), F.lit(1.0))
+    size = _anscombe(F.col("expected"))
+    spread = F.greatest(_MAD_TO_SIGMA * size * median(F.abs("residual") / size, series), F.lit(1.0))
     status = (
         F.when(F.col("day").isNull(), "undated")
         .when(~F.col("in_calendar"), "stray_date")
