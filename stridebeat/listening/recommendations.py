@@ -27,6 +27,7 @@ from stridebeat.star.transforms import plays
 _RANK = 16
 _CIRCLES_PER_LISTENER = 3
 _LISTENERS_PER_CIRCLE = 40
+_SPARE_CANDIDATES = 20
 _PAIRS_PER_BLOCK = 5_000_000
 _MIN_BLOCKS = 8
 _POSITIONS_PER_CHUNK = 10_000
@@ -52,7 +53,8 @@ def recommend_songs(events: DataFrame, k: int = 10) -> DataFrame:
         pairs = materialize(with_ids.select("listener", "track"))
 
         tastes, traits = _factorise(pairs)
-        scored = spread_join(_candidates(pairs, tastes, 2 * k), traits, ["track"], unique=True)
+        candidates = _candidates(pairs, tastes, k + _SPARE_CANDIDATES)
+        scored = spread_join(candidates, traits, ["track"], unique=True)
         scored = spread_join(scored, tastes, ["listener"], unique=True).select(
             "listener", "track", _inner_product("taste", "trait").alias("score")
         )
@@ -69,7 +71,7 @@ def _factorise(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Each `listener` with a `taste` vector, and each `track` with a `trait` vector."""
     n_pairs = pairs.count()
     if n_pairs == 0:
-        none = pairs.select("listener", F.array().cast("array<float>"))
+        none = materialize(pairs.select("listener", F.array().cast("array<float>")))
         return none.toDF("listener", "taste"), none.toDF("track", "trait")
     blocks = max(n_pairs // _PAIRS_PER_BLOCK, _MIN_BLOCKS)
     model = ALS(

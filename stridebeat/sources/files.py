@@ -99,7 +99,7 @@ class Records:
 
     `accepted` has `file_path`, `line_no` if it was asked for, and the typed columns. `rejected`
     has the columns of `schemas.REJECTED_RECORD`. `files` lists each `file_path` that was read
-    below the folder `source`. If the accepted `rows` are stored, `folder` holds their Parquet files.
+    below the folder `source`. If the accepted `rows` are stored, `folder` holds them as Parquet.
     """
 
     PLACE: ClassVar[tuple[str, ...]] = ("file_path", "line_no")

@@ -126,7 +126,7 @@ def first_entry(spark: SparkSession, folder: str) -> str | None:
 
 
 def fan_outs(spark: SparkSession, path: str) -> list[int]:
-    """The sizes of the folders along one way down from `path`; their product estimates its files."""
+    """The folder sizes along one way down from `path`. Their product estimates its files."""
     file_system, hadoop_path = resolve(spark, path)
     sizes = []
     while hadoop_path is not None and file_system.isDirectory(hadoop_path):
