@@ -3,20 +3,29 @@
 Pairing everything inside a group is quadratic once the group is crowded on both sides. Here only
 groups with few members on one side are paired directly, which is linear in the input. Members
 of crowded groups are first merged into classes that occur in exactly the same crowded groups,
-and classes stand in for their members. Every count stays exact.
+and classes stand in for their members. Where even classes are many, blocks of them meet in a task's
+counting matrix, of which only the best cells and the totals come out. Every count stays exact.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridebeat.functions.times import floor_div
 from stridebeat.operators.joins import spread_join
-from stridebeat.operators.ranking import top_k
+from stridebeat.operators.ranking import top_k, with_identity
 from stridebeat.scratch import materialize
 from stridebeat.session import shuffle_partitions
 
 CROWD_SIZE = 32
+CLASSES_PER_BLOCK = 1024
+
+_TILE = ["item_block", "partner_block"]
+_OVERLAP = "item_class long, partner_class long, n_crowds long, n_partners long, n_meetings long"
 
 
 @dataclass(frozen=True)
@@ -77,37 +86,92 @@ def strongest_partners(meetings: Meetings, k: int, crowd_size: int = CROWD_SIZE)
 
 
 def _classes(members: DataFrame, role: str) -> tuple[DataFrame, DataFrame]:
-    """Each member's class and each class's groups. A class is named by a 128-bit set digest."""
-    name = f"{role}_class"
-    digest = F.struct(
-        F.bit_xor(F.xxhash64(F.lit(1), "group")).alias("high"),
-        F.bit_xor(F.xxhash64(F.lit(2), "group")).alias("low"),
+    """Each member's class number, and for each group and block the classes that are present.
+
+    A class is known by a 128-bit digest of its groups. Blocks gather the classes with the same
+    lowest group hash, and inside a block the class with the smaller member has the smaller slot.
+    """
+    name, block = f"{role}_class", f"{role}_block"
+    first, second = (F.xxhash64(F.lit(seed), "group") for seed in (1, 2))
+    digest = F.struct(F.min(first), F.bit_xor(first), F.bit_xor(second)).alias("digest")
+    described = materialize(members.groupBy(role).agg(digest))
+    classes = described.groupBy("digest").agg(F.min(role).alias(role), F.count("*").alias("size"))
+    classes = materialize(
+        with_identity(classes, "number", ["digest"])
+        .withColumn(block, floor_div(F.col("number"), CLASSES_PER_BLOCK))
+        .withColumn("slot", F.row_number().over(Window.partitionBy(block).orderBy(role)) - 1)
+        .withColumn(name, F.col(block) * CLASSES_PER_BLOCK + F.col("slot"))
+    )
+    membership = spread_join(described, classes.select("digest", name), ["digest"], unique=True)
+    present = F.collect_list(F.struct("slot", "size"))
+    rosters = (
+        spread_join(members, classes, [role], unique=True)
+        .groupBy("group", block)
+        .agg(present["slot"].alias(f"{role}_slots"), present["size"].alias(f"{role}_sizes"))
     )
-    membership = materialize(members.groupBy(role).agg(digest.alias(name)))
-    delegates = membership.groupBy(name).agg(F.min(role).alias(role))
-    return membership, materialize(spread_join(members, delegates, [role], unique=True).drop(role))
+    return materialize(membership.drop("digest")), materialize(rosters)
 
 
-def _add_crowds(direct: DataFrame, crowded: Meetings, k: int) -> tuple[DataFrame, DataFrame]:
-    """The pairs that can be among an item's best `k`, and the parts of each item's totals."""
-    item_class, item_groups = _classes(crowded.items, "item")
-    partner_class, partner_groups = _classes(crowded.partners, "partner")
-    # This join returns far more than it reads, so its input size must not set its parallelism.
-    tasks = shuffle_partitions(direct.sparkSession)
-    overlap = materialize(
-        spread_join(
-            item_groups.repartition(tasks, "item_class"),
-            partner_groups.repartition(tasks, "partner_class"),
-            ["group"],
+def _overlaps(rosters: DataFrame, wanted: DataFrame, k: int) -> DataFrame:
+    """`n_crowds` for the `wanted` pairs of classes, and for an item class's `k` best per block.
+
+    The first of those also has the totals over the whole block: `n_partners` and `n_meetings`.
+    """
+    width = CLASSES_PER_BLOCK
+
+    def count_tile(tile: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, sizes = np.zeros((width, width), np.int64), np.zeros(width, np.int64)
+        is_kept = np.zeros((width, width), bool)
+        for batch in batches:
+            lists = batch.select(["item_slots", "partner_slots", "partner_sizes"]).columns
+            for items, partners, n_members in zip(*[column.to_numpy(False) for column in lists]):
+                if n_members is None:
+                    is_kept[items, partners] = True
+                else:
+                    counts[np.ix_(items, partners)] += 1
+                    sizes[partners] = n_members
+        present = np.flatnonzero(counts.any(axis=1))
+        counts, is_kept = counts[present], is_kept[present]
+        best = np.argsort(-counts, axis=1, kind="stable")[:, :k]
+        np.put_along_axis(is_kept, best, True, axis=1)
+        down, across = np.nonzero(is_kept & (counts > 0))
+        is_first = across == best[down, 0]
+        yield pa.record_batch(
+            {
+                "item_class": tile[0].as_py() * width + present[down],
+                "partner_class": tile[1].as_py() * width + across,
+                "n_crowds": counts[down, across],
+                "n_partners": ((counts > 0) @ sizes)[down] * is_first,
+                "n_meetings": (counts @ sizes)[down] * is_first,
+            }
         )
-        .groupBy("item_class", "partner_class")
-        .agg(F.count("*").alias("n_crowds"))
+
+    for role in ("item", "partner"):
+        number = F.col(f"{role}_class")
+        place = {"block": floor_div(number, width), "slots": F.array((number % width).cast("int"))}
+        wanted = wanted.withColumns({f"{role}_{part}": value for part, value in place.items()})
+    # The tasks do far more than they read, so the size of their input must not set their number.
+    return (
+        rosters.unionByName(wanted, allowMissingColumns=True)
+        .select(*_TILE, "item_slots", "partner_slots", "partner_sizes")
+        .repartition(shuffle_partitions(rosters.sparkSession), *_TILE)
+        .groupBy(*_TILE)
+        .applyInArrow(count_tile, _OVERLAP)
     )
 
+
+def _add_crowds(direct: DataFrame, crowded: Meetings, k: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs that can be among an item's best `k`, and the parts of each item's totals."""
+    item_class, item_rosters = _classes(crowded.items, "item")
+    partner_class, partner_rosters = _classes(crowded.partners, "partner")
+    both = ["item_class", "partner_class"]
     known = spread_join(direct, item_class, ["item"], "left", unique=True)
-    known = spread_join(known, partner_class, ["partner"], "left", unique=True)
+    known = materialize(spread_join(known, partner_class, ["partner"], "left", unique=True))
+    rosters = spread_join(item_rosters, partner_rosters, ["group"])
+    counted = materialize(_overlaps(rosters, known.select(both).dropna().distinct(), k))
+    overlap = counted.select(*both, "n_crowds")
     known = materialize(
-        spread_join(known, overlap, ["item_class", "partner_class"], "left").select(
+        spread_join(known, overlap, both, "left", unique=True).select(
             "item", "partner", "n_shared", F.coalesce("n_crowds", F.lit(0)).alias("n_crowds")
         )
     )
@@ -129,17 +193,11 @@ def _add_crowds(direct: DataFrame, crowded: Meetings, k: int) -> tuple[DataFrame
         .agg(F.max("n_shared").alias("n_shared"))
     )
 
-    class_sizes = partner_class.groupBy("partner_class").agg(F.count("*").alias("size"))
-    class_reach = materialize(
-        spread_join(overlap, class_sizes, ["partner_class"], unique=True)
-        .groupBy("item_class")
-        .agg(
-            F.sum("size").alias("n_partners"),
-            F.sum(F.col("size") * F.col("n_crowds")).alias("n_shared"),
-        )
+    class_reach = counted.groupBy("item_class").agg(
+        F.sum("n_partners").alias("n_partners"), F.sum("n_meetings").alias("n_shared")
     )
     outside_crowds = known.select(
         "item", (F.col("n_crowds") == 0).cast("bigint").alias("n_partners"), "n_shared"
     )
-    inside_crowds = spread_join(item_class, class_reach, ["item_class"]).drop("item_class")
-    return candidates, outside_crowds.unionByName(inside_crowds)
+    inside_crowds = spread_join(item_class, class_reach, ["item_class"], unique=True)
+    return candidates, outside_crowds.unionByName(inside_crowds.drop("item_class"))

@@ -7,6 +7,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
+from stridebeat.operators import cooccurrence
 from stridebeat.operators.clustering import with_cluster
 from stridebeat.operators.cooccurrence import Meetings, strongest_partners
 from stridebeat.operators.custom import filter_rows, python_rule, run_sql
@@ -294,7 +295,8 @@ def count_meetings(items, partners):
 
 
 @pytest.mark.parametrize("crowd_size", [0, 5, 100])
-def test_strongest_partners_are_exact_however_crowds_are_drawn(spark, crowd_size):
+def test_strongest_partners_are_exact_however_crowds_are_drawn(spark, monkeypatch, crowd_size):
+    monkeypatch.setattr(cooccurrence, "CLASSES_PER_BLOCK", 5)
     items, partners = random_members(1), random_members(2)
     expected = [
         (item, position, partner, met[partner], len(met), met.total())
@@ -306,6 +308,24 @@ def test_strongest_partners_are_exact_however_crowds_are_drawn(spark, crowd_size
     assert_same_rows(best.select(columns), expected)
 
 
+def test_a_crowd_whose_members_all_differ_is_not_stored_as_pairs(spark, monkeypatch):
+    def members(role):
+        """Each of 2,047 numbers is in the groups of its set bits."""
+        bits = spark.range(1, 2048).selectExpr("explode(sequence(0, 10)) AS group", f"id AS {role}")
+        return bits.filter(f"getbit({role}, group) = 1")
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    stored = []
+    monkeypatch.setattr(cooccurrence, "materialize", recorded)
+    best = strongest_partners(Meetings(members("item"), members("partner")), k=1)
+    expected = [(n, n, n.bit_count(), 2048 - 2 ** (11 - n.bit_count())) for n in range(1, 2048)]
+    assert_same_rows(best.select("item", "partner", "n_shared", "n_partners"), expected)
+    assert max(rows.count() for rows in stored) < 6 * 2048
+
+
 def test_one_huge_crowd_is_not_expanded_into_pairs(spark):
     everyone = spark.range(200_000).selectExpr("0 AS group", "id")
     best = strongest_partners(
