@@ -1,8 +1,8 @@
 """Zone jobs that the caller defines by SQL."""
 
 import json
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 from pathlib import PurePosixPath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from stridebeat import storage
 from stridebeat.lake.model import LANDING_TABLES, TABLES, ZoneTable
 from stridebeat.lake.zones import Lake
 from stridebeat.operators.custom import run_sql
+from stridebeat.quality.rules import Rule
 
 
 @dataclass(frozen=True)
@@ -32,12 +33,13 @@ def read_sql_jobs(spark: SparkSession, path: str) -> list[SqlJob]:
     return [SqlJob(**job) for job in json.loads(storage.read_text(spark, path))]
 
 
-def run_sql_job(lake: Lake, job: SqlJob) -> DataFrame:
-    """Write a job's result as JSON, publish it under the lake's rules, and return the new table.
+def run_sql_job(lake: Lake, job: SqlJob, rules: Sequence[Rule] | None = None) -> DataFrame:
+    """Write a job's result as JSON, publish it under `rules` or the lake's own, and return it.
 
     A missing input fails the job before any write. A rerun replaces both rows and columns.
     """
     _check_target(job)
+    lake = lake if rules is None else replace(lake, rules=rules)
     inputs = {alias: lake.read_named(name) for alias, name in job.inputs.items()}
     rows = run_sql(lake.spark, job.sql, inputs)
     return lake.publish(ZoneTable(job.name, job.folder, rows.schema, job.compression), rows)

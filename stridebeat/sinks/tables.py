@@ -189,14 +189,19 @@ def replace_table(
     columns, and leaves no table where there was none.
     """
     spark, table = rows.sparkSession, identifier(database, spec.name)
-    was_declared = spark.catalog.tableExists(table)
-    if was_declared and (is_view(spark, table) or not Layout.of(spark, table).is_snapshot):
-        raise ValueError(f"{table} is taken by another kind of table")
+    layout, entry_changes = _planned_layout(spark, database, spec, folder), False
+    if spark.catalog.tableExists(table):
+        if is_view(spark, table) or not (old := Layout.of(spark, table)).is_snapshot:
+            raise ValueError(f"{table} is taken by another kind of table")
+        places = {(storage.qualified(spark, one.folder), one.file_format) for one in (old, layout)}
+        has_new_columns = column_list(spark.table(table).schema) != column_list(spec.schema)
+        entry_changes = has_new_columns or len(places) > 1
     log.info("replacing %s", table)
-    _replace_snapshot(rows.to(spec.schema), _planned_layout(spark, database, spec, folder))
-    if was_declared:
+    _replace_snapshot(rows.to(spec.schema), layout)
+    if entry_changes:
         spark.sql(f"DROP TABLE {table}")
-    return create_table(spark, database, spec, folder)
+    spark.catalog.refreshTable(create_table(spark, database, spec, folder))
+    return table
 
 
 def create_view(

@@ -60,14 +60,17 @@ class FileSet:
 
     def parts(self, spark: SparkSession, max_files: int) -> Iterator[list[str]]:
         """Lists of patterns that cover the set once, in whole folders of about `max_files` each."""
-        paths = [path for some in self.patterns(spark) for path in storage.matches(spark, some)]
         part, n_files = [], 0
-        for path, size in _subtrees(spark, paths, max_files):
-            if part and n_files + size > max_files:
-                yield part
-                part, n_files = [], 0
-            part.append(storage.escape_glob(path))
-            n_files += size
+        for pattern in self.patterns(spark):
+            if not storage.has_match(spark, pattern.rstrip("/") + "/"):
+                part.append(pattern)
+                continue
+            for path, size in _subtrees(spark, storage.matches(spark, pattern), max_files):
+                if part and n_files + size > max_files:
+                    yield part
+                    part, n_files = [], 0
+                part.append(storage.escape_glob(path))
+                n_files += size
         yield part
 
     @property

@@ -163,6 +163,14 @@ def test_a_sql_job_replaces_rows_and_columns_unless_it_fails(lake):
     assert in_order(lake.read_named("own")) == [(datetime(2024, 11, 1, microsecond=1),)]
 
 
+def test_a_sql_job_logs_its_own_rules_and_is_not_blocked_by_them(lake):
+    is_large = Rule("largest", lambda rows: {"n": F.max("n")}, lambda observed: observed > 9)
+    job = SqlJob("own", "own/curated", "SELECT count(*) AS n FROM c", {"c": "customer_landing"})
+    assert in_order(run_sql_job(lake, job, [is_large])) == [(3,)]
+    outcomes = lake.read_named(RESULTS_TABLE).select("metric", "observed", "passed")
+    assert in_order(outcomes) == [("largest", 3, False)]
+
+
 @pytest.mark.parametrize(
     "name, folder",
     [("own", "../own"), ("own", "customer"), ("own", ""), ("customer_landing", "customer/landing")],
