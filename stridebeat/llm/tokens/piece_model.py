@@ -65,6 +65,11 @@ class PieceModel:
         keeps_spaces_apart = self.trims_spaces or not self.character_map
         return self.adds_prefix and keeps_spaces_apart and not spans_words
 
+    def byte_ids(self) -> dict[int, int]:
+        """The id of each byte's fallback piece, which is spelled like `<0x0A>`."""
+        numbered = enumerate(self.pieces)
+        return {int(piece.text[1:-1], 16): n for n, piece in numbered if piece.kind == BYTE}
+
     def tokenizer(self) -> Tokenizer:
         """The same normaliser, space marker, scores and byte fallback in the library's terms."""
         tokenizer = Tokenizer(self._unigram() if self.algorithm == UNIGRAM else self._bpe())

@@ -23,6 +23,7 @@ from stridebeat.llm.words import WordCache, Words
 
 _IDS_AT_ONCE = 2**18
 _SPACE = ord(" ")
+_REPLACEMENT = "\N{REPLACEMENT CHARACTER}".encode()
 
 
 class PieceCodec:
@@ -32,6 +33,10 @@ class PieceCodec:
         model = PieceModel.parse(content)
         self._by_word = model.encodes_by_word()
         self._is_printed = np.array([piece.kind != CONTROL for piece in model.pieces] + [False])
+        byte_ids = model.byte_ids()
+        self._byte_of = np.zeros(len(self._is_printed), np.uint8)
+        self._byte_of[list(byte_ids.values())] = list(byte_ids)
+        self._replacement_ids = [byte_ids[byte] for byte in _REPLACEMENT] if byte_ids else []
         self._tokenizer = model.tokenizer()
         self._original = SentencePieceProcessor(model_proto=content, num_threads=task_threads())
         self._encode_words = WordCache(self._encode_verified)
@@ -59,11 +64,31 @@ class PieceCodec:
         texts, counts = [], to_numpy(lists.value_lengths().fill_null(0))
         for part in slices(counts, _IDS_AT_ONCE):
             ids = to_numpy(lists[part].flatten().fill_null(-1))
-            is_printed = (ids >= 0) & self._is_printed.take(ids, mode="clip")
-            rows = np.split(ids[is_printed], offsets_of(is_printed)[offsets_of(counts[part])[1:-1]])
+            rows = self._printable(ids, offsets_of(counts[part])[1:-1])
             texts += self._tokenizer.decode_batch([row.tolist() for row in rows], False)
         return pa.array(texts, pa.string(), mask=to_numpy(lists.is_null()))
 
+    def _printable(self, ids: np.ndarray, cuts: np.ndarray) -> list[np.ndarray]:
+        """The rows between the cuts, without silent ids and with each stray byte as U+FFFD.
+
+        The library would give up a whole run of byte pieces for one stray byte in it, which is
+        what ids that were cut inside a character end with.
+        """
+        # The last entry of both tables stands for every id outside the vocabulary.
+        ids = ids.clip(-1, len(self._is_printed) - 1)
+        is_stray = _stray_bytes(self._byte_of[ids], cuts)
+        copies = np.where(is_stray, len(_REPLACEMENT), self._is_printed[ids])
+        printed = np.repeat(ids, copies)
+        printed[np.repeat(is_stray, copies)] = np.tile(self._replacement_ids, is_stray.sum())
+        return np.split(printed, offsets_of(copies)[cuts])
+
+
+def _stray_bytes(data: np.ndarray, cuts: np.ndarray) -> np.ndarray:
+    """Whether each byte belongs to no UTF-8 character. No character reaches across a cut."""
+    parted = np.insert(data, cuts, _SPACE)
+    marked = parted.tobytes().decode(errors="surrogateescape").encode(errors="replace")
+    return np.delete(np.frombuffer(marked, np.uint8) != parted, cuts + np.arange(len(cuts)))
+
 
 def _split_after_words(texts: pa.Array) -> pa.ListArray:
     """Cut at, and drop, each space that follows a word and does not end the text."""
@@ -97,7 +122,10 @@ def encode_pieces(text: Column | str, model_file: str) -> Column:
 
 
 def decode_pieces(ids: Column | str, model_file: str) -> Column:
-    """The text of an array of ids; null for null. Control, null and invalid ids give nothing."""
+    """The text of an array of ids; null for null.
+
+    Control, null and invalid ids give nothing, and a byte that is part of no character U+FFFD.
+    """
     share_package(SparkSession.active())
     content = Path(model_file).read_bytes()
 

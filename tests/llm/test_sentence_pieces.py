@@ -65,6 +65,16 @@ def test_ids_and_texts_equal_those_of_sentencepiece(content):
     check()
 
 
+@pytest.mark.parametrize("content", [BPE_MODEL, unigram_model()], ids=["bpe", "unigram"])
+def test_ids_cut_inside_a_character_keep_the_characters_beside_it(content):
+    original = SentencePieceProcessor(model_proto=content)
+    ids = original.encode("ab\n𓀀𓀁\n\t𓀂 ba")
+    windows = [ids[start:end] for end in range(len(ids) + 1) for start in range(end + 1)]
+    interrupted = [[*ids[:cut], original.bos_id(), *ids[cut:]] for cut in range(len(ids))]
+    rows = windows + interrupted
+    assert PieceCodec(content).decode(pa.array(rows)).to_pylist() == [*map(original.decode, rows)]
+
+
 def test_the_query_agrees_and_round_trips_on_every_document(spark, sample_data):
     docs = read_table(spark, sample_data, "documents").collect()
     encoded = ORIGINAL.encode([doc.text for doc in docs])
