@@ -6,7 +6,8 @@ the score that those extremes allow, and scores block after block until that bou
 k-th best score (Mallia, Suel and Tonellotto, 2024).
 
 Both sides can be of any size: every group of queries meets every shard in a task of bounded size,
-and each task passes on at most k rows per query.
+and each task passes on at most k rows per query. The index travels once per group, so groups are
+large and weights are stored in as few bytes as they need.
 """
 
 import math
@@ -17,16 +18,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridebeat.llm.arrays import ranges, starts_run, to_numpy
+from stridebeat.llm.arrays import offsets_of, ranges, starts_run, to_numpy
 from stridebeat.llm.batches import share_package
 from stridebeat.operators.ranking import top_k
 from stridebeat.scratch import materialize
 from stridebeat.session import shuffle_partitions
 
-_BLOCK = "shard int, ids array<long>, forward array<long>, maxima array<long>, minima array<long>"
+_BLOCK = """
+    shard int, weight_bytes int, ids array<long>, forward binary, maxima binary, minima binary"""
 _MATCH = "query_id long, vec_id long, score long"
 # No inner product of two vectors below this squared length overflows 64 bits.
 _MAX_SQUARED_LENGTH = 9.2e18
+_QUERIES_AT_ONCE = 1024
 
 
 def quantise(embedding: Column | str, scale: int) -> Column:
@@ -46,7 +49,8 @@ def build_block_index(
 
     Rows with a null id, vector or component take no part, nor do vectors so long (over 3 · 10⁹)
     that a score might not fit 64 bits. Of rows with one id, the greatest vector counts. A short
-    vector has the weight zero for the terms that it lacks.
+    vector has the weight zero for the terms that it lacks. Weights are stored as little-endian
+    signed integers of `weight_bytes`.
     """
     share_package(vectors.sparkSession)
     sharded, _ = _in_parts(vectors, "shard", shard_rows)
@@ -54,19 +58,24 @@ def build_block_index(
     def index_shard(key: tuple, rows: pa.Table) -> pa.Table:
         ids, matrix = to_numpy(rows["vec_id"]), _matrix(rows["vector"])
         blocks = _similar_runs(matrix, np.argsort(ids), block_rows)
-        lists = {
-            "ids": [ids[block] for block in blocks],
-            "forward": [matrix[block].ravel() for block in blocks],
-            "maxima": [matrix[block].max(axis=0) for block in blocks],
-            "minima": [matrix[block].min(axis=0) for block in blocks],
-        }
-        return pa.table({"shard": pa.repeat(key[0], len(blocks))} | lists)
+        weight_bytes = np.min_scalar_type(min(matrix.min(), ~matrix.max())).itemsize
+        matrix = matrix.astype(f"<i{weight_bytes}")
+        return pa.table(
+            {
+                "shard": pa.repeat(key[0], len(blocks)),
+                "weight_bytes": np.full(len(blocks), weight_bytes, np.int32),
+                "ids": [ids[block] for block in blocks],
+                "forward": [matrix[block].tobytes() for block in blocks],
+                "maxima": [matrix[block].max(axis=0).tobytes() for block in blocks],
+                "minima": [matrix[block].min(axis=0).tobytes() for block in blocks],
+            }
+        )
 
     return materialize(sharded.groupBy("shard").applyInArrow(index_shard, _BLOCK))
 
 
 def search_top_k(
-    index: DataFrame, queries: DataFrame, k: int, group_rows: int = 1024
+    index: DataFrame, queries: DataFrame, k: int, group_rows: int = 16_384
 ) -> DataFrame:
     """`query_id`, `rank` from 1, `vec_id` and `score` of each query's `k` best, or all if fewer.
 
@@ -78,10 +87,13 @@ def search_top_k(
     last_shard = index.agg(F.max("shard")).first()[0] or 0
     blocks = index.withColumn("group", F.explode(F.sequence(F.lit(0), F.lit(n_groups - 1))))
     visitors = grouped.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(last_shard))))
-    # A fixed number of tasks, as these few bytes stand for much work.
+    # These few bytes stand for much work, so they are dealt in turn to a fixed number of tasks.
     n_tasks = shuffle_partitions(index.sparkSession)
+    turn = (F.col("shard").cast("long") * n_groups + F.col("group")) % n_tasks
     visitors, blocks = (
-        side.repartition(n_tasks, "shard", "group").groupBy("shard", "group")
+        side.withColumn("task", turn.cast("int"))
+        .repartitionById(n_tasks, "task")
+        .groupBy("task", "shard", "group")
         for side in (visitors, blocks)
     )
     matches = visitors.cogroup(blocks).applyInArrow(
@@ -126,44 +138,66 @@ def _similar_runs(matrix: np.ndarray, rows: np.ndarray, block_rows: int) -> list
 
 
 def search_shard(queries: pa.Table, blocks: pa.Table, k: int) -> tuple[pa.Table, int]:
-    """Each query's `k` best matches in one shard, and how many blocks were scored in all.
-
-    The queries walk down their own block orders side by side, in strides that double, so that
-    all queries which reach a block in one stride score it with one matrix product.
-    """
-    query_ids = to_numpy(queries["vec_id"])
-    maxima, minima = (_matrix(blocks[name]).T.astype(float) for name in ("maxima", "minima"))
-    weights = _matrix(queries["vector"], len(maxima))[:, : len(maxima)]
-    magnitude = (np.abs(weights) @ np.maximum(maxima, -minima)).max(initial=0)
-    # Doubles multiply fastest and are exact for small weights; bounds allow for their rounding.
-    bounds = weights.clip(min=0) @ maxima + weights.clip(max=0) @ minima + magnitude * 2**-40
-    weights = weights.astype(float if magnitude < 2**52 else np.int64)
-    block_ids = to_numpy(blocks["ids"])
-    forward = [
-        values.reshape(-1, len(maxima)).T.astype(weights.dtype)
-        for values in to_numpy(blocks["forward"])
-    ]
-
-    order = np.argsort(-bounds, axis=1)
-    best = _Best(len(query_ids), k)
-    n_visited = n_scored = 0
-    while True:
-        upcoming = order[:, n_visited : 2 * n_visited + 1]
-        is_promising = np.take_along_axis(bounds, upcoming, 1) >= best.kth_score[:, None]
-        rows, places = np.nonzero(is_promising)
-        if not len(rows):
-            break
-        by_block = np.argsort(upcoming[rows, places])
-        rows, wanted = rows[by_block], upcoming[rows, places][by_block]
-        firsts = np.flatnonzero(starts_run(wanted))
-        for block, askers in zip(wanted[firsts], np.split(rows, firsts[1:])):
-            scores = (weights[askers] @ forward[block]).astype(np.int64)
-            is_other = block_ids[block] != query_ids[askers, None]
-            best.offer(askers, block_ids[block], scores, is_other)
-        best.settle()
-        n_visited, n_scored = 2 * n_visited + 1, n_scored + len(rows)
-    rows, ids, scores = best.matches[0]
-    return pa.table({"query_id": query_ids[rows], "vec_id": ids, "score": scores}), n_scored
+    """Each query's `k` best matches in one shard, and how many blocks were scored in all."""
+    shard = _Shard(blocks)
+    firsts = range(0, max(len(queries), 1), _QUERIES_AT_ONCE)
+    matches, n_scored = zip(*[shard.search(queries.slice(n, _QUERIES_AT_ONCE), k) for n in firsts])
+    return pa.concat_tables(matches), sum(n_scored)
+
+
+class _Shard:
+    """The blocks of one shard, unpacked for searching."""
+
+    def __init__(self, blocks: pa.Table):
+        weight_type = f"<i{to_numpy(blocks['weight_bytes']).max(initial=1)}"
+        maxima, minima, forward = (
+            np.frombuffer(b"".join(to_numpy(blocks[name])), weight_type)
+            for name in ("maxima", "minima", "forward")
+        )
+        n_terms = len(maxima) // len(blocks) if len(blocks) else 1
+        self._maxima = maxima.reshape(-1, n_terms).T.astype(float)
+        self._minima = minima.reshape(-1, n_terms).T.astype(float)
+        self._ids = to_numpy(blocks["ids"])
+        ends = offsets_of([len(ids) for ids in self._ids])[1:-1]
+        self._forward = [block.T for block in np.split(forward.reshape(-1, n_terms), ends)]
+
+    def search(self, queries: pa.Table, k: int) -> tuple[pa.Table, int]:
+        """The matches of some queries, and how many blocks were scored for them.
+
+        The queries walk down their own block orders side by side, in strides that double, so that
+        all queries which reach a block in one stride score it with one matrix product.
+        """
+        query_ids = to_numpy(queries["vec_id"])
+        weights, bounds = self._weights_and_bounds(queries["vector"])
+        order = np.argsort(-bounds, axis=1)
+        best = _Best(len(query_ids), k)
+        n_visited = n_scored = 0
+        while True:
+            upcoming = order[:, n_visited : 2 * n_visited + 1]
+            is_promising = np.take_along_axis(bounds, upcoming, 1) >= best.kth_score[:, None]
+            rows, places = np.nonzero(is_promising)
+            if not len(rows):
+                break
+            by_block = np.argsort(upcoming[rows, places])
+            rows, wanted = rows[by_block], upcoming[rows, places][by_block]
+            firsts = np.flatnonzero(starts_run(wanted))
+            for block, askers in zip(wanted[firsts], np.split(rows, firsts[1:])):
+                scores = (weights[askers] @ self._forward[block]).astype(np.int64)
+                is_other = self._ids[block] != query_ids[askers, None]
+                best.offer(askers, self._ids[block], scores, is_other)
+            best.settle()
+            n_visited, n_scored = 2 * n_visited + 1, n_scored + len(rows)
+        rows, ids, scores = best.matches[0]
+        return pa.table({"query_id": query_ids[rows], "vec_id": ids, "score": scores}), n_scored
+
+    def _weights_and_bounds(self, vectors: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The queries in a type that scores them exactly, and the most that each block can give."""
+        maxima, minima = self._maxima, self._minima
+        weights = _matrix(vectors, len(maxima))[:, : len(maxima)]
+        magnitude = (np.abs(weights) @ np.maximum(maxima, -minima)).max(initial=0)
+        # Doubles multiply fastest and are exact for small weights; bounds allow for their rounding.
+        bounds = weights.clip(min=0) @ maxima + weights.clip(max=0) @ minima + magnitude * 2**-40
+        return weights.astype(float if magnitude < 2**52 else np.int64), bounds
 
 
 class _Best:

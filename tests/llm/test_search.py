@@ -33,6 +33,7 @@ def test_the_query_matches_its_sql(spark, sample_data):
     found = queries.nearest_vectors(spark, sample_data)
     assert_matches_table_sql(found, duckdb_sql.NEAREST_VECTORS, sample_data, "embeddings")
     assert "Broadcast" not in physical_plan(found) and "Cartesian" not in physical_plan(found)
+    assert "hashpartitioning(task" not in physical_plan(found)
 
 
 @pytest.mark.parametrize("largest", [2, 10**9], ids=["many ties", "beyond doubles"])
@@ -55,6 +56,19 @@ def test_most_blocks_of_clustered_vectors_are_never_scored(spark):
     assert len(matches) == 1000 and n_scored < 0.5 * len(asked) * len(blocks)
 
 
+@pytest.mark.parametrize(
+    "lowest, highest, weight_bytes", [(-128, 127, 1), (0, 128, 2), (-(2**15) - 1, 0, 4)]
+)
+def test_weights_are_stored_in_as_few_bytes_as_they_need(spark, lowest, highest, weight_bytes):
+    vectors = literal_rows(spark, [(1, [lowest, highest])], SCHEMA)
+    blocks = search.build_block_index(vectors).toArrow()
+    assert len(blocks["forward"][0].as_py()) == 2 * weight_bytes
+    # More queries than a task takes at once.
+    asked = pa.table({"vec_id": np.arange(2, 2502), "vector": [[n, 1] for n in range(2500)]})
+    matches, _ = search.search_shard(asked, blocks, 3)
+    assert matches["score"].to_pylist() == [n * lowest + highest for n in range(2500)]
+
+
 def test_odd_rows(spark):
     usable = [(1, [0.5, -0.26]), (2, [0.5, -0.26]), (3, [0.1]), (4, []), (5, [-1e-9, 0.0, 3.0])]
     unusable = [(6, None), (7, [None]), (8, [math.nan]), (9, [1.0, -math.inf]), (10, [1e30])]
