@@ -1,6 +1,6 @@
 """From raw documents to packed training sequences, in five stages that are each stored.
 
-    spark-submit --py-files stridebeat.zip corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+    spark-submit --py-files stridebeat.zip corpus_pipeline.py DATA OUTPUT [--stages FOLDER]
 
 A stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the data folder. All stages but the last
 return the columns that they are given, extra ones included, with `n_chars` following `text`.
@@ -8,10 +8,12 @@ Only `doc_id` and `text` are read, so any other column may be null. An empty tab
 """
 
 import argparse
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stridebeat import storage
 from stridebeat.llm import settings, simhash
 from stridebeat.llm.corpus import read_table
 from stridebeat.llm.pii import redaction
@@ -69,15 +71,38 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return keep(last_stage(spark, docs, sf_dir))
 
 
+def run_resumable(spark: SparkSession, sf_dir: str, folder: str) -> DataFrame:
+    """Like `run`, but each stage's rows stay in `folder`, and a stage found there is not run again.
+
+    A stage's subfolder gets its name only when it is complete, so a job that has died goes on
+    after its last whole stage. Other documents need another folder.
+    """
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        stored = storage.join(folder, name)
+        if not storage.exists(spark, stored):
+            draft = storage.join(folder, f"draft-{name}-{uuid.uuid4().hex}")
+            with temporary_results(spark), short_lived_shuffles(spark):
+                stage(spark, docs, sf_dir).write.parquet(draft)
+            storage.move(spark, draft, stored)
+        docs = spark.read.parquet(storage.escape_glob(stored))
+    return docs
+
+
 def main() -> None:
     """Write one row per training sequence as Parquet."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new folder for the sequences")
+    parser.add_argument("--stages", help="a folder that keeps each stage, for a rerun to resume")
     args = parser.parse_args()
     spark = get_session("corpus-pipeline")
     with temporary_results(spark):
-        packing.assemble_sequences(run(spark, args.data)).write.parquet(args.output)
+        if args.stages:
+            pieces = run_resumable(spark, args.data, args.stages)
+        else:
+            pieces = run(spark, args.data)
+        packing.assemble_sequences(pieces).write.parquet(args.output)
 
 
 if __name__ == "__main__":
