@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from stridebeat.scratch import materialize
 from tests.llm.corpora import documents, odd_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, failing, fails
 
 STAGES = dict(corpus_pipeline.STAGES)
 PASSAGE = prose(72, "shared")
@@ -43,3 +43,21 @@ def test_a_stage_takes_odd_rows_and_empty_tables(spark, sample_data, name):
     assert result.filter("doc_id = 7").count() == 2
     assert result.dtypes == docs.dtypes or name == "best_fit_packing"
     assert materialize(STAGES[name](spark, docs.limit(0), sample_data)).count() == 0
+
+
+def test_a_job_that_died_goes_on_after_its_last_whole_stage(spark, tmp_path, monkeypatch):
+    documents(spark, TEXTS.items()).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def broken(spark, docs, sf_dir):
+        return failing(docs)
+
+    def ids_only(spark, docs, sf_dir):
+        return docs.select("doc_id")
+
+    def run(first, second):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", second)])
+        return corpus_pipeline.run_resumable(spark, str(tmp_path), str(tmp_path / "stages"))
+
+    with fails():
+        run(STAGES["quality_rules"], broken)
+    assert_same_rows(run(broken, ids_only), [(1,), (4,), (5,), (6,), (7,)])
