@@ -24,6 +24,16 @@ _DAY_FOLDERS = 4096
 _LAYOUT = schemas.columns(batch_no=schemas.BIGINT, day_slot=schemas.BIGINT, turn=schemas.INT)
 
 
+def read_partitions(folder: str, column: str, values: Iterable, like: DataFrame) -> DataFrame:
+    """The rows that a folder holds just now for some values of its first partition column."""
+    spark, wanted = like.sparkSession, {f"{column}={value}" for value in values}
+    folders = [f for f in storage.entries(spark, folder) if storage.name_of(f) in wanted]
+    if not folders:
+        return like.limit(0)
+    reader = spark.read.schema(like.schema).options(basePath=folder)
+    return reader.parquet(*map(storage.escape_glob, folders))
+
+
 @dataclass(frozen=True)
 class History:
     """Rows in `folder`, filed by the non-null epoch milliseconds in `time_column`."""
@@ -44,7 +54,8 @@ class History:
         new = materialize(rows.withColumns(place).to(schemas.combined(rows.schema, _LAYOUT)))
         # At most one row per day folder.
         days = dict(new.groupBy("day_slot").count().collect())
-        earlier = self._read(days, like=new).filter(F.col("batch_no") < batch_no)
+        is_earlier = F.col("batch_no") < batch_no
+        earlier = read_partitions(self.folder, "day_slot", days, like=new).filter(is_earlier)
         (
             new.unionByName(earlier.filter(F.col("turn") == turn))
             .hint("rebalance", "day_slot")
@@ -52,17 +63,9 @@ class History:
             .option("partitionOverwriteMode", "dynamic")
             .parquet(self.folder, mode="overwrite")
         )
-        earlier = self._read(days if batch_no else [], new).filter(F.col("batch_no") < batch_no)
-        return new.select(rows.columns), self._narrowed_to(new, days, earlier).select(rows.columns)
-
-    def _read(self, days: Iterable[int], like: DataFrame) -> DataFrame:
-        """The rows that are stored for some days just now."""
-        spark, wanted = like.sparkSession, {f"day_slot={day}" for day in days}
-        folders = [f for f in storage.entries(spark, self.folder) if storage.name_of(f) in wanted]
-        if not folders:
-            return like.limit(0)
-        reader = spark.read.schema(like.schema).options(basePath=self.folder)
-        return reader.parquet(*map(storage.escape_glob, folders))
+        stored = read_partitions(self.folder, "day_slot", days if batch_no else [], like=new)
+        earlier = self._narrowed_to(new, days, stored.filter(is_earlier))
+        return new.select(rows.columns), earlier.select(rows.columns)
 
     def _narrowed_to(self, new: DataFrame, days: dict[int, int], earlier: DataFrame) -> DataFrame:
         """On the days where `new` has the fewest rows, keep only earlier rows with their times.

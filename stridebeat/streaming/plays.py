@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridebeat import schemas, storage
@@ -13,15 +13,18 @@ from stridebeat.operators.frames import drop_nulls
 from stridebeat.operators.joins import without_keys_of
 from stridebeat.schemas import BIGINT, DOUBLE, TEXT, TIMESTAMP, columns
 from stridebeat.sinks.keyed import KeyedSpec, KeyedTable, buckets_for
-from stridebeat.sinks.tables import TableSpec, create_table, replace_rows
+from stridebeat.sinks.tables import TableSpec, create_table, replace_partitions
 from stridebeat.star.model import HOURLY
 from stridebeat.star.staging import EVENT_PATHS
 from stridebeat.star.transforms import SONG_KEY, all_songplays, plays
 from stridebeat.streaming.history import History
 from stridebeat.streaming.runner import Arrivals, Batch, Feed, append_available, process_available
+from stridebeat.streaming.totals import RunningTotals
 
 HOURLY_PLAYS = TableSpec(
-    "hourly_plays", columns(hour_start=TIMESTAMP, level=TEXT, n_plays=BIGINT, seconds_played=DOUBLE)
+    "hourly_plays",
+    columns(hour_start=TIMESTAMP, level=TEXT, n_plays=BIGINT, seconds_played=DOUBLE, month=TEXT),
+    partition_by="month",
 )
 
 TITLE_LISTENERS = KeyedSpec(
@@ -61,19 +64,12 @@ def update_hourly_plays(
 ) -> DataFrame:
     """Bring the play totals per hour and level up to date, counting a redelivered play once.
 
-    A play counts in its own hour however late it is. The totals have only a row per hour and
-    level, and batches store them in two folders by turns, so a replay starts again from its
-    predecessor's and adds nothing twice.
+    A play counts in its own hour however late it is. The table is stored by `month`, as a day has
+    only a few dozen rows, and a batch rewrites only the months that it has new plays for.
     """
     table = create_table(spark, database, HOURLY_PLAYS)
     history = History(storage.join(checkpoint, "plays"), "ts")
-
-    def totals_folder(batch_no: int) -> str:
-        return storage.join(checkpoint, "totals", str(batch_no % 2))
-
-    def totals_after(batch_no: int) -> DataFrame:
-        folder = storage.escape_glob(totals_folder(batch_no))
-        return spark.read.schema(HOURLY_PLAYS.schema).parquet(folder)
+    totals = RunningTotals(storage.join(checkpoint, "totals"), "month", ["hour_start", "level"])
 
     def add(batch: Batch, rows: DataFrame) -> None:
         timed_plays = drop_nulls(plays(rows), ["ts"]).select(_PLAY_IDENTITY).distinct()
@@ -84,17 +80,18 @@ def update_hourly_plays(
             F.lit(1).alias("n_plays"),
             F.coalesce("length", F.lit(0.0)).alias("seconds_played"),
         )
-        if batch.number > 0:
-            amounts = amounts.unionByName(totals_after(batch.number - 1))
-        totals = amounts.groupBy("hour_start", "level").agg(
-            F.sum("n_plays").alias("n_plays"), F.sum("seconds_played").alias("seconds_played")
-        )
-        totals.write.parquet(totals_folder(batch.number), mode="overwrite")
-        replace_rows(totals_after(batch.number), table)
+        changed = totals.add(amounts.withColumn("month", _month(F.col("hour_start"))), batch.number)
+        replace_partitions(changed, table)
 
     feed = _feed(events, HOURLY_PLAYS_INPUT)
     process_available(spark, [feed], database, HOURLY_PLAYS.name, checkpoint, add)
-    return spark.table(table)
+    return spark.table(table).drop("month")
+
+
+def _month(time: Column) -> Column:
+    """`yyyy-MM`, or `other` for absurd times, so that they cannot create folders without end."""
+    is_plausible = F.year(time).between(1970, 2099)
+    return F.when(is_plausible, time.cast("string").substr(1, 7)).otherwise("other")
 
 
 def upsert_title_listeners(

@@ -22,7 +22,14 @@ from stridebeat.streaming import plays, runner, zones
 from stridebeat.streaming.history import History
 from stridebeat.streaming.runner import Arrivals
 from tests.awkward_data import awkward_tables
-from tests.support import assert_matches_sql, assert_same_rows, frame, in_order, write_files
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    files_of,
+    frame,
+    in_order,
+    write_files,
+)
 
 TABLES = awkward_tables()
 
@@ -211,7 +218,32 @@ def test_a_backlog_is_read_in_bounded_batches(spark, database, checkpoint, tmp_p
     totals = plays.update_hourly_plays(spark, Arrivals(folder, "json", 1), database, checkpoint)
     assert in_order(totals) == [(datetime(1970, 1, 1), None, 1, 2.5)]
     assert len(list((tmp_path / "checkpoint/progress/commits").glob("[0-9]"))) == 3
-    assert len(list((tmp_path / "checkpoint/totals").iterdir())) == 2
+    assert len(list((tmp_path / "checkpoint/totals").rglob("*.parquet"))) == 1
+
+
+def test_a_batch_rewrites_only_the_months_that_get_new_plays(
+    spark, database, checkpoint, crash, tmp_path
+):
+    february, absurd = 31 * 24 * HOUR_MS, 2**62
+
+    def deliver(name, *times):
+        lines = [json.dumps({"page": "NextSong", "ts": ts}) for ts in times]
+        events = Arrivals(write_files(tmp_path / "events", {name: "\n".join(lines)}), "json")
+        return lambda: plays.update_hourly_plays(spark, events, database, checkpoint)
+
+    before = files_of(deliver("a.json", 5, february)())
+    update = deliver("b.json", 5, february + 1, february + HOUR_MS, absurd)
+    crash(update)
+    totals = update()
+    assert {path.parent.name for path in files_of(totals) & before} == {"month=1970-01"}
+    assert in_order(totals.select("hour_start", "n_plays")) == [
+        (None, 1),
+        (datetime(1970, 1, 1), 1),
+        (datetime(1970, 2, 1), 2),
+        (datetime(1970, 2, 1, 1), 1),
+    ]
+    after = files_of(totals)
+    assert files_of(deliver("c.json", 5)()) == after
 
 
 def test_history_keeps_every_row_in_a_bounded_number_of_files(spark, tmp_path):
