@@ -30,6 +30,9 @@ EVENT_LOG = tables.TableSpec(
 
 _PLACE = [*Records.PLACE, *rejects.ORIGIN.names]
 
+# Stored lines are looked up in blocks, each of which is one bigint with a bit per line.
+_LINES_PER_BLOCK = 64
+
 
 def _open(spark: SparkSession, database: str) -> tuple[str, str]:
     """The names of the event table and its quarantine."""
@@ -84,13 +87,21 @@ def accounted_lines(spark: SparkSession, database: str) -> DataFrame:
 
 
 def _not_stored(lines: DataFrame, table: str) -> DataFrame:
-    """The lines whose place the table lacks. Only stored lines of the same files are shuffled."""
+    """The lines whose place the table lacks. None is shuffled if all their files are new to it."""
     spark = lines.sparkSession
     if not tables.has_files(spark, table):
         return lines
-    lines = lines.withColumn("_file", rejects.full_path())
-    files = materialize(lines.select("_file", "period").distinct())
+    block = {"_file": rejects.full_path(), "_block": F.expr(f"line_no DIV {_LINES_PER_BLOCK}")}
+    bit = F.expr(f"shiftleft(1L, int(line_no % {_LINES_PER_BLOCK}))")
+    placed = lines.withColumns(block)
+    files = materialize(placed.select("_file", "period").distinct())
     stored = spark.table(table).filter(F.col("period").isin(rejects.periods_of(files)))
-    stored = stored.select(rejects.full_path().alias("_file"), "line_no")
-    known = materialize(spread_join(stored, files, ["_file"], "left_semi"))
-    return lines.join(known, known.columns, "left_anti").drop("_file")
+    stored = stored.withColumns(block).select(*block, "line_no")
+    stored = spread_join(stored, files, ["_file"], "left_semi")
+    known = materialize(stored.groupBy(*block).agg(F.bit_or(bit).alias("_bits")))
+    if known.isEmpty():
+        return lines
+    same_block = [placed[name] == known[name] for name in block]
+    is_stored = [*same_block, known["_bits"].bitwiseAND(bit) != 0]
+    # Repeated paths take almost no room in Parquet, so Spark would broadcast far too many blocks.
+    return placed.join(known.hint("merge"), is_stored, "left_anti").drop(*block)

@@ -187,6 +187,35 @@ def test_a_replay_that_stops_or_is_repeated_accounts_for_each_line_once(
     assert accounted() == expected
 
 
+def test_stored_lines_are_skipped_without_broadcasting_their_places(
+    spark, database, tmp_path, monkeypatch
+):
+    plans = []
+
+    def append(rows, table, *columns):
+        if "outcome" in rows.columns:
+            plans.append(physical_plan(rows))
+        append_rows(rows, table, *columns)
+
+    monkeypatch.setattr(event_log.tables, "append_rows", append)
+    misfits = {"a.json": {1, 63, 64, 128}, "b.json": {2, 65, 127, 140}}
+    for n_lines in (130, 200):
+        files = {
+            name: log(*({"ts": "soon" if n in bad else n} for n in range(1, n_lines + 1)))
+            for name, bad in misfits.items()
+        }
+        event_log.load_event_log(spark, write_files(tmp_path / "logs", files), database)
+    event_log.replay_rejects(spark, database)
+    lines = event_log.accounted_lines(spark, database)
+    assert in_order(lines.select("file_path", "line_no", "outcome")) == [
+        (name, n, "repaired" if n in bad else "loaded")
+        for name, bad in misfits.items()
+        for n in range(1, 201)
+    ]
+    lookups = [step for plan in plans for step in plan.splitlines() if "LeftAnti" in step]
+    assert len(lookups) == 2 and not any("Broadcast" in step for step in lookups)
+
+
 def test_the_paths_file_decides_which_key_fills_a_column(spark, database, tmp_path):
     paths = json.dumps({"jsonpaths": ["$['band']['name']", *EVENT_PATHS[1:]]})
     root = write_files(tmp_path, {"logs/a.json": log({"band": {"name": "Elm"}}), "map.json": paths})
