@@ -7,9 +7,14 @@ Scoring every song for every listener would be quadratic. So random hyperplanes
 several times over, into small circles of similar taste (Charikar, 2002). A listener's candidates
 are the most played songs of their circles and of everyone, which makes about as many candidates
 as there are plays.
+
+Candidates are never shuffled or stored. A listener's vector and known songs go to the head of each
+circle's chart, are scored against it there, and only the best few songs come back.
 """
 
 import math
+from functools import reduce
+from operator import add
 
 import numpy as np
 from pyspark.ml.recommendation import ALS
@@ -17,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridebeat.functions.text import has_text
-from stridebeat.operators.frames import drop_nulls
+from stridebeat.operators.frames import drop_nulls, is_column_scan, union_all
 from stridebeat.operators.joins import spread_join
 from stridebeat.operators.ranking import numbered_values, top_k, with_identity
 from stridebeat.scratch import materialize, temporary_results
-from stridebeat.session import run_together, shuffle_partitions
+from stridebeat.session import run_together
 from stridebeat.star.transforms import plays
 
 _RANK = 16
@@ -30,7 +35,10 @@ _LISTENERS_PER_CIRCLE = 40
 _SPARE_CANDIDATES = 20
 _PAIRS_PER_BLOCK = 5_000_000
 _MIN_BLOCKS = 8
-_POSITIONS_PER_CHUNK = 10_000
+
+# A shared account may know millions of songs, so long lists of tracks are dealt into parts by hash.
+_TRACKS_PER_PART = 512
+_CHART_PART = ["circle", "n_parts", "part"]
 
 
 def recommend_songs(events: DataFrame, k: int = 10) -> DataFrame:
@@ -42,29 +50,32 @@ def recommend_songs(events: DataFrame, k: int = 10) -> DataFrame:
     spark = events.sparkSession
     known = drop_nulls(plays(events), ["artist", "song"]).filter(has_text(F.col("userid")))
     with temporary_results(spark) as keep:
-        heard = materialize(known.select("userid", "artist", "song").distinct())
-        listeners, songs = run_together(
-            spark,
-            lambda: numbered_values(heard, ["userid"], "listener"),
-            lambda: numbered_values(heard, ["artist", "song"], "track"),
-        )
-        with_ids = spread_join(heard, listeners, ["userid"], unique=True)
-        with_ids = spread_join(with_ids, songs, ["artist", "song"], unique=True)
-        pairs = materialize(with_ids.select("listener", "track"))
-
+        listeners, songs, pairs = _numbered(known.select("userid", "artist", "song"))
         tastes, traits = _factorise(pairs)
-        candidates = _candidates(pairs, tastes, k + _SPARE_CANDIDATES)
-        scored = spread_join(candidates, traits, ["track"], unique=True)
-        scored = spread_join(scored, tastes, ["listener"], unique=True).select(
-            "listener", "track", _inner_product("taste", "trait").alias("score")
-        )
+        visits = _visits(pairs, tastes, k + _SPARE_CANDIDATES)
+        offers = spread_join(visits, _chart_parts(visits, traits), _CHART_PART, unique=True)
+        scored = _best_unheard(offers, k)
         best = materialize(top_k(scored, ["listener"], [F.desc("score"), "track"], k))
         named = spread_join(best, songs, ["track"], unique=True).join(listeners, "listener")
         return keep(named.select("userid", "position", "artist", "song", "score"))
 
 
-def _inner_product(left: str, right: str) -> Column:
-    return F.expr(" + ".join(f"double({left}[{n}]) * {right}[{n}]" for n in range(_RANK)))
+def _numbered(heard: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The dictionaries of `listener` and `track` numbers, and the distinct pairs of the two."""
+    heard = heard if is_column_scan(heard) else materialize(heard)
+    listeners, songs = run_together(
+        heard.sparkSession,
+        lambda: numbered_values(heard, ["userid"], "listener"),
+        lambda: numbered_values(heard, ["artist", "song"], "track"),
+    )
+    with_ids = spread_join(heard, songs, ["artist", "song"], unique=True).select("userid", "track")
+    with_ids = spread_join(with_ids, listeners, ["userid"], unique=True)
+    pairs = with_ids.select(F.col("listener").cast("int"), F.col("track").cast("int"))
+    return listeners, songs, materialize(pairs.distinct())
+
+
+def _inner_product(left: Column, right: Column) -> Column:
+    return reduce(add, (left[n].cast("double") * right[n] for n in range(_RANK)))
 
 
 def _factorise(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -94,36 +105,90 @@ def _factorise(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     )
 
 
-def _candidates(pairs: DataFrame, tastes: DataFrame, n_new: int) -> DataFrame:
-    """Each `listener` with at least the `n_new` first unplayed `track`s of each circle's chart."""
-    activity = pairs.groupBy("listener").agg(F.count("*").alias("n_heard"))
-    members = materialize(_with_circles(tastes).join(activity, "listener"))
-    fans = (
-        spread_join(pairs, members, ["listener"], unique=True)
-        .select(F.explode("circles").alias("circle"), "track")
-        .groupBy("circle", "track")
-        .count()
+def _part_of_track() -> Column:
+    return F.pmod(F.xxhash64("track"), F.col("n_parts")).cast("int").alias("part")
+
+
+def _visits(pairs: DataFrame, tastes: DataFrame, n_new: int) -> DataFrame:
+    """A row per `listener`, `circle` and `part`, with their `taste` and that part's `heard` tracks.
+
+    The listener's candidates are the unheard ones among the first `reach` of the circle's chart.
+    """
+    # Whoever knows `n` songs finds the first `n_new` others among the first `n + n_new`.
+    reach = F.count("*") + n_new
+    # With powers of two, all ways of cutting a chart add up to a small multiple of the longest.
+    n_parts = F.pow(2, F.ceil(F.log2(F.ceil(reach / _TRACKS_PER_PART)))).cast("int")
+    activity = materialize(
+        pairs.groupBy("listener").agg(reach.alias("reach"), n_parts.alias("n_parts"))
+    )
+    heavy = materialize(activity.filter(F.col("n_parts") > 1).drop("reach"))
+    heard = (
+        spread_join(pairs, heavy, ["listener"], "left", unique=True)
+        .fillna(1, ["n_parts"])
+        .groupBy("listener", _part_of_track())
+        .agg(F.sort_array(F.collect_list("track")).alias("heard"))
     )
+    members = materialize(
+        _with_circles(tastes)
+        .join(activity, "listener")
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+        .join(heard, ["listener", "part"], "left")
+        .withColumn("heard", F.coalesce("heard", F.array()))
+    )
+    # Unlike an explode, a union of scans is joined without being stored again.
+    return union_all(
+        members.withColumn("circle", F.col("circles")[n]).drop("circles")
+        for n in range(1 + _CIRCLES_PER_LISTENER)
+    )
+
+
+def _chart_parts(visits: DataFrame, traits: DataFrame) -> DataFrame:
+    """Each chart part's `entries` that some visit reaches: `place` from 0, `track` and `trait`."""
+    fans = visits.select("circle", F.explode("heard").alias("track"))
+    fans = fans.groupBy("circle", "track").count()
     # One distributed sort lays all charts end to end, where a window would rank each in one task.
     charts = with_identity(fans, "chart_position", ["circle", F.desc("count"), "track"])
-    charts = materialize(charts)
-    spans = charts.groupBy("circle").agg(
-        F.min("chart_position").alias("first"), F.max("chart_position").alias("last")
+    starts = charts.groupBy("circle").agg(F.min("chart_position").alias("first"))
+    cuts = (
+        visits.groupBy("circle", "n_parts")
+        .agg(F.max("reach").alias("reach"))
+        .groupBy("circle")
+        .agg(F.collect_list(F.struct("n_parts", "reach")).alias("cuts"))
     )
-    visits = members.select("listener", "n_heard", F.explode("circles").alias("circle"))
-    # Whoever knows `n` songs finds the first `n_new` others among the first `n + n_new`.
-    ranges = spread_join(visits, spans, ["circle"], unique=True).withColumn(
-        "last", F.least("last", F.col("first") + F.col("n_heard") + n_new - 1)
+    heads = (
+        spread_join(charts, materialize(starts.join(cuts, "circle")), ["circle"], unique=True)
+        .withColumn("place", F.col("chart_position") - F.col("first"))
+        .select("circle", "place", "track", F.inline("cuts"))
+        .filter(F.col("place") < F.col("reach"))
+        .drop("reach")
+    )
+    return (
+        spread_join(heads, traits, ["track"], unique=True)
+        .groupBy("circle", "n_parts", _part_of_track())
+        .agg(F.collect_list(F.struct("place", "track", "trait")).alias("entries"))
     )
-    offered = spread_join(_every_position(ranges), charts, ["chart_position"], unique=True)
-    offered = offered.select(pairs.columns).distinct()
-    return materialize(offered.join(pairs, pairs.columns, "left_anti"))
+
+
+def _best_unheard(offers: DataFrame, k: int) -> DataFrame:
+    """Each `listener`, `track` and `score` that is among the best `k` of one of their visits."""
+
+    def is_candidate(entry: Column) -> Column:
+        return (entry["place"] < F.col("reach")) & ~F.array_contains("heard", entry["track"])
+
+    def best_first(entry: Column) -> Column:
+        loss = -_inner_product(F.col("taste"), entry["trait"])
+        return F.struct(loss.alias("loss"), entry["track"].alias("track"))
+
+    ranked = F.sort_array(F.transform(F.filter("entries", is_candidate), best_first))
+    best = offers.select("listener", F.inline(F.slice(ranked, 1, max(k, 0))))
+    return best.groupBy("listener", "track").agg((-F.min("loss")).alias("score"))
 
 
 def _with_circles(tastes: DataFrame) -> DataFrame:
-    """Each `listener` with their `circles`, the first of which holds everyone."""
+    """Each `listener` with their `taste` and `circles`, the first of which holds everyone."""
     # Only the direction of a taste counts; its length says how much someone listens.
-    measured = tastes.withColumn("length", F.sqrt(_inner_product("taste", "taste") + 1e-24))
+    taste = F.col("taste")
+    measured = tastes.withColumn("length", F.sqrt(_inner_product(taste, taste) + 1e-24))
     direction = [f"taste[{n}] / length" for n in range(_RANK)]
     means = [f"avg({x})" for x in direction]
     n_listeners, *centre = measured.selectExpr("count(*)", *means).first()
@@ -135,15 +200,4 @@ def _with_circles(tastes: DataFrame) -> DataFrame:
         return along > float(plane @ centre)
 
     circles = [F.xxhash64(F.lit(n), *map(side_of, some)) for n, some in enumerate([[], *planes])]
-    return measured.select("listener", F.array(*circles).alias("circles"))
-
-
-def _every_position(ranges: DataFrame) -> DataFrame:
-    """Each `listener` with every `chart_position` from `first` to `last`."""
-    # A shared account may know millions of songs, so long ranges are dealt out in chunks.
-    chunks = ranges.withColumn(
-        "first", F.explode(F.sequence("first", "last", F.lit(_POSITIONS_PER_CHUNK)))
-    ).repartition(shuffle_partitions(ranges.sparkSession), "listener", "first")
-    chunk_end = F.least("last", F.col("first") + _POSITIONS_PER_CHUNK - 1)
-    positions = F.explode(F.sequence("first", chunk_end))
-    return materialize(chunks.select("listener", positions.alias("chart_position")))
+    return measured.select("listener", "taste", F.array(*circles).alias("circles"))

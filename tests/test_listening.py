@@ -5,10 +5,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from stridebeat import schemas
+from stridebeat import schemas, scratch
 from stridebeat.functions.times import DAY_MS
 from stridebeat.listening import duckdb_sql as sql
-from stridebeat.listening import queries, reports, sketches
+from stridebeat.listening import queries, recommendations, reports, sketches
 from stridebeat.listening.audience import refresh_audience
 from stridebeat.listening.recommendations import recommend_songs
 from stridebeat.listening.segments import DAY_PARTS
@@ -217,3 +217,52 @@ def test_suggestions_beat_the_chart_on_held_out_plays_of_the_sample(spark, sampl
     )
     hits = sum((row.artist, row.song) in held_out[row.userid] for row in suggested)
     assert hits > 1.1 * chart_hits
+
+
+def plays_of(spark, known):
+    events = [
+        {"page": "NextSong", "userid": user, "artist": "Ash", "song": song}
+        for user, songs in known.items()
+        for song in sorted(songs)
+    ]
+    return frame(spark, schemas.EVENT, *events)
+
+
+def test_candidates_are_scored_without_being_stored(spark, monkeypatch):
+    chance, store, sizes = random.Random(0), scratch._store, []
+    known = {str(user): {str(n) for n in chance.sample(range(300), 15)} for user in range(100)}
+
+    def counted(scope, rows):
+        stored = store(scope, rows)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", counted)
+    assert recommend_songs(plays_of(spark, known)).count() == 100 * 10
+    assert max(sizes) <= 2 * 100 * 15
+
+
+def test_light_and_heavy_listeners_get_their_best_candidates(spark, no_broadcast, monkeypatch):
+    chance, factorise, vectors = random.Random(0), recommendations._factorise, []
+    known = {
+        str(user): {str(n) for n in chance.sample(range(2500), n_songs)}
+        for user, n_songs in enumerate([1, 20, 482, 483, 700, 1500, 2496, 2500])
+    }
+
+    def recorded(pairs):
+        factors = factorise(pairs)
+        vectors.extend(np.array([vector for _, vector in in_order(side)]) for side in factors)
+        return factors
+
+    monkeypatch.setattr(recommendations, "_factorise", recorded)
+    suggested = suggestions_by_listener(recommend_songs(plays_of(spark, known)))
+    # So few listeners all share their circles, and with them one chart.
+    fans = Counter(song for songs in known.values() for song in songs)
+    chart = sorted(fans, key=lambda song: (-fans[song], song))
+    tastes, traits = vectors
+    for (user, songs), taste in zip(known.items(), tastes, strict=True):
+        score = dict(zip(sorted(fans), (traits * taste).sum(axis=1), strict=True))
+        candidates = set(chart[: len(songs) + 30]) - songs
+        best = sorted(candidates, key=lambda song: (-score[song], song))[:10]
+        assert [row.song for row in suggested[user]] == best
+        assert [row.score for row in suggested[user]] == pytest.approx([score[s] for s in best])
